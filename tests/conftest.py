@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from gapmart.session import build_session
+from tests.helpers import write_inputs
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,13 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
