@@ -1,14 +1,14 @@
 """Expressions that read numbers out of dirty text.
 
 Spark's casts accept more than a statistician would (`5d`, `0x1p3`, `NaN`), so every cast is
-guarded by a pattern. The patterns never backtrack, which keeps very long cells cheap.
+guarded by a pattern. In these patterns, digits and white space are those of ASCII.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-WHOLE = r"[+-]?+\d++"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+WHOLE = r"[+-]?\d+"
 
 
 def finite(number: Column) -> Column:
@@ -20,12 +20,12 @@ def finite(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The finite double that the text spells, ASCII padding allowed; otherwise null."""
-    return finite(F.when(text.rlike(rf"\A\s*+{DECIMAL}\s*+\z"), text).cast("double"))
+    return finite(F.when(text.rlike(rf"\A\s*{DECIMAL}\s*\z"), text).cast("double"))
 
 
 def whole_number(text: Column) -> Column:
     """The 64-bit integer that the text spells, ASCII padding allowed; otherwise null."""
-    return F.when(text.rlike(rf"\A\s*+{WHOLE}\s*+\z"), text).try_cast("bigint")
+    return F.when(text.rlike(rf"\A\s*{WHOLE}\s*\z"), text).try_cast("bigint")
 
 
 def leading_year(text: Column) -> Column:

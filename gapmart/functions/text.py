@@ -1,6 +1,6 @@
 """Expressions that clean and combine text cells."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def named(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove surrounding Unicode white space; Spark's `trim` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most cells start and end in visible ASCII.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_marker(text: Column, marker: str) -> Column:
@@ -35,12 +37,18 @@ def strip_marker(text: Column, marker: str) -> Column:
 
 def tidy(text: Column) -> Column:
     """Remove all double quotes, then surrounding white space."""
-    return strip(strip_marker(text, '"'))
+    unquoted = F.btrim(strip_marker(text, '"'), F.lit(WHITE_SPACE))
+    return F.when(text.contains('"'), unquoted).otherwise(strip(text))
+
+
+def null_if_in(text: Column, tokens: Iterable[str]) -> Column:
+    """Null if the text is exactly one of `tokens`."""
+    return F.when(~text.isin(*tokens), text)
 
 
 def plain_form(name: Column) -> Column:
     """A name's ASCII letters and digits in upper case; null if it has none."""
-    return F.nullif(F.upper(F.regexp_replace(name, "[^A-Za-z0-9]+", "")), F.lit(""))
+    return F.nullif(F.upper(F.regexp_replace(name, r"[\W_]+", "")), F.lit(""))
 
 
 def compose_label(*parts: str | Column, separator: str = "_", absent: str = "NA") -> Column:
@@ -51,4 +59,4 @@ def compose_label(*parts: str | Column, separator: str = "_", absent: str = "NA"
 def normalize_category(text: Column, spellings: Mapping[str, str]) -> Column:
     """The category that `spellings` gives the text, ignoring padding; otherwise null."""
     categories = F.create_map(*[F.lit(item) for pair in spellings.items() for item in pair])
-    return F.try_element_at(categories, strip(text))
+    return F.coalesce(F.try_element_at(categories, text), F.try_element_at(categories, strip(text)))

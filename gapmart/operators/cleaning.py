@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.numbers import decimal_number
-from gapmart.functions.text import MASKED_NULLS, named, tidy
+from gapmart.functions.text import MASKED_NULLS, named, null_if_in, tidy
 from gapmart.operators.columns import require_columns, text_columns
 
 
@@ -28,12 +28,8 @@ def normalize_nulls(
     df: DataFrame, columns: Iterable[str] | None = None, tokens: Sequence[str] = MASKED_NULLS
 ) -> DataFrame:
     """Turn cells that are exactly one of `tokens` into nulls, by default in every text column."""
-    masks = F.lit(list(tokens))
-    return map_columns(
-        df,
-        text_columns(df) if columns is None else columns,
-        lambda cell: F.when(~F.array_contains(masks, cell), cell),
-    )
+    names = text_columns(df) if columns is None else columns
+    return map_columns(df, names, lambda cell: null_if_in(cell, tokens))
 
 
 def clean_masked_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -19,9 +19,9 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
     paired: each key value is represented by its first row, its anchor, and only rows whose keys
     lead to different anchors take part in the search for connected groups.
     """
-    anchored = df.select(row_id, *keys)
+    rows = anchored = checkpoint(df.select(row_id, *keys))
     for key in keys:
-        anchors = df.dropna(subset=key).groupBy(key).agg(F.min(row_id).alias(f"{key}_anchor"))
+        anchors = rows.dropna(subset=key).groupBy(key).agg(F.min(row_id).alias(f"{key}_anchor"))
         anchored = anchored.join(measured(anchors), key, "left")
     all_anchors = F.array(*[f"{key}_anchor" for key in keys])
     lowest = F.coalesce(F.array_min(all_anchors), F.col(row_id))

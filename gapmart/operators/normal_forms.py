@@ -153,23 +153,23 @@ def _screen(df: DataFrame) -> list[Row]:
     value, so within a determinant value the rarer bit counts rows that must be exceptions.
     """
     bits = {f"_bit{place}": F.hash(name).bitwiseAND(1) for place, name in enumerate(df.columns)}
-    cells = df.withColumns(bits).select(
-        *bits, F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns]))
+    texts = [F.col(name).cast("string").alias(name) for name in df.columns]
+    values = (
+        df.withColumns(bits)
+        .unpivot(list(bits), texts, "name", "value")
+        .groupBy("name", "value")
+        .agg(F.count("*").alias("rows"), *[F.sum(bit).alias(bit) for bit in bits])
     )
-    values = cells.groupBy("pos", "col").agg(
-        F.count("*").alias("rows"), *[F.sum(bit).alias(bit) for bit in bits]
-    )
-    rows, usable = F.col("rows"), F.coalesce(_is_usable(F.col("col")).cast("int"), F.lit(0))
+    rows, usable = F.col("rows"), F.coalesce(_is_usable(F.col("value")).cast("int"), F.lit(0))
     rarer_bits = [F.sum(usable * F.least(F.col(bit), rows - F.col(bit))) for bit in bits]
-    columns = values.groupBy("pos").agg(
-        F.get(F.lit(df.columns), "pos").alias("name"),
+    columns = values.groupBy("name").agg(
         F.sum(rows).alias("rows"),
-        F.count("col").alias("filled_values"),
+        F.count("value").alias("filled_values"),
         F.max(rows).alias("commonest"),
         F.sum(usable * (rows - 1)).alias("repeats"),
         F.array(*rarer_bits).alias("least_exceptions"),
     )
-    return sorted(columns.collect())
+    return sorted(columns.collect(), key=lambda column: df.columns.index(column.name))
 
 
 def _verify(df: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -> list[Dependency]:

@@ -54,8 +54,8 @@ def running_totals(
     """Add, under each name in `weights`, the sum of that integer weight over all earlier rows.
 
     The first order column is an integer position that is never null and rarely repeats; the
-    others break its ties. The rows are shuffled once, however many weights there are. Also
-    returns the grand total of each weight.
+    others break its ties. The rows are read twice and shuffled once, however many weights there
+    are. Also returns the grand total of each weight.
     """
     blocked = df.withColumns({**weights, "_block": F.shiftright(order_by[0], _BLOCK_BITS)})
     subtotals, seen = checkpoint_with(

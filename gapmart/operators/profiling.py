@@ -16,7 +16,6 @@ from gapmart.functions.text import named
 from gapmart.operators.cleaning import clean_masked_nulls
 from gapmart.operators.columns import text_columns
 from gapmart.operators.joins import measured
-from gapmart.operators.reshape import record
 from gapmart.operators.staging import checkpoint
 
 # A column with this many distinct values, bounds included, is categorical.
@@ -34,18 +33,12 @@ def cleaned_cells(
 
 def null_counts(df: DataFrame) -> DataFrame:
     """The text columns that have nulls, with `position` 1 for the most and ties by name."""
-    names = text_columns(df)
-    entries = [record(negated=-F.count_if(named(name).isNull()), name=name) for name in names]
-    ranking = clean_masked_nulls(df).agg(F.sort_array(F.array(*entries)).alias("entries"))
-    return (
-        ranking.select(F.posexplode("entries").alias("place", "entry"))
-        .select(
-            F.col("entry.name").alias("column_name"),
-            (-F.col("entry.negated")).alias("null_count"),
-            (F.col("place") + 1).alias("position"),
-        )
-        .where(F.col("null_count") > 0)
+    nulls = cleaned_cells(df).groupBy("column_name").agg(
+        F.count_if(F.isnull("cell")).alias("null_count")
     )
+    # The window sees one row per column of the table.
+    ranking = Window.orderBy(F.desc("null_count"), "column_name")
+    return nulls.where(F.col("null_count") > 0).withColumn("position", F.row_number().over(ranking))
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
@@ -82,11 +75,10 @@ def value_domains(cells: DataFrame, position: str) -> DataFrame:
     Returns where it is `first_seen`, its `value` as spelled there, its `row_count`, and in a
     numeric column its `number`.
     """
-    spellings = checkpoint(
-        cells.groupBy("column_name", "cell")
-        .agg(F.min(position).alias("first_seen"), F.count("*").alias("row_count"))
-        .withColumn("number", decimal_number(F.col("cell")))
+    spellings = cells.groupBy("column_name", "cell").agg(
+        F.min(position).alias("first_seen"), F.count("*").alias("row_count")
     )
+    spellings = checkpoint(_with_number(spellings))
     textual = measured(spellings.where(_is_text()).select("column_name").distinct())
     texts = spellings.join(textual, "column_name", "left_semi").drop("number")
     numbers = (
@@ -149,13 +141,19 @@ def column_profile(
     )
 
 
+def _with_number(cells: DataFrame) -> DataFrame:
+    # Signs, points and digits sort before the colon, so most texts are spared the parse.
+    cell = F.col("cell")
+    return cells.withColumn("number", F.when(cell < ":", decimal_number(cell)))
+
+
 def _is_text() -> Column:
     return F.col("cell").isNotNull() & F.col("number").isNull()
 
 
 def _by_number(cells: DataFrame) -> DataFrame:
     """Count a column's cells per number. All its texts make one group, and its nulls another."""
-    parsed = cells.withColumn("number", decimal_number(F.col("cell")))
+    parsed = _with_number(cells)
     return parsed.groupBy("column_name", "number", _is_text().alias("is_text")).agg(
         F.count("*").alias("cells")
     )
@@ -166,8 +164,8 @@ def _columns_not_proven_wider(df: DataFrame, most_values: int) -> list[str]:
 
     Every value sets one of 64 bits, so a column has at least as many values as it has bits set.
     """
-    cell = F.col("cell")
-    value = F.coalesce((decimal_number(cell) + 0.0).cast("string"), cell)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(value))
-    bounds = cleaned_cells(df).groupBy("column_name").agg(F.bit_count(F.bit_or(bit)).alias("least"))
+    value_hash = F.when(_is_text(), F.hash("cell")).otherwise(F.hash("number"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value_hash)
+    columns = _with_number(cleaned_cells(df)).groupBy("column_name")
+    bounds = columns.agg(F.bit_count(F.bit_or(bit)).alias("least"))
     return [row.column_name for row in bounds.where(F.col("least") <= most_values).collect()]

@@ -1,7 +1,6 @@
 """Quantiles, outliers and correlations of numeric columns."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.numbers import finite
 from gapmart.operators.joins import lookup, measured
 from gapmart.operators.numbering import value_ranks
+from gapmart.operators.reshape import record
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -19,15 +19,27 @@ _FENCE_SLACK = 1e-6
 def approx_quantiles(
     df: DataFrame,
     group: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     fractions: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Each group's `rows` and, per fraction, one of its values within `rank_error` of that rank."""
-    sketch = F.percentile_approx(value, list(fractions.values()), round(1 / rank_error))
-    summary = df.groupBy(*group).agg(F.count(value).alias("rows"), sketch.alias("found"))
+    """Per group and `column` that has values: their number, `rows`, and one of them per fraction.
+
+    Each lies within `rank_error` of the rows from its exact rank.
+    """
+    wanted, accuracy = F.lit(list(fractions.values())), round(1 / rank_error)
+    sketches = [
+        record(column=name, rows=F.count(name), found=F.percentile_approx(name, wanted, accuracy))
+        for name in columns
+    ]
     picks = [F.get("found", place).alias(name) for place, name in enumerate(fractions)]
-    return summary.select(*group, "rows", *picks)
+    return (
+        df.groupBy(*group)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*group, F.inline("sketches"))
+        .where(F.col("rows") > 0)
+        .select(*group, "column", "rows", *picks)
+    )
 
 
 def exact_quantiles(
@@ -66,26 +78,25 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where it is undefined. One scan serves all pairs, and each task passes on only one
     row of moments per pair.
     """
-    firsts, seconds = map(list, zip(*combinations(range(len(columns)), 2)))
-    pair = F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1))).alias("pair")
-    first, second = F.get(F.lit(firsts), "pair"), F.get(F.lit(seconds), "pair")
     points = (
-        df.select(F.array(*columns).alias("values"), pair)
-        .select("pair", F.get("values", first).alias("x"), F.get("values", second).alias("y"))
-        .dropna()
+        df.select(F.array(*columns).alias("values"))
+        .select("values", F.posexplode("values").alias("first", "x"))
+        .select("first", "x", F.posexplode("values").alias("second", "y"))
+        .where((F.col("first") < F.col("second")) & F.isnotnull("x") & F.isnotnull("y"))
     )
     # Spark's `corr` fails on a constant column in ANSI mode.
     spread = F.stddev_pop("x") * F.stddev_pop("y")
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = points.groupBy("pair").agg(
+    found = points.groupBy((F.col("first") * len(columns) + F.col("second")).alias("id")).agg(
         F.count("*").alias("rows"),
         F.when(both_vary, finite(F.try_divide(F.covar_pop("x", "y"), spread))).alias("correlation"),
     )
     names = F.lit(list(columns))
+    first, second = (F.col("id") / len(columns)).cast("int"), (F.col("id") % len(columns)).cast("int")
     return (
-        df.sparkSession.range(1)
-        .select(pair)
-        .join(found, "pair", "left")
+        df.sparkSession.range(len(columns) ** 2, numPartitions=1)
+        .where(first < second)
+        .join(found, "id", "left")
         .select(
             F.get(names, first).alias("column_a"),
             F.get(names, second).alias("column_b"),

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapmart.operators.reshape import append_rows, unpivot_metrics
+from gapmart.operators.reshape import append_rows
 from gapmart.operators.statistics import approx_quantiles, pairwise_correlations
 from gapmart.plans.inputs import read_statements
 from gapmart.reports import education, headline, labour, leadership, pay, workforce
@@ -117,9 +117,8 @@ def metric_correlations(spark: SparkSession, data_dir: str, sectors: Sectors = (
 def approx_metric_quartiles(spark: SparkSession, data_dir: str, sectors: Sectors = ()) -> DataFrame:
     """Estimate each sector's quartiles of every metric, as benchmarks that outliers can't move."""
     statements = read_statements(spark, data_dir, METRICS, sectors)
-    values = unpivot_metrics(statements, ["sector"], METRICS)
-    quartiles = approx_quantiles(values, ["sector", "metric"], "value")
-    return quartiles.withColumnRenamed("rows", "statements")
+    quartiles = approx_quantiles(statements, ["sector"], METRICS)
+    return quartiles.withColumnsRenamed({"column": "metric", "rows": "statements"})
 
 
 def enrolment_by_field(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:

@@ -70,21 +70,19 @@ def labour_gap_benchmark(indicators: DataFrame, benchmark_geo: str = ALL_AREAS)
 def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
     """Rank the areas by nearness to parity, per subject and year. Ties share a rank."""
     series = _area_series(indicators, published_value).where(~F.col("geo").isin(*AGGREGATE_AREAS))
-    values = (
-        unpivot_periods(series, ["series_key", "subject", "geo"])
-        .dropna(subset="value")
-        .withColumn("size", F.abs("value"))
-    )
+    series = checkpoint(series.select("series_key", "subject", "geo", *period_columns(series).values()))
     contest = ["subject", "year"]
-    ranks = value_ranks(values, contest, "size").select(
+    ranks = value_ranks(_gap_sizes(series), contest, "size").select(
         *contest,
         "size",
         F.col("rows_in_group").alias("areas"),
         (F.col("rows_below") + 1).alias("gap_rank"),
     )
     year_before = Window.partitionBy("series_key").orderBy("year").rangeBetween(-1, -1)
+    # Shuffling the series while they are still one row each spares the window a far larger shuffle.
     return (
-        values.join(measured(ranks), [*contest, "size"])
+        _gap_sizes(series.repartition("series_key"))
+        .join(measured(ranks), [*contest, "size"])
         .select("series_key", "year", "geo", "value", "areas", "gap_rank")
         .withColumn("rank_change", F.col("gap_rank") - F.max("gap_rank").over(year_before))
     )
@@ -141,6 +139,11 @@ def published_values(indicators: DataFrame) -> DataFrame:
     return unpivot_periods(current_series(indicators, published_value), ["series_key"])
 
 
+def _gap_sizes(series: DataFrame) -> DataFrame:
+    values = unpivot_periods(series, ["series_key", "subject", "geo"]).dropna(subset="value")
+    return values.withColumn("size", F.abs("value"))
+
+
 def _fully_coded(df: DataFrame) -> DataFrame:
     return split_keys(df).where(F.col("code_count") == len(KEY_CODES))
 

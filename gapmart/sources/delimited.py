@@ -9,13 +9,12 @@ the lines, so no file is ever gathered in one task.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapmart.functions.text import strip, tidy
-from gapmart.operators.cleaning import clean_masked_nulls, map_columns, normalize_nulls
+from gapmart.functions.text import null_if_in, strip, tidy
+from gapmart.operators.cleaning import clean_masked_nulls, normalize_nulls
 from gapmart.operators.columns import period_columns
 from gapmart.operators.joins import measured
 
@@ -69,7 +68,7 @@ class Dialect:
         if not self.quoted:
             return cell
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.like('"%"'), inner).otherwise(cell)
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
 
 SEMICOLONS = Dialect(";", quoted=True)
@@ -87,10 +86,9 @@ def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
     firsts = lines.groupBy("file_name").agg(
         F.min(filled_line).alias("header_id"), F.min_by(raw, filled_line).alias(raw)
     )
-    header = F.transform(dialect.split(_content(firsts)), lambda cell: dialect.unwrap(cell))
-    return firsts.select("file_name", "header_id", header.alias("header")).withColumn(
-        "width", F.array_size("header")
-    )
+    header = F.transform(dialect.split(F.col("line_text")), lambda cell: dialect.unwrap(cell))
+    headers = _decoded(firsts).select("file_name", "header_id", header.alias("header"))
+    return headers.withColumn("width", F.array_size("header"))
 
 
 def file_records(lines: DataFrame, layouts: DataFrame, dialect: Dialect) -> DataFrame:
@@ -98,17 +96,17 @@ def file_records(lines: DataFrame, layouts: DataFrame, dialect: Dialect) -> Data
 
     `layouts` is a measured table that derives from `file_headers`.
     """
-    records = lines.where(_has_content(lines)).select(
-        "line_id", "file_name", _content(lines).alias("line_text")
-    )
+    records = _decoded(lines.where(_has_content(lines))).select("line_id", "file_name", "line_text")
     split = records.withColumn("cells", dialect.split(F.col("line_text")))
     return split.join(layouts, "file_name").where(F.col("line_id") > F.col("header_id"))
 
 
 def file_shapes(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Count each file's columns and records, and the records that are too short or too long."""
-    cell_count = F.when(_has_content(lines), F.array_size(dialect.split(_content(lines))))
-    lengths = lines.groupBy("file_name", cell_count.alias("cells")).agg(
+    text = F.col("line_text")
+    cell_count = F.when(text != "", F.array_size(dialect.split(text)))
+    decoded = _decoded(lines)
+    lengths = decoded.groupBy("file_name", cell_count.alias("cells")).agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_line")
     )
     # The header is the first line of one of these lengths, so one pass over the lines is enough.
@@ -180,11 +178,13 @@ def scan_series(lines: DataFrame, dialect: Dialect = TABS) -> DataFrame:
 
 def series_cells(records: DataFrame) -> DataFrame:
     """The accepted records of `scan_series` as one `cell` per year that their file has."""
-    pairs = [(F.lit(year), F.col(name)) for year, name in period_columns(records).items()]
-    by_year = F.create_map(*chain.from_iterable(pairs)).cast("map<int, string>")
-    cells = records.select("*", F.explode(by_year).alias("year", "cell"))
-    return cells.where(F.array_contains("years", F.col("year"))).select(
-        "line_id", "year", "file_name", "series_key", "cell"
+    periods = period_columns(records)
+    place = F.array_position(F.lit(list(periods)).cast("array<int>"), F.col("year")) - 1
+    cell = F.get("cells", place.cast("int"))
+    return (
+        records.withColumn("cells", F.array(*periods.values()).cast("array<string>"))
+        .withColumn("year", F.explode("years"))
+        .select("line_id", "year", "file_name", "series_key", cell.alias("cell"))
     )
 
 
@@ -234,12 +234,13 @@ def _bind_cells(
 ) -> DataFrame:
     """Give each name the cell at its entry in the record's `places`."""
     usable = F.col("status") == OK
+    picked = F.transform("places", lambda place: dialect.unwrap(F.get("cells", place)))
+    values = F.transform(picked, lambda cell: null_if_in(cell, MISSING_MARKERS))
     routed = records.withColumns(
-        {"cells": F.when(usable, F.col("cells")), "line_text": F.when(~usable, F.col("line_text"))}
+        {"values": F.when(usable, values), "line_text": F.when(~usable, F.col("line_text"))}
     )
-    cells = [F.get("cells", F.get("places", index)).alias(name) for index, name in enumerate(names)]
-    bound = routed.select("line_id", "file_name", "status", "line_text", *carried, *cells)
-    return normalize_nulls(map_columns(bound, names, dialect.unwrap), names, MISSING_MARKERS)
+    cells = [F.get("values", index).alias(name) for index, name in enumerate(names)]
+    return routed.select("line_id", "file_name", "status", "line_text", *carried, *cells)
 
 
 def _raw_column(lines: DataFrame) -> str:
@@ -250,10 +251,13 @@ def _has_content(lines: DataFrame) -> Column:
     return ~F.col(_raw_column(lines)).cast("string").isin("", "\r")
 
 
-def _content(lines: DataFrame) -> Column:
-    is_binary = _raw_column(lines) == "line_bytes"
-    text = F.decode("line_bytes", "ISO-8859-1") if is_binary else F.col("line_text")
-    return F.regexp_replace(text, r"\r\z", "")
+def _decoded(lines: DataFrame) -> DataFrame:
+    """The lines with their content as `line_text`."""
+    if "line_bytes" in lines.columns:
+        lines = lines.withColumn("line_text", F.decode("line_bytes", "ISO-8859-1"))
+    text = F.col("line_text")
+    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", content).drop("line_bytes")
 
 
 def _length_status() -> Column:

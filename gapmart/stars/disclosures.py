@@ -9,6 +9,7 @@ from gapmart.operators.cleaning import coerce_numeric, exclude_values
 from gapmart.operators.dimensions import first_seen_dimension, sorted_dimension
 from gapmart.operators.joins import attach_first_key, lookup, lookup_star, measured
 from gapmart.operators.reshape import record, unpivot_numbered
+from gapmart.operators.staging import checkpoint
 from gapmart.sources.schemas import METRICS
 from gapmart.stars import BASE_YEAR
 
@@ -88,7 +89,7 @@ def metric_fact(
     dated = attach_first_key(wide, years.where(F.col("year") == year), "year_id")
     matched = lookup(dated, measured(companies.select("company", "company_id")), ["company"])
     fact = unpivot_numbered(
-        matched,
+        checkpoint(matched.drop("company")),
         ids=["company_id", "year_id"],
         cells=[record(metric=metric, value=F.col(metric)) for metric in METRICS],
         present=[F.isnotnull(metric) for metric in METRICS],
