@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.operators.joins import measured
-from gapmart.operators.staging import checkpoint, checkpoint_with
+from gapmart.operators.staging import checkpoint, observe, stage
 
 # How many generations a pass climbs. More make fewer passes, at one more lookup each.
 _CLIMB = 3
@@ -46,20 +46,19 @@ def component_roots(links: DataFrame) -> DataFrame:
     keeps components whole while chains shrink geometrically, until only stars are left. Every
     step is an aggregate or a lookup, so a huge component is spread like any other rows.
     """
+    high, low, ancestor = F.col("high"), F.col("low"), F.col("ancestor")
     links = checkpoint(links)
     while True:
-        parents = measured(
-            links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        )
-        moved = _climb(links.withColumn("ancestor", F.col("high")), parents, "ancestor")
-        is_parent_link = F.col("low") == F.col("ancestor")
-        moved = moved.withColumn("high", F.when(is_parent_link, F.col("high")).otherwise(F.col("low")))
+        parents = measured(links.groupBy(high.alias("node")).agg(F.min(low).alias("parent")))
+        moved = _climb(links.withColumn("ancestor", high), parents, "ancestor")
+        moved = moved.withColumn("high", F.when(low == ancestor, high).otherwise(low))
         for _ in range(_CLIMB):
             moved = _climb(moved, parents, "ancestor")
-        moved, seen = checkpoint_with(moved, changed=F.count_if(F.col("low") != F.col("ancestor")))
-        if not seen["changed"]:
+        moved, seen = observe(moved, changed=F.count_if(low != ancestor))
+        # A checkpoint would keep the joins' size estimate, whose digits multiply with every pass.
+        links = stage(moved.select(high, ancestor.alias("low")))
+        if not seen.get["changed"]:
             return parents
-        links = moved.select("high", F.col("ancestor").alias("low"))
 
 
 def _climb(df: DataFrame, parents: DataFrame, column: str) -> DataFrame:

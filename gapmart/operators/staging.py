@@ -40,15 +40,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute the frame once into Parquet, where Spark knows its size and can skip columns."""
+    folder = fresh_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the frame and work out whole-table aggregates in the same pass."""
-    seen = Observation()
-    observed = df.observe(seen, *[value.alias(name) for name, value in aggregates.items()])
+    observed, seen = observe(df, **aggregates)
     return checkpoint(observed), seen.get
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute the frame once into Parquet. Suits wide frames whose readers need few columns."""
-    folder = fresh_folder(df.sparkSession, "staged")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def observe(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame work out whole-table aggregates as well."""
+    seen = Observation()
+    return df.observe(seen, *[value.alias(name) for name, value in aggregates.items()]), seen

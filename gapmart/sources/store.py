@@ -5,12 +5,12 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapmart.errors import MissingInputError, RejectedRowsError
-from gapmart.operators.staging import fresh_folder
+from gapmart.operators.staging import fresh_folder, observe
 from gapmart.sources import csv_tables
 from gapmart.sources.filesystem import Location
 
@@ -49,12 +49,10 @@ class TableStore:
         Rows in which one of `foreign_keys` is null are kept, counted and warned about.
         """
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
-        seen = Observation()
-        unmapped = [F.count_if(F.isnull(key)).alias(key) for key in foreign_keys]
-        writer = df.observe(seen, F.count("*").alias("_rows"), *unmapped).write
-        if self.file_format == "csv":
-            writer = writer.options(**csv_tables.WRITE_OPTIONS)
-        writer.partitionBy(*partition_by).format(self.file_format).save(folder)
+        unmapped = {key: F.count_if(F.isnull(key)) for key in foreign_keys}
+        counted, seen = observe(df, _rows=F.count("*"), **unmapped)
+        options = csv_tables.WRITE_OPTIONS if self.file_format == "csv" else {}
+        counted.write.save(folder, self.file_format, partitionBy=list(partition_by), **options)
 
         counts = seen.get
         receipt = {

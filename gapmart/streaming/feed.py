@@ -1,15 +1,10 @@
-"""Input tables as streams, and the three ways in which a stream reaches an output table."""
-
-from collections.abc import Callable, Sequence
+"""Input tables as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from gapmart.errors import MissingInputError
-from gapmart.operators.staging import checkpoint
 from gapmart.sources.filesystem import Location
 from gapmart.sources.schemas import SCHEMAS
-from gapmart.sources.store import TableStore
 
 
 def read_feed(
@@ -28,61 +23,3 @@ def read_feed(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, so a single file is given as a pattern.
     return reader.parquet(path if location.is_folder() else f"{data_dir}/{{{name}}}.parquet")
-
-
-def append_to(store: TableStore, name: str, stream: DataFrame) -> DataStreamWriter:
-    """Append each row exactly once. Read the table with `read_appended`."""
-    return _writer(store, name, stream).format("parquet").option("path", f"{store.root}/{name}")
-
-
-def read_appended(store: TableStore, name: str, stream: DataFrame) -> DataFrame:
-    """The rows of all batches that `append_to` has committed."""
-    return store.spark.read.schema(stream.schema).parquet(f"{store.root}/{name}")
-
-
-def replace_in(
-    store: TableStore, name: str, state: DataFrame, summarise: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """After each batch, replace a table with a summary of the whole aggregated `state`.
-
-    A batch that is replayed after a stop writes the same table again.
-    """
-
-    def publish(current: DataFrame, _batch: int) -> None:
-        store.write(name, summarise(current))
-
-    return _writer(store, name, state).outputMode("complete").foreachBatch(publish)
-
-
-def upsert_into(
-    store: TableStore, name: str, state: DataFrame, key: Sequence[str]
-) -> DataStreamWriter:
-    """After each batch, put the changed rows of `state` in place of those with the same `key`.
-
-    A batch that is replayed after a stop puts the same rows in place again.
-    """
-
-    def upsert(changes: DataFrame, _batch: int) -> None:
-        if store.has(name):
-            changes = checkpoint(changes)
-            changes = changes.unionByName(store.read(name).join(changes, list(key), "left_anti"))
-        store.write(name, changes)
-
-    return _writer(store, name, state).outputMode("update").foreachBatch(upsert)
-
-
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Run the streams side by side until they have handled all that has arrived."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _writer(store: TableStore, name: str, stream: DataFrame) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{store.root}/_progress/{name}")

@@ -19,7 +19,8 @@ from gapmart.sources.tables import read_table
 from gapmart.stars import enrolments
 from gapmart.stars.disclosures import clean_statements
 from gapmart.stars.indicators import REVISION_ORDER, clean_revisions
-from gapmart.streaming import feed
+from gapmart.streaming.feed import read_feed
+from gapmart.streaming.sinks import AppendedTable, ReplacedTable, UpsertedTable, catch_up
 
 
 def stream_enrolment_fact(
@@ -29,13 +30,13 @@ def stream_enrolment_fact(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the national men and women per year and field up to date."""
-    store, table = TableStore(spark, out_dir), "current_enrolments"
-    totals = enrolments.national_totals(feed.read_feed(spark, data_dir, "enrolments", files_per_batch))
-    feed.catch_up(
-        feed.replace_in(store, table, enrolments.year_field_summary(totals), enrolments.countable),
-        feed.append_to(store, "quarantine_enrolment_feed", enrolments.unreadable_years(totals)),
+    store = TableStore(spark, out_dir)
+    totals = enrolments.national_totals(read_feed(spark, data_dir, "enrolments", files_per_batch))
+    summary, rejected = enrolments.year_field_summary(totals), enrolments.unreadable_years(totals)
+    return catch_up(
+        ReplacedTable(store, "current_enrolments", summary, enrolments.countable),
+        AppendedTable(store, "quarantine_enrolment_feed", rejected),
     )
-    return store.read(table)
 
 
 def stream_metric_ingest(
@@ -45,16 +46,15 @@ def stream_metric_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving statements to a long metric fact, keyed against the stored companies."""
-    store, table = TableStore(spark, out_dir), "ingested_metrics"
-    disclosures = feed.read_feed(spark, data_dir, "disclosures", files_per_batch)
+    store = TableStore(spark, out_dir)
+    disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
     statements = clean_statements(disclosures, read_table(spark, data_dir, "blocklist"))
     companies = read_table(spark, data_dir, "company_lookup").select("company", "company_id")
     keyed = lookup(statements, companies, ["company"])
     fact = unpivot_metrics(keyed, ["line_no", "company_id"], METRICS).select(
         "line_no", "metric", "company_id", "value"
     )
-    feed.catch_up(feed.append_to(store, table, fact))
-    return feed.read_appended(store, table, fact)
+    return catch_up(AppendedTable(store, "ingested_metrics", fact))
 
 
 def stream_latest_headcount(
@@ -68,14 +68,13 @@ def stream_latest_headcount(
     The state holds every company's latest statement. The sums are taken from it afresh after
     each batch, so rounding errors never pile up.
     """
-    store, table = TableStore(spark, out_dir), "current_headcount"
-    disclosures = feed.read_feed(spark, data_dir, "disclosures", files_per_batch)
+    store = TableStore(spark, out_dir)
+    disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
     blocklist = read_table(spark, data_dir, "blocklist")
     statements = clean_statements(disclosures.dropna(subset="company"), blocklist, ["women", "men"])
     filings = statements.select("company", "sector", "women", "men", "filed_at", "line_no")
     latest = latest_rows(filings, ["company"], ["filed_at", "line_no"])
-    feed.catch_up(feed.replace_in(store, table, latest, _headcount))
-    return store.read(table)
+    return catch_up(ReplacedTable(store, "current_headcount", latest, _headcount))
 
 
 def stream_observation_upsert(
@@ -85,8 +84,8 @@ def stream_observation_upsert(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the latest published value of every series and year, counting each revision once."""
-    store, table = TableStore(spark, out_dir), "current_observations"
-    revisions = feed.read_feed(spark, data_dir, "indicator_revisions", files_per_batch)
+    store = TableStore(spark, out_dir)
+    revisions = read_feed(spark, data_dir, "indicator_revisions", files_per_batch)
     cell, order = ["series_key", "year"], F.struct(*REVISION_ORDER)
     latest = (
         clean_revisions(revisions)
@@ -98,8 +97,7 @@ def stream_observation_upsert(
             F.count("*").alias("revisions"),
         )
     )
-    feed.catch_up(feed.upsert_into(store, table, latest, cell))
-    return store.read(table)
+    return catch_up(UpsertedTable(store, "current_observations", latest, cell))
 
 
 def stream_quality_monitor(
@@ -109,8 +107,8 @@ def stream_quality_monitor(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch how much of each metric is missing per day of filing; late rows correct past days."""
-    store, table = TableStore(spark, out_dir), "daily_missing_metrics"
-    disclosures = feed.read_feed(spark, data_dir, "disclosures", files_per_batch)
+    store = TableStore(spark, out_dir)
+    disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
     days = (
         coerce_numeric(disclosures.dropna(subset="filed_at"), METRICS)
         .groupBy(F.to_date("filed_at").alias("filed_on"))
@@ -119,8 +117,7 @@ def stream_quality_monitor(
             *[F.count_if(F.isnull(metric)).alias(metric) for metric in METRICS],
         )
     )
-    feed.catch_up(feed.replace_in(store, table, days, _missing_shares))
-    return store.read(table)
+    return catch_up(ReplacedTable(store, "daily_missing_metrics", days, _missing_shares))
 
 
 def _headcount(latest: DataFrame) -> DataFrame:

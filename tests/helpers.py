@@ -21,6 +21,7 @@ YEAR_COLUMNS = [f"y{year}" for year in range(2009, 2025)]
 AS_IF_LARGE = {
     BROADCAST_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -78,10 +79,9 @@ def final_plan(df: DataFrame) -> str:
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
