@@ -15,7 +15,7 @@ ACCEPTED_FLAGS = ("b", "u")
 def accepted_value(cell: Column, flags: Iterable[str] = ACCEPTED_FLAGS) -> Column:
     """The cell's number if nothing follows it but `flags`, each set off by white space."""
     any_flag = "|".join(re.escape(flag) for flag in flags)
-    return _number_before(cell, rf"(?:\s++(?:{any_flag})(?!\S))*+\s*+\z")
+    return _number_before(cell, rf"(?:\s+(?:{any_flag})(?!\S))*+\s*\z")
 
 
 def published_value(cell: Column) -> Column:
@@ -25,10 +25,10 @@ def published_value(cell: Column) -> Column:
 
 def status_flags(cell: Column, separator: str = "") -> Column:
     """The tokens after the first, joined by `separator`; null if there are none."""
-    tail = F.regexp_extract(cell, r"(?s)\A\s*+\S++\s++(.*\S)", 1)
+    tail = F.regexp_extract(cell, r"(?s)\A\s*\S+\s++(.*\S)", 1)
     return F.array_join(F.split(F.nullif(tail, F.lit("")), r"\s+"), separator)
 
 
 def _number_before(cell: Column, ending: str) -> Column:
-    digits = F.regexp_extract(cell, rf"\A\s*+({DECIMAL}){ending}", 1)
-    return finite(F.nullif(digits, F.lit("")).cast("double"))
+    matches = F.regexp_extract_all(cell, F.lit(rf"\A\s*({DECIMAL}){ending}"))
+    return finite(F.get(matches, 0).cast("double"))

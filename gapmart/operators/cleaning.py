@@ -42,6 +42,15 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return map_columns(df, columns, decimal_number)
 
 
+def with_known(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column and drop the rows in which it is null.
+
+    Spark would push a plain filter below the projection and so work out a costly value twice. It
+    cannot push one through a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(value))).dropna(subset=name)
+
+
 def exclude_values(df: DataFrame, excluded: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose `column` is exactly a value in `excluded`. Nulls stay."""
     return df.join(excluded.select(column), column, "left_anti").select(*map(named, df.columns))

@@ -23,7 +23,8 @@ def latest_rows(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> D
     """
     order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
     others = [name for name in df.columns if name not in key]
-    return df.groupBy(*key).agg(*[F.max_by(name, order).alias(name) for name in others])
+    latest = df.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"))
+    return latest.select(*key, "_row.*")
 
 
 def seed_dimension(spark: SparkSession, values: Sequence, column: str, key: str) -> DataFrame:

@@ -76,7 +76,7 @@ def running_totals(
 
     starts = starts.toDF("_block", *[f"_start{name}" for name in weights])
     in_block = Window.partitionBy("_block").orderBy(*order_by)
-    result = blocked.join(starts, "_block").withColumns(
+    result = _spread(blocked, seen["_blocks"]).join(starts, "_block").withColumns(
         {name: F.col(f"_start{name}") + _sum_before(name, in_block) for name in weights}
     )
     return result.drop(*starts.columns), {name: seen[name] or 0 for name in weights}
@@ -109,6 +109,16 @@ def value_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _spread(blocked: DataFrame, blocks: int) -> DataFrame:
+    """Shuffle by block into a fixed number of partitions.
+
+    Adaptive execution would merge them by their present size, though each row is about to become
+    many rows of a fact.
+    """
+    partitions = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocked.repartition(max(min(partitions, blocks), 1), "_block")
+
+
 def _sum_before(column: str, window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(so_far) - F.col(column)

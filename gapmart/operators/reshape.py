@@ -45,16 +45,11 @@ def unpivot_metrics(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -
 
 
 def unpivot_periods(df: DataFrame, ids: Sequence[str], value: str = "value") -> DataFrame:
-    """One (`year`, `value`) row per cell of the year columns, null cells included.
-
-    Unlike after `DataFrame.unpivot`, Spark still knows how the rows are partitioned, so grouping
-    them by the key of the wide table needs no new shuffle.
-    """
-    periods = period_columns(df)
-    if not periods:
+    """One (`year`, `value`) row per cell of the year columns, null cells included."""
+    cells = [F.col(name).alias(str(year)) for year, name in period_columns(df).items()]
+    if not cells:
         raise MissingInputError("the table has no year columns")
-    cells = df.select(*ids, F.posexplode(F.array(*periods.values())).alias("_place", value))
-    return cells.select(*ids, F.get(F.lit(list(periods)), "_place").alias("year"), value)
+    return df.unpivot(list(ids), cells, "year", value).withColumn("year", F.col("year").cast("int"))
 
 
 def unpivot_numbered(

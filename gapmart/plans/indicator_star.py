@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapmart.operators.columns import period_columns
 from gapmart.operators.joins import lookup_star
 from gapmart.operators.reshape import append_rows
 from gapmart.operators.staging import stage
@@ -72,8 +71,7 @@ def indicator_clean(
 ) -> DataFrame:
     """Split each series key into its codes and turn the year cells into numbers."""
     indicators = read_table(spark, data_dir, "indicators")
-    series = _usable_series(indicators, TableStore(spark, out_dir), strict)
-    return series.select("line_no", *star.KEY_CODES, *period_columns(series).values())
+    return star.wide_series(_usable_series(indicators, TableStore(spark, out_dir), strict))
 
 
 def indicator_dimensions(
@@ -89,7 +87,7 @@ def indicator_dimensions(
 
 def indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the series to one row per year, keeping the missing values."""
-    return star.long_series(star.clean_series(read_table(spark, data_dir, "indicators")))
+    return star.long_series(star.labelled_series(read_table(spark, data_dir, "indicators")))
 
 
 def parse_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +124,4 @@ def observation_revision_merge(
 
 def _usable_series(indicators: DataFrame, store: TableStore, strict: bool) -> DataFrame:
     store.quarantine("indicators", star.over_long_keys(indicators.drop("years")), strict)
-    return star.clean_series(indicators)
+    return star.labelled_series(indicators)

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmart.functions.flags import accepted_value, published_value
+from gapmart.operators.cleaning import with_known
 from gapmart.operators.columns import period_columns
 from gapmart.operators.joins import measured
 from gapmart.operators.numbering import value_ranks
-from gapmart.operators.reshape import as_rows, record, unpivot_periods
-from gapmart.stars.indicators import KEY_CODES, CellReader, current_series, read_cells, split_keys
+from gapmart.operators.staging import checkpoint
+from gapmart.stars.indicators import (
+    KEY_CODES,
+    cells_by_year,
+    current_series,
+    split_keys,
+    year_cells,
+)
 
 # The work status behind each column of the gap table.
 GAP_STATUSES = {
@@ -30,47 +37,47 @@ AGGREGATE_AREAS = (ALL_AREAS, "BLOC12")
 def labour_gap_table(indicators: DataFrame) -> DataFrame:
     """One row per area and calendar year, with the four gaps side by side."""
     area = ["freq", "age", "unit", "geo"]
-    periods = period_columns(indicators)
-    series = read_cells(_fully_coded(indicators)).where(F.col("wstatus").isin(*GAP_STATUSES.values()))
+    status = F.col("wstatus")
+    series = _fully_coded(cells_by_year(indicators)).where(status.isin(*GAP_STATUSES.values()))
     # Picking each status's last row within the pivot saves a shuffle.
-    gaps = series.groupBy(*area).agg(
-        *[
-            F.max_by(
-                F.array(*periods.values()), F.when(F.col("wstatus") == status, F.col("line_no"))
-            ).alias(gap)
-            for gap, status in GAP_STATUSES.items()
-        ]
+    last_rows = [
+        F.max_by("cells", F.when(status == code, F.col("line_no"))).alias(gap)
+        for gap, code in GAP_STATUSES.items()
+    ]
+    gaps = [accepted_value(F.try_element_at(gap, "year")).alias(gap) for gap in GAP_STATUSES]
+    return (
+        series.groupBy(*area)
+        .agg(*last_rows)
+        .withColumn("year", F.explode(F.lit(list(period_columns(indicators)))))
+        .select(*area, "year", *gaps)
     )
-    years = gaps.select("*", F.posexplode(F.lit(list(periods))).alias("place", "year"))
-    return years.select(*area, "year", *[F.get(gap, "place").alias(gap) for gap in GAP_STATUSES])
 
 
 def labour_gap_benchmark(indicators: DataFrame, benchmark_geo: str = ALL_AREAS) -> DataFrame:
     """Each area's values against those of the benchmark area for the same subject and year."""
-    periods = period_columns(indicators)
-    is_benchmark = F.col("geo") == benchmark_geo
-    series = _area_series(indicators, accepted_value)
+    series, is_benchmark = _area_series(indicators), F.col("geo") == benchmark_geo
     benchmarks = series.where(is_benchmark).select(
-        "subject", F.struct(*periods.values()).alias("benchmarks")
+        "subject", F.transform_values("cells", lambda _, cell: accepted_value(cell)).alias("by_year")
     )
-    cells = [
-        record(year=year, value=F.col(name), benchmark=F.col("benchmarks")[name])
-        for year, name in periods.items()
-    ]
-    return (
-        series.where(~is_benchmark)
-        .join(measured(benchmarks), "subject", "left")
-        .select("series_key", "geo", as_rows(cells))
-        .dropna(subset="value")
-        .select("series_key", "year", "geo", "value", "benchmark")
-        .withColumn("difference", F.col("value") - F.col("benchmark"))
+    cells = year_cells(series.where(~is_benchmark).join(measured(benchmarks), "subject", "left"))
+    benchmark = F.try_element_at("by_year", "year")
+    return with_known(cells, "value", accepted_value(F.col("cell"))).select(
+        "series_key",
+        "year",
+        "geo",
+        "value",
+        benchmark.alias("benchmark"),
+        (F.col("value") - benchmark).alias("difference"),
     )
 
 
 def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
     """Rank the areas by nearness to parity, per subject and year. Ties share a rank."""
-    series = _area_series(indicators, published_value).where(~F.col("geo").isin(*AGGREGATE_AREAS))
-    series = checkpoint(series.select("series_key", "subject", "geo", *period_columns(series).values()))
+    series = checkpoint(
+        _area_series(indicators)
+        .where(~F.col("geo").isin(*AGGREGATE_AREAS))
+        .withColumn("cells", F.transform_values("cells", lambda _, cell: published_value(cell)))
+    )
     contest = ["subject", "year"]
     ranks = value_ranks(_gap_sizes(series), contest, "size").select(
         *contest,
@@ -79,7 +86,7 @@ def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
         (F.col("rows_below") + 1).alias("gap_rank"),
     )
     year_before = Window.partitionBy("series_key").orderBy("year").rangeBetween(-1, -1)
-    # Shuffling the series while they are still one row each spares the window a far larger shuffle.
+    # Shuffling the series while they are one row each spares the window a far larger shuffle.
     return (
         _gap_sizes(series.repartition("series_key"))
         .join(measured(ranks), [*contest, "size"])
@@ -93,8 +100,7 @@ def labour_gap_trend(indicators: DataFrame) -> DataFrame:
     first, last = F.abs("first_gap"), F.abs("last_gap")
     direction = F.when(last < first, "closing").when(last > first, "widening").otherwise("steady")
     return (
-        published_values(indicators)
-        .dropna(subset="value")
+        with_known(year_cells(current_series(indicators)), "value", published_value(F.col("cell")))
         .groupBy("series_key")
         .agg(
             F.count("*").cast("int").alias("points"),
@@ -136,19 +142,24 @@ def series_gap_fill(indicators: DataFrame) -> DataFrame:
 
 def published_values(indicators: DataFrame) -> DataFrame:
     """One row per current series and year, with the number published there or null."""
-    return unpivot_periods(current_series(indicators, published_value), ["series_key"])
-
-
-def _gap_sizes(series: DataFrame) -> DataFrame:
-    values = unpivot_periods(series, ["series_key", "subject", "geo"]).dropna(subset="value")
-    return values.withColumn("size", F.abs("value"))
+    value = published_value(F.col("cell")).alias("value")
+    return year_cells(current_series(indicators)).select("series_key", "year", value)
 
 
 def _fully_coded(df: DataFrame) -> DataFrame:
     return split_keys(df).where(F.col("code_count") == len(KEY_CODES))
 
 
-def _area_series(indicators: DataFrame, reader: CellReader) -> DataFrame:
+def _area_series(indicators: DataFrame) -> DataFrame:
     """The current series that have all five codes; the four before `geo` are their `subject`."""
-    subject = F.substring_index("series_key", ",", len(KEY_CODES) - 1)
-    return _fully_coded(current_series(indicators, reader)).withColumn("subject", subject)
+    return current_series(_fully_coded(indicators)).withColumns(
+        {
+            "subject": F.substring_index("series_key", ",", len(KEY_CODES) - 1),
+            "geo": F.substring_index("series_key", ",", -1),
+        }
+    )
+
+
+def _gap_sizes(numeric_series: DataFrame) -> DataFrame:
+    values = year_cells(numeric_series).withColumnRenamed("cell", "value").dropna(subset="value")
+    return values.withColumn("size", F.abs("value"))

@@ -1,8 +1,6 @@
 """Labour series: measure and method dimensions, the observation fact, and later revisions."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.flags import accepted_value, published_value, status_flags
@@ -22,8 +20,6 @@ AXIS_MARKER = "\\TIME_PERIOD"
 # Of two revisions of a cell, the one that is greater in these columns holds.
 REVISION_ORDER = ("published_at", "revision_id")
 
-CellReader = Callable[[Column], Column]
-
 
 def split_keys(indicators: DataFrame) -> DataFrame:
     """Add the five codes of `series_key` as written, and its `code_count`."""
@@ -36,22 +32,22 @@ def over_long_keys(indicators: DataFrame) -> DataFrame:
     return unusable.select(F.lit("over_long_key").alias("reason"), *indicators.columns)
 
 
-def read_cells(indicators: DataFrame, reader: CellReader = accepted_value) -> DataFrame:
-    """Turn the cells of every year column into numbers."""
-    return map_columns(indicators, period_columns(indicators).values(), reader)
-
-
-def clean_series(indicators: DataFrame) -> DataFrame:
-    """The usable rows with their codes, their `measure` and `method` labels, and numeric years."""
+def labelled_series(indicators: DataFrame) -> DataFrame:
+    """The usable rows with their codes and their `measure` and `method` labels; cells stay text."""
     usable = split_keys(indicators).where(F.col("code_count") <= len(KEY_CODES))
-    labelled = usable.withColumns(
+    return usable.drop("series_key", "code_count").withColumns(
         {
             "geo": strip_marker(F.col("geo"), AXIS_MARKER),
             "measure": compose_label("wstatus", "age"),
             "method": compose_label("freq", "unit"),
         }
     )
-    return read_cells(labelled.drop("series_key", "code_count"))
+
+
+def wide_series(series: DataFrame) -> DataFrame:
+    """One row per labelled series: its codes, and a numeric column per year."""
+    years = period_columns(series).values()
+    return map_columns(series.select("line_no", *KEY_CODES, *years), years, accepted_value)
 
 
 def label_dimension(series: DataFrame, label: str) -> DataFrame:
@@ -60,9 +56,10 @@ def label_dimension(series: DataFrame, label: str) -> DataFrame:
 
 
 def long_series(series: DataFrame) -> DataFrame:
-    """One row per clean series and year, missing values included."""
-    long = unpivot_periods(series, ["line_no", "geo", "measure", "method"])
-    return long.select("line_no", "year", "geo", "measure", "method", "value")
+    """One row per labelled series and year, missing values included."""
+    long = unpivot_periods(series, ["line_no", "geo", "measure", "method"], "cell")
+    value = accepted_value(F.col("cell")).alias("value")
+    return long.select("line_no", "year", "geo", "measure", "method", value)
 
 
 def flagged_values(indicators: DataFrame, flag_separator: str = "") -> DataFrame:
@@ -79,7 +76,7 @@ def flagged_values(indicators: DataFrame, flag_separator: str = "") -> DataFrame
 def observation_fact(
     series: DataFrame, years: DataFrame, measures: DataFrame, methods: DataFrame
 ) -> DataFrame:
-    """One row per clean series and year, keyed by year, then by the series' place.
+    """One row per labelled series and year, keyed by year, then by the series' place.
 
     If the series have a `years` column, each gives rows for those years only. A year that the
     dimension lacks has a null key, so `year` and `geo` are kept as columns of their own.
@@ -90,7 +87,7 @@ def observation_fact(
     periods = period_columns(series)
     cells = [record(year=year, value=F.col(column)) for year, column in periods.items()]
     if not periods:
-        cells = [record(year=0, value=0.0)]
+        cells = [record(year=0, value="")]
         present = [F.lit(False)]
     elif "years" in series.columns:
         present = [F.array_contains("years", year) for year in periods]
@@ -98,25 +95,42 @@ def observation_fact(
         present = None
     ids = ["name", "measure_id", "method_id", "geo"]
     fact = unpivot_numbered(named_series, ids, cells, ["line_no"], "observation_id", present)
+    fact = map_columns(fact, ["value"], accepted_value)
     return lookup_star(fact, {"year": one_key_per_member(years, "year", "year_id")}).select(
         "observation_id", "name", "measure_id", "year_id", "method_id", "value", "geo", "year"
     )
 
 
-def current_series(indicators: DataFrame, reader: CellReader = accepted_value) -> DataFrame:
-    """The last delivered row of each series that has a key, with numeric years."""
-    keyed = read_cells(indicators.dropna(subset="series_key"), reader)
+def cells_by_year(indicators: DataFrame) -> DataFrame:
+    """Each row's `line_no` and `series_key`, and its `cells` as a map from year to text."""
+    periods = period_columns(indicators)
+    cells = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
+    return indicators.select("line_no", "series_key", cells.alias("cells"))
+
+
+def current_series(indicators: DataFrame) -> DataFrame:
+    """The `cells` by year of the last delivered row of each series that has a key."""
+    keyed = cells_by_year(indicators.dropna(subset="series_key"))
     return latest_rows(keyed, ["series_key"], ["line_no"]).drop("line_no")
 
 
+def year_cells(series: DataFrame) -> DataFrame:
+    """One (`year`, `cell`) row per entry of `cells`.
+
+    A series' rows stay in its partition, so grouping them by its key needs no new shuffle.
+    """
+    return series.select("*", F.explode("cells").alias("year", "cell")).drop("cells")
+
+
 def stored_observations(indicators: DataFrame) -> DataFrame:
     """The observation table before any revision: one row per current series and year."""
-    return unpivot_periods(current_series(indicators), ["series_key"]).withColumns(
-        {
-            "revision_id": F.lit(None).cast("bigint"),
-            "published_at": F.lit(None).cast("timestamp_ntz"),
-            "action": F.lit("kept"),
-        }
+    return year_cells(current_series(indicators)).select(
+        "series_key",
+        "year",
+        accepted_value(F.col("cell")).alias("value"),
+        F.lit(None).cast("bigint").alias("revision_id"),
+        F.lit(None).cast("timestamp_ntz").alias("published_at"),
+        F.lit("kept").alias("action"),
     )
 
 
