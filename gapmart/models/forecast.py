@@ -41,7 +41,7 @@ def labour_gap_forecast(
             F.sum(weight * value).alias("wv"),
             F.sum(weight * time * time).alias("wtt"),
             F.sum(weight * time * value).alias("wtv"),
-            *[F.max(F.when(time == step, F.col("value"))).alias(f"actual{step}") for step in future],
+            *[F.max(F.when(time == n, F.col("value"))).alias(f"actual{n}") for n in future],
         )
     )
 

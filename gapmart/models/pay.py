@@ -1,13 +1,12 @@
 """Models of the pay figure, which about half of the companies withhold.
 
-Both take clean statements, learn from those that are not held out, and score every statement,
+They take clean statements, learn from those that are not held out, and score every statement,
 so that the held-out ones show how well they do.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ PLAUSIBLE_PAY = (50.0, 150.0)
 HOLD_OUT_EVERY = 5
 
 _CATEGORIES = ("sector", "region", "listed")
+_SHARES_AND_AGES = tuple(name for name in METRICS if name not in ("men", "women", "pay_pct"))
 
 # The size of a model does not grow with the data: rarer category values share one baseline.
 _MAX_CATEGORY_VALUES = 256
@@ -28,6 +28,9 @@ _MAX_CATEGORY_VALUES = 256
 # The ridge penalty weighs as much as this many statements, so it fades as the data grows.
 _PRIOR_STATEMENTS = 10.0
 
+# Keeps one unlikely reporter from standing in for more than fifty companies.
+_LEAST_PROPENSITY = 0.02
+
 
 def impute_pay(statements: DataFrame) -> DataFrame:
     """An `estimated_pay` for every statement, by ridge regression on what else it reports."""
@@ -48,18 +51,44 @@ def impute_pay(statements: DataFrame) -> DataFrame:
 
 def disclosure_propensity(statements: DataFrame) -> DataFrame:
     """The `probability` that a statement like this one reports pay, by logistic regression."""
+    return _with_propensity(statements).select(
+        "line_no", "held_out", F.isnotnull("pay_pct").alias("reported"), "probability"
+    )
+
+
+def selection_bias(statements: DataFrame) -> DataFrame:
+    """Per sector, the mean plausible pay figure as reported and as if every company had reported.
+
+    For the `adjusted_mean`, a figure counts the more, the less likely its company was to report
+    it. That corrects for what the statements show, not for silence that depends on pay itself.
+    """
+    pay = within(F.col("pay_pct"), *PLAUSIBLE_PAY)
+    weight = F.when(pay.isNotNull(), 1 / F.greatest("probability", F.lit(_LEAST_PROPENSITY)))
+    reported_mean, adjusted_mean = F.avg(pay), F.sum(weight * pay) / F.sum(weight)
+    return (
+        _with_propensity(statements)
+        .groupBy("sector")
+        .agg(
+            F.count("*").alias("statements"),
+            F.count(pay).alias("figures"),
+            reported_mean.alias("reported_mean"),
+            adjusted_mean.alias("adjusted_mean"),
+            (reported_mean - adjusted_mean).alias("bias"),
+        )
+    )
+
+
+def _with_propensity(statements: DataFrame) -> DataFrame:
     examples, labels = _examples(statements, F.isnotnull("pay_pct").cast("double"))
     if labels["vary"]:
-        logistic = LogisticRegression(regParam=_PRIOR_STATEMENTS / labels["count"], tol=1e-4)
+        # Reweighted least squares needs a handful of passes where a gradient method needs dozens.
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=_PRIOR_STATEMENTS / labels["count"], tol=0.01
+        )
         estimate = 1 / (1 + F.exp(-_linear_score(logistic, examples)))
     else:
         estimate = F.lit(labels["mean"] if labels["count"] else 0.5)
-    return examples.select(
-        "line_no",
-        "held_out",
-        F.col("label").cast("boolean").alias("reported"),
-        estimate.alias("probability"),
-    )
+    return examples.withColumn("probability", estimate)
 
 
 def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
@@ -68,7 +97,7 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
     figures = {
         "size": finite(F.log1p(men + women)),
         "workforce_share": share_of(women, men),
-        **{name: within(F.col(name)) for name in METRICS if name not in ("men", "women", "pay_pct")},
+        **{name: within(F.col(name)) for name in _SHARES_AND_AGES},
     }
     inputs = []
     for name, figure in figures.items():
@@ -77,6 +106,8 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
     categories = [compose_label(F.lit(name), plain_form(F.col(name))) for name in _CATEGORIES]
     examples = statements.select(
         "line_no",
+        "sector",
+        "pay_pct",
         (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
         label.alias("label"),
         F.array(*categories).alias("categories"),
@@ -88,7 +119,7 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
     )
 
 
-def _linear_score(estimator: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+def _linear_score(estimator: Estimator, examples: DataFrame) -> Column:
     """Fit the model and return it as a plain expression, which scores without building vectors."""
     inputs = [name for name in examples.columns if name.startswith("input_")]
     stages = [

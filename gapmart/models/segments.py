@@ -14,6 +14,7 @@ AXES = ("workforce_pct", "management_pct", "board_pct")
 SEGMENTS = 5
 
 _GRID_STEP_PCT = 2.0
+_GRID_TOLERANCE_PCT = 0.2
 _SETTLED_SHARE = 0.99
 _MAX_PASSES = 100
 
@@ -45,7 +46,9 @@ def _grid_centres(points: DataFrame, segments: int) -> list[np.ndarray]:
     cells, seen = checkpoint_with(grid.select("weight", "mean"), cells=F.count("*"))
     if seen["cells"] <= segments:
         return [np.array(cell.mean) for cell in cells.collect()]
-    kmeans = KMeans(k=segments, weightCol="weight", tol=0.1, maxIter=_MAX_PASSES, seed=1)
+    kmeans = KMeans(
+        k=segments, weightCol="weight", tol=_GRID_TOLERANCE_PCT, maxIter=_MAX_PASSES, seed=1
+    )
     return kmeans.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
 
 

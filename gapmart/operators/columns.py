@@ -4,9 +4,11 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapmart.errors import MissingInputError
-from gapmart.functions.text import WHITE_SPACE
+from gapmart.functions.text import WHITE_SPACE, named
 
 _PERIOD_NAME = re.compile(r"y?([0-9]{4})")
 
@@ -44,6 +46,16 @@ def clean_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[name.replace('"', "").strip(WHITE_SPACE) for name in df.columns])
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give the frame exactly the schema's columns and types; a column that it lacks is null."""
+    return df.select(
+        *[
+            (named(name) if name in df.columns else F.lit(None)).cast(field.dataType).alias(name)
+            for name, field in zip(schema.names, schema)
+        ]
+    )
+
+
 def period_columns(df: DataFrame) -> dict[int, str]:
     """The year columns, such as `2019` or `y2019`, by ascending year; a year's first counts."""
     periods: dict[int, str] = {}

@@ -131,16 +131,24 @@ def join_back(
 
 
 def differing_rows(one: DataFrame, other: DataFrame) -> int:
-    """How many rows, repeats counted, are in only one of two tables with the same columns."""
-    both = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
-    balances = both.groupBy(*one.columns).agg(F.sum("_side").alias("_balance"))
-    return balances.agg(F.sum(F.abs("_balance"))).first()[0] or 0
+    """How many rows, repeats counted, are in only one of two tables with the same columns.
+
+    Rows are compared by a 64-bit hash, so that only the hashes are shuffled.
+    """
+    row = F.xxhash64(*one.columns, *map(F.isnull, one.columns)).alias("row")
+    both = one.select(row, F.lit(1).alias("side")).union(other.select(row, F.lit(-1)))
+    balances = both.groupBy("row").agg(F.sum("side").alias("balance"))
+    return balances.agg(F.sum(F.abs("balance"))).first()[0] or 0
 
 
 def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.select(key, F.struct(*table.drop(key).columns).alias(name))
 
 
+def _as_text(name: str) -> Column:
+    return F.col(name).cast("string").alias(name)
+
+
 def _is_usable(value: Column) -> Column:
     return ~value.cast("string").isin(*MASKED_NULLS)
 
@@ -153,10 +161,9 @@ def _screen(df: DataFrame) -> list[Row]:
     value, so within a determinant value the rarer bit counts rows that must be exceptions.
     """
     bits = {f"_bit{place}": F.hash(name).bitwiseAND(1) for place, name in enumerate(df.columns)}
-    texts = [F.col(name).cast("string").alias(name) for name in df.columns]
     values = (
         df.withColumns(bits)
-        .unpivot(list(bits), texts, "name", "value")
+        .unpivot(list(bits), list(map(_as_text, df.columns)), "name", "value")
         .groupBy("name", "value")
         .agg(F.count("*").alias("rows"), *[F.sum(bit).alias(bit) for bit in bits])
     )
@@ -175,7 +182,7 @@ def _screen(df: DataFrame) -> list[Row]:
 def _verify(df: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -> list[Dependency]:
     """Count the exceptions of the candidate pairs exactly, and keep those with few enough."""
     cells = [
-        record(pair=place, key=F.col(determinant).cast("string"), value=F.col(dependent).cast("string"))
+        record(pair=place, key=_as_text(determinant), value=_as_text(dependent))
         for place, (determinant, dependent) in enumerate(pairs)
     ]
     verdicts = (
@@ -194,5 +201,6 @@ def _verify(df: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -
         .where(F.col("exceptions") <= tolerance * F.col("repeats"))
     )
     return [
-        Dependency(*pairs[row.pair], row.values, row.exceptions) for row in sorted(verdicts.collect())
+        Dependency(*pairs[row.pair], row.values, row.exceptions)
+        for row in sorted(verdicts.collect())
     ]

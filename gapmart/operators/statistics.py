@@ -92,7 +92,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(both_vary, finite(F.try_divide(F.covar_pop("x", "y"), spread))).alias("correlation"),
     )
     names = F.lit(list(columns))
-    first, second = (F.col("id") / len(columns)).cast("int"), (F.col("id") % len(columns)).cast("int")
+    pair = F.col("id").cast("int")
+    first, second = (pair / len(columns)).cast("int"), pair % len(columns)
     return (
         df.sparkSession.range(len(columns) ** 2, numPartitions=1)
         .where(first < second)

@@ -39,7 +39,8 @@ def disclosure_rule_checks(
     checked = cells.check_statements(read_raw_statements(spark, data_dir))
     store = TableStore(spark, out_dir)
     written = store.write("checked_statements", checked, partition_by=["outcome"])
-    return written.where(F.col("outcome") == "quarantined").select("line_no", F.inline("violations"))
+    quarantined = written.where(F.col("outcome") == "quarantined")
+    return quarantined.select("line_no", F.inline("violations"))
 
 
 def metric_outliers(
@@ -60,6 +61,15 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_rows(violations, "table_name")
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a sector, region, field or institution in two."""
+    variants = {
+        name: integrity.label_variants(read_table(spark, data_dir, name), columns)
+        for name, columns in integrity.LABEL_COLUMNS.items()
+    }
+    return append_rows(variants, "table_name")
+
+
 def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, and warn about, the years, fields and companies that the stored dimensions lack."""
     unmapped = integrity.unmapped_keys(

@@ -3,16 +3,21 @@
 Each reads its table of lines from the data folder, or the text `files` themselves if given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gapmart.functions.numbers import whole_number
-from gapmart.operators.cleaning import coerce_numeric, map_columns, normalize_nulls
+from gapmart.operators.cleaning import coerce_numeric, normalize_nulls
+from gapmart.operators.columns import conform, period_columns
 from gapmart.operators.reshape import append_rows
+from gapmart.operators.staging import stage
 from gapmart.plans.inputs import read_delivery
 from gapmart.quality.deliveries import delivery_profile
+from gapmart.session import in_parallel
 from gapmart.sources import delimited
-from gapmart.sources.schemas import METRICS
+from gapmart.sources.schemas import METRICS, SCHEMAS
 from gapmart.sources.store import TableStore
 from gapmart.sources.tables import read_table
 from gapmart.stars import disclosures, enrolments
@@ -47,10 +52,9 @@ def scan_encoded(
     strict: bool = False,
 ) -> DataFrame:
     """Read Latin-1 enrolment files into fixed columns, whatever their headers call them."""
-    lines = read_delivery(spark, data_dir, "enrolment_lines", files)
-    records = delimited.scan_columns(lines, enrolments.HEADERS)
+    records = enrolments.scan_delivery(read_delivery(spark, data_dir, "enrolment_lines", files))
     TableStore(spark, out_dir).quarantine("enrolment_lines", delimited.rejected(records), strict)
-    return map_columns(delimited.accepted(records), ["students"], whole_number)
+    return delimited.accepted(records).drop(*enrolments.OPTIONAL_HEADERS)
 
 
 def scan_series_tsv(
@@ -96,12 +100,53 @@ def disclosure_quality_profile(
     return delivery_profile(read_delivery(spark, data_dir, "disclosure_lines", files))
 
 
+def import_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    disclosure_files: str | None = None,
+    indicator_files: str | None = None,
+    enrolment_files: str | None = None,
+    language: str = "english",
+    strict: bool = False,
+) -> DataFrame:
+    """Turn delivered files into the extract tables that the other jobs read.
+
+    Imports the kinds whose files are given, or else all three tables of lines. With the data
+    folder as `out_dir`, the other jobs find the result. Returns each file's records by status.
+    """
+    deliveries = {
+        "disclosures": (
+            "disclosure_lines",
+            disclosure_files,
+            partial(disclosures.scan_delivery, language=language),
+        ),
+        "indicators": ("indicator_lines", indicator_files, delimited.scan_series),
+        "enrolments": ("enrolment_lines", enrolment_files, enrolments.scan_delivery),
+    }
+    store = TableStore(spark, out_dir)
+
+    def load(extract: str) -> DataFrame:
+        lines, files, scan = deliveries[extract]
+        records = stage(scan(read_delivery(spark, data_dir, lines, files)))
+        store.quarantine(lines, delimited.rejected(records), strict)
+        rows = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
+        years = [rows.schema[name] for name in period_columns(rows).values()]
+        store.write(extract, conform(rows, StructType([*SCHEMAS[extract], *years])))
+        return records.groupBy("file_name", "status").agg(F.count("*").alias("records"))
+
+    chosen = [extract for extract, (_, files, _) in deliveries.items() if files] or list(deliveries)
+    counts = in_parallel(spark, *[partial(load, extract) for extract in chosen])
+    return append_rows(dict(zip(chosen, counts)), "table_name")
+
+
 def csv_export_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the statements' free text and board share as CSV, and return what reads back."""
     columns = ("line_no", "company", "sector", "region", "notes", "board_pct")
-    export = coerce_numeric(read_table(spark, data_dir, "disclosures").select(*columns), ["board_pct"])
+    statements = read_table(spark, data_dir, "disclosures")
+    export = coerce_numeric(statements.select(*columns), ["board_pct"])
     # Many importers cannot tell an empty text from a null, so the export has only nulls.
     store = TableStore(spark, out_dir, "csv")
     return store.write("disclosure_export", normalize_nulls(export, tokens=[""]))

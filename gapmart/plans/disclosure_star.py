@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gapmart.operators.dimensions import extend_dimension, seed_dimension
+from gapmart.operators.joins import lookup
 from gapmart.operators.reshape import append_rows
 from gapmart.operators.staging import stage
 from gapmart.plans.inputs import read_delivery, read_raw_statements, read_statements
 from gapmart.plans.steps import Step, write_tables
 from gapmart.quality.deliveries import delivery_profile
+from gapmart.reports import workforce
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
 from gapmart.sources.tables import read_table
@@ -43,7 +45,7 @@ def disclosure_star_load(
     store = TableStore(spark, out_dir, "csv")
     blocklist = read_table(spark, data_dir, "blocklist")
     lines = read_delivery(spark, data_dir, "disclosure_lines", files)
-    records = stage(delimited.scan_columns(lines, star.HEADERS[language]))
+    records = stage(star.scan_delivery(lines, language).drop(*star.OPTIONAL_HEADERS))
     store.quarantine("disclosure_lines", delimited.rejected(records), strict)
 
     disclosures = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
@@ -97,7 +99,7 @@ def metric_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     store = TableStore(spark, out_dir)
     statements = read_statements(spark, data_dir)
-    years = store.read("year") if store.has("year") else store.write("year", _statement_year(spark))
+    years = _year_dimension(store)
     fact = star.metric_fact(star.wide_table(statements), star.company_members(statements), years)
     return store.write("metric_fact", fact)
 
@@ -116,6 +118,31 @@ def company_dimension_merge(
     return store.write(table, merged)
 
 
+def star_headcount_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Count each sector's women and men through the star, beside what the statements say.
+
+    The two differ where companies share a name, because the fact credits a figure to all of them.
+    The star in `out_dir` is built first if it has no fact.
+    """
+    store = TableStore(spark, out_dir)
+    disclosures = read_table(spark, data_dir, "disclosures")
+    blocklist = read_table(spark, data_dir, "blocklist")
+    if not store.has("metric_fact"):
+        _year_dimension(store)
+        write_tables(store, disclosure_steps(disclosures, blocklist))
+    counted = workforce.star_headcount(*map(store.read, ("metric_fact", "company", "sector")))
+    stated = workforce.sector_headcount(star.clean_statements(disclosures, blocklist))
+    return lookup(stated, counted.toDF("sector", "star_women", "star_men"), ["sector"])
+
+
+def _year_dimension(store: TableStore) -> DataFrame:
+    if not store.has("year"):
+        store.write("year", _statement_year(store.spark))
+    return store.read("year")
+
+
 def _statement_year(spark: SparkSession) -> DataFrame:
     return seed_dimension(spark, [BASE_YEAR], "year", "year_id")
 

@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.functions.numbers import whole_number
-from gapmart.operators.cleaning import map_columns
 from gapmart.operators.dimensions import distinct_rows, extend_dimension
 from gapmart.operators.numbering import sequential_ids
 from gapmart.operators.staging import checkpoint, stage
@@ -36,13 +34,10 @@ def enrolment_star_load(
 ) -> DataFrame:
     """Load delivered enrolment files into CSV tables: years, fields and the fact by sex."""
     store = TableStore(spark, out_dir, "csv")
-    lines = read_delivery(spark, data_dir, "enrolment_lines", files)
-    records = delimited.scan_columns(lines, star.HEADERS)
+    records = star.scan_delivery(read_delivery(spark, data_dir, "enrolment_lines", files))
     records = stage(records.where((F.col("status") != delimited.OK) | star.is_national_total()))
     store.quarantine("enrolment_lines", delimited.rejected(records), strict)
-
-    enrolments = map_columns(delimited.accepted(records), ["students"], whole_number)
-    write_tables(store, enrolment_steps(enrolments, store, strict))
+    write_tables(store, enrolment_steps(delimited.accepted(records), store, strict))
     return store.read("enrolment_fact")
 
 
@@ -55,12 +50,11 @@ def enrolment_star_resume(
     stale; the fact then has null keys, which are warned about.
     """
     store = TableStore(spark, out_dir)
-    if not store.has("year"):
-        store.write("year", read_stored_years(spark, data_dir))
-    if not (store.has("field") and store.has("enrolment_fact")):
+    missing = {table for table in ("year", "field", "enrolment_fact") if not store.has(table)}
+    if missing:
         steps = enrolment_steps(read_table(spark, data_dir, "enrolments"), store, strict)
-        unfinished = ["enrolment_fact"] if store.has("field") else ["field", "enrolment_fact"]
-        write_tables(store, {name: steps[name] for name in unfinished})
+        steps["year"] = Step(partial(read_stored_years, spark, data_dir))
+        write_tables(store, {table: steps[table] for table in missing | {"enrolment_fact"}})
     return store.read("enrolment_fact")
 
 

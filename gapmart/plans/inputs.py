@@ -11,7 +11,11 @@ from gapmart.sources.tables import read_table
 from gapmart.stars.disclosures import clean_statements, without_blocked
 
 # The encoding in which each publisher delivers its files.
-ENCODINGS = {"disclosure_lines": "utf-8", "indicator_lines": "latin-1", "enrolment_lines": "latin-1"}
+ENCODINGS = {
+    "disclosure_lines": "utf-8",
+    "indicator_lines": "latin-1",
+    "enrolment_lines": "latin-1",
+}
 
 
 def read_statements(

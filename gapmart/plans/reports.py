@@ -131,6 +131,11 @@ def enrolment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return education.enrolment_trend(read_table(spark, data_dir, "enrolments"))
 
 
+def degree_level_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how women's share of a field changes from the first degree to the higher ones."""
+    return education.degree_level_share(read_table(spark, data_dir, "enrolments"))
+
+
 def institution_share_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare women's share at each institution with the national one."""
     return education.institution_share_gap(read_table(spark, data_dir, "enrolments"))

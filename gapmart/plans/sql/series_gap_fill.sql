@@ -3,7 +3,8 @@ WITH cells AS (
     FROM ${current_cells}
     WHERE series_key IS NOT NULL
 ), bracketed AS (
-    SELECT *, max(known_year) OVER past AS year0, arg_max(published, known_year) OVER past AS value0,
+    SELECT *,
+        max(known_year) OVER past AS year0, arg_max(published, known_year) OVER past AS value0,
         min(known_year) OVER future AS year1, arg_min(published, known_year) OVER future AS value1
     FROM cells
     WINDOW past AS (PARTITION BY series_key ORDER BY year),

@@ -25,13 +25,17 @@ def write_tables(store: TableStore, steps: Mapping[str, Step]) -> None:
     if missing := sorted(table for table in needed - set(steps) if not store.has(table)):
         raise MissingInputError(f"build these tables in {store.root} first: {', '.join(missing)}")
 
-    waiting = dict(steps)
-    while ready := [name for name, step in waiting.items() if waiting.keys().isdisjoint(step.needs)]:
-        in_parallel(store.spark, *[partial(_write, store, name, waiting.pop(name)) for name in ready])
+    waiting = set(steps)
+    while ready := [name for name in waiting if waiting.isdisjoint(steps[name].needs)]:
+        in_parallel(store.spark, *[partial(_write, store, name, steps[name]) for name in ready])
+        waiting.difference_update(ready)
+
+
+def foreign_keys(table: DataFrame) -> list[str]:
+    """A star table starts with its own key; any other `<name>_id` points to the table `name`."""
+    return [column for column in table.columns[1:] if column.endswith("_id")]
 
 
 def _write(store: TableStore, name: str, step: Step) -> None:
     table = step.build(*map(store.read, step.needs))
-    # A star table starts with its own key; any other key in it points to a dimension.
-    foreign_keys = [column for column in table.columns[1:] if column.endswith("_id")]
-    store.write(name, table, foreign_keys)
+    store.write(name, table, foreign_keys(table))

@@ -1,14 +1,16 @@
-"""The job that builds all three stars around one year dimension."""
+"""Jobs that build and check the warehouse: all three stars around one year dimension."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gapmart.operators.reshape import constant_table
+from gapmart.operators.reshape import append_rows
 from gapmart.plans.disclosure_star import disclosure_steps
 from gapmart.plans.enrolment_star import enrolment_steps
 from gapmart.plans.indicator_star import indicator_steps
-from gapmart.plans.steps import write_tables
+from gapmart.plans.steps import foreign_keys, write_tables
+from gapmart.quality import integrity
 from gapmart.session import in_parallel
 from gapmart.sources.store import TableStore
 from gapmart.sources.tables import read_table
@@ -58,8 +60,30 @@ def warehouse_build(
         steps.update(star_steps)
     write_tables(store, {table: steps[table] for table in wanted})
     register_tables(store, database)
-    counts = [(table, store.receipt(table)["rows"]) for table in wanted]
-    return constant_table(spark, counts, table_name="string", row_count="bigint")
+    counts = {table: store.read(table).agg(F.count("*").alias("row_count")) for table in wanted}
+    return append_rows(counts, "table_name")
+
+
+def warehouse_key_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Check every primary and foreign key of the warehouse, as a database would on import.
+
+    The warehouse in `out_dir` is built first if it is incomplete.
+    """
+    store = TableStore(spark, out_dir)
+    if not all(map(store.has, TABLES)):
+        warehouse_build(spark, data_dir, store.root)
+    checks = {}
+    for name in TABLES:
+        table = store.read(name)
+        if table.columns[0].endswith("_id"):
+            keys = {table.columns[0]: integrity.primary_key_check(table, table.columns[0])}
+            for key in foreign_keys(table):
+                dimension = store.read(key.removesuffix("_id"))
+                keys[key] = integrity.foreign_key_check(table, dimension, key)
+            checks[name] = append_rows(keys, "column_name")
+    return append_rows(checks, "table_name")
 
 
 def register_tables(store: TableStore, database: str | None = None) -> None:

@@ -63,7 +63,9 @@ def check_statements(statements: DataFrame) -> DataFrame:
     parsed = statements.withColumns({f"_{name}": decimal_number(F.col(name)) for name in checked})
     number = {name: F.col(f"_{name}") for name in checked}
 
-    checks = [_check("negative_count", name, number[name], number[name] >= 0) for name in HEAD_COUNTS]
+    checks = []
+    for name in HEAD_COUNTS:
+        checks.append(_check("negative_count", name, number[name], number[name] >= 0))
     for name in SHARES:
         checks.append(_check("share_range", name, number[name], number[name].between(0, 100)))
     for body, (young, middle, old) in AGE_BANDS.items():

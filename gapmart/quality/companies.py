@@ -38,7 +38,8 @@ def company_name_match(disclosures: DataFrame, stored: DataFrame) -> DataFrame:
     unknown = checkpoint(
         names.join(stored.select("company").distinct(), "company", "left_anti").select("*", plain)
     )
-    best = closest_within_one_edit(unknown, stored.select("company_id", plain), "plain", "company_id")
+    stored_forms = stored.select("company_id", plain)
+    best = closest_within_one_edit(unknown, stored_forms, "plain", "company_id")
     stored_names = stored.select("company_id", F.col("company").alias("matched_name"))
     matches = measured(best.join(stored_names, "company_id"))
     return unknown.join(matches, "plain", "left").select(

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.operators.joins import unmapped_values
+from gapmart.functions.text import plain_form
+from gapmart.operators.joins import measured, unmapped_values
 from gapmart.operators.reshape import append_rows, as_rows, record
+from gapmart.operators.staging import checkpoint
 from gapmart.stars.enrolments import clean_enrolments, is_national_total
 
 # The (determinant, dependent) columns that the normalised tables assume, by extract.
@@ -15,6 +17,9 @@ ASSUMED_DEPENDENCIES = {
     "enrolments": (("institution_code", "institution"), ("course_code", "field")),
 }
 
+# The columns whose values become members of a sorted dimension, by extract.
+LABEL_COLUMNS = {"disclosures": ("sector", "region"), "enrolments": ("field", "institution")}
+
 
 def dependency_violations(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """The non-null keys that determine more than one value, null included, in a single scan."""
@@ -41,6 +46,60 @@ def dependency_violations(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Da
     )
 
 
+def label_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The spellings that differ from a commoner one only in case, padding or punctuation.
+
+    Dimensions take labels as written, so each such `variant` splits the member `usual` in two.
+    """
+    spellings = checkpoint(
+        df.unpivot([], list(columns), "column_name", "variant")
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", plain_form(F.col("variant")))
+    )
+    label = ["column_name", "plain"]
+    commonest = F.max_by("variant", F.struct("row_count", "variant"))
+    usual = (
+        spellings.groupBy(*label)
+        .agg(
+            commonest.alias("usual"),
+            F.max("row_count").alias("usual_row_count"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        spellings.join(measured(usual), label)
+        .where(F.col("variant") != F.col("usual"))
+        .select("column_name", "variant", "row_count", "usual", "usual_row_count")
+    )
+
+
+def primary_key_check(table: DataFrame, key: str) -> DataFrame:
+    """The `rows_checked`, and as `violations` how far `key` is from running 1..n.
+
+    That is the rows whose key is null, below 1 or repeated, plus the numbers that it skips. Keys
+    are counted in bitmaps, so even a very large fact shuffles about one bit per row.
+    """
+    number = F.when(F.col(key) > 0, F.col(key))
+    buckets = table.groupBy(F.bitmap_bucket_number(number)).agg(
+        F.count("*").alias("rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("keys"),
+        F.max(number).alias("highest"),
+    )
+    rows, keys, highest = F.sum("rows"), F.sum("keys"), F.coalesce(F.max("highest"), F.lit(0))
+    violations = (rows - keys) + (highest - keys)
+    return buckets.agg(rows.alias("rows_checked"), violations.alias("violations")).fillna(0)
+
+
+def foreign_key_check(table: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The `rows_checked`, and as `violations` those whose `key` is null or no member's."""
+    members = dimension.select(key, F.lit(True).alias("known")).distinct()
+    uses = table.groupBy(key).count().join(members, key, "left")
+    dangling = F.sum(F.when(F.isnull("known"), F.col("count")))
+    return uses.agg(F.sum("count").alias("rows_checked"), dangling.alias("violations")).fillna(0)
+
+
 def unmapped_keys(
     totals: DataFrame,
     statements: DataFrame,

@@ -41,7 +41,8 @@ def career_funnel(
     stages, previous = [], F.lit(None).cast("double")
     for number, stage in enumerate(CAREER_STAGES, start=1):
         share = F.col(stage)
-        stages.append(record(stage_no=number, stage=stage, women_pct=share, change=share - previous))
+        change = share - previous
+        stages.append(record(stage_no=number, stage=stage, women_pct=share, change=change))
         previous = share
     return at_university.join(at_work, "sector", "left").select("sector", as_rows(stages))
 

@@ -56,9 +56,8 @@ def labour_gap_table(indicators: DataFrame) -> DataFrame:
 def labour_gap_benchmark(indicators: DataFrame, benchmark_geo: str = ALL_AREAS) -> DataFrame:
     """Each area's values against those of the benchmark area for the same subject and year."""
     series, is_benchmark = _area_series(indicators), F.col("geo") == benchmark_geo
-    benchmarks = series.where(is_benchmark).select(
-        "subject", F.transform_values("cells", lambda _, cell: accepted_value(cell)).alias("by_year")
-    )
+    by_year = F.transform_values("cells", lambda _, cell: accepted_value(cell))
+    benchmarks = series.where(is_benchmark).select("subject", by_year.alias("by_year"))
     cells = year_cells(series.where(~is_benchmark).join(measured(benchmarks), "subject", "left"))
     benchmark = F.try_element_at("by_year", "year")
     return with_known(cells, "value", accepted_value(F.col("cell"))).select(
@@ -136,7 +135,8 @@ def series_gap_fill(indicators: DataFrame) -> DataFrame:
                 "after": F.expr("lead(point) IGNORE NULLS").over(in_time),
             }
         )
-        .select("series_key", year, F.coalesce(value, on_line).alias("value"), origin.alias("origin"))
+        .withColumns({"value": F.coalesce(value, on_line), "origin": origin})
+        .select("series_key", "year", "value", "origin")
     )
 
 

@@ -15,6 +15,21 @@ def sector_headcount(statements: DataFrame) -> DataFrame:
     )
 
 
+def star_headcount(fact: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Women and men per sector as the star gives them, summed per company before any join."""
+    metric, sexes = F.col("metric"), ("women", "men")
+    return (
+        fact.where(metric.isin(*sexes))
+        .groupBy("company_id")
+        .agg(*[F.sum(F.when(metric == sex, F.col("value"))).alias(sex) for sex in sexes])
+        .join(companies, "company_id")
+        .groupBy("sector_id")
+        .agg(*[F.sum(sex).alias(sex) for sex in sexes])
+        .join(sectors, "sector_id")
+        .select("sector", *sexes)
+    )
+
+
 def workforce_cube(statements: DataFrame) -> DataFrame:
     """Workforce and leadership by sector and region, with all subtotals.
 

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream keeps a row per company or per series and year, which may outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not optimise longer methods, and cleaning a dozen columns generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.

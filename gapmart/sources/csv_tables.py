@@ -23,12 +23,12 @@ WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "2000000"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\ufdd0\ufdd1"}
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n"
-) -> DataFrame:
-    """Read such text with a declared schema. Another header or a malformed row is an error.
-
-    For files from elsewhere, pass None as `line_end` to have it detected.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read such text back with its schema. Another header or a malformed row is an error."""
     reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    return reader.csv(path, lineSep=line_end, enforceSchema=False)
+    return reader.csv(path, lineSep="\n", enforceSchema=False)
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read such text as another tool wrote it: any line ends, and every column as text."""
+    return spark.read.options(**_READ_OPTIONS).csv(path)

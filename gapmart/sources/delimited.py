@@ -135,22 +135,26 @@ def resolve_roles(lines: DataFrame, roles: Roles, dialect: Dialect = SEMICOLONS)
     return resolved.select("file_name", *roles, _all_filled(F.array(*roles)).alias("loadable"))
 
 
-def scan_columns(lines: DataFrame, roles: Roles, dialect: Dialect = SEMICOLONS) -> DataFrame:
+def scan_columns(
+    lines: DataFrame, roles: Roles, optional: Roles | None = None, dialect: Dialect = SEMICOLONS
+) -> DataFrame:
     """One row per record, with a `status` and one text column per role.
 
     The status is `missing_column` if the file lacks one of `roles`, else `over_long` if the
     record has more cells than the header, else `ok`. Only `ok` records have cells, and only the
-    others keep their `line_text`. Absent cells and missing markers are null. Nothing is trimmed.
+    others keep their `line_text`. Absent cells, missing markers and `optional` roles that the
+    file lacks are null. Nothing is trimmed.
     """
+    wanted = {**roles, **(optional or {})}
     layouts = (
         file_headers(lines, dialect)
-        .withColumn("places", F.array(*[_place_of(names) for names in roles.values()]))
+        .withColumn("places", F.array(*[_place_of(names) for names in wanted.values()]))
         .withColumn("loadable", _all_filled(F.slice("places", 1, len(roles))))
         .drop("header")
     )
     status = F.when(~F.col("loadable"), MISSING_COLUMN).otherwise(_length_status())
     records = file_records(lines, measured(layouts), dialect).withColumn("status", status)
-    return _bind_cells(records, list(roles), dialect)
+    return _bind_cells(records, list(wanted), dialect)
 
 
 def scan_series(lines: DataFrame, dialect: Dialect = TABS) -> DataFrame:

@@ -3,20 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapmart.errors import MissingInputError
-from gapmart.operators.columns import require_columns
-from gapmart.sources.csv_tables import read_csv
+from gapmart.operators.columns import clean_headers, conform, require_columns, resolve_aliases
+from gapmart.sources.csv_tables import read_foreign_csv
 from gapmart.sources.filesystem import Location
 from gapmart.sources.schemas import SCHEMAS
+from gapmart.sources.store import TableStore
+
+# Other headers that the columns of an exported dimension may have, English and Italian.
+CSV_ALIASES = {
+    "year_lookup": {"year_id": ("id_anno",), "year_value": ("year", "valore")},
+    "field_lookup": {"field_id": ("id_facolta",), "field": ("nome",)},
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet`, or else `<name>.csv`, which suits lists that are kept by hand.
+    """Read an input table. A missing table or column stops the job.
 
-    Either may be a file or a folder. A missing table or column stops the job.
+    The first of these that exists is the table: `<name>.parquet`; `<name>.csv`, which suits
+    short lists and dimensions from other tools; a table that a job has written to the folder.
     """
-    stem = f"{data_dir}/{name}"
+    stem, schema = f"{data_dir}/{name}", SCHEMAS[name]
     if Location(spark, f"{stem}.parquet").exists():
-        return require_columns(spark.read.parquet(f"{stem}.parquet"), SCHEMAS[name].names, name)
+        return require_columns(spark.read.parquet(f"{stem}.parquet"), schema.names, name)
     if Location(spark, f"{stem}.csv").exists():
-        return read_csv(spark, f"{stem}.csv", SCHEMAS[name], line_end=None)
+        aliases = CSV_ALIASES.get(name, {})
+        roles = {column: (column, *aliases.get(column, ())) for column in schema.names}
+        texts = clean_headers(read_foreign_csv(spark, f"{stem}.csv"))
+        return conform(resolve_aliases(texts, roles), schema)
+    if (store := TableStore(spark, data_dir)).has(name):
+        return require_columns(store.read(name), schema.names, name)
     raise MissingInputError(f"input table {name} is missing from {data_dir}")

@@ -10,6 +10,7 @@ from gapmart.operators.dimensions import first_seen_dimension, sorted_dimension
 from gapmart.operators.joins import attach_first_key, lookup, lookup_star, measured
 from gapmart.operators.reshape import record, unpivot_numbered
 from gapmart.operators.staging import checkpoint
+from gapmart.sources.delimited import scan_columns
 from gapmart.sources.schemas import METRICS
 from gapmart.stars import BASE_YEAR
 
@@ -39,6 +40,14 @@ HEADERS = {
     },
 }
 
+# Columns that a delivered file may have.
+OPTIONAL_HEADERS = {name: (name,) for name in ("registry_code", "listed", "notes")}
+
+
+def scan_delivery(lines: DataFrame, language: str = "english") -> DataFrame:
+    """The records of delivered statement files whose headers are in `language`."""
+    return scan_columns(lines, HEADERS[language], OPTIONAL_HEADERS)
+
 
 def without_blocked(df: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Drop the blocklisted companies. Case and padding matter, and unnamed companies stay."""

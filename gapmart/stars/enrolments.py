@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.functions.numbers import leading_year
+from gapmart.functions.numbers import leading_year, whole_number
 from gapmart.functions.text import normalize_category
+from gapmart.operators.cleaning import map_columns
 from gapmart.operators.dimensions import one_key_per_member, seed_dimension, sorted_dimension
 from gapmart.operators.joins import lookup_star
 from gapmart.operators.numbering import running_totals, sequential_ids
 from gapmart.operators.reshape import pivot_sums
+from gapmart.sources.delimited import scan_columns
 from gapmart.stars import BASE_YEAR
 
 # The institution name under which the publisher lists national totals.
@@ -24,10 +26,16 @@ HEADERS = {
     "sex": ("SEX", "Sesso", "Genere", "sesso", "sesso_agg"),
     "students": ("ISC", "num_iscritti"),
 }
+OPTIONAL_HEADERS = {"institution_code": ("AteneoCOD",), "course_code": ("Corso",)}
 
 SEX_SPELLINGS = {"M": "M", "m": "M", "F": "F", "f": "F"}
 
 
+def scan_delivery(lines: DataFrame) -> DataFrame:
+    """The records of delivered enrolment files. A count that is no whole number is null."""
+    return map_columns(scan_columns(lines, HEADERS, OPTIONAL_HEADERS), ["students"], whole_number)
+
+
 def is_national_total() -> Column:
     """Whether a row is a national total; false for a row without an institution."""
     return F.col("institution").eqNullSafe(NATIONAL_TOTAL)

@@ -22,6 +22,8 @@ from gapmart.stars.indicators import REVISION_ORDER, clean_revisions
 from gapmart.streaming.feed import read_feed
 from gapmart.streaming.sinks import AppendedTable, ReplacedTable, UpsertedTable, catch_up
 
+_REDELIVERY_SALTS = 1024
+
 
 def stream_enrolment_fact(
     spark: SparkSession,
@@ -89,6 +91,10 @@ def stream_observation_upsert(
     cell, order = ["series_key", "year"], F.struct(*REVISION_ORDER)
     latest = (
         clean_revisions(revisions)
+        # A stream removes copies only after its shuffle. The salted step keeps a revision that is
+        # redelivered in bulk from flooding one task.
+        .withColumn("salt", F.spark_partition_id() % _REDELIVERY_SALTS)
+        .dropDuplicates(["revision_id", "salt"])
         .dropDuplicates(["revision_id"])
         .groupBy(*cell)
         .agg(

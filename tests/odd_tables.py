@@ -12,13 +12,15 @@ from tests.helpers import YEAR_COLUMNS
 
 ODD_NUMBERS = ["7.", ".5", "+3", "1e1", "-0", "0.0", " 12\t", "\v8\f", "040", "-4", "250", "100"]
 NOT_NUMBERS = ["N.R.", "n.d.", "n.D.", "", " ", "-", "..", "12,5", "33%", '"41"', "5d", "0x1p3"]
-NEAR_NUMBERS = ["NaN", "inf", "1e999", "7\xa0", "7\x85", "7 ", "\x1f7", "٣", "1_0", "."]
+NEAR_NUMBERS = ["NaN", "inf", "1e999", "7\xa0", "7\x85", "7\u2028", "\x1f7", "٣", "1_0", "."]
 NAMES = ["Acme", "Acme ", "ACME", "Acne", "Acm", "Blocked", "Blocked ", "", "日本", "A", "b", None]
 LABELS = ["Steel", "Steel", "Steel", "steel", "Steel ", "Èrba", "～", "😀", "n.d.", "", None]
 NOTES = ['say "hi", ok', "a\r\nb\rc\n", "back\\slash\\", " NA ", "NA", "#1", 'nul\0"', "", None]
 FLAGS = ["", " ", " ", " ", " b", " u ", " b u", "\tb", " d", " bu", " B", "b", " b d", "\xa0b"]
 YEARS = ["2019/2020", "2019", "2018-19", "2021/2022", "20225", "0999", " 2019", "19/20", "", None]
 SEXES = ["M", "F", "M", "F", "m", " f\t", "\xa0F", "X", "", None]
+INSTITUTIONS = [NATIONAL_TOTAL] * 4 + [NATIONAL_TOTAL + " ", "Città", "Uni", None]
+ODD_KEYS = [None, "", ",,,,", "A,EMP", "A,EMP_Y,Z", "A,EMP,Y_Z", "A,EMP,Y,P,XA,more"]
 START = datetime(2020, 3, 1, 23, 0)
 
 
@@ -68,8 +70,9 @@ def _metric_cell(rng: random.Random) -> str | None:
 
 
 def _statement(rng: random.Random) -> dict:
+    names = [rng.choice(NAMES), f"Firm {rng.randrange(150)}", f"X{rng.random()}"]
     return {
-        "company": rng.choice([rng.choice(NAMES), f"Firm {rng.randrange(150)}", f"X{rng.random()}"]),
+        "company": rng.choice(names),
         "sector": rng.choice(LABELS),
         "region": rng.choice(LABELS),
         **{metric: _metric_cell(rng) for metric in METRICS},
@@ -84,7 +87,7 @@ def _statement(rng: random.Random) -> dict:
 
 def _series_key(rng: random.Random) -> str | None:
     if rng.random() < 0.2:
-        return rng.choice([None, "", ",,,,", "A,EMP", "A,EMP_Y,Z", "A,EMP,Y_Z", "A,EMP,Y,P,XA,more"])
+        return rng.choice(ODD_KEYS)
     status = rng.choice(["EMP", "EMP", "EMP_PT", "EMP_TEMP", "UEMP_PT", "emp"])
     geo = rng.choice(["BLOC_ALL", "BLOC12", "XA", "XA\\TIME_PERIOD", " XA", "X_B", "XC", "XD", ""])
     return f"A,{status},{rng.choice(['Y', 'Y', ''])},P,{geo}"
@@ -119,7 +122,7 @@ def _enrolment(rng: random.Random) -> dict:
     return {
         "academic_year": rng.choice(YEARS),
         "institution_code": rng.choice(["U1", "U2", "U3", None]),
-        "institution": rng.choice([NATIONAL_TOTAL] * 4 + [NATIONAL_TOTAL + " ", "Città", "Uni", None]),
+        "institution": rng.choice(INSTITUTIONS),
         "course_code": rng.choice(["C1", "C2", "c1", "", None]),
         "degree_level": rng.choice(["1", "1.0", "2", None]),
         "field": rng.choice(LABELS),

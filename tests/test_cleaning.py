@@ -72,5 +72,8 @@ def test_pivot_sums_keep_groups_with_other_categories(spark):
 
 
 def test_tables_are_stacked_by_column_name(spark):
-    parts = {"x": frame(spark, "a int, b int", [(1, 2)]), "y": frame(spark, "b int, a int", [(4, 3)])}
+    parts = {
+        "x": frame(spark, "a int, b int", [(1, 2)]),
+        "y": frame(spark, "b int, a int", [(4, 3)]),
+    }
     assert rows_of(reshape.append_rows(parts, "part")) == [("x", 1, 2), ("y", 3, 4)]

@@ -8,12 +8,14 @@ import pytest
 
 from gapmart.errors import MissingInputError
 from gapmart.plans import deliveries
-from gapmart.plans.disclosure_star import disclosure_star_load
+from gapmart.plans.disclosure_star import disclosure_star_load, metric_fact
 from gapmart.plans.enrolment_star import enrolment_star_load
 from gapmart.plans.indicator_star import indicator_star_load
+from gapmart.plans.reports import labour_gap_table
 from gapmart.sources import delimited
 from gapmart.sources.files import read_lines
 from gapmart.sources.store import TableStore
+from gapmart.sources.tables import read_table
 from gapmart.stars.disclosures import HEADERS
 from tests.helpers import frame, rows_of, settings, write_inputs
 
@@ -45,7 +47,8 @@ def test_absent_files_and_wide_encodings_are_refused(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_cells_read_back_as_a_csv_writer_wrote_them(spark, quoting):
     rng = random.Random(quoting)
-    records = [["".join(rng.choices('";, x\\', k=rng.randrange(5))) for _ in "abc"] for _ in range(500)]
+    cells = ["".join(rng.choices('";, x\\', k=rng.randrange(5))) for _ in range(1000)]
+    records = [rng.choices(cells, k=3) for _ in range(500)]
     records.append(['";' * 20_000, "", "end"])
     text = io.StringIO()
     csv.writer(text, delimiter=";", quoting=quoting).writerows([["c", "a", "b"], *records])
@@ -100,12 +103,13 @@ def test_series_files_with_different_years_become_a_star(spark, tmp_path):
     files = deliver(
         tmp_path,
         "latin-1",
-        first="freq,wstatus,age,unit,geo\\TIME_PERIOD\t2019 \t2020 \r\nA,TEMP,Y,P,XA\t1.5 b\t: \r\n",
+        first="codes\\TIME_PERIOD\t2019 \t2020 \r\nA,TEMP,Y,P,XA\t1.5 b\t: \r\n",
         second="key\t2018\t2019\nA,EMP,Y,P,\t2 d\t3 u\nA,EMP,Y,P,XB,extra\t1\t1\n",
     )
     data_dir = write_inputs(tmp_path / "data", year_lookup=[{"year_value": 2019}])
     fact = indicator_star_load(spark, data_dir, tmp_path / "out", files)
-    assert rows_of(fact, "observation_id", "name", "geo", "measure_id", "year", "year_id", "value") == [
+    columns = ("observation_id", "name", "geo", "measure_id", "year", "year_id", "value")
+    assert rows_of(fact, *columns) == [
         (1, "_EMP_Y_A_P", "", 2, 2018, None, None),
         (2, "XA_TEMP_Y_A_P", "XA", 1, 2019, 1, 1.5),
         (3, "_EMP_Y_A_P", "", 2, 2019, 1, 3.0),
@@ -131,3 +135,26 @@ def test_enrolment_files_with_drifting_headers_become_a_star(spark, tmp_path):
     assert rows_of(fact) == [(1, 2, 2018, 2, "Attività", 7, 5), (2, 1, 2019, 1, "Arte", 0, 0)]
     quarantine = TableStore(spark, tmp_path / "out").read("quarantine_enrolments")
     assert rows_of(quarantine, "reason", "academic_year") == [("unreadable_year", "19/20")]
+
+
+def test_imported_files_feed_the_reports(spark, tmp_path):
+    files = deliver(
+        tmp_path,
+        "latin-1",
+        series="key\t2019 \t2020 \nA,EMP,Y,P,XA\t9.5 b\t8 \nA,EMP_PT,Y,P,XA\t-20 \t: \n",
+    )
+    counts = deliveries.import_deliveries(spark, tmp_path, tmp_path, indicator_files=files)
+    assert rows_of(counts, "table_name", "status", "records") == [("indicators", "ok", 2)]
+    table = labour_gap_table(spark, tmp_path)
+    assert rows_of(table, "geo", "year", "employment_gap", "part_time_gap") == [
+        ("XA", 2019, 9.5, -20.0),
+        ("XA", 2020, 8.0, None),
+    ]
+
+
+def test_imported_lines_give_the_fact_that_loading_them_gives(spark, odd_data, tmp_path):
+    deliveries.import_deliveries(spark, odd_data, tmp_path)
+    TableStore(spark, tmp_path).write("blocklist", read_table(spark, odd_data, "blocklist"))
+    from_import = metric_fact(spark, tmp_path)
+    from_load = disclosure_star_load(spark, odd_data)
+    assert rows_of(from_import) == rows_of(from_load, *from_import.columns)

@@ -36,7 +36,7 @@ def test_decimal_numbers(check):
     numbers = {"7": 7, "7.": 7, ".5": 0.5, "-1.5e2": -150, "+3": 3, " \t7\r\n\v": 7, "1e-999": 0}
     others = ["", ".", "-", "N.R.", "12,5", "33%", '"41"', "5d", "5f", "0x1p3", "1e", "1 2"]
     not_finite = ["NaN", "inf", "-Infinity", "1e999", "9" * 400]
-    not_ascii = ["٣", "７", "7\xa0", "7 ", "7\x85", "\x1f7"]
+    not_ascii = ["٣", "７", "7\xa0", "7\u2028", "7\x85", "\x1f7"]
     check(decimal_number, {**numbers, **dict.fromkeys(others + not_finite + not_ascii)})
 
 
@@ -71,7 +71,8 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_strip_and_tidy_leave_inner_text_alone(check):
-    check(strip, {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "è": "è", "~x~": "~x~", "​a": "​a"})
+    unchanged = {text: text for text in ["è", "~x~", "​a"]}
+    check(strip, {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", **unchanged})
     check(tidy, {'" n.d."\t': "n.d.", 'a "b" c': "a b c", '""': "", "a\xa0": "a"})
 
 

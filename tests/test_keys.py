@@ -58,14 +58,16 @@ def test_value_ranks_of_a_group_that_spans_many_ranges(spark):
     assert len(ranks) == len(set(rows))
     for name, value, below, equal, total in ranks:
         peers = [other for group, other in rows if group == name]
-        assert (below, equal, total) == (sum(p < value for p in peers), peers.count(value), len(peers))
+        assert below == sum(peer < value for peer in peers)
+        assert (equal, total) == (peers.count(value), len(peers))
 
 
 def test_null_is_a_member_that_sorts_last_and_can_be_looked_up(spark):
     df = frame(spark, "name string", [("a",), (None,), ("B",), ("a",)])
     dimension = dimensions.sorted_dimension(df, ["name"], "id")
     assert rows_of(dimension) == [(1, "B"), (2, "a"), (3, None)]
-    assert rows_of(joins.lookup(df, dimension, ["name"])) == [("B", 1), ("a", 2), ("a", 2), (None, 3)]
+    keyed = joins.lookup(df, dimension, ["name"])
+    assert rows_of(keyed) == [("B", 1), ("a", 2), ("a", 2), (None, 3)]
 
 
 def test_first_seen_keys_follow_the_position_not_the_row_order(spark):

@@ -15,7 +15,8 @@ def edit_distance(one: str, other: str) -> int:
     for done, letter in enumerate(one, start=1):
         above, costs = costs, [done]
         for place, theirs in enumerate(other):
-            costs.append(min(above[place] + (letter != theirs), above[place + 1] + 1, costs[-1] + 1))
+            replaced = above[place] + (letter != theirs)
+            costs.append(min(replaced, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

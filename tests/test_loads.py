@@ -124,7 +124,7 @@ def test_each_checked_statement_lands_in_exactly_one_place(spark, odd_data, tmp_
         rows_of(spark.read.parquet(f"{folder}/outcome={outcome}"), "line_no")
         for outcome in ("passed", "quarantined")
     )
-    counted = run_sql("SELECT line_no FROM disclosures ANTI JOIN blocklist USING (company)", odd_data)
+    counted = run_sql("SELECT * FROM disclosures ANTI JOIN blocklist USING (company)", odd_data)
     assert sorted(passed + quarantined) == sorted(zip(counted["line_no"].to_pylist()))
     assert quarantined == rows_of(failures.select("line_no").distinct())
 

@@ -58,6 +58,19 @@ class TestPayModels:
         assert len(rows) == len(cells) and all(low <= row[-1] <= high for row in rows)
 
 
+def test_reweighting_recovers_a_mean_that_selective_reporting_hides(spark, tmp_path):
+    # Pay is 100 at listed companies, which mostly report it, and 80 at the others, which rarely do.
+    rng = random.Random(0)
+    statements = [
+        {"listed": listed, "pay_pct": figure if rng.random() < chance else "N.R."}
+        for listed, figure, chance in [("yes", "100", 0.8), ("no", "80", 0.2)] * 2000
+    ]
+    data_dir = write_inputs(tmp_path, disclosures=[*statements, {"sector": "Silent"}])
+    silent, mixed = rows_of(estimates.pay_selection_bias(spark, data_dir))
+    assert silent == ("Silent", 1, 0, None, None, None)
+    assert mixed[3:] == pytest.approx((96, 90, 6), abs=0.7)
+
+
 def segment_quality(rows: pd.DataFrame) -> tuple[float, float]:
     """The share of rows nearest to their own centre, and the share of variance left."""
     points = rows[["workforce_pct", "management_pct", "board_pct"]]
@@ -142,8 +155,8 @@ def test_effects_of_no_enrolments(spark, empty_data):
 def test_forecasts_beat_assuming_no_change(spark, sample):
     rows = estimates.labour_gap_forecast(spark, sample).toPandas().dropna()
     assert len(rows) >= 500
-    error, baseline_error = ((rows[kind] - rows.actual).abs().mean() for kind in ("forecast", "baseline"))
-    assert error <= 0.8 * baseline_error
+    errors = rows[["forecast", "baseline"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.forecast <= 0.8 * errors.baseline
 
 
 def test_forecasts_never_see_the_years_they_are_tested_on(spark, odd_data):

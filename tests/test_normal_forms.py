@@ -42,7 +42,10 @@ def test_the_natural_key_drops_what_other_columns_imply(courses):
 
 
 def test_one_of_two_columns_that_fix_each_other_stays():
-    rules = [normal_forms.Dependency("name", "code", 12, 0), normal_forms.Dependency("code", "name", 10, 2)]
+    rules = [
+        normal_forms.Dependency("name", "code", values=12, exceptions=0),
+        normal_forms.Dependency("code", "name", values=10, exceptions=2),
+    ]
     assert normal_forms.choose_lookups(rules) == {"code": ["name"]}
 
 
@@ -51,7 +54,8 @@ def test_a_split_joins_back_exactly_and_needs_its_exceptions(courses):
     tables = normal_forms.split(courses, "id", lookups)
     assert tables["rows"].columns == ["id", "course", "term", "size", "note"]
     assert rows_of(tables["by_course_exceptions"]) == [(0, "typo"), (9, None), (20, "F2")]
-    assert rows_of(normal_forms.join_back(tables, "id", lookups), *courses.columns) == rows_of(courses)
+    rejoined = normal_forms.join_back(tables, "id", lookups)
+    assert rows_of(rejoined, *courses.columns) == rows_of(courses)
 
     tables["by_course_exceptions"] = tables["by_course_exceptions"].where("id <> 20")
     assert normal_forms.differing_rows(courses, normal_forms.join_back(tables, "id", lookups)) == 2

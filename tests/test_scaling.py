@@ -81,7 +81,8 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, odd_data):
 
 
 def test_sector_leaders_are_limited_before_the_shuffle(spark, odd_data):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(reports.sector_leaders(spark, odd_data)))
+    plan = final_plan(reports.sector_leaders(spark, odd_data))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize(

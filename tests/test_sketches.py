@@ -15,17 +15,20 @@ from gapmart.sources.schemas import METRICS
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request, sample_data, odd_data, empty_data) -> str:
-    return {"sample": str(sample_data / "sf0.01"), "odd": odd_data, "empty": empty_data}[request.param]
+    folders = {"sample": str(sample_data / "sf0.01"), "odd": odd_data, "empty": empty_data}
+    return folders[request.param]
 
 
 def text_cells(data_dir: str, name: str) -> dict[str, list]:
     table = pq.read_table(f"{data_dir}/{name}.parquet")
-    return {field.name: table[field.name].to_pylist() for field in table.schema if field.type == "string"}
+    names = [field.name for field in table.schema if field.type == "string"]
+    return table.select(names).to_pydict()
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     estimates = profiles.approx_distinct_counts(spark, data_dir).collect()
-    tables = {name: text_cells(data_dir, name) for name in ("disclosures", "indicators", "enrolments")}
+    extracts = ("disclosures", "indicators", "enrolments")
+    tables = {name: text_cells(data_dir, name) for name in extracts}
     assert len(estimates) == sum(map(len, tables.values()))
     for table, column, non_null, estimate in estimates:
         cells = [cell for cell in tables[table][column] if cell is not None]
@@ -38,7 +41,7 @@ def test_frequent_values_are_all_found_and_no_rare_ones(spark, data_dir):
     for column, cells in text_cells(data_dir, "enrolments").items():
         counts = Counter(cell for cell in cells if cell is not None)
         estimates = {value: rows for name, value, rows in found if name == column}
-        assert {value for value, rows in counts.items() if rows >= 0.01 * len(cells)} <= set(estimates)
+        assert all(value in estimates for value in counts if counts[value] >= 0.01 * len(cells))
         for value, rows in estimates.items():
             assert counts[value] >= 0.005 * len(cells)
             assert abs(rows - counts[value]) <= 0.005 * len(cells)

@@ -62,7 +62,7 @@ def test_csv_quotes_only_where_needed(spark, tmp_path):
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     # Garbled texts, made up from the characters that CSV readers trip over.
-    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\0", "é", "﻿", "NA", "😀"]
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\0", "é", "\ufeff", "NA", "😀"]
     rng = random.Random(0)
     rows = [("".join(rng.choices(pieces, k=rng.randrange(6))), number) for number in range(5000)]
     store = TableStore(spark, tmp_path, "csv")
@@ -97,6 +97,13 @@ def test_a_list_kept_by_hand_can_be_csv(spark, tmp_path):
     assert rows_of(read_table(spark, tmp_path, "blocklist")) == [("Acme ",), ("Smith, Jones",)]
 
 
+def test_an_exported_dimension_is_bound_by_its_header(spark, tmp_path):
+    (tmp_path / "year_lookup.csv").write_text("valore ,id_anno\n2019,1\n2013,2\n")
+    years = read_table(spark, tmp_path, "year_lookup")
+    assert years.dtypes == [("year_id", "bigint"), ("year_value", "int")]
+    assert rows_of(years) == [(1, 2019), (2, 2013)]
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="year_lookup"):
         read_table(spark, tmp_path, "year_lookup")
