@@ -25,9 +25,11 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
         anchored = anchored.join(measured(anchors), key, "left")
     all_anchors = F.array(*[f"{key}_anchor" for key in keys])
     lowest = F.coalesce(F.array_min(all_anchors), F.col(row_id))
-    anchored = checkpoint(anchored.select(row_id, all_anchors, lowest).toDF(row_id, "all", "low"))
+    anchored = checkpoint(
+        anchored.select(row_id, all_anchors.alias("anchors"), lowest.alias("low"))
+    )
 
-    links = anchored.select(F.explode("all").alias("high"), "low")
+    links = anchored.select(F.explode("anchors").alias("high"), "low")
     roots = component_roots(links.where(F.col("high") > F.col("low")).distinct())
     grouped = _climb(anchored.select(row_id, F.col("low").alias("group_id")), roots, "group_id")
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -12,7 +12,7 @@ from gapmart.plans.inputs import read_delivery, read_stored_years
 from gapmart.plans.steps import Step, write_tables
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
-from gapmart.sources.tables import read_table
+from gapmart.sources.tables import has_table, read_table
 from gapmart.stars import enrolments as star
 
 
@@ -46,14 +46,15 @@ def enrolment_star_resume(
 ) -> DataFrame:
     """Finish a stopped load: keep the tables that it completed and build the others.
 
-    An output folder without a year table is first given the stored one. A kept table may be
-    stale; the fact then has null keys, which are warned about.
+    If the output folder has no year table, the stored one counts as the load's, should there be
+    one. A kept table may be stale; the fact then has null keys, which are warned about.
     """
     store = TableStore(spark, out_dir)
-    missing = {table for table in ("year", "field", "enrolment_fact") if not store.has(table)}
-    if missing:
+    if not store.has("year") and has_table(spark, data_dir, "year_lookup"):
+        store.write("year", read_stored_years(spark, data_dir))
+
+    if missing := {table for table in ("year", "field", "enrolment_fact") if not store.has(table)}:
         steps = enrolment_steps(read_table(spark, data_dir, "enrolments"), store, strict)
-        steps["year"] = Step(partial(read_stored_years, spark, data_dir))
         write_tables(store, {table: steps[table] for table in missing | {"enrolment_fact"}})
     return store.read("enrolment_fact")
 

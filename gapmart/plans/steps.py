@@ -1,13 +1,14 @@
 """Write a set of tables, each after those it is built from."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
 from gapmart.errors import MissingInputError
-from gapmart.session import in_parallel
+from gapmart.session import SparkThreads
 from gapmart.sources.store import TableStore
 
 
@@ -25,10 +26,14 @@ def write_tables(store: TableStore, steps: Mapping[str, Step]) -> None:
     if missing := sorted(table for table in needed - set(steps) if not store.has(table)):
         raise MissingInputError(f"build these tables in {store.root} first: {', '.join(missing)}")
 
-    waiting = set(steps)
-    while ready := [name for name in waiting if waiting.isdisjoint(steps[name].needs)]:
-        in_parallel(store.spark, *[partial(_write, store, name, steps[name]) for name in ready])
-        waiting.difference_update(ready)
+    earlier = {name: set(step.needs) & set(steps) for name, step in steps.items()}
+    writes: dict[str, Future] = {}
+    with SparkThreads(store.spark, len(steps)) as threads:
+        for name in TopologicalSorter(earlier).static_order():
+            awaited = [writes[table] for table in earlier[name]]
+            writes[name] = threads.submit(_write, store, name, steps[name], awaited)
+    for write in writes.values():
+        write.result()
 
 
 def foreign_keys(table: DataFrame) -> list[str]:
@@ -36,6 +41,8 @@ def foreign_keys(table: DataFrame) -> list[str]:
     return [column for column in table.columns[1:] if column.endswith("_id")]
 
 
-def _write(store: TableStore, name: str, step: Step) -> None:
+def _write(store: TableStore, name: str, step: Step, awaited: list[Future]) -> None:
+    for write in awaited:
+        write.result()
     table = step.build(*map(store.read, step.needs))
     store.write(name, table, foreign_keys(table))

@@ -1,7 +1,7 @@
 """Spark session set-up, and a way to run independent Spark actions side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream keeps a row per company or per series and year, which may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,11 +38,22 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+class SparkThreads(ThreadPoolExecutor):
+    """Threads whose Spark jobs keep the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, size: int):
+        super().__init__(max_workers=max(size, 1))
+        self._spark = spark
+
+    def submit(self, action: Callable, /, *arguments: Any) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *arguments)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small one leaves no executors idle.
 
     Results come back in the order given. Every action has ended before an error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with SparkThreads(spark, len(actions)) as threads:
+        futures = [threads.submit(action) for action in actions]
     return [future.result() for future in futures]

@@ -16,6 +16,12 @@ CSV_ALIASES = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table in one of the forms that `read_table` takes."""
+    files = (Location(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "csv"))
+    return any(file.exists() for file in files) or TableStore(spark, data_dir).has(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. A missing table or column stops the job.
 

@@ -71,7 +71,7 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_strip_and_tidy_leave_inner_text_alone(check):
-    unchanged = {text: text for text in ["è", "~x~", "​a"]}
+    unchanged = {text: text for text in ["è", "~x~", "\u200ba"]}
     check(strip, {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", **unchanged})
     check(tidy, {'" n.d."\t': "n.d.", 'a "b" c': "a b c", '""': "", "a\xa0": "a"})
 

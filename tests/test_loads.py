@@ -1,5 +1,6 @@
 """What the loading jobs do beyond their result: quarantine, reruns, restarts and partial builds."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from gapmart.catalog import all_jobs
 from gapmart.errors import MissingInputError, RejectedRowsError
 from gapmart.plans import audits, disclosure_star, enrolment_star, indicator_star, warehouse
+from gapmart.plans.steps import Step, write_tables
 from gapmart.sources.store import TableStore
 from tests.helpers import assert_matches_specification, frame, rows_of, run_sql, write_inputs
 
@@ -99,6 +101,13 @@ def test_a_restart_keeps_finished_tables_and_rebuilds_half_written_ones(spark, o
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_restart_without_any_year_table_rebuilds_it(spark, odd_data, tmp_path):
+    shutil.copy(f"{odd_data}/enrolments.parquet", tmp_path)
+    fact = enrolment_star.enrolment_star_resume(spark, tmp_path)
+    years = rows_of(fact.select("year_id", "year").distinct())
+    assert years == [(1, 2019), (2, 999), (3, 2018), (4, 2021), (5, 2022)]
+
+
 def test_the_metric_fact_takes_its_year_key_from_the_stored_dimension(spark, odd_data, tmp_path):
     store = TableStore(spark, tmp_path)
     years = store.write("year", frame(spark, "year_id long, year int", [(3, 2018), (8, 2019)]))
@@ -150,6 +159,17 @@ def test_the_warehouse_is_built_piece_by_piece_and_queried_in_sql(spark, odd_dat
     assert rows_of(years) == [(year, year) for year in (2018, 2019, 2021, 2022)]
 
 
+def test_a_table_is_not_built_on_an_old_version_of_one_that_just_failed(spark, tmp_path):
+    def fail():
+        raise OSError("stopped for the test")
+
+    store = TableStore(spark, tmp_path)
+    store.write("dimension", spark.range(1))
+    with pytest.raises(OSError):
+        write_tables(store, {"fact": Step(lambda df: df, ("dimension",)), "dimension": Step(fail)})
+    assert not store.has("fact")
+
+
 def test_a_missing_input_stops_a_build_before_it_writes(spark, tmp_path):
     for job in (warehouse.warehouse_build, indicator_star.indicator_star_load):
         with pytest.raises(MissingInputError):

@@ -1,43 +1,57 @@
-"""Every job that has SQL must return exactly what that SQL returns."""
+"""Every job that has SQL must return exactly what that SQL returns.
+
+On small tables a job is mostly waiting, so the jobs of each class of tests run a few at a time.
+"""
 
 import pytest
 
 from gapmart.catalog import all_jobs
+from gapmart.session import SparkThreads
 from tests.helpers import AS_IF_LARGE, SPECIFICATIONS, assert_matches_specification, settings
 
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("job", SPECIFICATIONS)
-def test_on_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.001")
-    assert_matches_specification(JOBS[job](spark, data_dir), job, data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, data_dir):
+    """The running comparison of each job that is selected in the requesting class."""
+
+    def compare(job: str) -> None:
+        assert_matches_specification(JOBS[job](spark, data_dir), job, data_dir)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    jobs = [item.callspec.params["job"] for item in selected]
+    with settings(spark, request.cls.SETTINGS), SparkThreads(spark, 4) as threads:
+        yield {job: threads.submit(compare, job) for job in jobs}
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", SPECIFICATIONS)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_data, job):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_specification(JOBS[job](spark, odd_data), job, odd_data)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        "career_funnel",
-        "category_domains",
-        "company_dimension_merge",
-        "company_identity_groups",
-        "disclosure_star_load",
-        "distinct_counts",
-        "enrolment_star_load",
-        "indicator_star_load",
-        "metric_correlations",
-        "metric_outliers",
-        "pay_disclosure_rate",
-        "pay_gap_direction",
-        "scan_series_tsv",
-        "stream_observation_upsert",
-    ],
-)
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_specification(JOBS[job](spark, empty_data), job, empty_data)
+class EveryJob:
+    SETTINGS: dict[str, str] = {}
+
+    def test_matches_its_sql(self, comparisons, job):
+        comparisons[job].result()
+
+
+class TestOnSampleTables(EveryJob):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_data):
+        return str(sample_data / "sf0.001")
+
+
+class TestOnOddRowsWithThePlansOfLargeTables(EveryJob):
+    SETTINGS = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, odd_data):
+        return odd_data
+
+
+class TestOnEmptyTables(EveryJob):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_data):
+        return empty_data
