@@ -99,24 +99,29 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
         "workforce_share": share_of(women, men),
         **{name: within(F.col(name)) for name in _SHARES_AND_AGES},
     }
-    inputs = []
-    for name, figure in figures.items():
-        inputs.append(F.coalesce(figure, F.lit(0.0)).alias(f"input_{name}"))
-        inputs.append(figure.isNull().cast("double").alias(f"input_{name}_missing"))
     categories = [compose_label(F.lit(name), plain_form(F.col(name))) for name in _CATEGORIES]
-    examples = statements.select(
-        "line_no",
-        "sector",
-        "pay_pct",
-        (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        label.alias("label"),
-        F.array(*categories).alias("categories"),
-        *inputs,
-    )
     known = F.when(~F.col("held_out"), F.col("label"))
-    return checkpoint_with(
-        examples, count=F.count(known), mean=F.avg(known), vary=F.min(known) < F.max(known)
+    examples, seen = checkpoint_with(
+        statements.select(
+            "line_no",
+            "sector",
+            "pay_pct",
+            (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
+            label.alias("label"),
+            F.array(*categories).alias("categories"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        ),
+        count=F.count(known),
+        mean=F.avg(known),
+        vary=F.min(known) < F.max(known),
+        **{name: F.avg(F.when(known.isNotNull(), F.col(name))) for name in figures},
     )
+    # A missing figure is given the training mean, and that it was missing is an input of its own.
+    inputs = {}
+    for name in figures:
+        inputs[f"input_{name}"] = F.coalesce(name, F.lit(seen[name] or 0.0))
+        inputs[f"input_{name}_missing"] = F.isnull(name).cast("double")
+    return examples.withColumns(inputs), seen
 
 
 def _linear_score(estimator: Estimator, examples: DataFrame) -> Column:

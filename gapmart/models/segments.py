@@ -1,5 +1,7 @@
 """Company profiles: k-means on women's share of the workforce, top management and the board."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -36,7 +38,10 @@ def company_segments(statements: DataFrame, segments: int = SEGMENTS) -> DataFra
     centres = _grid_centres(points, segments)
     if not centres:
         return points.withColumn("segment", F.lit(1))
-    return points.withColumn("segment", _nearest(_settle(points, centres, segments)))
+    centres = _settle(points, centres, segments)
+    lowest_first = F.lit((np.argsort(np.sum(centres, axis=1)) + 1).tolist())
+    segment = F.array_position(lowest_first, _nearest(centres))
+    return points.withColumn("segment", segment.cast("int"))
 
 
 def _grid_centres(points: DataFrame, segments: int) -> list[np.ndarray]:
@@ -65,7 +70,7 @@ def _settle(points: DataFrame, centres: list[np.ndarray], segments: int) -> list
         )
         groups = sorted(found.collect())
         if sum(g.stayed for g in groups) >= _SETTLED_SHARE * sum(g.rows for g in groups):
-            return sorted(previous, key=sum)
+            return previous
         if len(groups) < segments and any(max(group.extent) > 0 for group in groups):
             previous, centres = None, _split_widest(groups)
         else:
@@ -81,7 +86,7 @@ def _split_widest(groups: list[Row]) -> list[np.ndarray]:
     return [*(np.array(group.mean) for group in others), widest.mean - nudge, widest.mean + nudge]
 
 
-def _per_axis(aggregate) -> Column:
+def _per_axis(aggregate: Callable[[str], Column]) -> Column:
     return F.array(*[aggregate(axis) for axis in AXES])
 
 

@@ -15,6 +15,7 @@ def closest_within_one_edit(texts: DataFrame, stored: DataFrame, text: str, key:
     dropped, or if they are equal once both drop the character at the same place. So both sides
     list these variants and meet in an equi-join. Stored texts that share a variant and place
     are reduced to their lowest key first, so similar texts are never paired with each other.
+    A text of n characters costs n rows, each of which takes n steps to make.
     """
     wanted = _variants(texts.select(text).distinct(), text, "place")
     offered = (

@@ -116,6 +116,7 @@ def assert_effects_are_best(rows: pd.DataFrame) -> None:
     best = np.linalg.lstsq(design * scale[:, None], rows.women_share * scale, rcond=None)[0]
     assert np.abs(design @ best - rows.fitted_share).max() <= 0.001
     assert np.allclose(rows.institution_effect + rows.course_effect, rows.fitted_share)
+    assert np.average(rows.institution_effect, weights=rows.students) == pytest.approx(0, abs=1e-6)
     assert rows.groupby("institution").institution_effect.nunique().max() == 1
     assert rows.groupby("course_code").course_effect.nunique().max() == 1
 

@@ -4,16 +4,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gapmart.catalog import all_jobs
 from gapmart.errors import MissingInputError
 from gapmart.operators.joins import BROADCAST_SETTING, lookup, measured
-from gapmart.operators.numbering import sequential_ids
+from gapmart.operators.numbering import running_totals, sequential_ids
 from gapmart.operators.staging import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
 from gapmart.plans import reports
 from gapmart.plans.inputs import read_statements, read_stored_years
 from gapmart.sources import delimited
+from gapmart.sources.store import TableStore
 from gapmart.stars import disclosures
 from tests.helpers import AS_IF_LARGE, final_plan, settings
 
@@ -105,6 +107,24 @@ def test_shuffles_stay_within_budget(spark, odd_data, job, shuffles):
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_tasks_that_die_halfway_change_no_key_and_no_count(spark, tmp_path):
+    @F.udf("long")
+    def unreliable(number):
+        if TaskContext.get().attemptNumber() == 0 and number % 10_000 == 9000:
+            raise OSError("lost for the test")
+        return number
+
+    rows = spark.range(20_000, numPartitions=2).select(unreliable("id").alias("line"))
+    store = TableStore(spark, tmp_path)
+    assert store.write("lines", rows).count() == store.receipt("lines")["rows"] == 20_000
+
+    with settings(spark, AS_IF_LARGE):
+        numbered = sequential_ids(rows, ["line"], "key", start=0)
+        counted, totals = running_totals(rows, ["line"], {"key": F.lit(1)})
+    assert totals == {"key": 20_000}
+    assert numbered.where("key = line").count() == counted.where("key = line").count() == 20_000
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert fresh_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
