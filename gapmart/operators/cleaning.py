@@ -53,7 +53,8 @@ def with_known(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def exclude_values(df: DataFrame, excluded: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose `column` is exactly a value in `excluded`. Nulls stay."""
-    return df.join(excluded.select(column), column, "left_anti").select(*map(named, df.columns))
+    values = excluded.select(named(column).alias("_excluded"))
+    return df.join(values, named(column) == F.col("_excluded"), "left_anti")
 
 
 def split_composite(

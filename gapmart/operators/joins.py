@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -15,32 +15,32 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-
-def estimated_bytes(df: DataFrame) -> Column:
-    """An aggregate for the memory that the frame's rows take in a hash table."""
-    row = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)).cast("bigint")
-    for field in df.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            row += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(row), F.lit(0))
+# A key is hot if it has one row in this many. Its rows are then dealt out over so many salts.
+_HOT_ONE_IN = 100
+_SALTS = 1024
 
 
-def join_strategy(spark: SparkSession, size_in_bytes: int) -> str:
-    """The join hint for a lookup side of this measured size."""
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return "broadcast" if size_in_bytes <= limit else "merge"
+def measure(table: DataFrame) -> tuple[DataFrame, str]:
+    """Checkpoint a table, and choose the join hint that suits the memory its rows would take."""
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    stored, size = checkpoint_with(table, bytes=F.sum(row_bytes))
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored, "broadcast" if (size["bytes"] or 0) <= limit else "merge"
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Prepare a derived table as the lookup side of a join.
+    """Prepare a derived table as the lookup side of one or more joins.
 
     Spark knows the size of a stored table but can only guess that of a derived one. This
     computes the table once, measures it, and has it broadcast only if it is small. A larger one
     is joined by shuffle. It is then read from its checkpoint, the plan shape that adaptive
     execution needs in order to split the partitions of a hot key.
     """
-    stored, size = checkpoint_with(table, bytes=estimated_bytes(table))
-    return stored.hint(join_strategy(table.sparkSession, size["bytes"]))
+    stored, strategy = measure(table)
+    return stored.hint(strategy)
 
 
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,6 +53,32 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
     return df.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def balanced_lookup(
+    df: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` in a table of any size: broadcast if it measures small, else with hot keys salted.
+
+    Adaptive execution alone can miss a hot key, because it goes by bytes and rows that are much
+    alike compress to little. Finding the hot keys reads `df`'s key columns once more, or those of
+    `keys_from`, a cheaper frame with the same keys.
+    """
+    stored, strategy = measure(table)
+    hot = [] if strategy == "broadcast" else _hot_keys(df if keys_from is None else keys_from, on)
+    if not hot:
+        return lookup(df, stored.hint(strategy), on, how)
+
+    # Salting by input partition, unlike by chance, sends a retried task's rows the same way again.
+    is_hot = _key_hash(df, on).isin(hot)
+    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    copies = stored.withColumn("_salt", every_salt).hint(strategy)
+    return lookup(df.withColumn("_salt", salt), copies, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup_star(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the key of each dimension; `dimensions` maps a natural column to its table."""
     for column, dimension in dimensions.items():
@@ -72,3 +98,14 @@ def unmapped_values(df: DataFrame, dimension: DataFrame, column: str) -> DataFra
     """The values of `column` that the dimension lacks, with the `row_count` of each."""
     counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
     return lookup(counts, dimension.select(column).distinct(), [column], "left_anti")
+
+
+def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in `df`'s types, so that it is the same on both sides of a join."""
+    return F.xxhash64(*[F.col(name).cast(df.schema[name].dataType) for name in on])
+
+
+def _hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
+    commonest = F.call_function("approx_top_k", _key_hash(df, on), F.lit(_HOT_ONE_IN))
+    rows, keys = df.agg(F.count("*"), commonest).first()
+    return [key for key, count in keys if count * _HOT_ONE_IN >= rows]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.operators.joins import measured
+from gapmart.operators.joins import balanced_lookup, measured
 from gapmart.operators.staging import checkpoint, observe, stage
 
 # How many generations a pass climbs. More make fewer passes, at one more lookup each.
@@ -22,7 +22,7 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
     rows = anchored = checkpoint(df.select(row_id, *keys))
     for key in keys:
         anchors = rows.dropna(subset=key).groupBy(key).agg(F.min(row_id).alias(f"{key}_anchor"))
-        anchored = anchored.join(measured(anchors), key, "left")
+        anchored = balanced_lookup(anchored, anchors, [key], keys_from=rows)
     all_anchors = F.array(*[f"{key}_anchor" for key in keys])
     lowest = F.coalesce(F.array_min(all_anchors), F.col(row_id))
     anchored = checkpoint(
@@ -31,12 +31,14 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
 
     links = anchored.select(F.explode("anchors").alias("high"), "low")
     roots = component_roots(links.where(F.col("high") > F.col("low")).distinct())
-    grouped = _climb(anchored.select(row_id, F.col("low").alias("group_id")), roots, "group_id")
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return (
-        grouped.join(measured(sizes.where(F.col("group_size") > 1)), "group_id", "left")
-        .fillna({"group_size": 1})
-        .select(row_id, "group_id", "group_size")
+    bundles = anchored.groupBy("low").count().withColumn("group_id", F.col("low"))
+    bundles = checkpoint(_climb(bundles, roots, "group_id"))
+    sizes = bundles.groupBy("group_id").agg(F.sum("count").alias("group_size"))
+    shared = balanced_lookup(bundles, sizes.where(F.col("group_size") > 1), ["group_id"], "inner")
+    return balanced_lookup(anchored, shared.drop("count"), ["low"]).select(
+        row_id,
+        F.coalesce("group_id", row_id).alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -145,10 +145,6 @@ def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.select(key, F.struct(*table.drop(key).columns).alias(name))
 
 
-def _as_text(name: str) -> Column:
-    return F.col(name).cast("string").alias(name)
-
-
 def _is_usable(value: Column) -> Column:
     return ~value.cast("string").isin(*MASKED_NULLS)
 
@@ -161,9 +157,10 @@ def _screen(df: DataFrame) -> list[Row]:
     value, so within a determinant value the rarer bit counts rows that must be exceptions.
     """
     bits = {f"_bit{place}": F.hash(name).bitwiseAND(1) for place, name in enumerate(df.columns)}
+    texts = [F.col(name).cast("string").alias(name) for name in df.columns]
     values = (
         df.withColumns(bits)
-        .unpivot(list(bits), list(map(_as_text, df.columns)), "name", "value")
+        .unpivot(list(bits), texts, "name", "value")
         .groupBy("name", "value")
         .agg(F.count("*").alias("rows"), *[F.sum(bit).alias(bit) for bit in bits])
     )
@@ -180,14 +177,18 @@ def _screen(df: DataFrame) -> list[Row]:
 
 
 def _verify(df: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -> list[Dependency]:
-    """Count the exceptions of the candidate pairs exactly, and keep those with few enough."""
+    """Count the candidate pairs' exceptions by full hashes, and keep the pairs with few enough."""
     cells = [
-        record(pair=place, key=_as_text(determinant), value=_as_text(dependent))
+        record(
+            pair=place,
+            key=F.when(_is_usable(F.col(determinant)), F.xxhash64(determinant)),
+            value=F.xxhash64(dependent),
+        )
         for place, (determinant, dependent) in enumerate(pairs)
     ]
     verdicts = (
         df.select(as_rows(cells))
-        .where(_is_usable(F.col("key")))
+        .dropna(subset="key")
         .groupBy("pair", "key", "value")
         .count()
         .groupBy("pair", "key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.numbers import finite
-from gapmart.operators.joins import lookup, measured
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.numbering import value_ranks
 from gapmart.operators.reshape import record
 
@@ -66,10 +66,10 @@ def fence_outliers(
     Groups with fewer than `min_rows` values have no outliers.
     """
     quartiles = exact_quantiles(df, group, value, {"q1": 0.25, "q3": 0.75})
-    fences = measured(quartiles.where(F.col("rows") >= min_rows).drop("rows"))
+    fences = quartiles.where(F.col("rows") >= min_rows).drop("rows")
     margin = reach * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     inside = F.col(value).between(F.col("q1") - margin, F.col("q3") + margin)
-    return lookup(df, fences, group, "inner").where(~inside)
+    return balanced_lookup(df, fences, group, "inner").where(~inside)
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

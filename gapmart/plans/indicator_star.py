@@ -18,17 +18,19 @@ LABELS = ("measure", "method")
 
 
 def indicator_steps(
-    indicators: DataFrame, store: TableStore, strict: bool, years: DataFrame | None = None
+    indicators: DataFrame,
+    store: TableStore,
+    strict: bool,
+    years: DataFrame | None = None,
+    ragged: bool = False,
 ) -> dict[str, Step]:
     """Quarantine the unusable series, and say how each table is built from the others.
 
     The fact takes its year keys from `years` if given, else from the store's year dimension.
     """
     series = _usable_series(indicators, store, strict)
-    if years is None:
-        fact = Step(partial(star.observation_fact, series), ("year", *LABELS))
-    else:
-        fact = Step(partial(star.observation_fact, series, years), LABELS)
+    build = partial(star.observation_fact, series, ragged=ragged)
+    fact = Step(build, ("year", *LABELS)) if years is None else Step(partial(build, years), LABELS)
     dimensions = {label: Step(partial(star.label_dimension, series, label)) for label in LABELS}
     return {**dimensions, "observation_fact": fact}
 
@@ -50,7 +52,7 @@ def indicator_star_load(
     store.quarantine("indicator_lines", delimited.rejected(records), strict)
 
     indicators = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
-    write_tables(store, indicator_steps(indicators, store, strict, years))
+    write_tables(store, indicator_steps(indicators, store, strict, years, ragged=True))
     labels = {f"{label}_id": store.read(label) for label in LABELS}
     return lookup_star(store.read("observation_fact"), labels).select(
         "observation_id",
@@ -123,5 +125,5 @@ def observation_revision_merge(
 
 
 def _usable_series(indicators: DataFrame, store: TableStore, strict: bool) -> DataFrame:
-    store.quarantine("indicators", star.over_long_keys(indicators.drop("years")), strict)
+    store.quarantine("indicators", star.over_long_keys(indicators), strict)
     return star.labelled_series(indicators)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapmart.functions.text import plain_form
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import measured
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.linking import link_groups
 from gapmart.operators.matching import closest_within_one_edit
 from gapmart.operators.staging import checkpoint
@@ -41,8 +41,7 @@ def company_name_match(disclosures: DataFrame, stored: DataFrame) -> DataFrame:
     stored_forms = stored.select("company_id", plain)
     best = closest_within_one_edit(unknown, stored_forms, "plain", "company_id")
     stored_names = stored.select("company_id", F.col("company").alias("matched_name"))
-    matches = measured(best.join(stored_names, "company_id"))
-    return unknown.join(matches, "plain", "left").select(
+    return balanced_lookup(unknown, best.join(stored_names, "company_id"), ["plain"]).select(
         "company", "company_id", "matched_name", "distance"
     )
 

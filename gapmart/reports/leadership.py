@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapmart.functions.numbers import within
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import lookup, measured
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.numbering import sequential_ids
 
 BOARD_QUOTA_PCT = 40.0
@@ -25,7 +25,7 @@ def leadership_gap(statements: DataFrame) -> DataFrame:
     gap = F.col("board_pct") - F.col("management_pct")
     gaps = statements.select("line_no", "sector", "company", gap.alias("gap"))
     means = gaps.groupBy("sector").agg(F.avg("gap").alias("sector_mean_gap"))
-    return lookup(gaps.dropna(subset="gap"), measured(means), ["sector"])
+    return balanced_lookup(gaps.dropna(subset="gap"), means, ["sector"])
 
 
 def regional_board_mean(statements: DataFrame) -> DataFrame:

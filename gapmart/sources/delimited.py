@@ -105,9 +105,10 @@ def file_shapes(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Count each file's columns and records, and the records that are too short or too long."""
     text = F.col("line_text")
     cell_count = F.when(text != "", F.array_size(dialect.split(text)))
-    decoded = _decoded(lines)
-    lengths = decoded.groupBy("file_name", cell_count.alias("cells")).agg(
-        F.count("*").alias("lines"), F.min("line_id").alias("first_line")
+    lengths = (
+        _decoded(lines)
+        .groupBy("file_name", cell_count.alias("cells"))
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line"))
     )
     # The header is the first line of one of these lengths, so one pass over the lines is enough.
     cells, width = F.col("cells"), F.col("width")
@@ -158,37 +159,33 @@ def scan_columns(
 
 
 def scan_series(lines: DataFrame, dialect: Dialect = TABS) -> DataFrame:
-    """One row per record: `status`, `series_key`, a column `y<year>` for each year of any file,
-    and the `years` that the record's own file has.
+    """One row per record: `status`, `series_key`, and a column `y<year>` for each year of any file.
 
     The key is the first cell. A year column is any other whose trimmed header is four digits.
+    Its cell is null if the record's file lacks that year, and empty if only the value is missing.
     """
     names = F.transform(F.slice("header", 2, F.col("width")), strip)
-    header_years = F.transform(names, lambda name: F.when(name.rlike(r"\A\d{4}\z"), name))
-    layouts = measured(
-        file_headers(lines, dialect)
-        .withColumn("header_years", header_years.cast("array<int>"))
-        .withColumn("years", F.array_distinct(F.array_compact("header_years")))
-        .drop("header")
-    )
+    as_years = F.transform(names, lambda name: F.when(name.rlike(r"\A\d{4}\z"), name))
+    layouts = measured(file_headers(lines, dialect).withColumn("header", as_years))
     # There are at most 10,000 years of four digits, however many files are delivered.
-    years = sorted(row[0] for row in layouts.select(F.explode("years")).distinct().collect())
-    places = [F.nullif(F.array_position("header_years", year), F.lit(0)) for year in years]
+    found = layouts.select(F.explode("header").alias("year")).dropna().distinct().collect()
+    years = sorted(row.year for row in found)
+
+    places = [F.nullif(F.array_position("header", year), F.lit(0)) for year in years]
     layouts = layouts.withColumn("places", F.array(F.lit(0), *places).cast("array<int>"))
     records = file_records(lines, layouts, dialect).withColumn("status", _length_status())
-    columns = ["series_key", *[f"y{year:04d}" for year in years]]
-    return _bind_cells(records, columns, dialect, "years")
+    series = _bind_cells(records, ["series_key", *[f"y{year}" for year in years]], dialect, "")
+    return normalize_nulls(series, ["series_key"], [""])
 
 
 def series_cells(records: DataFrame) -> DataFrame:
     """The accepted records of `scan_series` as one `cell` per year that their file has."""
     periods = period_columns(records)
-    place = F.array_position(F.lit(list(periods)).cast("array<int>"), F.col("year")) - 1
-    cell = F.get("cells", place.cast("int"))
-    return (
-        records.withColumn("cells", F.array(*periods.values()).cast("array<string>"))
-        .withColumn("year", F.explode("years"))
-        .select("line_id", "year", "file_name", "series_key", cell.alias("cell"))
+    cells = F.posexplode(F.array(*periods.values()).cast("array<string>")).alias("place", "cell")
+    year = F.get(F.lit(list(periods)).cast("array<int>"), "place").alias("year")
+    delivered = records.select("*", cells).dropna(subset="cell")
+    return normalize_nulls(delivered, ["cell"], [""]).select(
+        "line_id", year, "file_name", "series_key", "cell"
     )
 
 
@@ -234,17 +231,24 @@ def rejected(records: DataFrame) -> DataFrame:
 
 
 def _bind_cells(
-    records: DataFrame, names: Sequence[str], dialect: Dialect, *carried: str
+    records: DataFrame, names: Sequence[str], dialect: Dialect, missing: str | None = None
 ) -> DataFrame:
-    """Give each name the cell at its entry in the record's `places`."""
+    """Give each name the cell at its entry in `places`, or `missing`; null if it has no place."""
+
+    def value(place: Column, cell: Column) -> Column:
+        known = null_if_in(cell, MISSING_MARKERS)
+        return F.when(place.isNotNull(), F.coalesce(known, F.lit(missing)))
+
     usable = F.col("status") == OK
     picked = F.transform("places", lambda place: dialect.unwrap(F.get("cells", place)))
-    values = F.transform(picked, lambda cell: null_if_in(cell, MISSING_MARKERS))
     routed = records.withColumns(
-        {"values": F.when(usable, values), "line_text": F.when(~usable, F.col("line_text"))}
+        {
+            "values": F.when(usable, F.zip_with("places", picked, value)),
+            "line_text": F.when(~usable, F.col("line_text")),
+        }
     )
     cells = [F.get("values", index).alias(name) for index, name in enumerate(names)]
-    return routed.select("line_id", "file_name", "status", "line_text", *carried, *cells)
+    return routed.select("line_id", "file_name", "status", "line_text", *cells)
 
 
 def _raw_column(lines: DataFrame) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapmart.operators.cleaning import coerce_numeric, exclude_values
 from gapmart.operators.dimensions import first_seen_dimension, sorted_dimension
-from gapmart.operators.joins import attach_first_key, lookup, lookup_star, measured
+from gapmart.operators.joins import attach_first_key, balanced_lookup, lookup_star
 from gapmart.operators.reshape import record, unpivot_numbered
 from gapmart.operators.staging import checkpoint
 from gapmart.sources.delimited import scan_columns
@@ -96,7 +96,7 @@ def metric_fact(
     figure twice. `quality.integrity.dependency_violations` lists such names.
     """
     dated = attach_first_key(wide, years.where(F.col("year") == year), "year_id")
-    matched = lookup(dated, measured(companies.select("company", "company_id")), ["company"])
+    matched = balanced_lookup(dated, companies.select("company", "company_id"), ["company"])
     fact = unpivot_numbered(
         checkpoint(matched.drop("company")),
         ids=["company_id", "year_id"],

@@ -74,25 +74,26 @@ def flagged_values(indicators: DataFrame, flag_separator: str = "") -> DataFrame
 
 
 def observation_fact(
-    series: DataFrame, years: DataFrame, measures: DataFrame, methods: DataFrame
+    series: DataFrame,
+    years: DataFrame,
+    measures: DataFrame,
+    methods: DataFrame,
+    ragged: bool = False,
 ) -> DataFrame:
     """One row per labelled series and year, keyed by year, then by the series' place.
 
-    If the series have a `years` column, each gives rows for those years only. A year that the
-    dimension lacks has a null key, so `year` and `geo` are kept as columns of their own.
+    In `ragged` series, which come from files with different years, a null cell marks a year that
+    was not delivered and gives no row. A year that the dimension lacks has a null key, so `year`
+    and `geo` are kept as columns of their own.
     """
     named_series = lookup_star(series, {"measure": measures, "method": methods}).withColumn(
         "name", compose_label("geo", "measure", "method")
     )
     periods = period_columns(series)
     cells = [record(year=year, value=F.col(column)) for year, column in periods.items()]
+    present = [F.isnotnull(column) for column in periods.values()] if ragged else None
     if not periods:
-        cells = [record(year=0, value="")]
-        present = [F.lit(False)]
-    elif "years" in series.columns:
-        present = [F.array_contains("years", year) for year in periods]
-    else:
-        present = None
+        cells, present = [record(year=0, value="")], [F.lit(False)]
     ids = ["name", "measure_id", "method_id", "geo"]
     fact = unpivot_numbered(named_series, ids, cells, ["line_no"], "observation_id", present)
     fact = map_columns(fact, ["value"], accepted_value)

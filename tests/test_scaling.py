@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapmart.catalog import all_jobs
 from gapmart.errors import MissingInputError
-from gapmart.operators.joins import BROADCAST_SETTING, lookup, measured
+from gapmart.operators.joins import BROADCAST_SETTING, balanced_lookup, lookup, measured
 from gapmart.operators.numbering import running_totals, sequential_ids
 from gapmart.operators.staging import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
 from gapmart.plans import reports
@@ -17,7 +17,7 @@ from gapmart.plans.inputs import read_statements, read_stored_years
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
 from gapmart.stars import disclosures
-from tests.helpers import AS_IF_LARGE, final_plan, settings
+from tests.helpers import AS_IF_LARGE, final_plan, frame, rows_of, settings
 
 # Makes a few kilobytes count as a skewed partition.
 AS_IF_SKEWED = {
@@ -49,6 +49,20 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, hot
         assert "skew=true" in final_plan(hot_rows.join(names, "name", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, (number % 500).cast("int"))
+    rows = spark.range(30_000, numPartitions=32).withColumn("key", key)
+    members = [(7, "a"), (7, "b"), *[(other, "c") for other in range(0, 500, 2)]]
+    table = frame(spark, "key long, member string", members)
+    with settings(spark, {**AS_IF_SKEWED, "spark.sql.adaptive.enabled": "false"}):
+        balanced = balanced_lookup(rows, table, ["key"], how)
+        sizes = balanced.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < 4000
+        assert rows_of(balanced) == rows_of(lookup(rows, table, ["key"], how))
+
+
 def test_one_huge_file_is_split_when_there_are_too_many_headers_to_broadcast(spark, hot_rows):
     lines = hot_rows.selectExpr("id AS line_id", "name AS file_name", "'a;b' AS line_text")
     with settings(spark, AS_IF_SKEWED):
