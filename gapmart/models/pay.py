@@ -130,13 +130,17 @@ def _linear_score(estimator: Estimator, examples: DataFrame) -> Column:
     stages = [
         CountVectorizer(inputCol="categories", outputCol="one_hot", vocabSize=_MAX_CATEGORY_VALUES),
         VectorAssembler(inputCols=[*inputs, "one_hot"], outputCol="features"),
-        estimator,
     ]
     training = examples.where(~F.col("held_out")).dropna(subset="label")
-    encoder, _, model = Pipeline(stages=stages).fit(training).stages
-
-    weights = model.coefficients.toArray().tolist()
-    effects = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(weights[len(inputs) :]))
+    encoding = Pipeline(stages=stages).fit(training)
+    vectors = encoding.transform(training).select("label", "features").persist()
+    try:
+        model = estimator.fit(vectors)
+    finally:
+        vectors.unpersist()
+
+    vocabulary, weights = encoding.stages[0].vocabulary, model.coefficients.toArray().tolist()
+    effects = F.map_from_arrays(F.lit(vocabulary), F.lit(weights[len(inputs) :]))
     terms = [weight * F.col(name) for name, weight in zip(inputs, weights)]
     for place in range(len(_CATEGORIES)):
         terms.append(F.coalesce(F.try_element_at(effects, F.get("categories", place)), F.lit(0.0)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.operators.joins import lookup
+from gapmart.operators.joins import new_members
 from gapmart.operators.numbering import sequential_ids
 
 
@@ -46,11 +46,6 @@ def first_seen_dimension(
     return sequential_ids(members, [position], key).drop(position)
 
 
-def new_members(members: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of `members` that the stored dimension lacks."""
-    return lookup(members, stored.select(*columns).distinct(), columns, "left_anti")
-
-
 def extend_dimension(
     stored: DataFrame,
     df: DataFrame,

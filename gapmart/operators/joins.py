@@ -94,10 +94,18 @@ def attach_first_key(df: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return df.withColumn(key, F.lit(value).cast("bigint"))
 
 
+def new_members(members: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of `members` whose `columns` no stored row has, null matching null."""
+    # Spark may move an anti-join ahead of the aggregate that made the members, and would then
+    # shuffle all rows of a hot key. An outer join stays where it is.
+    known = stored.select(*columns).distinct().withColumn("_known", F.lit(True))
+    return lookup(members, known, columns).where(F.isnull("_known")).drop("_known")
+
+
 def unmapped_values(df: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     """The values of `column` that the dimension lacks, with the `row_count` of each."""
     counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
-    return lookup(counts, dimension.select(column).distinct(), [column], "left_anti")
+    return new_members(counts, dimension, [column])
 
 
 def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from gapmart.functions.text import MASKED_NULLS
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import lookup, measured
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.reshape import as_rows, record
+from gapmart.operators.staging import checkpoint
 
 # Of the rows that repeat a determinant value, this share may disagree with its usual dependent.
 TOLERANCE = 0.2
@@ -106,8 +107,8 @@ def split(df: DataFrame, key: str, lookups: Mapping[str, Sequence[str]]) -> dict
     tables = {"rows": df.drop(*[name for moved in lookups.values() for name in moved])}
     for determinant, moved in lookups.items():
         counts = df.where(_is_usable(F.col(determinant))).groupBy(determinant, *moved).count()
-        usual = measured(latest_rows(counts, [determinant], ["count", *moved]).drop("count"))
-        compared = lookup(df, _packed(usual, determinant, "_usual"), [determinant])
+        usual = checkpoint(latest_rows(counts, [determinant], ["count", *moved]).drop("count"))
+        compared = balanced_lookup(df, _packed(usual, determinant, "_usual"), [determinant])
         expected = F.struct(*[F.col("_usual")[name].alias(name) for name in moved])
         tables[f"by_{determinant}"] = usual
         tables[f"by_{determinant}_exceptions"] = compared.where(
@@ -124,7 +125,7 @@ def join_back(
     for determinant, moved in lookups.items():
         usual = _packed(tables[f"by_{determinant}"], determinant, "_usual")
         exceptions = _packed(tables[f"by_{determinant}_exceptions"], key, "_own")
-        joined = lookup(df, usual, [determinant]).join(exceptions, key, "left")
+        joined = balanced_lookup(df, usual, [determinant]).join(exceptions, key, "left")
         values = F.coalesce("_own", "_usual")
         df = joined.select(*df.columns, *[values[name].alias(name) for name in moved])
     return df

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapmart.functions.text import plain_form
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import balanced_lookup
+from gapmart.operators.joins import balanced_lookup, new_members
 from gapmart.operators.linking import link_groups
 from gapmart.operators.matching import closest_within_one_edit
 from gapmart.operators.staging import checkpoint
@@ -35,9 +35,7 @@ def company_name_match(disclosures: DataFrame, stored: DataFrame) -> DataFrame:
     """
     plain = plain_form(F.col("company")).alias("plain")
     names = disclosures.select("company").dropna().distinct()
-    unknown = checkpoint(
-        names.join(stored.select("company").distinct(), "company", "left_anti").select("*", plain)
-    )
+    unknown = checkpoint(new_members(names, stored, ["company"]).select("company", plain))
     stored_forms = stored.select("company_id", plain)
     best = closest_within_one_edit(unknown, stored_forms, "plain", "company_id")
     stored_names = stored.select("company_id", F.col("company").alias("matched_name"))
