@@ -65,6 +65,13 @@ def period_columns(df: DataFrame) -> dict[int, str]:
     return dict(sorted(periods.items()))
 
 
+def require_periods(df: DataFrame) -> dict[int, str]:
+    """Like `period_columns`, but a table without any is an error."""
+    if periods := period_columns(df):
+        return periods
+    raise MissingInputError("the table has no year columns")
+
+
 def text_columns(df: DataFrame) -> list[str]:
     """The names of the string columns, in table order."""
     return [name for name, kind in df.dtypes if kind == "string"]

@@ -7,9 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.errors import MissingInputError
 from gapmart.functions.text import named
-from gapmart.operators.columns import period_columns
+from gapmart.operators.columns import require_periods
 from gapmart.operators.numbering import running_totals
 
 
@@ -46,9 +45,7 @@ def unpivot_metrics(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -
 
 def unpivot_periods(df: DataFrame, ids: Sequence[str], value: str = "value") -> DataFrame:
     """One (`year`, `value`) row per cell of the year columns, null cells included."""
-    cells = [F.col(name).alias(str(year)) for year, name in period_columns(df).items()]
-    if not cells:
-        raise MissingInputError("the table has no year columns")
+    cells = [F.col(name).alias(str(year)) for year, name in require_periods(df).items()]
     return df.unpivot(list(ids), cells, "year", value).withColumn("year", F.col("year").cast("int"))
 
 

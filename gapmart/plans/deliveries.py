@@ -113,7 +113,8 @@ def import_deliveries(
     """Turn delivered files into the extract tables that the other jobs read.
 
     Imports the kinds whose files are given, or else all three tables of lines. With the data
-    folder as `out_dir`, the other jobs find the result. Returns each file's records by status.
+    folder as `out_dir`, the other batch jobs find the result, unless a Parquet table of the same
+    name lies there too. Returns each file's records by status.
     """
     deliveries = {
         "disclosures": (

@@ -1,4 +1,7 @@
-"""Jobs that build the star of company statements, table by table or all at once."""
+"""Jobs that build the star of company statements, table by table or all at once.
+
+The stars share their year dimension, so these jobs keep one that the output folder already has.
+"""
 
 from functools import partial
 
@@ -51,7 +54,7 @@ def disclosure_star_load(
     disclosures = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
     steps = {
         "quality_profile": Step(partial(delivery_profile, lines)),
-        "year": Step(partial(_statement_year, spark)),
+        "year": Step(partial(_year_dimension, store)),
         **disclosure_steps(disclosures, blocklist),
     }
     write_tables(store, steps)
@@ -73,7 +76,7 @@ def disclosure_dimensions(
     """Write the year, region and sector dimensions, and return their members in one list."""
     store = TableStore(spark, out_dir)
     disclosures = read_table(spark, data_dir, "disclosures")
-    steps = {"year": Step(partial(_statement_year, spark)), **_label_steps(disclosures)}
+    steps = {"year": Step(partial(_year_dimension, store)), **_label_steps(disclosures)}
     write_tables(store, steps)
     members = {
         name: store.read(name).selectExpr(f"{name}_id AS member_id", f"string({name}) AS member")
@@ -95,11 +98,11 @@ def company_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
 def metric_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metric fact, taking its year key from the output folder's year dimension.
 
-    If the folder has no year dimension yet, one is written.
+    Its company keys are those that `company_dimension` gives for the same extract.
     """
     store = TableStore(spark, out_dir)
     statements = read_statements(spark, data_dir)
-    years = _year_dimension(store)
+    years = store.write("year", _year_dimension(store))
     fact = star.metric_fact(star.wide_table(statements), star.company_members(statements), years)
     return store.write("metric_fact", fact)
 
@@ -124,27 +127,23 @@ def star_headcount_check(
     """Count each sector's women and men through the star, beside what the statements say.
 
     The two differ where companies share a name, because the fact credits a figure to all of them.
-    The star in `out_dir` is built first if it has no fact.
+    The star in `out_dir` is built first if it is incomplete.
     """
     store = TableStore(spark, out_dir)
     disclosures = read_table(spark, data_dir, "disclosures")
     blocklist = read_table(spark, data_dir, "blocklist")
-    if not store.has("metric_fact"):
-        _year_dimension(store)
-        write_tables(store, disclosure_steps(disclosures, blocklist))
+    steps = disclosure_steps(disclosures, blocklist)
+    if not all(map(store.has, steps)):
+        write_tables(store, {"year": Step(partial(_year_dimension, store)), **steps})
     counted = workforce.star_headcount(*map(store.read, ("metric_fact", "company", "sector")))
     stated = workforce.sector_headcount(star.clean_statements(disclosures, blocklist))
     return lookup(stated, counted.toDF("sector", "star_women", "star_men"), ["sector"])
 
 
 def _year_dimension(store: TableStore) -> DataFrame:
-    if not store.has("year"):
-        store.write("year", _statement_year(store.spark))
-    return store.read("year")
-
-
-def _statement_year(spark: SparkSession) -> DataFrame:
-    return seed_dimension(spark, [BASE_YEAR], "year", "year_id")
+    if store.has("year"):
+        return store.read("year")
+    return seed_dimension(store.spark, [BASE_YEAR], "year", "year_id")
 
 
 def _label_steps(disclosures: DataFrame) -> dict[str, Step]:

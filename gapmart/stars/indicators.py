@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.flags import accepted_value, published_value, status_flags
 from gapmart.functions.text import compose_label, strip_marker
 from gapmart.operators.cleaning import map_columns, split_composite
-from gapmart.operators.columns import period_columns
+from gapmart.operators.columns import period_columns, require_periods
 from gapmart.operators.dimensions import first_seen_dimension, latest_rows, one_key_per_member
 from gapmart.operators.joins import lookup_star
 from gapmart.operators.reshape import record, unpivot_numbered, unpivot_periods
@@ -104,7 +104,7 @@ def observation_fact(
 
 def cells_by_year(indicators: DataFrame) -> DataFrame:
     """Each row's `line_no` and `series_key`, and its `cells` as a map from year to text."""
-    periods = period_columns(indicators)
+    periods = require_periods(indicators)
     cells = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
     return indicators.select("line_no", "series_key", cells.alias("cells"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapmart.operators.cleaning import coerce_numeric
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import lookup
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.reshape import unpivot_metrics
 from gapmart.reports.workforce import sector_headcount
 from gapmart.sources.schemas import METRICS
@@ -19,7 +19,7 @@ from gapmart.sources.tables import read_table
 from gapmart.stars import enrolments
 from gapmart.stars.disclosures import clean_statements
 from gapmart.stars.indicators import REVISION_ORDER, clean_revisions
-from gapmart.streaming.feed import read_feed
+from gapmart.streaming.feed import read_arrived, read_feed
 from gapmart.streaming.sinks import AppendedTable, ReplacedTable, UpsertedTable, catch_up
 
 _REDELIVERY_SALTS = 1024
@@ -52,7 +52,8 @@ def stream_metric_ingest(
     disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
     statements = clean_statements(disclosures, read_table(spark, data_dir, "blocklist"))
     companies = read_table(spark, data_dir, "company_lookup").select("company", "company_id")
-    keyed = lookup(statements, companies, ["company"])
+    arrived = read_arrived(spark, data_dir, "disclosures")
+    keyed = balanced_lookup(statements, companies, ["company"], keys_from=arrived)
     fact = unpivot_metrics(keyed, ["line_no", "company_id"], METRICS).select(
         "line_no", "metric", "company_id", "value"
     )

@@ -119,6 +119,15 @@ def test_the_metric_fact_takes_its_year_key_from_the_stored_dimension(spark, odd
         disclosure_star.metric_fact(spark, odd_data, tmp_path)
 
 
+def test_loading_statements_keeps_the_years_of_the_enrolments(spark, odd_data, tmp_path):
+    store = TableStore(spark, tmp_path)
+    enrolment_star.enrolment_star_load(spark, odd_data, tmp_path)
+    years = rows_of(store.read("year"))
+    fact = disclosure_star.disclosure_star_load(spark, odd_data, tmp_path)
+    assert len(years) > 1 and rows_of(store.read("year")) == years
+    assert_matches_specification(fact, "disclosure_star_load", odd_data)
+
+
 def test_unmapped_keys_warn_without_failing(spark, odd_data, caplog):
     fact = enrolment_star.enrolment_fact(spark, odd_data)
     assert f"{fact.where('field_id IS NULL').count()} rows have an unmapped field_id" in caplog.text
