@@ -51,6 +51,11 @@ def with_known(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value))).dropna(subset=name)
 
 
+def restrict_to(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Keep the rows whose `column` is one of `values`, or all rows if none are given."""
+    return df.where(named(column).isin(*values)) if values else df
+
+
 def exclude_values(df: DataFrame, excluded: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose `column` is exactly a value in `excluded`. Nulls stay."""
     values = excluded.select(named(column).alias("_excluded"))

@@ -17,8 +17,8 @@ from gapmart.operators.staging import checkpoint, checkpoint_with
 # `monotonically_increasing_id` holds the partition above this many bits and the row below.
 _ROW_BITS = 33
 
-# A block covers 2 ** 12 positions, which bounds the rows of one window.
-_BLOCK_BITS = 12
+# A block covers 2 ** 10 positions, which bounds the rows of one window.
+_BLOCK_BITS = 10
 
 # Up to this many block subtotals are added up in one task and broadcast.
 MAX_BROADCAST_BLOCKS = 50_000

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gapmart.operators.cleaning import restrict_to
 from gapmart.sources.files import read_lines
 from gapmart.sources.schemas import METRICS
 from gapmart.sources.tables import read_table
@@ -25,9 +25,7 @@ def read_statements(
     sectors: Sequence[str] = (),
 ) -> DataFrame:
     """The clean statements with `metrics` as numbers, of the given `sectors` or else of all."""
-    disclosures = read_table(spark, data_dir, "disclosures")
-    if sectors:
-        disclosures = disclosures.where(F.col("sector").isin(*sectors))
+    disclosures = restrict_to(read_table(spark, data_dir, "disclosures"), "sector", sectors)
     return clean_statements(disclosures, read_table(spark, data_dir, "blocklist"), metrics)
 
 

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapmart.operators.cleaning import restrict_to
 from gapmart.operators.reshape import append_rows
 from gapmart.operators.statistics import approx_quantiles, pairwise_correlations
 from gapmart.plans.inputs import read_statements
@@ -126,9 +127,10 @@ def enrolment_by_field(spark: SparkSession, data_dir: str, year: int | None = No
     return education.enrolment_by_field(read_table(spark, data_dir, "enrolments"), year)
 
 
-def enrolment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow women's enrolment in each field from year to year."""
-    return education.enrolment_trend(read_table(spark, data_dir, "enrolments"))
+def enrolment_trend(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Follow women's enrolment from year to year, in the given fields or in all."""
+    enrolments = restrict_to(read_table(spark, data_dir, "enrolments"), "field", fields)
+    return education.enrolment_trend(enrolments)
 
 
 def degree_level_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +148,10 @@ def field_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return education.field_segregation(read_table(spark, data_dir, "enrolments"))
 
 
-def labour_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each area's four labour gaps by year."""
-    return labour.labour_gap_table(read_table(spark, data_dir, "indicators"))
+def labour_gap_table(spark: SparkSession, data_dir: str, areas: Sequence[str] = ()) -> DataFrame:
+    """Tabulate the four labour gaps by year, for the given areas or for all."""
+    table = labour.labour_gap_table(read_table(spark, data_dir, "indicators"))
+    return restrict_to(table, "geo", areas)
 
 
 def labour_gap_benchmark(
