@@ -11,6 +11,17 @@ from gapmart.catalog import Job, all_jobs
 from gapmart.errors import GapmartError
 from gapmart.session import build_session
 from gapmart.sources.store import TableStore
+from gapmart.stars.disclosures import HEADERS
+
+# What the options that many jobs share mean.
+_SHARED_OPTIONS = {
+    "out_dir": {"help": "the folder for the job's tables; by default a new scratch folder"},
+    "strict": {"help": "stop if any row has to be put in quarantine"},
+    "files": {"help": "a file, folder or glob to read instead of the table of lines"},
+    "language": {"help": "the language of the files' headers", "choices": list(HEADERS)},
+    "sectors": {"help": "the sectors to cover; by default all"},
+    "files_per_batch": {"help": "the most files to take at once; by default all that are new"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,10 +68,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         if kind is bool:
-            command.add_argument(flag, action="store_true")
+            option = {"action": "store_true"}
         elif get_origin(kind) is Sequence:
-            command.add_argument(flag, nargs="+", default=parameter.default)
+            option = {"nargs": "+"}
         else:
-            default = None if parameter.default is None else f"default: {parameter.default}"
-            value_type = (get_args(kind) or (kind,))[0]
-            command.add_argument(flag, type=value_type, default=parameter.default, help=default)
+            option = {"type": (get_args(kind) or (kind,))[0]}
+        if parameter.default:
+            option["help"] = f"default: {parameter.default}"
+        option.update(_SHARED_OPTIONS.get(parameter.name, {}))
+        command.add_argument(flag, default=parameter.default, **option)

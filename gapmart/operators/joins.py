@@ -1,4 +1,4 @@
-"""Lookup joins in which null matches null, and that stay even when one key is hot."""
+"""Lookup joins in which null matches null, and in which a hot key overloads no task."""
 
 from collections.abc import Mapping, Sequence
 

@@ -76,7 +76,8 @@ def running_totals(
 
     starts = starts.toDF("_block", *[f"_start{name}" for name in weights])
     in_block = Window.partitionBy("_block").orderBy(*order_by)
-    result = _spread(blocked, seen["_blocks"]).join(starts, "_block").withColumns(
+    with_starts = _spread(blocked, seen["_blocks"]).join(starts, "_block")
+    result = with_starts.withColumns(
         {name: F.col(f"_start{name}") + _sum_before(name, in_block) for name in weights}
     )
     return result.drop(*starts.columns), {name: seen[name] or 0 for name in weights}

@@ -33,9 +33,8 @@ def cleaned_cells(
 
 def null_counts(df: DataFrame) -> DataFrame:
     """The text columns that have nulls, with `position` 1 for the most and ties by name."""
-    nulls = cleaned_cells(df).groupBy("column_name").agg(
-        F.count_if(F.isnull("cell")).alias("null_count")
-    )
+    columns = cleaned_cells(df).groupBy("column_name")
+    nulls = columns.agg(F.count_if(F.isnull("cell")).alias("null_count"))
     # The window sees one row per column of the table.
     ranking = Window.orderBy(F.desc("null_count"), "column_name")
     return nulls.where(F.col("null_count") > 0).withColumn("position", F.row_number().over(ranking))
@@ -100,8 +99,9 @@ def category_domains(
 ) -> DataFrame:
     """The values of the categorical columns, with `position` by first appearance."""
     candidates = _columns_not_proven_wider(df, sizes[1])
-    cells = cleaned_cells(df, [position], candidates or None).where(F.lit(bool(candidates)))
-    domains = value_domains(cells, position)
+    if not candidates:
+        df, candidates = df.where(F.lit(False)), text_columns(df)
+    domains = value_domains(cleaned_cells(df, [position], candidates), position)
     categorical = domains.groupBy("column_name").count().where(F.col("count").between(*sizes))
     appearance = Window.partitionBy("column_name").orderBy("first_seen")
     # `categorical` has at most one row per column of the table.

@@ -32,7 +32,8 @@ def career_funnel(
     )
     has_both = F.isnotnull("women") & F.isnotnull("men")
     women, men = (F.when(has_both, F.col(sex)) for sex in ("women", "men"))
-    at_work = _in_focus(statements, sector_fields).groupBy("sector").agg(
+    sectors = _in_focus(statements, sector_fields).groupBy("sector")
+    at_work = sectors.agg(
         _women_pct(women, men).alias("workforce"),
         F.avg("management_pct").alias("management"),
         F.avg("board_pct").alias("board"),
