@@ -1,13 +1,14 @@
 """Lookup joins in which null matches null, and in which a hot key overloads no task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import ArrayType, AtomicType, BooleanType, NumericType
 
 from gapmart.errors import MissingInputError
-from gapmart.operators.staging import checkpoint_with
+from gapmart.operators.staging import checkpoint, checkpoint_with, observe
 
 BROADCAST_SETTING = "spark.gapmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,31 +16,48 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-# A key is hot if it has one row in this many. Its rows are then dealt out over so many salts.
-_HOT_ONE_IN = 100
-_SALTS = 1024
+# A hot key is cut into pieces, this many of which would fill an average shuffle partition.
+_PIECES_PER_PARTITION = 4
+_SMALLEST_PIECE_ROWS = 64
+_SAMPLED_ROWS_PER_PIECE = 50
 
 
-def measure(table: DataFrame) -> tuple[DataFrame, str]:
-    """Checkpoint a table, and choose the join hint that suits the memory its rows would take."""
+class Measured(NamedTuple):
+    """A table that has been computed once, with the join hint that suits its size."""
+
+    table: DataFrame
+    strategy: str
+    totals: dict[str, Any]
+
+    def renamed(self, *columns: str) -> "Measured":
+        return self._replace(table=self.table.toDF(*columns))
+
+
+def measure(
+    table: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> Measured:
+    """Store a table with `keep`, and work out its `rows`, `bytes` and any other aggregates."""
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
     for field in table.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    stored, size = checkpoint_with(table, bytes=F.sum(row_bytes))
+        kind, cell = field.dataType, F.col(field.name)
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            row_bytes += F.coalesce(F.array_size(cell), F.lit(0)).cast("bigint") * _FIELD_BYTES
+        elif not isinstance(kind, NumericType | BooleanType):
+            row_bytes += F.coalesce(F.octet_length(cell.cast("string")), F.lit(0))
+    observed, seen = observe(table, rows=F.count("*"), bytes=F.sum(row_bytes), **aggregates)
+    stored = keep(observed)
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored, "broadcast" if (size["bytes"] or 0) <= limit else "merge"
+    return Measured(stored, "broadcast" if (seen.get["bytes"] or 0) <= limit else "merge", seen.get)
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Prepare a derived table as the lookup side of one or more joins.
+    """Prepare a derived table as the lookup side of one or more joins without hot keys.
 
     Spark knows the size of a stored table but can only guess that of a derived one. This
     computes the table once, measures it, and has it broadcast only if it is small. A larger one
-    is joined by shuffle. It is then read from its checkpoint, the plan shape that adaptive
-    execution needs in order to split the partitions of a hot key.
+    is joined by shuffle.
     """
-    stored, strategy = measure(table)
+    stored, strategy, _ = measure(table)
     return stored.hint(strategy)
 
 
@@ -55,7 +73,7 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
 
 def balanced_lookup(
     df: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
@@ -63,20 +81,24 @@ def balanced_lookup(
     """A `lookup` in a table of any size: broadcast if it measures small, else with hot keys salted.
 
     Adaptive execution alone can miss a hot key, because it goes by bytes and rows that are much
-    alike compress to little. Finding the hot keys reads `df`'s key columns once more, or those of
-    `keys_from`, a cheaper frame with the same keys.
+    alike compress to little. Finding the hot keys counts and samples `df`, or `keys_from`, a
+    cheaper frame with the same keys. The sample decides where rows go, never which rows match.
     """
-    stored, strategy = measure(table)
-    hot = [] if strategy == "broadcast" else _hot_keys(df if keys_from is None else keys_from, on)
-    if not hot:
+    stored, strategy, _ = table if isinstance(table, Measured) else measure(table)
+    hot = None if strategy == "broadcast" else _hot_keys(df if keys_from is None else keys_from, on)
+    if hot is None:
         return lookup(df, stored.hint(strategy), on, how)
 
-    # Salting by input partition, unlike by chance, sends a retried task's rows the same way again.
-    is_hot = _key_hash(df, on).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    copies = stored.withColumn("_salt", every_salt).hint(strategy)
-    return lookup(df.withColumn("_salt", salt), copies, [*on, "_salt"], how).drop("_salt")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), _key_hash(df, on) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    # Salting by content and place, unlike by chance, sends a retried task's rows the same way.
+    content = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = salted(df, F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts))
+    copies = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(rows, copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_star(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -113,7 +135,15 @@ def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).cast(df.schema[name].dataType) for name in on])
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
-    commonest = F.call_function("approx_top_k", _key_hash(df, on), F.lit(_HOT_ONE_IN))
-    rows, keys = df.agg(F.count("*"), commonest).first()
-    return [key for key, count in keys if count * _HOT_ONE_IN >= rows]
+def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that fill more than one piece, and how many; None if no key does.
+
+    The result has at most `_PIECES_PER_PARTITION` rows for each shuffle partition.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(df.count() / (partitions * _PIECES_PER_PARTITION), _SMALLEST_PIECE_ROWS)
+    keys = df.select(_key_hash(df, on).alias("_hot_key"))
+    sampled = keys.sample(_SAMPLED_ROWS_PER_PIECE / piece, seed=0).groupBy("_hot_key")
+    pieces = sampled.agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))
+    hot, seen = checkpoint_with(pieces.where(F.col("_salts") > 1), keys=F.count("*"))
+    return hot if seen["keys"] else None

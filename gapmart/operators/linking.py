@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.operators.joins import balanced_lookup, measured
-from gapmart.operators.staging import checkpoint, observe, stage
-
-# How many generations a pass climbs. More make fewer passes, at one more lookup each.
-_CLIMB = 3
+from gapmart.operators.joins import Measured, balanced_lookup, measure
+from gapmart.operators.staging import checkpoint, stage
 
 
 def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +29,7 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
     links = anchored.select(F.explode("anchors").alias("high"), "low")
     roots = component_roots(links.where(F.col("high") > F.col("low")).distinct())
     bundles = anchored.groupBy("low").count().withColumn("group_id", F.col("low"))
-    bundles = checkpoint(_climb(bundles, roots, "group_id"))
+    bundles = checkpoint(climb(bundles, roots, "group_id"))
     sizes = bundles.groupBy("group_id").agg(F.sum("count").alias("group_size"))
     shared = balanced_lookup(bundles, sizes.where(F.col("group_size") > 1), ["group_id"], "inner")
     return balanced_lookup(anchored, shared.drop("count"), ["low"]).select(
@@ -42,30 +39,45 @@ def link_groups(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> Measured:
     """From (`high`, `low`) links between integers, each `node`'s lowest connected `parent`.
 
-    The lowest node of a component has no row. In each pass a node's parent is its lowest
-    neighbour, and the node and its other lower neighbours are relinked to an ancestor. That
-    keeps components whole while chains shrink geometrically, until only stars are left. Every
-    step is an aggregate or a lookup, so a huge component is spread like any other rows.
+    The lowest node of a component has no row. A pass hangs every node under its lowest neighbour
+    and shrinks each of the resulting trees to its root. Links inside a tree are finished and drop
+    out; the others move to the roots, where repeats merge. The number of passes grows with the
+    logarithm of the largest component, and every lookup salts the root of a huge one.
     """
-    high, low, ancestor = F.col("high"), F.col("low"), F.col("ancestor")
-    links = checkpoint(links)
-    while True:
-        parents = measured(links.groupBy(high.alias("node")).agg(F.min(low).alias("parent")))
-        moved = _climb(links.withColumn("ancestor", high), parents, "ancestor")
-        moved = moved.withColumn("high", F.when(low == ancestor, high).otherwise(low))
-        for _ in range(_CLIMB):
-            moved = _climb(moved, parents, "ancestor")
-        moved, seen = observe(moved, changed=F.count_if(low != ancestor))
-        # A checkpoint would keep the joins' size estimate, whose digits multiply with every pass.
-        links = stage(moved.select(high, ancestor.alias("low")))
-        if not seen.get["changed"]:
-            return parents
+    # Steps are staged: a checkpoint keeps its size estimate, whose digits double with every join.
+    remaining, forests = measure(links, stage), []
+    while not forests or remaining.totals["rows"]:
+        hung = remaining.table.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+        forests.append(_flatten(hung))
+        moved = climb(climb(remaining.table, forests[-1], "high"), forests[-1], "low")
+        remaining = measure(ordered_links(moved, "high", "low"), stage)
+    roots = forests.pop()
+    for forest in reversed(forests):
+        roots = measure(climb(forest.table, roots, "parent").unionByName(roots.table), stage)
+    return roots
+
+
+def ordered_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair of different nodes once, as `high` and `low`."""
+    ends = [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
+    return pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _climb(df: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+def climb(df: DataFrame, parents: Measured, column: str) -> DataFrame:
     """Replace the node in `column` with its parent, if it has one."""
-    joined = df.join(parents.toDF(column, "_parent"), column, "left")
+    joined = balanced_lookup(df, parents.renamed(column, "_parent"), [column])
     return joined.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
+
+
+def _flatten(trees: DataFrame) -> Measured:
+    """Make each `node`'s `parent` the root of its tree, halving the depth with every step."""
+    parents = measure(trees, stage)
+    while True:
+        jumped = climb(parents.table.withColumn("before", F.col("parent")), parents, "parent")
+        step = measure(jumped, stage, moved=F.count_if(F.col("parent") != F.col("before")))
+        if not step.totals["moved"]:
+            return parents
+        parents = step._replace(table=step.table.drop("before"))

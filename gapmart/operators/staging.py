@@ -3,11 +3,14 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gapmart.errors import MissingInputError
+from gapmart.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,9 +45,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute the frame once into Parquet, where Spark knows its size and can skip columns."""
-    folder = fresh_folder(df.sparkSession, "staged")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _through_parquet(df, fresh_folder(df.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `stage` function for bulky working tables, which last only as long as the block."""
+    folder = fresh_folder(spark, "scratch")
+    with Location(spark, folder).temporary():
+        yield lambda df: _through_parquet(df, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,3 +66,8 @@ def observe(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation
     """Have the next action on the returned frame work out whole-table aggregates as well."""
     seen = Observation()
     return df.observe(seen, *[value.alias(name) for name, value in aggregates.items()]), seen
+
+
+def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any storage that Spark can reach."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,13 @@ class Location:
             stream.write(text.encode())
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self._path}")
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Make this folder, which must be new, and remove it when the block ends."""
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise OSError(f"could not create {self._path}")
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)

@@ -20,7 +20,8 @@ _PATTERNS = {
 
 def specifications() -> dict[str, str]:
     """The self-contained SQL of every job that has some, by job name."""
-    return {path.stem: _expand(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    folders = (_PACKAGE / jobs / "sql" for jobs in ("plans", "streaming"))
+    return {path.stem: _expand(path) for folder in folders for path in sorted(folder.glob("*.sql"))}
 
 
 def _expand(path: Path) -> str:
