@@ -47,7 +47,7 @@ _PRIOR_PRECISION = 4.0
 
 # While a text is read, its own weights take a gradient step after every so many bytes.
 _STEP_BYTES = 128
-_LEARNING_RATE = 0.0005
+_LEARNING_RATE = 0.0015
 _TEXTS_ABREAST = 32
 
 
@@ -129,9 +129,10 @@ def code_lengths(
     """
     codes, distinct = pd.factorize(windows)
     # A last row of zeros pads short texts: it teaches nothing and costs exactly eight bits.
-    inputs = np.zeros((len(distinct) + 1, 8, len(ORDERS)), np.float32)
+    inputs = np.zeros((len(ORDERS), len(distinct) + 1, 8), np.float32)
     for part in _slices(len(distinct)):
-        inputs[part] = _weighted(*_predictions(mixer.counts, distinct[part]), mixer.weights).T
+        odds, gates = _predictions(mixer.counts, distinct[part])
+        inputs[:, part] = _weighted(odds, gates, mixer.weights).swapaxes(1, 2)
 
     totals = np.zeros(len(starts))
     longest_first = np.argsort(-lengths)
@@ -145,18 +146,18 @@ def _read_abreast(
     inputs: np.ndarray, bits: np.ndarray, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """Read texts of falling length side by side, predicting each step before learning from it."""
-    factors = np.ones((len(starts), len(ORDERS), 1), np.float32)
+    factors = np.ones((len(starts), 1, len(ORDERS)), np.float32)
     totals = -8.0 * (-lengths % _STEP_BYTES)
     for offset in range(0, lengths[0], _STEP_BYTES):
         live = np.count_nonzero(lengths > offset)
         places = np.arange(offset, offset + _STEP_BYTES)
         rows = codes.take(starts[:live, None] + places, mode="clip")
-        rows[places >= lengths[:live, None]] = len(inputs) - 1
-        step = inputs.take(rows, axis=0).reshape(live, -1, len(ORDERS))
-        cells = _cells((step @ (factors[:live] * _CELLS_PER_UNIT))[..., 0])
+        rows[places >= lengths[:live, None]] = -1
+        step = inputs.take(rows, axis=1).reshape(len(ORDERS), live, -1).swapaxes(0, 1)
+        cells = _cells((factors[:live] * _CELLS_PER_UNIT @ step)[:, 0])
         totals[:live] += bits.take(cells).sum(axis=1)
-        slope = _CELL_ERROR.take(cells)[:, None] @ step
-        factors[:live] += (_LEARNING_RATE * slope.transpose(0, 2, 1)).clip(-0.1, 0.1)
+        slope = step @ _CELL_ERROR.take(cells)[..., None]
+        factors[:live] += (_LEARNING_RATE * slope.swapaxes(1, 2)).clip(-0.1, 0.1)
     return totals
 
 
@@ -183,7 +184,8 @@ def _weighted(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.nd
 
 
 def _cells(scaled_odds: np.ndarray) -> np.ndarray:
-    return (np.rint(scaled_odds).clip(-_MIDDLE_CELL, _MIDDLE_CELL) + _MIDDLE_CELL).astype(np.intp)
+    steps = np.rint(scaled_odds).clip(-_MIDDLE_CELL, _MIDDLE_CELL).astype(np.int32)
+    return steps + np.intp(_MIDDLE_CELL)
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
