@@ -51,6 +51,12 @@ def plain_form(name: Column) -> Column:
     return F.nullif(F.upper(F.regexp_replace(name, r"[\W_]+", "")), F.lit(""))
 
 
+def folded_form(label: Column) -> Column:
+    """A label's letters, marks and digits in any script, case folded; null if it has none."""
+    letters = F.regexp_replace(label, r"[^\p{L}\p{M}\p{N}]+", "")
+    return F.nullif(F.upper(F.lower(letters)), F.lit(""))
+
+
 def compose_label(*parts: str | Column, separator: str = "_", absent: str = "NA") -> Column:
     """Join codes into one label that is never null: a null code is written as `absent`."""
     return F.concat_ws(separator, *[F.coalesce(part, F.lit(absent)) for part in parts])

@@ -1,6 +1,7 @@
 """Lookup joins in which null matches null, and in which a hot key overloads no task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BooleanType, NumericType
 
 from gapmart.errors import MissingInputError
+from gapmart.functions.text import named
 from gapmart.operators.staging import checkpoint, checkpoint_with, observe
 
 BROADCAST_SETTING = "spark.gapmart.broadcastBytes"
@@ -32,6 +34,10 @@ class Measured(NamedTuple):
     def renamed(self, *columns: str) -> "Measured":
         return self._replace(table=self.table.toDF(*columns))
 
+    def with_column(self, name: str, value: Column) -> "Measured":
+        """Add a column that is no larger than those already measured."""
+        return self._replace(table=self.table.withColumn(name, value))
+
 
 def measure(
     table: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
@@ -88,17 +94,33 @@ def balanced_lookup(
     hot = None if strategy == "broadcast" else _hot_keys(df if keys_from is None else keys_from, on)
     if hot is None:
         return lookup(df, stored.hint(strategy), on, how)
+    rows, copies = _salted_rows(df, on, hot), _salted_copies(stored, _key_hash(df, on), hot)
+    return lookup(rows, copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), _key_hash(df, on) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-    # Salting by content and place, unlike by chance, sends a retried task's rows the same way.
-    content = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
-    salts = F.coalesce("_salts", F.lit(1))
-    rows = salted(df, F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts))
-    copies = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(rows, copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
+@contextmanager
+def pinned(df: DataFrame, key: str, strategy: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins the same rows with one table after another, on a non-null key.
+
+    Unless the tables are broadcast, the rows are salted, shuffled and sorted once and then cached,
+    so that each join moves only its table.
+    """
+    if strategy == "broadcast":
+        yield lambda table: df.join(table.hint(strategy), key)
+        return
+    hot = _hot_keys(df, [key])
+    on, rows = ([key], df) if hot is None else ([key, "_salt"], _salted_rows(df, [key], hot))
+    rows = rows.repartition(_shuffle_partitions(df), *on).sortWithinPartitions(*on).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        copies = table if hot is None else _salted_copies(table, _key_hash(df, [key]), hot)
+        return rows.join(copies.hint(strategy), on).drop("_salt")
+
+    try:
+        rows.count()
+        yield join
+    finally:
+        rows.unpersist()
 
 
 def lookup_star(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -140,10 +162,34 @@ def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
 
     The result has at most `_PIECES_PER_PARTITION` rows for each shuffle partition.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(df.count() / (partitions * _PIECES_PER_PARTITION), _SMALLEST_PIECE_ROWS)
+    most_pieces = _shuffle_partitions(df) * _PIECES_PER_PARTITION
+    piece = max(df.count() / most_pieces, _SMALLEST_PIECE_ROWS)
     keys = df.select(_key_hash(df, on).alias("_hot_key"))
     sampled = keys.sample(_SAMPLED_ROWS_PER_PIECE / piece, seed=0).groupBy("_hot_key")
     pieces = sampled.agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))
     hot, seen = checkpoint_with(pieces.where(F.col("_salts") > 1), keys=F.count("*"))
     return hot if seen["keys"] else None
+
+
+def _salted_rows(df: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    # Salting by content and place, unlike by chance, sends a retried task's rows the same way.
+    content = [named(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), _salts())
+    return _with_salt(df, _key_hash(df, on), hot, salt)
+
+
+def _salted_copies(table: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    return _with_salt(table, key_hash, hot, F.explode(F.sequence(F.lit(0), _salts() - 1)))
+
+
+def _with_salt(df: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = df.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+    return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+
+def _salts() -> Column:
+    return F.coalesce("_salts", F.lit(1))
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

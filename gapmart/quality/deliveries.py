@@ -11,6 +11,6 @@ def delivery_profile(lines: DataFrame) -> DataFrame:
     """One row per header name, over all files that have it. No line can make this fail."""
     layouts = tolerant_layouts(lines)
     profile = column_profile(scan_tolerant(lines, layouts).where(~F.col("repeated")), "line_id")
-    names = layouts.select(F.explode("header").alias("column_name")).distinct()
+    names = layouts.table.select(F.explode("header").alias("column_name")).distinct()
     counts = ["row_count", "null_count", "distinct_count"]
     return names.join(profile, "column_name", "left").fillna(0, counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.flags import accepted_value, published_value
 from gapmart.operators.cleaning import with_known
 from gapmart.operators.columns import period_columns
-from gapmart.operators.joins import measured
+from gapmart.operators.joins import balanced_lookup, measure, measured
 from gapmart.operators.numbering import value_ranks
 from gapmart.operators.staging import checkpoint
 from gapmart.stars.indicators import (
@@ -85,10 +85,12 @@ def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
         (F.col("rows_below") + 1).alias("gap_rank"),
     )
     year_before = Window.partitionBy("series_key").orderBy("year").rangeBetween(-1, -1)
-    # Shuffling the series while they are one row each spares the window a far larger shuffle.
+    ranks = measure(ranks)
+    if ranks.strategy == "broadcast":
+        # Shuffling the series while they are one row each spares the window a far larger shuffle.
+        series = series.repartition("series_key")
     return (
-        _gap_sizes(series.repartition("series_key"))
-        .join(measured(ranks), [*contest, "size"])
+        balanced_lookup(_gap_sizes(series), ranks, [*contest, "size"], "inner")
         .select("series_key", "year", "geo", "value", "areas", "gap_rank")
         .withColumn("rank_change", F.col("gap_rank") - F.max("gap_rank").over(year_before))
     )

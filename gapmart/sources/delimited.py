@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.text import null_if_in, strip, tidy
 from gapmart.operators.cleaning import clean_masked_nulls, normalize_nulls
 from gapmart.operators.columns import period_columns
-from gapmart.operators.joins import measured
+from gapmart.operators.joins import Measured, balanced_lookup, measure
 
 # What spreadsheets and statistics packages export for a missing cell.
 MISSING_MARKERS = (
@@ -91,14 +91,15 @@ def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return headers.withColumn("width", F.array_size("header"))
 
 
-def file_records(lines: DataFrame, layouts: DataFrame, dialect: Dialect) -> DataFrame:
+def file_records(lines: DataFrame, layouts: Measured, dialect: Dialect) -> DataFrame:
     """One row per record, with its `line_text`, its `cells` and its file's row of `layouts`.
 
-    `layouts` is a measured table that derives from `file_headers`.
+    `layouts` derives from `file_headers`.
     """
     records = _decoded(lines.where(_has_content(lines))).select("line_id", "file_name", "line_text")
-    split = records.withColumn("cells", dialect.split(F.col("line_text")))
-    return split.join(layouts, "file_name").where(F.col("line_id") > F.col("header_id"))
+    joined = balanced_lookup(records, layouts, ["file_name"], "inner", keys_from=lines)
+    after_header = joined.where(F.col("line_id") > F.col("header_id"))
+    return after_header.withColumn("cells", dialect.split(F.col("line_text")))
 
 
 def file_shapes(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -154,7 +155,7 @@ def scan_columns(
         .drop("header")
     )
     status = F.when(~F.col("loadable"), MISSING_COLUMN).otherwise(_length_status())
-    records = file_records(lines, measured(layouts), dialect).withColumn("status", status)
+    records = file_records(lines, measure(layouts), dialect).withColumn("status", status)
     return _bind_cells(records, list(wanted), dialect)
 
 
@@ -166,13 +167,13 @@ def scan_series(lines: DataFrame, dialect: Dialect = TABS) -> DataFrame:
     """
     names = F.transform(F.slice("header", 2, F.col("width")), strip)
     as_years = F.transform(names, lambda name: F.when(name.rlike(r"\A\d{4}\z"), name))
-    layouts = measured(file_headers(lines, dialect).withColumn("header", as_years))
+    layouts = measure(file_headers(lines, dialect).withColumn("header", as_years))
     # There are at most 10,000 years of four digits, however many files are delivered.
-    found = layouts.select(F.explode("header").alias("year")).dropna().distinct().collect()
+    found = layouts.table.select(F.explode("header").alias("year")).dropna().distinct().collect()
     years = sorted(row.year for row in found)
 
     places = [F.nullif(F.array_position("header", year), F.lit(0)) for year in years]
-    layouts = layouts.withColumn("places", F.array(F.lit(0), *places).cast("array<int>"))
+    layouts = layouts.with_column("places", F.array(F.lit(0), *places).cast("array<int>"))
     records = file_records(lines, layouts, dialect).withColumn("status", _length_status())
     series = _bind_cells(records, ["series_key", *[f"y{year}" for year in years]], dialect, "")
     return normalize_nulls(series, ["series_key"], [""])
@@ -189,13 +190,13 @@ def series_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def tolerant_layouts(lines: DataFrame, dialect: Dialect = SEMICOLONS_OR_COMMAS) -> DataFrame:
+def tolerant_layouts(lines: DataFrame, dialect: Dialect = SEMICOLONS_OR_COMMAS) -> Measured:
     """The measured headers for `scan_tolerant`, their names freed of quotes and padding."""
-    return measured(file_headers(lines, dialect).withColumn("header", F.transform("header", tidy)))
+    return measure(file_headers(lines, dialect).withColumn("header", F.transform("header", tidy)))
 
 
 def scan_tolerant(
-    lines: DataFrame, layouts: DataFrame, dialect: Dialect = SEMICOLONS_OR_COMMAS
+    lines: DataFrame, layouts: Measured, dialect: Dialect = SEMICOLONS_OR_COMMAS
 ) -> DataFrame:
     """One cleaned `cell` per record and header `position`, for files too dirty to load.
 
@@ -203,7 +204,7 @@ def scan_tolerant(
     `repeated` marks a `column_name` that the same header has used before.
     """
     repeats = F.transform("header", lambda name, place: F.array_position("header", name) <= place)
-    records = file_records(lines, layouts.withColumn("repeats", repeats), dialect)
+    records = file_records(lines, layouts.with_column("repeats", repeats), dialect)
     cells = (
         records.where(_length_status() == OK)
         .select("line_id", "cells", "repeats", F.posexplode("header").alias("place", "column_name"))

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapmart.operators.joins import BROADCAST_SETTING
@@ -25,6 +26,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Nothing but the library's own salting spreads a hot key under these.
+UNAIDED = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
@@ -77,6 +81,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def unevenness(df: DataFrame) -> float:
+    """The rows of the frame's fullest task, as a multiple of an average shuffle partition's."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / sum(sizes)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
