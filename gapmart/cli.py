@@ -19,6 +19,8 @@ _SHARED_OPTIONS = {
     "strict": {"help": "stop if any row has to be put in quarantine"},
     "files": {"help": "a file, folder or glob to read instead of the table of lines"},
     "language": {"help": "the language of the files' headers", "choices": list(HEADERS)},
+    "year": {"help": "the year that the statements report on"},
+    "base": {"help": "the folder of an earlier load, whose year and field keys are kept"},
     "sectors": {"help": "the sectors to cover; by default all"},
     "files_per_batch": {"help": "the most files to take at once; by default all that are new"},
 }

@@ -13,5 +13,9 @@ class RejectedRowsError(GapmartError):
     """A strict run met rows that a lenient run would have put in quarantine."""
 
 
+class StaleKeysError(GapmartError):
+    """A table holds, or would be left holding, keys that its dimension has given to others."""
+
+
 class NotConvergedError(GapmartError):
     """An iterative fit used up its steps before it reached the requested accuracy."""

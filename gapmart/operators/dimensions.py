@@ -55,11 +55,12 @@ def extend_dimension(
 ) -> DataFrame:
     """Add the members that `stored` lacks, marked `is_new`, and leave its own keys alone.
 
-    New keys follow the highest stored one: by first appearance if `position` is given, otherwise
+    New keys follow the highest stored one: by first appearance if `position` is given, and then
     in sorted order. Extending the result with the same rows adds nothing.
     """
     if position:
-        members, order_by = distinct_rows(df, columns, position).drop("copies"), [position]
+        members = distinct_rows(df, columns, position).drop("copies")
+        order_by = [position, *columns]
     else:
         members, order_by = df.select(*columns).distinct(), columns
     highest = stored.agg(F.max(key)).first()[0] or 0
@@ -69,6 +70,13 @@ def extend_dimension(
     )
 
 
+def grown_dimension(
+    stored: DataFrame, df: DataFrame, column: str, position: str | None = None
+) -> DataFrame:
+    """`extend_dimension` for a plain dimension of `<column>_id` and `column`."""
+    return extend_dimension(stored, df, [column], f"{column}_id", position).drop("is_new")
+
+
 def one_key_per_member(dimension: DataFrame, column: str, key: str) -> DataFrame:
     """Keep the lowest key of a member stored twice, so that a lookup cannot double a fact."""
     return dimension.groupBy(column).agg(F.min(key).alias(key))

@@ -32,9 +32,12 @@ def constant_table(spark: SparkSession, rows: Sequence[tuple], **types: str) ->
 
 
 def append_rows(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack tables by column name. A first column, `label`, tells which one a row came from."""
+    """Stack tables by column name, with null for a column that one lacks.
+
+    A first column, `label`, tells which table a row came from.
+    """
     labelled = [df.select(F.lit(name).alias(label), "*") for name, df in parts.items()]
-    return reduce(lambda upper, lower: upper.unionByName(lower), labelled)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
 def unpivot_metrics(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:

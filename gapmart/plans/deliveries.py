@@ -133,6 +133,7 @@ def import_deliveries(
         store.quarantine(lines, delimited.rejected(records), strict)
         rows = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
         years = [rows.schema[name] for name in period_columns(rows).values()]
+        rows = normalize_nulls(rows, [year.name for year in years], [""])
         store.write(extract, conform(rows, StructType([*SCHEMAS[extract], *years])))
         return records.groupBy("file_name", "status").agg(F.count("*").alias("records"))
 
@@ -150,4 +151,5 @@ def csv_export_round_trip(
     export = coerce_numeric(statements.select(*columns), ["board_pct"])
     # Many importers cannot tell an empty text from a null, so the export has only nulls.
     store = TableStore(spark, out_dir, "csv")
-    return store.write("disclosure_export", normalize_nulls(export, tokens=[""]))
+    store.write("disclosure_export", normalize_nulls(export, tokens=[""]))
+    return store.read_export("disclosure_export")

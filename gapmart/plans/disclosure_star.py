@@ -1,13 +1,16 @@
 """Jobs that build the star of company statements, table by table or all at once.
 
-The stars share their year dimension, so these jobs keep one that the output folder already has.
+The stars share their year dimension, so these jobs keep the keys of one that the output folder
+already has, and add their reporting `year` to it if need be.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gapmart.operators.dimensions import extend_dimension, seed_dimension
+from gapmart.errors import MissingInputError
+from gapmart.operators.dimensions import extend_dimension, grown_dimension, seed_dimension
 from gapmart.operators.joins import lookup
 from gapmart.operators.reshape import append_rows
 from gapmart.operators.staging import stage
@@ -22,14 +25,20 @@ from gapmart.stars import BASE_YEAR
 from gapmart.stars import disclosures as star
 
 
-def disclosure_steps(disclosures: DataFrame, blocklist: DataFrame) -> dict[str, Step]:
+def disclosure_steps(
+    disclosures: DataFrame,
+    blocklist: DataFrame,
+    year: int = BASE_YEAR,
+    copied: tuple[str, ...] = (),
+) -> dict[str, Step]:
     """How each table of the star is built, apart from the year dimension that it shares."""
     statements = star.clean_statements(disclosures, blocklist)
+    fact = partial(star.metric_fact, year=year, copied=copied)
     return {
         **_label_steps(disclosures),
         "disclosure_wide": Step(partial(star.wide_table, statements)),
         "company": Step(partial(star.company_dimension, statements), ("sector", "region")),
-        "metric_fact": Step(star.metric_fact, ("disclosure_wide", "company", "year")),
+        "metric_fact": Step(fact, ("disclosure_wide", "company", "year"), copied),
     }
 
 
@@ -40,6 +49,7 @@ def disclosure_star_load(
     files: str | None = None,
     language: str = "english",
     strict: bool = False,
+    year: int = BASE_YEAR,
 ) -> DataFrame:
     """Load delivered statement files into CSV tables: profile, wide table, dimensions and fact.
 
@@ -54,14 +64,11 @@ def disclosure_star_load(
     disclosures = delimited.accepted(records).withColumnRenamed("line_id", "line_no")
     steps = {
         "quality_profile": Step(partial(delivery_profile, lines)),
-        "year": Step(partial(_year_dimension, store)),
-        **disclosure_steps(disclosures, blocklist),
+        "year": _year_step(store, year),
+        **disclosure_steps(disclosures, blocklist, year, ("company", "sector_id", "region_id")),
     }
     write_tables(store, steps)
-    fact = store.read("metric_fact").join(store.read("company"), "company_id", "left")
-    return fact.select(
-        "fact_id", "metric", "company_id", "company", "sector_id", "region_id", "value", "year_id"
-    )
+    return store.read("metric_fact")
 
 
 def disclosure_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,16 +78,18 @@ def disclosure_wide(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def disclosure_dimensions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = BASE_YEAR
 ) -> DataFrame:
-    """Write the year, region and sector dimensions, and return their members in one list."""
+    """Write the year, region and sector dimensions, and list the members that statements use."""
     store = TableStore(spark, out_dir)
     disclosures = read_table(spark, data_dir, "disclosures")
-    steps = {"year": Step(partial(_year_dimension, store)), **_label_steps(disclosures)}
+    steps = {"year": _year_step(store, year), **_label_steps(disclosures)}
     write_tables(store, steps)
+    tables = {name: store.read(name) for name in steps}
+    tables["year"] = tables["year"].where(F.col("year") == year)
     members = {
-        name: store.read(name).selectExpr(f"{name}_id AS member_id", f"string({name}) AS member")
-        for name in steps
+        name: table.selectExpr(f"{name}_id AS member_id", f"string({name}) AS member")
+        for name, table in tables.items()
     }
     return append_rows(members, "dimension")
 
@@ -95,16 +104,22 @@ def company_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read("company")
 
 
-def metric_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the metric fact, taking its year key from the output folder's year dimension.
+def metric_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = BASE_YEAR
+) -> DataFrame:
+    """Write the metric fact, taking its keys from the output folder's dimensions.
 
-    Its company keys are those that `company_dimension` gives for the same extract.
+    Without a company dimension there, the keys are those that `company_dimension` would give.
     """
     store = TableStore(spark, out_dir)
     statements = read_statements(spark, data_dir)
-    years = store.write("year", _year_dimension(store))
-    fact = star.metric_fact(star.wide_table(statements), star.company_members(statements), years)
-    return store.write("metric_fact", fact)
+    build = partial(star.metric_fact, star.wide_table(statements), year=year)
+    if store.has("company"):
+        fact = Step(build, ("company", "year"))
+    else:
+        fact = Step(partial(build, star.company_members(statements)), ("year",))
+    write_tables(store, {"year": _year_step(store, year), "metric_fact": fact})
+    return store.read("metric_fact")
 
 
 def company_dimension_merge(
@@ -134,16 +149,22 @@ def star_headcount_check(
     blocklist = read_table(spark, data_dir, "blocklist")
     steps = disclosure_steps(disclosures, blocklist)
     if not all(map(store.has, steps)):
-        write_tables(store, {"year": Step(partial(_year_dimension, store)), **steps})
+        write_tables(store, {"year": _year_step(store, BASE_YEAR), **steps})
     counted = workforce.star_headcount(*map(store.read, ("metric_fact", "company", "sector")))
     stated = workforce.sector_headcount(star.clean_statements(disclosures, blocklist))
     return lookup(stated, counted.toDF("sector", "star_women", "star_men"), ["sector"])
 
 
-def _year_dimension(store: TableStore) -> DataFrame:
-    if store.has("year"):
-        return store.read("year")
-    return seed_dimension(store.spark, [BASE_YEAR], "year", "year_id")
+def _year_step(store: TableStore, year: int) -> Step:
+    def build() -> DataFrame:
+        own = seed_dimension(store.spark, [year], "year", "year_id")
+        if not store.has("year"):
+            return own
+        if not store.receipt("year")["rows"]:
+            raise MissingInputError(f"the year dimension in {store.root} is empty")
+        return grown_dimension(store.read("year"), own, "year")
+
+    return Step(build)
 
 
 def _label_steps(disclosures: DataFrame) -> dict[str, Step]:

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmart.operators.dimensions import distinct_rows, extend_dimension
+from gapmart.operators.dimensions import distinct_rows, extend_dimension, grown_dimension
 from gapmart.operators.numbering import sequential_ids
 from gapmart.operators.staging import checkpoint, stage
-from gapmart.plans.inputs import read_delivery, read_stored_years
+from gapmart.plans.inputs import read_delivery, read_stored_dimension, read_stored_years
 from gapmart.plans.steps import Step, write_tables
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
@@ -16,11 +16,13 @@ from gapmart.sources.tables import has_table, read_table
 from gapmart.stars import enrolments as star
 
 
-def enrolment_steps(enrolments: DataFrame, store: TableStore, strict: bool) -> dict[str, Step]:
+def enrolment_steps(
+    enrolments: DataFrame, store: TableStore, strict: bool, base: str | None = None
+) -> dict[str, Step]:
     """Quarantine the unusable totals, sum up the others, and say how each table is built."""
     summary = checkpoint(star.year_field_summary(_checked_totals(enrolments, store, strict)))
     return {
-        **_dimension_steps(summary),
+        **_dimension_steps(summary, base),
         "enrolment_fact": Step(partial(star.enrolment_fact, summary), ("year", "field")),
     }
 
@@ -31,13 +33,17 @@ def enrolment_star_load(
     out_dir: str | None = None,
     files: str | None = None,
     strict: bool = False,
+    base: str | None = None,
 ) -> DataFrame:
-    """Load delivered enrolment files into CSV tables: years, fields and the fact by sex."""
+    """Load delivered enrolment files into CSV tables: years, fields and the fact by sex.
+
+    Years and fields are numbered afresh, unless `base` names a folder whose keys are to be kept.
+    """
     store = TableStore(spark, out_dir, "csv")
     records = star.scan_delivery(read_delivery(spark, data_dir, "enrolment_lines", files))
     records = stage(records.where((F.col("status") != delimited.OK) | star.is_national_total()))
     store.quarantine("enrolment_lines", delimited.rejected(records), strict)
-    write_tables(store, enrolment_steps(delimited.accepted(records), store, strict))
+    write_tables(store, enrolment_steps(delimited.accepted(records), store, strict, base))
     return store.read("enrolment_fact")
 
 
@@ -60,14 +66,18 @@ def enrolment_star_resume(
 
 
 def enrolment_row_fact(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    base: str | None = None,
 ) -> DataFrame:
     """Write years, fields and a fact with one row for each national total."""
     store = TableStore(spark, out_dir)
     totals = _checked_totals(read_table(spark, data_dir, "enrolments"), store, strict)
     members = checkpoint(totals.dropna(subset="year").select("year", "field").distinct())
     fact = Step(partial(star.enrolment_row_fact, totals), ("year", "field"))
-    write_tables(store, {**_dimension_steps(members), "enrolment_row_fact": fact})
+    write_tables(store, {**_dimension_steps(members, base), "enrolment_row_fact": fact})
     return store.read("enrolment_row_fact")
 
 
@@ -104,15 +114,21 @@ def enrolment_fact(
 ) -> DataFrame:
     """Write men and women per year and field, keyed against the stored dimensions.
 
-    Rows that those cannot map keep a null key and are warned about.
+    Those of the output folder take precedence over the data folder's. Rows that they cannot map
+    keep a null key and are warned about.
     """
     store = TableStore(spark, out_dir)
-    years, fields = read_stored_years(spark, data_dir), read_table(spark, data_dir, "field_lookup")
+    own = tuple(filter(store.has, ("year", "field")))
+    others = {n: read_stored_dimension(spark, data_dir, n) for n in ("year", "field") if n not in own}
     totals = _checked_totals(read_table(spark, data_dir, "enrolments"), store, strict)
-    fact = star.enrolment_fact(star.year_field_summary(totals), years, fields).select(
-        "fact_id", "men", "women", "field_id", "year_id", "year", "field"
-    )
-    return store.write("enrolment_fact", fact, foreign_keys=["field_id", "year_id"])
+
+    def build(*stored: DataFrame) -> DataFrame:
+        keys = others | dict(zip(own, stored))
+        fact = star.enrolment_fact(star.year_field_summary(totals), keys["year"], keys["field"])
+        return fact.select("fact_id", "men", "women", "field_id", "year_id", "year", "field")
+
+    write_tables(store, {"enrolment_fact": Step(build, own)})
+    return store.read("enrolment_fact")
 
 
 def course_offer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +150,9 @@ def _checked_totals(enrolments: DataFrame, store: TableStore, strict: bool) -> D
     return totals
 
 
-def _dimension_steps(rows: DataFrame) -> dict[str, Step]:
-    return {
-        "year": Step(partial(star.year_dimension, rows)),
-        "field": Step(partial(star.field_dimension, rows)),
-    }
+def _dimension_steps(rows: DataFrame, base: str | None) -> dict[str, Step]:
+    builds = {"year": star.year_dimension, "field": star.field_dimension}
+    if base is None:
+        return {name: Step(partial(build, rows)) for name, build in builds.items()}
+    stored = {name: read_stored_dimension(rows.sparkSession, base, name) for name in builds}
+    return {name: Step(partial(grown_dimension, stored[name], rows, name)) for name in builds}

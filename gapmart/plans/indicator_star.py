@@ -44,10 +44,11 @@ def indicator_star_load(
 ) -> DataFrame:
     """Load delivered series files into CSV tables: two dimensions and the observation fact.
 
-    Returns the fact with its labels. The stored year dimension must exist.
+    Returns the fact with its labels. Year keys come from the output folder, where the enrolment
+    load leaves them, or else from the data folder; one of the two must have them.
     """
     store = TableStore(spark, out_dir, "csv")
-    years = read_stored_years(spark, data_dir)
+    years = None if store.has("year") else read_stored_years(spark, data_dir)
     records = stage(delimited.scan_series(read_delivery(spark, data_dir, "indicator_lines", files)))
     store.quarantine("indicator_lines", delimited.rejected(records), strict)
 
@@ -102,7 +103,7 @@ def observation_fact(
 ) -> DataFrame:
     """Write the observation fact, keyed against the stored years, and its two dimensions."""
     store = TableStore(spark, out_dir)
-    years = read_stored_years(spark, data_dir)
+    years = None if store.has("year") else read_stored_years(spark, data_dir)
     indicators = read_table(spark, data_dir, "indicators")
     write_tables(store, indicator_steps(indicators, store, strict, years))
     return store.read("observation_fact")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapmart.operators.cleaning import restrict_to
 from gapmart.sources.files import read_lines
 from gapmart.sources.schemas import METRICS
+from gapmart.sources.store import TableStore
 from gapmart.sources.tables import read_table
 from gapmart.stars.disclosures import clean_statements, without_blocked
 
@@ -40,6 +41,14 @@ def read_stored_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "year_lookup").withColumnRenamed("year_value", "year")
 
 
+def read_stored_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The `year` or `field` dimension that a load wrote to the folder, or else its lookup table."""
+    if (store := TableStore(spark, folder)).has(name):
+        return store.read(name).select(f"{name}_id", name)
+    stored = read_table(spark, folder, f"{name}_lookup").withColumnRenamed("year_value", "year")
+    return stored.select(f"{name}_id", name)
+
+
 def read_delivery(spark: SparkSession, data_dir: str, name: str, files: str | None) -> DataFrame:
     """The lines of a delivery: those of the text `files` if given, else the table `name`."""
     return read_lines(spark, files, ENCODINGS[name]) if files else read_table(spark, data_dir, name)

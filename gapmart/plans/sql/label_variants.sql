@@ -6,7 +6,7 @@ WITH labels AS (
     FROM enrolments UNPIVOT (variant FOR column_name IN (field, institution))
 ), spellings AS (
     SELECT *, count(*) AS row_count,
-        upper(regexp_replace(variant, '[^A-Za-z0-9]', '', 'g')) AS plain
+        upper(replace(lower(regexp_replace(variant, '[^\pL\pM\pN]', '', 'g')), 'ß', 'ss')) AS plain
     FROM labels
     GROUP BY table_name, column_name, variant
 )

@@ -7,42 +7,66 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from gapmart.errors import MissingInputError
+from gapmart.errors import MissingInputError, StaleKeysError
 from gapmart.session import SparkThreads
-from gapmart.sources.store import TableStore
+from gapmart.sources.store import TableStore, Version
 
 
 @dataclass(frozen=True)
 class Step:
-    """How to `build` one table from the stored tables that it `needs`, passed in that order."""
+    """How to `build` one table from the stored tables that it `needs`, passed in that order.
+
+    `copied` names columns that only repeat a dimension's, to spare readers a join. They are not
+    exported.
+    """
 
     build: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
+    copied: tuple[str, ...] = ()
 
 
 def write_tables(store: TableStore, steps: Mapping[str, Step]) -> None:
-    """Run the steps, side by side where they can. What they need but don't build must be stored."""
-    needed = {table for step in steps.values() for table in step.needs}
-    if missing := sorted(table for table in needed - set(steps) if not store.has(table)):
+    """Run the steps, side by side where they can. What they need but don't build must be stored.
+
+    Tables that replace stored ones become current together, once all are written. In a first load
+    each does so as it is finished, so that a stopped load can be resumed.
+    """
+    stored = {table for step in steps.values() for table in step.needs} - set(steps)
+    if missing := sorted(table for table in stored if not store.has(table)):
         raise MissingInputError(f"build these tables in {store.root} first: {', '.join(missing)}")
+    if stale := sorted(filter(store.stale_keys, stored)):
+        raise StaleKeysError(f"rebuild these tables in {store.root} first: {', '.join(stale)}")
+    is_first_load = not any(map(store.has, steps))
+    drafts: dict[str, Future] = {}
+
+    def draft(name: str) -> Version:
+        step = steps[name]
+        inputs = [drafts[t].result() if t in steps else store.version(t) for t in step.needs]
+        table = step.build(*[version.rows for version in inputs])
+        keys = foreign_keys(table.drop(*step.copied))
+        dimensions = {version.name: version.number for version in inputs}
+        return store.draft(name, table, keys, {d: n for d, n in dimensions.items() if f"{d}_id" in keys})
 
-    earlier = {name: set(step.needs) & set(steps) for name, step in steps.items()}
-    writes: dict[str, Future] = {}
-    with SparkThreads(store.spark, len(steps)) as threads:
-        for name in TopologicalSorter(earlier).static_order():
-            awaited = [writes[table] for table in earlier[name]]
-            writes[name] = threads.submit(_write, store, name, steps[name], awaited)
-    for write in writes.values():
-        write.result()
+    def finish(name: str) -> Version:
+        version = drafts[name].result()
+        store.export(version, steps[name].copied)
+        if is_first_load:
+            for table in set(steps[name].needs) - stored:
+                finished[table].result()
+            store.publish(version)
+        return version
+
+    finished: dict[str, Future] = {}
+    order = TopologicalSorter({name: set(step.needs) - stored for name, step in steps.items()})
+    with SparkThreads(store.spark, 2 * len(steps)) as threads:
+        for name in order.static_order():
+            drafts[name] = threads.submit(draft, name)
+            finished[name] = threads.submit(finish, name)
+    versions = [future.result() for future in finished.values()]
+    if not is_first_load:
+        store.publish(*versions)
 
 
 def foreign_keys(table: DataFrame) -> list[str]:
     """A star table starts with its own key; any other `<name>_id` points to the table `name`."""
     return [column for column in table.columns[1:] if column.endswith("_id")]
-
-
-def _write(store: TableStore, name: str, step: Step, awaited: list[Future]) -> None:
-    for write in awaited:
-        write.result()
-    table = step.build(*map(store.read, step.needs))
-    store.write(name, table, foreign_keys(table))

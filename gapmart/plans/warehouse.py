@@ -1,5 +1,6 @@
-"""Jobs that build and check the warehouse: all three stars around one year dimension."""
+"""Jobs that build, refresh and check the warehouse: all three stars around one year dimension."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gapmart.operators.reshape import append_rows
 from gapmart.plans.disclosure_star import disclosure_steps
-from gapmart.plans.enrolment_star import enrolment_steps
-from gapmart.plans.indicator_star import indicator_steps
-from gapmart.plans.steps import foreign_keys, write_tables
+from gapmart.plans.enrolment_star import enrolment_star_load, enrolment_steps
+from gapmart.plans.indicator_star import indicator_star_load, indicator_steps
+from gapmart.plans.inputs import read_stored_dimension
+from gapmart.plans.steps import Step, foreign_keys, write_tables
 from gapmart.quality import integrity
 from gapmart.session import in_parallel
 from gapmart.sources.store import TableStore
@@ -22,6 +24,7 @@ STAR_TABLES = {
     "indicators": ("measure", "method", "observation_fact"),
 }
 TABLES = tuple(table for tables in STAR_TABLES.values() for table in tables)
+REFRESHED_STARS = ("enrolments", "indicators")
 
 
 def warehouse_build(
@@ -35,14 +38,15 @@ def warehouse_build(
     """Build the whole warehouse, one star or one table, and report the rows written.
 
     `target` is `all`, the name of an extract, or the name of a table. A table that the target
-    needs but does not include must have been built before. Afterwards SQL can use every table
+    needs but does not include must have been built before. Stored tables that hold keys of the
+    target are rebuilt with it, because those keys may change. Afterwards SQL can use every table
     by name; see `register_tables`.
     """
     targets = {"all": TABLES, **STAR_TABLES, **{table: (table,) for table in TABLES}}
     if target not in targets:
         raise ValueError(f"the target must be one of {', '.join(targets)}, not {target}")
-    wanted = targets[target]
     store = TableStore(spark, out_dir)
+    wanted = _with_dependants(store, targets[target])
 
     # All inputs are opened first, so that a missing one stops the job before it writes anything.
     read = partial(read_table, spark, data_dir)
@@ -64,24 +68,61 @@ def warehouse_build(
     return append_rows(counts, "table_name")
 
 
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loads: Sequence[str] = REFRESHED_STARS,
+    strict: bool = False,
+) -> DataFrame:
+    """Load new enrolment and series deliveries into a stored warehouse without renumbering it.
+
+    An output folder that lacks years or fields starts from the data folder's. The enrolment load
+    extends both, and the series load takes its year keys from the result. Either of the `loads`
+    can be rerun alone. Returns the enrolment fact and the observations per year.
+    """
+    if unknown := sorted(set(loads) - set(REFRESHED_STARS)):
+        raise ValueError(f"the loads are {' and '.join(REFRESHED_STARS)}, not {', '.join(unknown)}")
+    store = TableStore(spark, out_dir, "csv")
+    stored = partial(read_stored_dimension, spark, data_dir)
+    absent = [name for name in ("year", "field") if not store.has(name)]
+    write_tables(store, {name: Step(partial(stored, name)) for name in absent})
+    if "enrolments" in loads or not store.has("enrolment_fact"):
+        enrolment_star_load(spark, data_dir, store.root, strict=strict, base=store.root)
+    if "indicators" in loads or not store.has("observation_fact"):
+        indicator_star_load(spark, data_dir, store.root, strict=strict)
+
+    enrolments = store.read("enrolment_fact")
+    years = store.read("observation_fact").groupBy("year", "year_id")
+    facts = {
+        "enrolment": enrolments.select("year", "year_id", "field", "field_id", "men", "women"),
+        "observation": years.agg(F.count("*").alias("observations")),
+    }
+    return append_rows(facts, "fact")
+
+
 def warehouse_key_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Check every primary and foreign key of the warehouse, as a database would on import.
 
-    The warehouse in `out_dir` is built first if it is incomplete.
+    A healthy warehouse has no `violations`. For a foreign key they are its dangling and its stale
+    rows; null keys are counted beside them. The warehouse in `out_dir` is built first if it is
+    incomplete.
     """
     store = TableStore(spark, out_dir)
     if not all(map(store.has, TABLES)):
         warehouse_build(spark, data_dir, store.root)
     checks = {}
     for name in TABLES:
-        table = store.read(name)
+        table, reassigned = store.read(name), store.stale_keys(name)
         if table.columns[0].endswith("_id"):
             keys = {table.columns[0]: integrity.primary_key_check(table, table.columns[0])}
             for key in foreign_keys(table):
-                dimension = store.read(key.removesuffix("_id"))
-                keys[key] = integrity.foreign_key_check(table, dimension, key)
+                target = key.removesuffix("_id")
+                keys[key] = integrity.foreign_key_check(
+                    table, store.read(target), key, reassigned.get(target)
+                )
             checks[name] = append_rows(keys, "column_name")
     return append_rows(checks, "table_name")
 
@@ -95,3 +136,12 @@ def register_tables(store: TableStore, database: str | None = None) -> None:
             folder = store.location(table).replace("`", "``")
             view = f"CREATE OR REPLACE VIEW {database}.{table}"
             store.spark.sql(f"{view} AS SELECT * FROM parquet.`{folder}`")
+
+
+def _with_dependants(store: TableStore, tables: Sequence[str]) -> list[str]:
+    """The tables, and the stored ones that hold their keys directly or through others."""
+    wanted = set(tables)
+    for table in (table for table in TABLES if table not in tables and store.has(table)):
+        if wanted & set(store.receipt(table)["dimensions"]):
+            wanted.add(table)
+    return [table for table in TABLES if table in wanted]

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.functions.text import plain_form
+from gapmart.functions.text import folded_form
 from gapmart.operators.joins import measured, unmapped_values
 from gapmart.operators.reshape import append_rows, as_rows, record
 from gapmart.operators.staging import checkpoint
@@ -55,7 +55,7 @@ def label_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         df.unpivot([], list(columns), "column_name", "variant")
         .groupBy("column_name", "variant")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("plain", plain_form(F.col("variant")))
+        .withColumn("plain", folded_form(F.col("variant")))
     )
     label = ["column_name", "plain"]
     commonest = F.max_by("variant", F.struct("row_count", "variant"))
@@ -92,12 +92,34 @@ def primary_key_check(table: DataFrame, key: str) -> DataFrame:
     return buckets.agg(rows.alias("rows_checked"), violations.alias("violations")).fillna(0)
 
 
-def foreign_key_check(table: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The `rows_checked`, and as `violations` those whose `key` is null or no member's."""
-    members = dimension.select(key, F.lit(True).alias("known")).distinct()
-    uses = table.groupBy(key).count().join(members, key, "left")
-    dangling = F.sum(F.when(F.isnull("known"), F.col("count")))
-    return uses.agg(F.sum("count").alias("rows_checked"), dangling.alias("violations")).fillna(0)
+def foreign_key_check(
+    table: DataFrame, dimension: DataFrame, key: str, reassigned: DataFrame | None = None
+) -> DataFrame:
+    """The `rows_checked`, and how many have `null_keys`, `dangling_keys` and `stale_keys`.
+
+    A null key stands for a value that the dimension lacks, and is no violation. A dangling key is
+    no member's. A stale key is among those `reassigned` since the table was built, or leads to a
+    member that differs from the row in a column that both have.
+    """
+    shared = [name for name in dimension.columns if name in table.columns]
+    uses = table.groupBy(key, F.struct(*shared).alias("stated")).count()
+    members = dimension.groupBy(key).agg(F.min(F.struct(*shared)).alias("member"))
+    joined, is_stale = uses.join(members, key, "left"), F.col("stated") != F.col("member")
+    if reassigned is not None:
+        joined = joined.join(reassigned.distinct().withColumn("moved", F.lit(True)), key, "left")
+        is_stale |= F.col("moved") & F.isnotnull("member")
+
+    def rows(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    dangling, stale = rows(F.isnotnull(key) & F.isnull("member")), rows(is_stale)
+    return joined.agg(
+        rows(F.lit(True)).alias("rows_checked"),
+        (dangling + stale).alias("violations"),
+        rows(F.isnull(key)).alias("null_keys"),
+        dangling.alias("dangling_keys"),
+        stale.alias("stale_keys"),
+    )
 
 
 def unmapped_keys(

@@ -10,7 +10,8 @@ class Location:
     """A path on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -36,6 +37,12 @@ class Location:
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self._path}")
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder another path, at which nothing may be yet."""
+        target = self._new_path(path)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"could not move {self._path} to {target}")
+
     @contextmanager
     def temporary(self) -> Iterator[None]:
         """Make this folder, which must be new, and remove it when the block ends."""
@@ -44,4 +51,8 @@ class Location:
         try:
             yield
         finally:
-            self._system.delete(self._path, True)
+            self.remove_own()
+
+    def remove_own(self) -> None:
+        """Remove a folder that the caller made earlier in this run."""
+        self._system.delete(self._path, True)

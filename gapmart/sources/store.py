@@ -3,13 +3,14 @@
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapmart.errors import MissingInputError, RejectedRowsError
+from gapmart.errors import MissingInputError, RejectedRowsError, StaleKeysError
 from gapmart.operators.staging import fresh_folder, observe
 from gapmart.sources import csv_tables
 from gapmart.sources.filesystem import Location
@@ -20,22 +21,38 @@ RECEIPT = "_table.json"
 _VERSION = re.compile(r"v([0-9]+)")
 
 
+class Version(NamedTuple):
+    """One writing of a table: its `receipt`, and its `rows` as read back."""
+
+    name: str
+    number: int
+    receipt: dict
+    rows: DataFrame
+
+
 class TableStore:
     """Named tables, each of which is replaced as a whole or not at all.
 
-    A write goes to a new folder, `<root>/<table>/v<n>`, and ends by leaving a receipt there with
-    the schema and row count. The table is the newest version that has a receipt. So a job can
-    read the table it is replacing, and a stopped job never damages the last good one. Nothing
-    is deleted; `superseded` tells housekeeping what is no longer needed. One writer per table.
+    A write goes to a new Parquet folder, `<root>/<table>/v<n>`, and ends by leaving a receipt
+    there. The table is the newest version that has a receipt. So a job can read the table it is
+    replacing, and a stopped job never damages the last good one. What earlier runs wrote is never
+    deleted; `superseded` tells housekeeping what is no longer needed. One writer per table.
+
+    A receipt names the versions of the dimensions whose keys the table holds, and a dimension
+    cannot be renumbered while a stored table still points to it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
-        """Without `root`, the tables go to a new folder within the session's shared folder."""
+        """Without `root`, the tables go to a new folder within the session's shared folder.
+
+        With the format `csv`, each table is also exported to the fixed path `<root>/<table>/csv`.
+        """
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"tables are written as parquet or csv, not as {file_format}")
         self.spark = spark
         self.root = str(root or fresh_folder(spark, "output")).rstrip("/")
         self.file_format = file_format
+        self._own_versions: dict[str, list[int]] = {}
 
     def write(
         self,
@@ -48,25 +65,62 @@ class TableStore:
 
         Rows in which one of `foreign_keys` is null are kept, counted and warned about.
         """
-        folder = self._folder(name, max(self._versions(name), default=0) + 1)
+        draft = self.draft(name, df, foreign_keys, partition_by=partition_by)
+        self.export(draft)
+        self.publish(draft)
+        return draft.rows
+
+    def draft(
+        self,
+        name: str,
+        df: DataFrame,
+        foreign_keys: Sequence[str] = (),
+        dimensions: Mapping[str, int] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> Version:
+        """Write a version that nobody sees yet, with keys from these versions of `dimensions`."""
+        number = max(self._versions(name), default=0) + 1
         unmapped = {key: F.count_if(F.isnull(key)) for key in foreign_keys}
         counted, seen = observe(df, _rows=F.count("*"), **unmapped)
-        options = csv_tables.WRITE_OPTIONS if self.file_format == "csv" else {}
-        counted.write.save(folder, self.file_format, partitionBy=list(partition_by), **options)
+        counted.write.parquet(self._folder(name, number), partitionBy=list(partition_by))
+        self._own_versions.setdefault(name, []).append(number)
 
         counts = seen.get
         receipt = {
-            "format": self.file_format,
             "rows": counts.pop("_rows"),
             "unmapped": counts,
+            "dimensions": dict(dimensions or {}),
             "schema": df.schema.jsonValue(),
         }
-        Location(self.spark, f"{folder}/{RECEIPT}").create_text(json.dumps(receipt))
-        log.info("%s: %d rows written to %s", name, receipt["rows"], folder)
-        for key, rows in counts.items():
-            if rows:
-                log.warning("%s: %d rows have an unmapped %s", name, rows, key)
-        return self._load(folder, receipt)
+        return self._load(name, number, receipt)
+
+    def export(self, draft: Version, leave_out: Sequence[str] = ()) -> None:
+        """Write a draft as CSV too, if this store exports or the table has been exported before."""
+        if self.file_format == "csv" or self._at(self.export_location(draft.name)).exists():
+            folder = f"{self._folder(draft.name, draft.number)}.csv"
+            draft.rows.drop(*leave_out).write.options(**csv_tables.WRITE_OPTIONS).csv(folder)
+
+    def publish(self, *drafts: Version) -> None:
+        """Make the drafts current; or none of them, if that would leave a table with wrong keys."""
+        names = {draft.name for draft in drafts}
+        for draft in (draft for draft in drafts if self.has(draft.name)):
+            others = sorted(self.pointing_to(draft.name) - names)
+            if others and not _changed_keys(self.read(draft.name), draft.rows).isEmpty():
+                raise StaleKeysError(
+                    f"renumbering {draft.name} would corrupt {', '.join(others)} in {self.root}; "
+                    "rebuild them together, or extend the stored keys"
+                )
+        for name, number, receipt, _ in drafts:
+            folder, fixed = self._folder(name, number), self.export_location(name)
+            if self._at(f"{folder}.csv").exists():
+                if self._at(fixed).exists():
+                    self._at(fixed).move_to(f"{folder}.replaced.csv")
+                self._at(f"{folder}.csv").move_to(fixed)
+            self._at(f"{folder}/{RECEIPT}").create_text(json.dumps(receipt))
+            log.info("%s: %d rows written to %s", name, receipt["rows"], folder)
+            for key, rows in receipt["unmapped"].items():
+                if rows:
+                    log.warning("%s: %d rows have an unmapped %s", name, rows, key)
 
     def quarantine(self, name: str, rejected: DataFrame, strict: bool = False) -> None:
         """Keep unusable rows in the table `quarantine_<name>`; if `strict`, stop when any exist."""
@@ -82,45 +136,96 @@ class TableStore:
         """Whether a write of this table has ever finished."""
         return self._current(name) is not None
 
+    def tables(self) -> list[str]:
+        return sorted(filter(self.has, self._at(self.root).children()))
+
     def read(self, name: str) -> DataFrame:
         """The table as last finished, with the schema it was written with."""
-        folder = self.location(name)
-        return self._load(folder, self._receipt_in(folder))
+        return self.version(name).rows
+
+    def read_export(self, name: str) -> DataFrame:
+        """The table as it reads back from its CSV files, which must hold all its columns."""
+        return csv_tables.read_csv(self.spark, self.export_location(name), self.read(name).schema)
+
+    def version(self, name: str, number: int | None = None) -> Version:
+        """A finished version of the table, by default the current one."""
+        number = number or self._required(name)
+        return self._load(name, number, self._receipt_in(self._folder(name, number)))
 
     def location(self, name: str) -> str:
-        """The folder that holds the table's files now."""
-        version = self._current(name)
-        if version is None:
-            raise MissingInputError(f"table {name} has not been built in {self.root}")
-        return self._folder(name, version)
+        """The folder that holds the table's Parquet files now."""
+        return self._folder(name, self._required(name))
+
+    def export_location(self, name: str) -> str:
+        """The folder that always holds the latest CSV files of an exported table, and only those."""
+        return f"{self.root}/{name}/csv"
 
     def receipt(self, name: str) -> dict:
-        """The `format`, `rows`, `unmapped` foreign keys and `schema` of the table as written."""
+        """The `rows`, `unmapped` foreign keys, `dimensions` and `schema` of the table as written."""
         return self._receipt_in(self.location(name))
 
+    def pointing_to(self, dimension: str) -> set[str]:
+        """The tables that hold keys of this dimension."""
+        return {name for name in self.tables() if dimension in self.receipt(name)["dimensions"]}
+
+    def stale_keys(self, name: str) -> dict[str, DataFrame]:
+        """By dimension, the keys that meant something else when the table was built.
+
+        There are none unless a job stopped between publishing a dimension and its facts.
+        """
+        changes = {
+            dimension: _changed_keys(self.version(dimension, number).rows, self.read(dimension))
+            for dimension, number in self.receipt(name)["dimensions"].items()
+            if number != self._current(dimension)
+        }
+        return {dimension: keys for dimension, keys in changes.items() if not keys.isEmpty()}
+
     def superseded(self, name: str) -> list[str]:
-        """The folders of the table's replaced and abandoned versions."""
+        """The folders of the table's replaced and abandoned versions that no receipt names."""
         current = self._current(name) or 0
-        return [self._folder(name, old) for old in self._versions(name) if old < current]
+        named = {self.receipt(other)["dimensions"].get(name) for other in self.tables()}
+        old = [n for n in self._versions(name) if n < current and n not in named]
+        entries = sorted(self._at(f"{self.root}/{name}").children())
+        exports = [f"{self.root}/{name}/{e}" for e in entries if e.endswith(".replaced.csv")]
+        return [self._folder(name, number) for number in old] + exports
+
+    def retire_own(self, name: str) -> None:
+        """Remove the superseded versions that this very object wrote, as a stream does in a run."""
+        superseded = self.superseded(name)
+        for number in self._own_versions.get(name, []):
+            if (folder := self._folder(name, number)) in superseded:
+                self._at(folder).remove_own()
 
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, path)
+
+    def _folder(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/v{number:06d}"
 
     def _versions(self, name: str) -> list[int]:
-        matches = map(_VERSION.fullmatch, Location(self.spark, f"{self.root}/{name}").children())
+        matches = map(_VERSION.fullmatch, self._at(f"{self.root}/{name}").children())
         return sorted(int(match[1]) for match in matches if match)
 
     def _current(self, name: str) -> int | None:
-        for version in reversed(self._versions(name)):
-            if Location(self.spark, f"{self._folder(name, version)}/{RECEIPT}").exists():
-                return version
+        for number in reversed(self._versions(name)):
+            if self._at(f"{self._folder(name, number)}/{RECEIPT}").exists():
+                return number
         return None
 
+    def _required(self, name: str) -> int:
+        if (number := self._current(name)) is None:
+            raise MissingInputError(f"table {name} has not been built in {self.root}")
+        return number
+
     def _receipt_in(self, folder: str) -> dict:
-        return json.loads(Location(self.spark, f"{folder}/{RECEIPT}").read_text())
+        return {"dimensions": {}} | json.loads(self._at(f"{folder}/{RECEIPT}").read_text())
+
+    def _load(self, name: str, number: int, receipt: dict) -> Version:
+        reader = self.spark.read.schema(StructType.fromJson(receipt["schema"]))
+        return Version(name, number, receipt, reader.parquet(self._folder(name, number)))
+
 
-    def _load(self, folder: str, receipt: dict) -> DataFrame:
-        schema = StructType.fromJson(receipt["schema"])
-        if receipt["format"] == "csv":
-            return csv_tables.read_csv(self.spark, folder, schema)
-        return self.spark.read.schema(schema).parquet(folder)
+def _changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys of a dimension, its first column, that are gone or stand for another member."""
+    member = [name for name in before.columns if name in after.columns and name != "is_new"]
+    return before.select(*member).subtract(after.select(*member)).select(member[0])

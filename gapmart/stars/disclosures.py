@@ -88,21 +88,28 @@ def company_dimension(statements: DataFrame, sectors: DataFrame, regions: DataFr
 
 
 def metric_fact(
-    wide: DataFrame, companies: DataFrame, years: DataFrame, year: int = BASE_YEAR
+    wide: DataFrame,
+    companies: DataFrame,
+    years: DataFrame,
+    year: int = BASE_YEAR,
+    copied: Sequence[str] = (),
 ) -> DataFrame:
     """One row per reported figure, keyed by metric, then statement, then company.
 
     A statement finds its company by name alone, so a name that two companies share gives each
-    figure twice. `quality.integrity.dependency_violations` lists such names.
+    figure twice. `quality.integrity.dependency_violations` lists such names. The `copied` columns
+    of the company are taken along while the rows are still wide, so the fact needs no join.
     """
     dated = attach_first_key(wide, years.where(F.col("year") == year), "year_id")
-    matched = balanced_lookup(dated, companies.select("company", "company_id"), ["company"])
+    members = companies.select(*dict.fromkeys(["company", "company_id", *copied]))
+    ids = ["company_id", "year_id", *copied]
+    matched = balanced_lookup(dated, members, ["company"]).select("line_no", *ids, *METRICS)
     fact = unpivot_numbered(
-        checkpoint(matched.drop("company")),
-        ids=["company_id", "year_id"],
+        checkpoint(matched),
+        ids=ids,
         cells=[record(metric=metric, value=F.col(metric)) for metric in METRICS],
         present=[F.isnotnull(metric) for metric in METRICS],
         order_by=["line_no", "company_id"],
         key="fact_id",
     )
-    return fact.select("fact_id", "metric", "company_id", "value", "year_id")
+    return fact.select("fact_id", "metric", "company_id", *copied, "value", "year_id")

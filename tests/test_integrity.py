@@ -25,4 +25,10 @@ def test_a_primary_key_must_run_from_one_without_gaps(spark, keys, violations):
 def test_null_and_dangling_foreign_keys_are_counted_by_row(spark):
     fact = frame(spark, "id long", [(1,), (1,), (9,), (9,), (None,)])
     dimension = frame(spark, "id long", [(1,), (1,), (2,)])
-    assert rows_of(foreign_key_check(fact, dimension, "id")) == [(5, 3)]
+    assert rows_of(foreign_key_check(fact, dimension, "id")) == [(5, 2, 1, 2, 0)]
+
+
+def test_a_key_that_leads_to_another_member_is_stale(spark):
+    fact = frame(spark, "year_id long, year int", [(1, 2019), (2, 2015), (2, 2015)])
+    dimension = frame(spark, "year_id long, year int", [(1, 2019), (2, 2014), (3, 2015)])
+    assert rows_of(foreign_key_check(fact, dimension, "year_id")) == [(3, 2, 0, 0, 2)]

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from gapmart.catalog import all_jobs
 from gapmart.errors import MissingInputError
-from gapmart.operators.joins import BROADCAST_SETTING, balanced_lookup, lookup, measured
+from gapmart.operators.joins import BROADCAST_SETTING, balanced_lookup, lookup, measured, pinned
+from gapmart.operators.linking import climb, component_roots
 from gapmart.operators.numbering import running_totals, sequential_ids
 from gapmart.operators.staging import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
-from gapmart.plans import reports
+from gapmart.plans import disclosure_star, reports
 from gapmart.plans.inputs import read_statements, read_stored_years
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
 from gapmart.stars import disclosures
-from tests.helpers import AS_IF_LARGE, final_plan, frame, rows_of, settings
+from tests.helpers import AS_IF_LARGE, UNAIDED, final_plan, frame, rows_of, settings, unevenness
 
 # Makes a few kilobytes count as a skewed partition.
 AS_IF_SKEWED = {
@@ -65,8 +66,38 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, how):
 
 def test_one_huge_file_is_split_when_there_are_too_many_headers_to_broadcast(spark, hot_rows):
     lines = hot_rows.selectExpr("id AS line_id", "name AS file_name", "'a;b' AS line_text")
-    with settings(spark, AS_IF_SKEWED):
-        assert "skew=true" in final_plan(delimited.scan_columns(lines, {"a": ["a"]}))
+    with settings(spark, UNAIDED):
+        assert unevenness(delimited.scan_columns(lines, {"a": ["a"]})) < 3
+
+
+def test_a_key_is_hot_by_the_size_of_a_partition_and_not_by_a_fixed_share(spark):
+    key = F.when(F.col("id") % 120 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(240_000, numPartitions=1).withColumn("key", key)
+    with settings(spark, {**UNAIDED, "spark.sql.shuffle.partitions": "400"}):
+        assert unevenness(balanced_lookup(rows, frame(spark, "key long", [(-1,)]), ["key"])) < 3
+
+
+def test_the_root_of_a_giant_component_overloads_no_task(spark):
+    low = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    links = spark.range(1, 20_000).select((F.col("id") + 50_000).alias("high"), low.alias("low"))
+    with settings(spark, UNAIDED):
+        assert unevenness(climb(links, component_roots(links), "low")) < 3
+
+
+def test_pinned_rows_are_spread_once_and_never_shuffled_again(spark, hot_rows):
+    names = frame(spark, "name string", [("hot",), *[(str(number),) for number in range(500)]])
+    with settings(spark, UNAIDED), pinned(hot_rows, "name", "merge") as join:
+        above_the_rows = final_plan(join(names)).split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_rows and "Exchange" not in above_the_rows
+        assert join(names).count() == 30_000 and unevenness(join(names)) < 3
+
+
+def test_a_loaded_fact_is_read_without_a_join_and_exported_without_copies(spark, odd_data, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(disclosure_star.disclosure_star_load(spark, odd_data, tmp_path))
+    assert "FileScan parquet" in plan and not re.search("Exchange|Join", plan)
+    exported = spark.read.csv(str(tmp_path / "metric_fact" / "csv"), header=True)
+    assert exported.columns == ["fact_id", "metric", "company_id", "value", "year_id"]
 
 
 def test_numbering_spreads_a_hot_sort_key(spark, hot_rows):

@@ -16,7 +16,7 @@ from tests.helpers import frame, rows_of
 
 
 def part_files(store: TableStore, name: str) -> list[Path]:
-    return sorted(Path(store.location(name)).glob("part-*"))
+    return sorted(Path(store.export_location(name)).glob("part-*"))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -29,7 +29,23 @@ def test_a_table_can_be_replaced_by_one_made_from_it(spark, tmp_path, file_forma
     reopened = TableStore(spark, tmp_path)
     assert rows_of(reopened.read("numbers")) == [(1,), (2,)]
     assert reopened.receipt("numbers")["rows"] == 2
-    assert reopened.superseded("numbers") == [first_location]
+    old_exports = [f"{store.location('numbers')}.replaced.csv"] * (file_format == "csv")
+    assert reopened.superseded("numbers") == [first_location, *old_exports]
+
+
+def test_an_export_has_one_path_with_one_copy_of_the_rows(spark, tmp_path):
+    for rows, file_format in [(5, "csv"), (3, "csv"), (2, "parquet")]:
+        TableStore(spark, tmp_path, file_format).write("numbers", spark.range(rows))
+        assert spark.read.csv(str(tmp_path / "numbers" / "csv"), header=True).count() == rows
+
+
+def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
+    TableStore(spark, tmp_path).write("numbers", spark.range(1))
+    store = TableStore(spark, tmp_path)
+    for rows in (2, 3):
+        store.write("numbers", spark.range(rows))
+    store.retire_own("numbers")
+    assert sorted(folder.name for folder in (tmp_path / "numbers").iterdir()) == ["v000001", "v000003"]
 
 
 def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path):
@@ -66,7 +82,8 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     rng = random.Random(0)
     rows = [("".join(rng.choices(pieces, k=rng.randrange(6))), number) for number in range(5000)]
     store = TableStore(spark, tmp_path, "csv")
-    assert rows_of(store.write("texts", frame(spark, "text string, id int", rows))) == sorted(rows)
+    store.write("texts", frame(spark, "text string, id int", rows))
+    assert rows_of(store.read_export("texts")) == sorted(rows)
 
     parsed = []
     for file in part_files(store, "texts"):
