@@ -9,6 +9,7 @@ from gapmart.functions.numbers import finite
 from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.numbering import value_ranks
 from gapmart.operators.reshape import record
+from gapmart.operators.staging import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -75,21 +76,27 @@ def fence_outliers(
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's `correlation` of each two columns, over the `rows` in which both have a value.
 
-    It is null where it is undefined. One scan serves all pairs, and each task passes on only one
-    row of moments per pair.
+    It is null where it is undefined. Each task passes on only one row of moments per pair. Values
+    are first divided by the pair's largest, so that their squares neither overflow nor vanish.
     """
+    later = F.slice("values", F.col("first") + 2, len(columns))
+    pair_id = F.col("first") * (len(columns) + 1) + F.col("offset") + 1
     points = (
-        df.select(F.array(*columns).alias("values"))
+        checkpoint(df.select(F.array(*columns).alias("values")))
         .select("values", F.posexplode("values").alias("first", "x"))
-        .select("first", "x", F.posexplode("values").alias("second", "y"))
-        .where((F.col("first") < F.col("second")) & F.isnotnull("x") & F.isnotnull("y"))
+        .select("first", "x", F.posexplode(later).alias("offset", "y"))
+        .select(pair_id.alias("id"), "x", "y")
+        .dropna()
     )
+    scales = points.groupBy("id").agg(*[F.max(F.abs(axis)).alias(f"top_{axis}") for axis in "xy"])
+    x, y = (F.try_divide(axis, f"top_{axis}") for axis in "xy")
     # Spark's `corr` fails on a constant column in ANSI mode.
-    spread = F.stddev_pop("x") * F.stddev_pop("y")
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = points.groupBy((F.col("first") * len(columns) + F.col("second")).alias("id")).agg(
-        F.count("*").alias("rows"),
-        F.when(both_vary, finite(F.try_divide(F.covar_pop("x", "y"), spread))).alias("correlation"),
+    found = (
+        points.join(F.broadcast(scales), "id")
+        .groupBy("id")
+        .agg(F.count("*").alias("rows"), F.when(both_vary, finite(correlation)).alias("correlation"))
     )
     names = F.lit(list(columns))
     pair = F.col("id").cast("int")
