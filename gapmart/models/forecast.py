@@ -1,6 +1,9 @@
 """Forecasts of the labour gaps, set against what was published later."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.numbers import finite
@@ -12,10 +15,10 @@ YEARS_AHEAD = 3
 MIN_POINTS = 3
 
 # Each year counts this much of the next, so that the line follows a trend that bends.
-_DISCOUNT = 0.9
+_DISCOUNTS = (1.0, 0.9, 0.8, 0.7)
 
 # Pulls the slope of a short series towards zero, in squared years.
-_SLOPE_PENALTY = 1.0
+_SLOPE_PENALTIES = (0.1, 1.0, 10.0)
 
 
 def labour_gap_forecast(
@@ -24,37 +27,54 @@ def labour_gap_forecast(
     """Extend a discounted least-squares line through each series' values up to `last_known_year`.
 
     Beside each `forecast` stand the `actual` value, which the fit never sees, and the `baseline`
-    of assuming that nothing changes. The fit is a plain aggregate.
+    of assuming that nothing changes. The fit is a plain aggregate, set up by `back_test`.
     """
-    time = F.col("year") - last_known_year
+    values = published_values(indicators)
+    discount, penalty = back_test(values, last_known_year, years_ahead)
+    return _horizons(values, last_known_year, years_ahead, [discount]).select(
+        "series_key",
+        (F.col("step") + last_known_year).alias("year"),
+        "actual",
+        "baseline",
+        _forecast(0, penalty).alias("forecast"),
+    )
+
+
+def back_test(values: DataFrame, last_known_year: int, years_ahead: int) -> tuple[float, float]:
+    """The discount and slope penalty that would best have forecast the last known years."""
+    trials = _horizons(values, last_known_year - years_ahead, years_ahead, _DISCOUNTS)
+    options = list(product(range(len(_DISCOUNTS)), _SLOPE_PENALTIES))
+    misses = [F.sum(finite(F.abs(_forecast(*option) - F.col("actual")))) for option in options]
+    errors = [error or 0.0 for error in trials.agg(*misses).first()]
+    line, penalty = options[errors.index(min(errors))]
+    return _DISCOUNTS[line], penalty
+
+
+def _horizons(values: DataFrame, origin: int, years_ahead: int, discounts: Sequence[float]) -> DataFrame:
+    """One row per series and `step` after `origin`, with the sums of one line per discount."""
+    time = F.col("year") - origin
     value = F.when(time <= 0, F.col("value"))
-    weight = F.when(value.isNotNull(), F.pow(_DISCOUNT, -time))
+    known_time = F.when(value.isNotNull(), time)
+    lines = []
+    for place, discount in enumerate(discounts):
+        weight = F.pow(discount, -known_time)
+        factors = {"w": 1, "wt": time, "wv": value, "wtt": time * time, "wtv": time * value}
+        sums = {name: F.sum(weight * factor) for name, factor in factors.items()}
+        lines.append(record(**sums).alias(f"line{place}"))
+
     future = range(1, years_ahead + 1)
-    sums = (
-        published_values(indicators)
-        .groupBy("series_key")
-        .agg(
-            F.count(value).alias("points"),
-            F.max_by(value, weight).alias("baseline"),
-            F.sum(weight).alias("w"),
-            F.sum(weight * time).alias("wt"),
-            F.sum(weight * value).alias("wv"),
-            F.sum(weight * time * time).alias("wtt"),
-            F.sum(weight * time * value).alias("wtv"),
-            *[F.max(F.when(time == n, F.col("value"))).alias(f"actual{n}") for n in future],
-        )
+    series = values.groupBy("series_key").agg(
+        F.count(value).alias("points"),
+        F.max_by(value, known_time).alias("baseline"),
+        *lines,
+        *[F.max(F.when(time == n, F.col("value"))).alias(f"actual{n}") for n in future],
     )
+    steps = [record(step=n, actual=F.col(f"actual{n}")) for n in future]
+    return series.where(F.col("points") >= MIN_POINTS).select("*", as_rows(steps))
+
 
-    w, wt, wv, wtt, wtv = map(F.col, ("w", "wt", "wv", "wtt", "wtv"))
-    slope = (wtv - wt * wv / w) / (wtt - wt * wt / w + _SLOPE_PENALTY)
-    level = (wv - slope * wt) / w
-    rows = [
-        record(
-            year=last_known_year + step,
-            actual=F.col(f"actual{step}"),
-            baseline=F.col("baseline"),
-            forecast=F.coalesce(finite(level + slope * step), F.col("baseline")),
-        )
-        for step in future
-    ]
-    return sums.where(F.col("points") >= MIN_POINTS).select("series_key", as_rows(rows))
+def _forecast(line: int, penalty: float) -> Column:
+    w, wt, wv, wtt, wtv = (F.col(f"line{line}.{name}") for name in ("w", "wt", "wv", "wtt", "wtv"))
+    slope = (wtv - F.try_divide(wt * wv, w)) / (wtt - F.try_divide(wt * wt, w) + penalty)
+    level = F.try_divide(wv - slope * wt, w)
+    return F.coalesce(finite(level + slope * F.col("step")), F.col("baseline"))

@@ -4,14 +4,12 @@ They take clean statements, learn from those that are not held out, and score ev
 so that the held-out ones show how well they do.
 """
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.numbers import finite, share_of, within
-from gapmart.functions.text import compose_label, plain_form
+from gapmart.functions.text import folded_form
+from gapmart.models.additive import with_margins
 from gapmart.operators.staging import checkpoint_with
 from gapmart.reports.pay import PARITY_PCT
 from gapmart.sources.schemas import METRICS
@@ -22,23 +20,13 @@ HOLD_OUT_EVERY = 5
 _CATEGORIES = ("sector", "region", "listed")
 _SHARES_AND_AGES = tuple(name for name in METRICS if name not in ("men", "women", "pay_pct"))
 
-# The size of a model does not grow with the data: rarer category values share one baseline.
-_MAX_CATEGORY_VALUES = 256
-
-# The ridge penalty weighs as much as this many statements, so it fades as the data grows.
-_PRIOR_STATEMENTS = 10.0
-
-# Keeps one unlikely reporter from standing in for more than fifty companies.
-_LEAST_PROPENSITY = 0.02
-
 
 def impute_pay(statements: DataFrame) -> DataFrame:
     """An `estimated_pay` for every statement, by ridge regression on what else it reports."""
     low, high = PLAUSIBLE_PAY
     examples, labels = _examples(statements, within(F.col("pay_pct"), low, high))
     if labels["vary"]:
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_STATEMENTS / labels["count"])
-        estimate = _linear_score(ridge, examples)
+        examples, estimate = _with_margins(examples), F.col("margin")
     else:
         estimate = F.lit(labels["mean"] if labels["count"] else PARITY_PCT)
     return examples.select(
@@ -61,9 +49,11 @@ def selection_bias(statements: DataFrame) -> DataFrame:
 
     For the `adjusted_mean`, a figure counts the more, the less likely its company was to report
     it. That corrects for what the statements show, not for silence that depends on pay itself.
+    No weight is clipped, so a few figures can dominate: `effective_figures` is the number of
+    equally weighted ones that would be as precise.
     """
     pay = within(F.col("pay_pct"), *PLAUSIBLE_PAY)
-    weight = F.when(pay.isNotNull(), 1 / F.greatest("probability", F.lit(_LEAST_PROPENSITY)))
+    weight = F.when(pay.isNotNull(), F.try_divide(F.lit(1.0), "probability"))
     reported_mean, adjusted_mean = F.avg(pay), F.sum(weight * pay) / F.sum(weight)
     return (
         _with_propensity(statements)
@@ -74,6 +64,7 @@ def selection_bias(statements: DataFrame) -> DataFrame:
             reported_mean.alias("reported_mean"),
             adjusted_mean.alias("adjusted_mean"),
             (reported_mean - adjusted_mean).alias("bias"),
+            (F.sum(weight) ** 2 / F.sum(weight * weight)).alias("effective_figures"),
         )
     )
 
@@ -81,11 +72,7 @@ def selection_bias(statements: DataFrame) -> DataFrame:
 def _with_propensity(statements: DataFrame) -> DataFrame:
     examples, labels = _examples(statements, F.isnotnull("pay_pct").cast("double"))
     if labels["vary"]:
-        # Reweighted least squares needs a handful of passes where a gradient method needs dozens.
-        logistic = GeneralizedLinearRegression(
-            family="binomial", regParam=_PRIOR_STATEMENTS / labels["count"], tol=0.01
-        )
-        estimate = 1 / (1 + F.exp(-_linear_score(logistic, examples)))
+        examples, estimate = _with_margins(examples, True), 1 / (1 + F.exp(-F.col("margin")))
     else:
         estimate = F.lit(labels["mean"] if labels["count"] else 0.5)
     return examples.withColumn("probability", estimate)
@@ -99,7 +86,7 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
         "workforce_share": share_of(women, men),
         **{name: within(F.col(name)) for name in _SHARES_AND_AGES},
     }
-    categories = [compose_label(F.lit(name), plain_form(F.col(name))) for name in _CATEGORIES]
+    categories = [folded_form(F.col(name)).alias(f"{name}_value") for name in _CATEGORIES]
     known = F.when(~F.col("held_out"), F.col("label"))
     examples, seen = checkpoint_with(
         statements.select(
@@ -108,7 +95,7 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
             "pay_pct",
             (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out"),
             label.alias("label"),
-            F.array(*categories).alias("categories"),
+            *categories,
             *[figure.alias(name) for name, figure in figures.items()],
         ),
         count=F.count(known),
@@ -116,32 +103,15 @@ def _examples(statements: DataFrame, label: Column) -> tuple[DataFrame, dict]:
         vary=F.min(known) < F.max(known),
         **{name: F.avg(F.when(known.isNotNull(), F.col(name))) for name in figures},
     )
-    # A missing figure is given the training mean, and that it was missing is an input of its own.
+    # Figures are centred. A missing one is average, and that it was missing is an input of its own.
     inputs = {}
     for name in figures:
-        inputs[f"input_{name}"] = F.coalesce(name, F.lit(seen[name] or 0.0))
+        inputs[f"input_{name}"] = F.zeroifnull(F.col(name) - (seen[name] or 0.0))
         inputs[f"input_{name}_missing"] = F.isnull(name).cast("double")
     return examples.withColumns(inputs), seen
 
 
-def _linear_score(estimator: Estimator, examples: DataFrame) -> Column:
-    """Fit the model and return it as a plain expression, which scores without building vectors."""
+def _with_margins(examples: DataFrame, logistic: bool = False) -> DataFrame:
     inputs = [name for name in examples.columns if name.startswith("input_")]
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="one_hot", vocabSize=_MAX_CATEGORY_VALUES),
-        VectorAssembler(inputCols=[*inputs, "one_hot"], outputCol="features"),
-    ]
     training = examples.where(~F.col("held_out")).dropna(subset="label")
-    encoding = Pipeline(stages=stages).fit(training)
-    vectors = encoding.transform(training).select("label", "features").persist()
-    try:
-        model = estimator.fit(vectors)
-    finally:
-        vectors.unpersist()
-
-    vocabulary, weights = encoding.stages[0].vocabulary, model.coefficients.toArray().tolist()
-    effects = F.map_from_arrays(F.lit(vocabulary), F.lit(weights[len(inputs) :]))
-    terms = [weight * F.col(name) for name, weight in zip(inputs, weights)]
-    for place in range(len(_CATEGORIES)):
-        terms.append(F.coalesce(F.try_element_at(effects, F.get("categories", place)), F.lit(0.0)))
-    return sum(terms, F.lit(model.intercept))
+    return with_margins(examples, training, inputs, [f"{n}_value" for n in _CATEGORIES], logistic)

@@ -13,7 +13,7 @@ from gapmart.models import effects, forecast, pay
 from gapmart.plans import estimates
 from gapmart.plans.inputs import read_statements
 from gapmart.sources.tables import read_table
-from tests.helpers import AS_IF_LARGE, rows_of, settings, write_inputs
+from tests.helpers import AS_IF_LARGE, frame, rows_of, settings, write_inputs
 
 
 @pytest.fixture
@@ -21,21 +21,29 @@ def sample(sample_data) -> str:
     return str(sample_data / "sf0.01")
 
 
-def test_imputed_pay_beats_the_median_on_held_out_statements(spark, sample):
-    rows = estimates.pay_imputation(spark, sample).toPandas()
+def assert_imputation_beats_the_median(spark, data_dir: str) -> None:
+    rows = estimates.pay_imputation(spark, data_dir).toPandas()
     held_out, median = rows[rows.held_out].dropna(), rows[~rows.held_out].reported_pay.median()
     error = (held_out.estimated_pay - held_out.reported_pay).abs().mean()
     assert len(held_out) >= 300
     assert error <= 0.85 * (median - held_out.reported_pay).abs().mean()
 
 
-def test_propensities_rank_and_average_well_on_held_out_statements(spark, sample):
-    rows = estimates.pay_disclosure_propensity(spark, sample).where("held_out").toPandas()
+def assert_propensities_rank_and_average_well(spark, data_dir: str) -> None:
+    rows = estimates.pay_disclosure_propensity(spark, data_dir).where("held_out").toPandas()
     reporting, silent = (rows[rows.reported == side].probability.values for side in (True, False))
     assert (reporting[:, None] > silent).mean() >= 0.70
     assert rows.probability.mean() == pytest.approx(rows.reported.mean(), abs=0.07)
 
 
+def test_imputed_pay_beats_the_median_on_held_out_statements(spark, sample):
+    assert_imputation_beats_the_median(spark, sample)
+
+
+def test_propensities_rank_and_average_well_on_held_out_statements(spark, sample):
+    assert_propensities_rank_and_average_well(spark, sample)
+
+
 @pytest.mark.parametrize(
     "model, low, high", [(pay.impute_pay, 50, 150), (pay.disclosure_propensity, 0, 1)]
 )
@@ -67,8 +75,34 @@ def test_reweighting_recovers_a_mean_that_selective_reporting_hides(spark, tmp_p
     ]
     data_dir = write_inputs(tmp_path, disclosures=[*statements, {"sector": "Silent"}])
     silent, mixed = rows_of(estimates.pay_selection_bias(spark, data_dir))
-    assert silent == ("Silent", 1, 0, None, None, None)
-    assert mixed[3:] == pytest.approx((96, 90, 6), abs=0.7)
+    assert silent == ("Silent", 1, 0, None, None, None, None)
+    assert mixed[3:6] == pytest.approx((96, 90, 6), abs=0.7)
+    assert mixed[6] == pytest.approx(4000**2 / (1600 * 1.25**2 + 400 * 5**2), rel=0.1)
+
+
+def test_a_very_unlikely_reporter_keeps_its_full_weight(spark, tmp_path):
+    # One unlisted company in 200 reports, so each of them must stand for 200.
+    statements = [
+        {"listed": listed, "pay_pct": figure if number // 5 % every == 0 else None}
+        for listed, figure, every in [("yes", "100", 2), ("no", "80", 200)]
+        for number in range(20_000)
+    ]
+    (row,) = estimates.pay_selection_bias(spark, write_inputs(tmp_path, disclosures=statements)).collect()
+    assert row.adjusted_mean == pytest.approx(90, abs=0.7)
+
+
+@pytest.mark.parametrize("sectors", [1000, 10_000])
+def test_pay_models_use_every_one_of_many_sectors(spark, tmp_path, sectors):
+    rng = random.Random(0)
+    traits = [(rng.gauss(90, 10), rng.choice([0.1, 0.9])) for _ in range(sectors)]
+    statements = []
+    for sector in rng.choices(range(sectors), k=30_000):
+        level, chance = traits[sector]
+        figure = f"{rng.gauss(level, 4):.1f}" if rng.random() < chance else None
+        statements.append({"sector": f"部門{sector}", "pay_pct": figure})
+    data_dir = write_inputs(tmp_path, disclosures=statements)
+    assert_imputation_beats_the_median(spark, data_dir)
+    assert_propensities_rank_and_average_well(spark, data_dir)
 
 
 def segment_quality(rows: pd.DataFrame) -> tuple[float, float]:
@@ -110,11 +144,15 @@ def test_close_points_fill_as_many_segments_as_they_can(spark, tmp_path, distinc
     assert [segment for _, segment in segments] == list(range(1, distinct_points + 1))
 
 
-def assert_effects_are_best(rows: pd.DataFrame) -> None:
+def best_shares(rows: pd.DataFrame) -> np.ndarray:
     design = pd.get_dummies(rows[["institution", "course_code"]]).to_numpy(float)
     scale = np.sqrt(rows.students.to_numpy(float))
     best = np.linalg.lstsq(design * scale[:, None], rows.women_share * scale, rcond=None)[0]
-    assert np.abs(design @ best - rows.fitted_share).max() <= 0.001
+    return design @ best
+
+
+def assert_effects_are_best(rows: pd.DataFrame) -> None:
+    assert np.abs(best_shares(rows) - rows.fitted_share).max() <= 0.001
     assert np.allclose(rows.institution_effect + rows.course_effect, rows.fitted_share)
     assert np.average(rows.institution_effect, weights=rows.students) == pytest.approx(0, abs=1e-6)
     assert rows.groupby("institution").institution_effect.nunique().max() == 1
@@ -149,6 +187,22 @@ def test_effects_cross_weak_links_or_say_that_they_did_not(spark, tmp_path):
         effects.institution_course_effects(enrolments, max_steps=1)
 
 
+def test_effects_along_a_chain_of_two_thousand_institutions(spark, tmp_path):
+    # The chain is a tree, so its cells can be fitted exactly. It hangs on a fully crossed core.
+    rng = random.Random(0)
+    chain = [(place, place + step) for place in range(6, 2006) for step in (-1, 0)]
+    core = [(place, course) for place in range(6) for course in range(6)]
+    rows = [
+        {"institution": str(place), "course_code": str(course), "sex": sex, "students": students}
+        for place, course in chain + core
+        for sex, students in [("F", rng.randint(1, 50)), ("M", rng.randint(1, 50))]
+    ]
+    fit = estimates.institution_course_effects(spark, write_inputs(tmp_path, enrolments=rows)).toPandas()
+    on_chain = fit.institution.astype(int) >= 6
+    assert (fit.fitted_share - fit.women_share)[on_chain].abs().max() <= 0.001
+    assert np.abs(best_shares(fit[~on_chain]) - fit.fitted_share[~on_chain]).max() <= 0.001
+
+
 def test_effects_of_no_enrolments(spark, empty_data):
     assert estimates.institution_course_effects(spark, empty_data).count() == 0
 
@@ -169,6 +223,13 @@ def test_forecasts_never_see_the_years_they_are_tested_on(spark, odd_data):
     assert before == after and np.isfinite([row[-1] for row in before]).all()
 
 
+def test_the_back_test_discounts_the_past_when_trends_bend(spark):
+    bent = [("S", year, float(abs(year - 2013))) for year in range(2009, 2022)]
+    unseen = [("S", year, -99.0) for year in (2022, 2023, 2024)]
+    values = frame(spark, "series_key string, year int, value double", bent + unseen)
+    assert forecast.back_test(values, 2021, 3) == (0.7, 0.1)
+
+
 def test_a_forecast_needs_three_known_values_and_continues_their_line(spark, tmp_path):
     line = {f"y{year}": f"{year - 2000} d" for year in range(2009, 2023) if year != 2021}
     series = [
