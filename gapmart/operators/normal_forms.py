@@ -1,131 +1,69 @@
-"""Discover the keys and dependencies of a table, and split it along them without loss.
+"""Split a table along its dependencies without loss.
 
-In a raw extract hardly any dependency holds exactly, so one counts if few rows break it. Those
-rows go to a table of exceptions. That keeps the split lossless, and is the list to clean up.
+The rows that break a dependency go to a table of exceptions. That keeps the split lossless, and is
+the list to clean up.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.functions.text import MASKED_NULLS
+from gapmart.operators.dependencies import Dependency, is_usable
 from gapmart.operators.dimensions import latest_rows
 from gapmart.operators.joins import balanced_lookup
-from gapmart.operators.reshape import as_rows, record
 from gapmart.operators.staging import checkpoint
 
-# Of the rows that repeat a determinant value, this share may disagree with its usual dependent.
-TOLERANCE = 0.2
+# The columns to move out of a table, by their determinant.
+Lookups = Mapping[tuple[str, ...], Sequence[str]]
 
-# A natural key may tell this share fewer rows apart than all descriptive columns together.
-_KEY_SLACK = 0.02
 
-
-@dataclass(frozen=True)
-class Dependency:
-    """`determinant`, which has `values` usable values, fixes `dependent` but for `exceptions`."""
-
-    determinant: str
-    dependent: str
-    values: int
-    exceptions: int
-
-
-@dataclass(frozen=True)
-class Findings:
-    """What holds in a table of `rows` rows. Each of `keys` is unique and never null."""
-
-    rows: int
-    keys: list[str]
-    dependencies: list[Dependency]
-
-
-def discover(df: DataFrame, determinants: Sequence[str], tolerance: float = TOLERANCE) -> Findings:
-    """Find the key columns, and the columns that one of `determinants` fixes, in two passes.
-
-    Nulls and masked nulls determine nothing. A determinant must repeat in at least one row in a
-    hundred, and a dependent must vary enough that a constant would not explain it as well.
-    """
-    columns = _screen(df)
-    candidates = [
-        (determinant.name, dependent.name)
-        for determinant in columns
-        for place, dependent in enumerate(columns)
-        if determinant.name in determinants
-        and determinant is not dependent
-        and 100 * determinant.repeats >= determinant.rows
-        and dependent.commonest < (1 - 2 * tolerance) * dependent.rows
-        and determinant.least_exceptions[place] <= tolerance * determinant.repeats
-    ]
-    return Findings(
-        rows=columns[0].rows if columns else 0,
-        keys=[column.name for column in columns if column.filled_values == column.rows],
-        dependencies=_verify(df, candidates, tolerance) if candidates else [],
-    )
-
-
-def natural_key(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """A minimal subset of `columns` that tells rows apart about as well as all of them do."""
-    key, needed = list(columns), None
-    while len(key) > 1:
-        shorter = [[name for name in key if name != dropped] for dropped in key]
-        sketches = [F.hll_sketch_agg(F.xxhash64(*option), 16) for option in (key, *shorter)]
-        current, *counts = df.agg(*map(F.hll_sketch_estimate, sketches)).first()
-        needed = needed or (1 - _KEY_SLACK) * current
-        if max(counts) < needed:
-            break
-        key = shorter[counts.index(max(counts))]
-    return key
-
-
-def choose_lookups(dependencies: Sequence[Dependency]) -> dict[str, list[str]]:
-    """The columns to move out, by determinant, in an order in which they can be joined back.
+def choose_lookups(dependencies: Sequence[Dependency]) -> Lookups:
+    """The lookups, in an order in which they can be joined back.
 
     A column goes with its coarsest determinant, which leaves no transitive dependency behind.
     Of two columns that determine each other, one stays.
     """
-    owner: dict[str, str] = {}
+    owner: dict[str, tuple[str, ...]] = {}
 
-    def chain(column: str) -> list[str]:
-        return [column, *chain(owner[column])] if column in owner else [column]
+    def sources(columns: Sequence[str]) -> set[str]:
+        return set(columns).union(*[sources(owner[name]) for name in columns if name in owner])
 
     for found in sorted(dependencies, key=lambda d: (d.values, d.exceptions, d.determinant)):
-        if found.dependent not in owner and found.dependent not in chain(found.determinant):
+        if found.dependent not in owner and found.dependent not in sources(found.determinant):
             owner[found.dependent] = found.determinant
-    determinants = sorted(set(owner.values()), key=lambda name: (len(chain(name)), name))
+    determinants = sorted(set(owner.values()), key=lambda names: (len(sources(names)), names))
     return {key: sorted(name for name in owner if owner[name] == key) for key in determinants}
 
 
-def split(df: DataFrame, key: str, lookups: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """The table as `rows`, and per determinant `by_<name>` and `by_<name>_exceptions`.
+def split(df: DataFrame, key: str, lookups: Lookups) -> dict[str, DataFrame]:
+    """The table as `rows`, and per determinant `by_<names>` and `by_<names>_exceptions`.
 
     A lookup holds the usual values for each determinant value. Its exceptions hold, under the
     row's `key`, the values of the rows that differ.
     """
     tables = {"rows": df.drop(*[name for moved in lookups.values() for name in moved])}
     for determinant, moved in lookups.items():
-        counts = df.where(_is_usable(F.col(determinant))).groupBy(determinant, *moved).count()
-        usual = checkpoint(latest_rows(counts, [determinant], ["count", *moved]).drop("count"))
-        compared = balanced_lookup(df, _packed(usual, determinant, "_usual"), [determinant])
+        counts = df.groupBy(*determinant, *moved).count()
+        for name in determinant:
+            counts = counts.where(is_usable(F.col(name)))
+        usual = checkpoint(latest_rows(counts, determinant, ["count", *moved]).drop("count"))
+        compared = balanced_lookup(df, _packed(usual, determinant, "_usual"), determinant)
         expected = F.struct(*[F.col("_usual")[name].alias(name) for name in moved])
-        tables[f"by_{determinant}"] = usual
-        tables[f"by_{determinant}_exceptions"] = compared.where(
+        tables[_lookup_name(determinant)] = usual
+        tables[f"{_lookup_name(determinant)}_exceptions"] = compared.where(
             F.struct(*moved) != expected
         ).select(key, *moved)
     return tables
 
 
-def join_back(
-    tables: Mapping[str, DataFrame], key: str, lookups: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def join_back(tables: Mapping[str, DataFrame], key: str, lookups: Lookups) -> DataFrame:
     """Undo `split`."""
     df = tables["rows"]
     for determinant, moved in lookups.items():
-        usual = _packed(tables[f"by_{determinant}"], determinant, "_usual")
-        exceptions = _packed(tables[f"by_{determinant}_exceptions"], key, "_own")
-        joined = balanced_lookup(df, usual, [determinant]).join(exceptions, key, "left")
+        usual = _packed(tables[_lookup_name(determinant)], determinant, "_usual")
+        exceptions = _packed(tables[f"{_lookup_name(determinant)}_exceptions"], [key], "_own")
+        joined = balanced_lookup(df, usual, determinant).join(exceptions, key, "left")
         values = F.coalesce("_own", "_usual")
         df = joined.select(*df.columns, *[values[name].alias(name) for name in moved])
     return df
@@ -142,67 +80,9 @@ def differing_rows(one: DataFrame, other: DataFrame) -> int:
     return balances.agg(F.sum(F.abs("balance"))).first()[0] or 0
 
 
-def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
-    return table.select(key, F.struct(*table.drop(key).columns).alias(name))
-
+def _packed(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    return table.select(*key, F.struct(*table.drop(*key).columns).alias(name))
 
-def _is_usable(value: Column) -> Column:
-    return ~value.cast("string").isin(*MASKED_NULLS)
 
-
-def _screen(df: DataFrame) -> list[Row]:
-    """Per column: its counts, and a lower bound on the exceptions of each other column under it.
-
-    Checking every two columns would multiply the rows by the square of their number. Instead
-    each dependent is reduced to one bit of its hash. Rows that differ in the bit differ in
-    value, so within a determinant value the rarer bit counts rows that must be exceptions.
-    """
-    bits = {f"_bit{place}": F.hash(name).bitwiseAND(1) for place, name in enumerate(df.columns)}
-    texts = [F.col(name).cast("string").alias(name) for name in df.columns]
-    values = (
-        df.withColumns(bits)
-        .unpivot(list(bits), texts, "name", "value")
-        .groupBy("name", "value")
-        .agg(F.count("*").alias("rows"), *[F.sum(bit).alias(bit) for bit in bits])
-    )
-    rows, usable = F.col("rows"), F.coalesce(_is_usable(F.col("value")).cast("int"), F.lit(0))
-    rarer_bits = [F.sum(usable * F.least(F.col(bit), rows - F.col(bit))) for bit in bits]
-    columns = values.groupBy("name").agg(
-        F.sum(rows).alias("rows"),
-        F.count("value").alias("filled_values"),
-        F.max(rows).alias("commonest"),
-        F.sum(usable * (rows - 1)).alias("repeats"),
-        F.array(*rarer_bits).alias("least_exceptions"),
-    )
-    return sorted(columns.collect(), key=lambda column: df.columns.index(column.name))
-
-
-def _verify(df: DataFrame, pairs: Sequence[tuple[str, str]], tolerance: float) -> list[Dependency]:
-    """Count the candidate pairs' exceptions by full hashes, and keep the pairs with few enough."""
-    cells = [
-        record(
-            pair=place,
-            key=F.when(_is_usable(F.col(determinant)), F.xxhash64(determinant)),
-            value=F.xxhash64(dependent),
-        )
-        for place, (determinant, dependent) in enumerate(pairs)
-    ]
-    verdicts = (
-        df.select(as_rows(cells))
-        .dropna(subset="key")
-        .groupBy("pair", "key", "value")
-        .count()
-        .groupBy("pair", "key")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("usual"))
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("values"),
-            F.sum(F.col("rows") - F.col("usual")).alias("exceptions"),
-            F.sum(F.col("rows") - 1).alias("repeats"),
-        )
-        .where(F.col("exceptions") <= tolerance * F.col("repeats"))
-    )
-    return [
-        Dependency(*pairs[row.pair], row.values, row.exceptions)
-        for row in sorted(verdicts.collect())
-    ]
+def _lookup_name(determinant: Sequence[str]) -> str:
+    return "by_" + "_and_".join(determinant)

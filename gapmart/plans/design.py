@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapmart.operators import normal_forms
+from gapmart.operators import dependencies, normal_forms
 from gapmart.operators.reshape import constant_table
 from gapmart.session import in_parallel
 from gapmart.sources.store import TableStore
@@ -14,8 +14,8 @@ from gapmart.sources.tables import read_table
 
 ROW_KEY = "line_no"
 
-# The columns that say what a row is about. Only they may head a lookup or form the natural key:
-# a measure or a filing time can fix other columns, but only by coincidence.
+# The columns that say what a row is about. Only they may form the natural key: a measure or a
+# filing time tells rows apart too, but only by coincidence.
 DESCRIPTIVE_COLUMNS = {
     "disclosures": ("company", "sector", "region", "registry_code", "listed"),
     "enrolments": (
@@ -44,7 +44,8 @@ def normal_form_design(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    tolerance: float = normal_forms.TOLERANCE,
+    tolerance: float = dependencies.TOLERANCE,
+    min_evidence: float = dependencies.MIN_EVIDENCE,
 ) -> DataFrame:
     """Discover each extract's keys and dependencies, and write it as normalised tables.
 
@@ -56,12 +57,13 @@ def normal_form_design(
     - `dependency`: `subject`, with `row_count` values, determines `columns` but for `exceptions`.
     - `table`: `subject` was written with these `columns` and `row_count` rows.
     - `join_back`: the written tables, joined, differ from the extract in `exceptions` rows.
+
+    A dependency may have `tolerance` times the exceptions that unrelated columns would have. One
+    for which those would be fewer than `min_evidence` may be chance, and splits no table.
     """
     store = TableStore(spark, out_dir)
-    designs = [
-        partial(_design, name, read_table(spark, data_dir, name), descriptive, store, tolerance)
-        for name, descriptive in DESCRIPTIVE_COLUMNS.items()
-    ]
+    design = partial(_design, store=store, tolerance=tolerance, min_evidence=min_evidence)
+    designs = [partial(design, n, read_table(spark, data_dir, n)) for n in DESCRIPTIVE_COLUMNS]
     findings = zip(DESCRIPTIVE_COLUMNS, in_parallel(spark, *designs))
     return constant_table(
         spark,
@@ -76,26 +78,27 @@ def normal_form_design(
 
 
 def _design(
-    name: str, extract: DataFrame, descriptive: Sequence[str], store: TableStore, tolerance: float
+    name: str, extract: DataFrame, store: TableStore, tolerance: float, min_evidence: float
 ) -> list[Finding]:
-    found = normal_forms.discover(extract, descriptive, tolerance)
-    lookups = normal_forms.choose_lookups(found.dependencies)
+    found = dependencies.discover(extract, tolerance, min_evidence)
+    proven = [rule for rule in found.dependencies if rule.evidence >= min_evidence]
+    lookups = normal_forms.choose_lookups(proven)
     parts = normal_forms.split(extract, ROW_KEY, lookups)
     writes = [partial(store.write, f"{name}_{part}", table) for part, table in parts.items()]
     written = dict(zip(parts, in_parallel(store.spark, *writes)))
 
     rejoined = normal_forms.join_back(written, ROW_KEY, lookups)
+    kept = found.hashes.select(*written["rows"].columns)
     natural_key, lost = in_parallel(
         store.spark,
-        partial(_natural_key, written["rows"], descriptive, found.rows),
+        partial(_natural_key, kept, DESCRIPTIVE_COLUMNS[name], found.rows),
         partial(normal_forms.differing_rows, extract, rejoined),
     )
 
     design = [Finding("key", key, None, found.rows, 0) for key in found.keys] + [natural_key]
     for rule in found.dependencies:
-        design.append(
-            Finding("dependency", rule.determinant, rule.dependent, rule.values, rule.exceptions)
-        )
+        subject = ", ".join(rule.determinant)
+        design.append(Finding("dependency", subject, rule.dependent, rule.values, rule.exceptions))
     for part, table in written.items():
         rows = store.receipt(f"{name}_{part}")["rows"]
         design.append(Finding("table", f"{name}_{part}", ", ".join(table.columns), rows, None))
@@ -103,6 +106,6 @@ def _design(
 
 
 def _natural_key(table: DataFrame, descriptive: Sequence[str], rows: int) -> Finding:
-    key = normal_forms.natural_key(table, [name for name in descriptive if name in table.columns])
+    key = dependencies.natural_key(table, [name for name in descriptive if name in table.columns])
     values = table.select(*key).distinct().count()
     return Finding("natural_key", ", ".join(key), None, values, rows - values)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gapmart.operators import normal_forms
+from gapmart.operators import dependencies, normal_forms
 from gapmart.plans.design import normal_form_design
 from tests.helpers import frame, rows_of
 
@@ -26,31 +26,53 @@ def courses(spark):
 
 
 def test_planted_dependencies_are_found_with_their_exceptions(courses):
-    found = normal_forms.discover(courses, DESCRIPTIVE)
+    found = dependencies.discover(courses)
     assert (found.rows, found.keys) == (384, ["id"])
     assert [(rule.determinant, rule.dependent, rule.exceptions) for rule in found.dependencies] == [
-        ("course", "field", 2),
-        ("course", "faculty", 0),
-        ("field", "faculty", 0),
+        (("course",), "field", 2),
+        (("course",), "faculty", 0),
+        (("field",), "faculty", 0),
     ]
     lookups = normal_forms.choose_lookups(found.dependencies)
-    assert list(lookups.items()) == [("course", ["field"]), ("field", ["faculty"])]
+    assert list(lookups.items()) == [(("course",), ["field"]), (("field",), ["faculty"])]
+
+
+def test_lopsided_rare_and_composite_dependencies_are_found_and_split(spark):
+    rng, rows = random.Random(1), []
+    for place in range(3000):
+        course, term = rng.randrange(100), rng.randrange(6)
+        ticket = place if place >= 24 else place // 2
+        level = "first" if course < 90 else "second"
+        rows.append((place, course, level, term, (7 * course + 3 * term) % 5, ticket, ticket % 97))
+    schema = "id int, course int, level string, term int, room int, ticket int, desk int"
+    table = frame(spark, schema, rows)
+
+    found = dependencies.discover(table).dependencies
+    assert {(rule.determinant, rule.dependent, rule.exceptions) for rule in found} == {
+        (("course",), "level", 0),
+        (("ticket",), "desk", 0),
+        (("course", "term"), "room", 0),
+    }
+    lookups = normal_forms.choose_lookups(found)
+    parts = normal_forms.split(table, "id", lookups)
+    assert parts["by_course_and_term"].columns == ["course", "term", "room"]
+    assert normal_forms.differing_rows(table, normal_forms.join_back(parts, "id", lookups)) == 0
 
 
 def test_the_natural_key_drops_what_other_columns_imply(courses):
-    assert normal_forms.natural_key(courses, DESCRIPTIVE) == ["course", "term"]
+    assert dependencies.natural_key(courses, DESCRIPTIVE) == ["course", "term"]
 
 
 def test_one_of_two_columns_that_fix_each_other_stays():
     rules = [
-        normal_forms.Dependency("name", "code", values=12, exceptions=0),
-        normal_forms.Dependency("code", "name", values=10, exceptions=2),
+        dependencies.Dependency(("name",), "code", values=12, exceptions=0),
+        dependencies.Dependency(("code",), "name", values=10, exceptions=2),
     ]
-    assert normal_forms.choose_lookups(rules) == {"code": ["name"]}
+    assert normal_forms.choose_lookups(rules) == {("code",): ["name"]}
 
 
 def test_a_split_joins_back_exactly_and_needs_its_exceptions(courses):
-    lookups = {"course": ["field"], "field": ["faculty"]}
+    lookups = {("course",): ["field"], ("field",): ["faculty"]}
     tables = normal_forms.split(courses, "id", lookups)
     assert tables["rows"].columns == ["id", "course", "term", "size", "note"]
     assert rows_of(tables["by_course_exceptions"]) == [(0, "typo"), (9, None), (20, "F2")]
