@@ -23,8 +23,3 @@ def read_feed(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, so a single file is given as a pattern.
     return reader.parquet(path if location.is_folder() else f"{data_dir}/{{{name}}}.parquet")
-
-
-def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """What has arrived of the same table so far, as a batch."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

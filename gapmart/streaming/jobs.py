@@ -5,6 +5,10 @@ Rows can be late without bound, so there are no watermarks and nothing is droppe
 Neither the order of arrival nor a stop changes a result.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +16,22 @@ from gapmart.operators.cleaning import coerce_numeric
 from gapmart.operators.dimensions import latest_rows
 from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.reshape import unpivot_metrics
-from gapmart.reports.workforce import sector_headcount
 from gapmart.sources.schemas import METRICS
 from gapmart.sources.store import TableStore
 from gapmart.sources.tables import read_table
 from gapmart.stars import enrolments
 from gapmart.stars.disclosures import clean_statements
 from gapmart.stars.indicators import REVISION_ORDER, clean_revisions
-from gapmart.streaming.feed import read_arrived, read_feed
-from gapmart.streaming.sinks import AppendedTable, ReplacedTable, UpsertedTable, catch_up
-
-_REDELIVERY_SALTS = 1024
+from gapmart.streaming.feed import read_feed
+from gapmart.streaming.headcounts import adjust_headcounts, present_headcounts
+from gapmart.streaming.sinks import (
+    AppendedTable,
+    BatchedTable,
+    ReplacedTable,
+    TotalledTable,
+    UpsertedTable,
+    catch_up,
+)
 
 
 def stream_enrolment_fact(
@@ -47,17 +56,24 @@ def stream_metric_ingest(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving statements to a long metric fact, keyed against the stored companies."""
+    """Append arriving statements to a long metric fact, keyed against the stored companies.
+
+    Each batch takes from the stored companies only the names that it has, and finds its hot names
+    in its own rows.
+    """
     store = TableStore(spark, out_dir)
     disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
     statements = clean_statements(disclosures, read_table(spark, data_dir, "blocklist"))
     companies = read_table(spark, data_dir, "company_lookup").select("company", "company_id")
-    arrived = read_arrived(spark, data_dir, "disclosures")
-    keyed = balanced_lookup(statements, companies, ["company"], keys_from=arrived)
-    fact = unpivot_metrics(keyed, ["line_no", "company_id"], METRICS).select(
-        "line_no", "metric", "company_id", "value"
-    )
-    return catch_up(AppendedTable(store, "ingested_metrics", fact))
+
+    def keyed_facts(batch: DataFrame) -> DataFrame:
+        names = batch.select("company").distinct()
+        needed = balanced_lookup(companies, names, ["company"], "left_semi")
+        keyed = balanced_lookup(batch, needed, ["company"])
+        facts = unpivot_metrics(keyed, ["line_no", "company_id"], METRICS)
+        return facts.select("line_no", "metric", "company_id", "value")
+
+    return catch_up(BatchedTable(store, "ingested_metrics", statements, keyed_facts))
 
 
 def stream_latest_headcount(
@@ -68,8 +84,8 @@ def stream_latest_headcount(
 ) -> DataFrame:
     """Keep each sector's head counts current while companies refile and change sector.
 
-    The state holds every company's latest statement. The sums are taken from it afresh after
-    each batch, so rounding errors never pile up.
+    The state holds every company's latest statement. A batch emits only its own companies, and
+    moves their figures from the old statement's sector to the new one's.
     """
     store = TableStore(spark, out_dir)
     disclosures = read_feed(spark, data_dir, "disclosures", files_per_batch)
@@ -77,7 +93,16 @@ def stream_latest_headcount(
     statements = clean_statements(disclosures.dropna(subset="company"), blocklist, ["women", "men"])
     filings = statements.select("company", "sector", "women", "men", "filed_at", "line_no")
     latest = latest_rows(filings, ["company"], ["filed_at", "line_no"])
-    return catch_up(ReplacedTable(store, "current_headcount", latest, _headcount))
+    table = TotalledTable(
+        store,
+        "current_statements",
+        latest.drop("filed_at", "line_no"),
+        ["company"],
+        summary="current_headcount",
+        adjust=adjust_headcounts,
+        present=present_headcounts,
+    )
+    return catch_up(table)
 
 
 def stream_observation_upsert(
@@ -90,12 +115,16 @@ def stream_observation_upsert(
     store = TableStore(spark, out_dir)
     revisions = read_feed(spark, data_dir, "indicator_revisions", files_per_batch)
     cell, order = ["series_key", "year"], F.struct(*REVISION_ORDER)
+    cleaned = clean_revisions(revisions)
+
+    # A stream removes copies only after its shuffle, so a revision that is redelivered in bulk
+    # would flood one task. This thins the copies out where they are read, and keeps no state.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["revision_id"]), batch["revision_id"]))
+
     latest = (
-        clean_revisions(revisions)
-        # A stream removes copies only after its shuffle. The salted step keeps a revision that is
-        # redelivered in bulk from flooding one task.
-        .withColumn("salt", F.spark_partition_id() % _REDELIVERY_SALTS)
-        .dropDuplicates(["revision_id", "salt"])
+        cleaned.mapInArrow(thin_out, cleaned.schema)
         .dropDuplicates(["revision_id"])
         .groupBy(*cell)
         .agg(
@@ -127,11 +156,6 @@ def stream_quality_monitor(
     return catch_up(ReplacedTable(store, "daily_missing_metrics", days, _missing_shares))
 
 
-def _headcount(latest: DataFrame) -> DataFrame:
-    companies = F.col("statements").alias("companies")
-    return sector_headcount(latest).select("sector", companies, "women", "men")
-
-
 def _missing_shares(days: DataFrame) -> DataFrame:
     long = days.unpivot(["filed_on", "statements"], list(METRICS), "metric", "missing")
     share = (F.col("missing") / F.col("statements")).alias("missing_share")

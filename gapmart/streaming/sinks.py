@@ -1,12 +1,14 @@
-"""The three ways in which a stream reaches an output table. A replayed batch harms none of them."""
+"""The ways in which a stream reaches an output table. A replayed batch harms none of them."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gapmart.operators.joins import measured
 from gapmart.operators.staging import checkpoint
 from gapmart.sources.store import TableStore
 
@@ -45,6 +47,28 @@ class AppendedTable(StreamedTable):
         return f"{self.store.root}/{self.name}"
 
 
+@dataclass
+class BatchedTable(StreamedTable):
+    """What `transform` makes of each batch, stored as one part per batch."""
+
+    transform: Callable[[DataFrame], DataFrame]
+
+    def writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        parts = self._parts()
+        if folders := [parts.location(part) for part in parts.tables()]:
+            return self.store.spark.read.parquet(*folders)
+        return self.transform(self._no_rows())
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        self._parts().write(f"batch_{batch:09d}", self.transform(rows))
+
+    def _parts(self) -> TableStore:
+        return TableStore(self.store.spark, f"{self.store.root}/{self.name}")
+
+
 @dataclass
 class ReplacedTable(StreamedTable):
     """A summary of an aggregated stream's whole state, replaced after each batch."""
@@ -60,6 +84,7 @@ class ReplacedTable(StreamedTable):
 
     def _replace(self, state: DataFrame, _batch: int) -> None:
         self.store.write(self.name, self.summarise(state))
+        self.store.retire_own(self.name)
 
 
 @dataclass
@@ -97,11 +122,47 @@ class UpsertedTable(StreamedTable):
         if store.receipt(self._recent)["rows"] > self.fold_share * store.receipt(self.name)["rows"]:
             store.write(self.name, self._overlay(self.name, recent))
             store.write(self._recent, recent.where("false"))
+        store.retire_own(self.name)
+        store.retire_own(self._recent)
 
     def _overlay(self, table: str, newer: DataFrame) -> DataFrame:
         return newer.unionByName(self.store.read(table).join(newer, self.key, "left_anti"))
 
 
+@dataclass(kw_only=True)
+class TotalledTable(UpsertedTable):
+    """An `UpsertedTable` with totals that a batch corrects for the rows it replaces.
+
+    `adjust` takes the totals so far, or None, and rows that carry a `sign`: -1 for an old row and
+    1 for a new one. `present` turns the totals into the table `summary`, which is what is read.
+    """
+
+    summary: str
+    adjust: Callable[[DataFrame | None, DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        if self.store.has(self.summary):
+            return self.store.read(self.summary)
+        return self.present(self.adjust(None, self._no_rows().withColumn("sign", F.lit(1))))
+
+    def _upsert(self, changes: DataFrame, batch: int) -> None:
+        store, name, changes = self.store, f"{self.name}_totals", checkpoint(changes)
+        totals = store.read(name) if store.has(name) else None
+        # The totals come first and name their batch, so a replay never applies a change twice.
+        if totals is None or totals.where(F.col("batch") == batch).isEmpty():
+            signed = changes.withColumn("sign", F.lit(1))
+            if store.has(self.name):
+                old = super().read().join(measured(changes.select(*self.key)), self.key, "left_semi")
+                signed = signed.unionByName(old.withColumn("sign", F.lit(-1)))
+            adjusted = self.adjust(None if totals is None else totals.drop("batch"), signed)
+            totals = store.write(name, adjusted.withColumn("batch", F.lit(batch)))
+        super()._upsert(changes, batch)
+        store.write(self.summary, self.present(totals))
+        store.retire_own(name)
+        store.retire_own(self.summary)
+
+
 def catch_up(table: StreamedTable, *others: StreamedTable) -> DataFrame:
     """Run the tables' streams side by side over all that has arrived, and read the first table."""
     queries = []

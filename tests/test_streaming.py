@@ -47,7 +47,7 @@ def test_late_files_correct_the_table_across_runs(spark, tmp_path, name):
         assert_matches_specification(table, name, arrivals.data_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_enrolment_fact", "stream_observation_upsert"])
+@pytest.mark.parametrize("name", FEEDS)
 def test_a_stop_between_write_and_commit_doubles_nothing(spark, tmp_path, monkeypatch, name):
     job, arrivals = getattr(jobs, name), Arrivals(tmp_path / "data", FEEDS[name])
     arrivals.deliver(0, 1)
@@ -109,3 +109,41 @@ def test_a_few_revisions_do_not_rewrite_the_whole_table(spark, tmp_path):
         assert_matches_specification(table, "stream_observation_upsert", tmp_path)
         rewrites.append(len(store.superseded("current_observations")))
     assert rewrites == [0, 0, 0, 1]
+
+
+def add_statements(arrivals: Arrivals, file: str, **statement) -> None:
+    row = {"line_no": 10**18 + len(file), "company": "Solo", "sector": "Solo", **statement}
+    pq.write_table(arrow_table("disclosures", [row]), arrivals.data_dir / "disclosures.parquet" / file)
+
+
+def test_a_small_file_is_ingested_without_reading_the_history(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "data", "disclosures")
+    arrivals.deliver(0, 1)
+    before = jobs.stream_metric_ingest(spark, arrivals.data_dir, tmp_path / "out").count()
+    for file in (arrivals.data_dir / "disclosures.parquet").iterdir():
+        file.write_text("corrupted for the test, so that reading it again would fail")
+    add_statements(arrivals, "new.parquet", men="1", women="2")
+    assert jobs.stream_metric_ingest(spark, arrivals.data_dir, tmp_path / "out").count() == before + 2
+
+
+def test_a_refiling_emits_one_company_and_leaves_no_rounding_error(spark, tmp_path):
+    arrivals, store = Arrivals(tmp_path / "data", "disclosures"), TableStore(spark, tmp_path / "out")
+    arrivals.deliver(0, 1, 2, 3)
+    add_statements(arrivals, "a.parquet", company="Other", women="0.25")
+    add_statements(arrivals, "ab.parquet", women="1e300")
+    jobs.stream_latest_headcount(spark, arrivals.data_dir, store.root)
+
+    add_statements(arrivals, "abc.parquet", women="3")
+    table = jobs.stream_latest_headcount(spark, arrivals.data_dir, store.root)
+    assert rows_of(table.where("sector = 'Solo'")) == [("Solo", 2, 3.25, None)]
+    assert store.receipt("current_statements_recent")["rows"] == 1
+    assert store.superseded("current_statements") == []
+
+
+def test_a_revision_is_held_in_one_state_and_a_run_leaves_one_version(spark, tmp_path):
+    arrivals, store = Arrivals(tmp_path / "data", "indicator_revisions"), TableStore(spark, tmp_path)
+    arrivals.deliver(0, 1, 2)
+    jobs.stream_observation_upsert(spark, arrivals.data_dir, store.root, files_per_batch=1)
+    states = (tmp_path / "_progress" / "current_observations" / "state").glob("[0-9]*")
+    assert len(list(states)) == len(["revisions seen", "latest value of each cell"])
+    assert store.superseded("current_observations") == []
