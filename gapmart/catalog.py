@@ -12,6 +12,7 @@ from gapmart.plans import (
     disclosure_star,
     enrolment_star,
     estimates,
+    history,
     indicator_star,
     profiles,
     reports,
@@ -27,6 +28,7 @@ _MODULES = (
     indicator_star,
     enrolment_star,
     warehouse,
+    history,
     profiles,
     audits,
     design,

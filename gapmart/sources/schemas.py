@@ -41,19 +41,16 @@ def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+_STATEMENT = {
+    **dict.fromkeys(("company", "sector", "region", *METRICS), _TEXT),
+    **dict.fromkeys(("registry_code", "listed", "notes"), _TEXT),
+    "filed_at": _TIME,
+}
+
 # `indicators` also has one text column per year; those are found by their names.
 SCHEMAS = {
-    "disclosures": _table(
-        line_no=_LONG,
-        company=_TEXT,
-        sector=_TEXT,
-        region=_TEXT,
-        **dict.fromkeys(METRICS, _TEXT),
-        registry_code=_TEXT,
-        listed=_TEXT,
-        notes=_TEXT,
-        filed_at=_TIME,
-    ),
+    "disclosures": _table(line_no=_LONG, **_STATEMENT),
+    "disclosure_history": _table(line_no=_LONG, report_year=_INT, **_STATEMENT),
     "indicators": _table(line_no=_LONG, series_key=_TEXT),
     "indicator_revisions": _table(
         revision_id=_LONG, series_key=_TEXT, year_value=_INT, cell=_TEXT, published_at=_TIME

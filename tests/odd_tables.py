@@ -49,7 +49,8 @@ def odd_tables(seed: int = 0, rows: int = 240) -> dict[str, list[dict]]:
     }
     for table in tables.values():
         rng.shuffle(table)
-    return tables
+    filings = [_filing(rng) for _ in range(2 * rows)]
+    return {**tables, "disclosure_history": _placed(rng, "line_no", filings)}
 
 
 def _placed(rng: random.Random, column: str, rows: list[dict]) -> list[dict]:
@@ -85,6 +86,15 @@ def _statement(rng: random.Random) -> dict:
     }
 
 
+def _filing(rng: random.Random) -> dict:
+    return {
+        **_statement(rng),
+        "sector": rng.choice(["Steel", None, rng.choice(LABELS)]),
+        "region": rng.choice([None, None, rng.choice(LABELS)]),
+        "report_year": rng.choice([-1, 2017, 2018, 2020, 2021, 2022, None]),
+    }
+
+
 def _series_key(rng: random.Random) -> str | None:
     if rng.random() < 0.2:
         return rng.choice(ODD_KEYS)
