@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmart.llm.batches import Words, bounds_of, hashed_shingles, hashed_words, list_array, pieces
+from gapmart.llm.rows import by_shuffle
 from gapmart.operators.joins import balanced_lookup, measure, measured
 from gapmart.operators.linking import climb, component_roots, ordered_links
 from gapmart.operators.staging import scratch_space, stage
@@ -35,6 +36,9 @@ _LEVEL_SLOTS = 1 << 23
 # Repeats are looked for within blocks of this many shingles.
 _BLOCK_SHINGLES = 4 << 20
 
+# A set's bitmap has at least one 64-bit word for so many shingles.
+_SHINGLES_PER_WORD = 32
+
 
 class Links(NamedTuple):
     """A join's result, with copies left unexpanded.
@@ -123,6 +127,7 @@ class _PrefixIndex:
         linkable = (F.col("size") > 0) & F.isnotnull("doc_id")
         set_key = F.when(linkable, F.col("set_key")).alias("set_key")
         self.rows = signed.select("doc_id", F.col("size").alias("n_shingles"), set_key)
+        self._bitmaps = signed.select("doc_id", F.struct("size", "bitmap").alias("summary"))
 
         copies = signed.where(linkable).groupBy("set_key", "group_key")
         sets = keep(copies.agg(F.min("doc_id").alias("member"), F.count("*").alias("copies")))
@@ -148,7 +153,7 @@ class _PrefixIndex:
         centre = F.max_by(F.struct(*_as_other("group", "size", "reach")), centrality)
         centres = self.postings.groupBy("token").agg(centre.alias("it"), F.count("*").alias("n"))
         centres = centres.where(F.col("n") > 1).select("token", "it.*")
-        met = balanced_lookup(self.postings, measure(centres, self._keep), ["token"], "inner")
+        met = balanced_lookup(self.postings, by_shuffle(centres), ["token"], "inner")
         pairs = met.where(_within_reach()).select("group", "other_group")
         return ordered_links(pairs.union(self.members.select("group", "member")), *pairs.columns)
 
@@ -169,7 +174,7 @@ class _PrefixIndex:
         )
         passes = _within_reach() & (F.col("other_size") <= F.col("size"))
 
-        probes = balanced_lookup(placed, measure(bounds, self._keep), ["token"], "inner")
+        probes = balanced_lookup(placed, by_shuffle(bounds), ["token"], "inner")
         probes = probes.where(passes & (F.col("component") != F.col("other_component")))
         probes = self._keep(probes.drop("other_size", "other_reach"))
         probed = balanced_lookup(smaller, probes.select(*bucket).distinct(), bucket, "left_semi")
@@ -186,16 +191,20 @@ class _PrefixIndex:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The (`high`, `low`) pairs that link, with their `similarity`.
 
-        Whole sets are several times the size of all prefixes, so they are made only here and only
-        for the documents of these pairs.
+        Whole sets are several times the size of all prefixes, so they are made only here, and only
+        for the pairs that their bitmaps cannot rule out: two sets differ in at least as many
+        shingles as their bitmaps do in bits.
         """
+        ours, theirs = F.col("ours"), F.col("theirs")
+        differing = _differing_bits(ours.bitmap, theirs.bitmap)
+        may_link = (100 + self._percent) * differing <= (100 - self._percent) * (ours.size + theirs.size)
+        if not pairs.isEmpty():
+            compared = _side_by_side(pairs, self._keep(_with_roles(self._bitmaps, pairs)))
+            pairs = self._keep(compared.where(may_link).select("high", "low"))
         if pairs.isEmpty():
             return pairs.withColumn("similarity", F.lit(1.0))
-        wanted = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
-        texts = self._texts.join(measured(wanted), "doc_id", "left_semi")
-        sets = measure(self._sets(texts), self._keep)
-        one = balanced_lookup(pairs, sets.renamed("high", "ours"), ["high"], "inner")
-        both = balanced_lookup(one, sets.renamed("low", "theirs"), ["low"], "inner", pairs)
+
+        both = _side_by_side(pairs, self._keep(self._sets(_with_roles(self._texts, pairs))))
         sizes = both.select(
             "high",
             "low",
@@ -220,10 +229,12 @@ class _PrefixIndex:
         tokens = leaders.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
         reach = F.expr(f"(size - place) * {100 + self._percent} DIV {self._percent} - size")
         postings = tokens.select("token", F.col("doc_id").alias("group"), "size", reach.alias("reach"))
-        # Most tokens occur once. One of level 0 is in no block twice, so its window is small.
-        is_rare = F.shiftright("token", _HASH_BITS) == 0
-        holders = F.count("*").over(Window.partitionBy("token"))
-        shared = postings.where(is_rare).withColumn("n", holders).where(F.col("n") > 1).drop("n")
+        # Most tokens occur once, or too late in every prefix for the smaller set of a pair. A token
+        # of level 0 is in no block twice, so its window is small.
+        is_rare, holders = F.shiftright("token", _HASH_BITS) == 0, Window.partitionBy("token")
+        is_early = F.bool_or(F.col("reach") >= F.col("size")).over(holders)
+        rare = postings.where(is_rare).withColumn("useful", (F.count("*").over(holders) > 1) & is_early)
+        shared = rare.where("useful").drop("useful")
         return shared.union(postings.where(~is_rare))
 
     def _signatures(self) -> DataFrame:
@@ -242,11 +253,12 @@ class _PrefixIndex:
                         "set_key": [_digest(tokens) for tokens in sets],
                         "group_key": [_digest(np.append(*both)) for both in zip(prefixes, sizes)],
                         "prefix": _as_lists(prefixes),
+                        "bitmap": _bitmaps(sets, sizes),
                     }
                 )
 
-        schema = "doc_id long, size long, set_key binary, group_key binary, prefix array<long>"
-        return self._texts.mapInArrow(sign, schema)
+        keys = "doc_id long, size long, set_key binary, group_key binary"
+        return self._texts.mapInArrow(sign, f"{keys}, prefix array<long>, bitmap array<long>")
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         levels, width = self._levels, self._width
@@ -254,9 +266,9 @@ class _PrefixIndex:
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, texts in pieces(batches):
                 tokens = _as_lists(_token_sets(texts, width, levels.value))
-                yield pa.record_batch({"doc_id": rows["doc_id"], "tokens": tokens})
+                yield rows.drop_columns("text").append_column("summary", tokens)
 
-        return wanted.mapInArrow(shingle, "doc_id long, tokens array<long>")
+        return wanted.mapInArrow(shingle, "doc_id long, roles int, summary array<long>")
 
 
 def _levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -312,6 +324,46 @@ def _sorted_sets(tokens: Words) -> list[np.ndarray]:
     return [values[start:end][is_new[start:end]] for start, end in spans]
 
 
+def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> pa.ListArray:
+    """For each set, a power of two of words in which every token has flipped one bit."""
+    lengths = 1 << np.ceil(np.log2(sizes // _SHINGLES_PER_WORD + 1)).astype(np.int64)
+    bounds, tokens = bounds_of(lengths), np.concatenate(sets)
+    words = np.zeros(bounds[-1], np.int64)
+    places = np.repeat(bounds[:-1], sizes) + (tokens >> 6 & np.repeat(lengths - 1, sizes))
+    np.bitwise_xor.at(words, places, 1 << (tokens & 63))
+    return list_array(words, bounds)
+
+
+def _differing_bits(ours: Column, theirs: Column) -> Column:
+    """Compare two bitmaps, the longer folded to the length of the shorter."""
+    length, zero = F.least(F.size(ours), F.size(theirs)), F.lit(0).cast("bigint")
+
+    def folded(bitmap: Column, place: Column) -> Column:
+        places = F.sequence(place, F.size(bitmap) - 1, length)
+        return F.aggregate(places, zero, lambda word, at: word.bitwiseXOR(bitmap[at]))
+
+    def add_word(total: Column, place: Column) -> Column:
+        return total + F.bit_count(folded(ours, place).bitwiseXOR(folded(theirs, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), zero, add_word)
+
+
+def _with_roles(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents of the pairs, with their `roles`: bit 0 for `high` and bit 1 for `low`."""
+    ends = pairs.select(F.posexplode(F.array("high", "low")).alias("end", "doc_id"))
+    roles = ends.groupBy("doc_id").agg(F.bit_or(F.col("end") + 1).alias("roles"))
+    return docs.join(measured(roles), "doc_id")
+
+
+def _side_by_side(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each pair the `summary` of its two documents, as `ours` and `theirs`."""
+    joined = pairs
+    for bit, (end, name) in enumerate([("high", "ours"), ("low", "theirs")]):
+        side = docs.where(F.getbit("roles", F.lit(bit)) == 1).select("doc_id", "summary")
+        joined = balanced_lookup(joined, by_shuffle(side.toDF(end, name)), [end], "inner", pairs)
+    return joined
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return hashlib.sha256(tokens).digest()[:16]
 

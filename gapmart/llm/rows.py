@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapmart.operators.joins import balanced_lookup
+from gapmart.operators.joins import Measured, balanced_lookup
 
 
 def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -19,6 +19,11 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     return thinned.orderBy(draw, *df.columns).limit(max_rows)
 
 
+def by_shuffle(table: DataFrame) -> Measured:
+    """Mark a lookup table that grows with the corpus's text, and so is never worth broadcasting."""
+    return Measured(table, "merge", {})
+
+
 def attach(
     df: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: str = "left"
 ) -> DataFrame:
