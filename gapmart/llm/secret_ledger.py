@@ -95,21 +95,14 @@ class SecretLedger:
         overlap. Findings of rules that have changed or gone are left out. Repeated rows stay, and
         a column named `findings` is replaced.
         """
-        kinds = F.lit([rule.kind for rule in self._rules])
-
-        def ranked(found: Column) -> Column:
-            rank = F.array_position(self._versions, found.rule).cast("int")
-            return F.struct(found.start.alias("start"), rank.alias("rank"), found.end.alias("end"))
-
-        def named(found: Column) -> Column:
-            kind = F.element_at(kinds, found.rank).alias("kind")
-            return F.struct(kind, found.start.alias("start"), found.end.alias("end"))
-
-        recorded = F.transform(F.array_distinct(F.flatten(F.collect_set("findings"))), ranked)
-        current = F.transform(F.sort_array(F.filter(recorded, lambda found: found.rank > 0)), named)
-        by_blob = self._entries().where(F.size("findings") > 0).groupBy("blob_id")
-        addressed = versions.withColumn("text", _blob_id())
-        joined = attach(addressed, {"blob_id": F.col("text")}, by_blob.agg(current.alias("found")))
+        rank = F.array_position(self._versions, F.col("rule")).cast("int").alias("rank")
+        kind = F.element_at(F.lit([rule.kind for rule in self._rules]), F.col("rank")).alias("kind")
+        recorded = self._entries().select("blob_id", F.inline("findings")).select("*", rank)
+        ordered = F.struct("start", "rank", F.struct(kind, "start", "end").alias("finding"))
+        by_blob = recorded.where(F.col("rank") > 0).groupBy("blob_id")
+        found = by_blob.agg(F.sort_array(F.collect_set(ordered)).finding.alias("found"))
+
+        joined = attach(versions.withColumn("text", _blob_id()), {"blob_id": F.col("text")}, found)
         row = F.col("row").withField("findings", F.coalesce("found", F.array())).dropFields("text")
         return joined.select(row.alias("row")).select("row.*")
 
