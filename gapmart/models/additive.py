@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapmart.operators.joins import Measured, balanced_lookup, measure
 
 # The fit has settled when a sweep lowers the mean loss by less than this share of the variance.
-_SETTLED = 0.004
+_SETTLED = 0.001
 
 # The ridge penalty weighs as much as this many rows, so it fades as the data grows.
 _PRIOR_ROWS = 10.0
@@ -45,7 +45,8 @@ def with_margins(
     weights, effects, last_loss = np.zeros(len(terms)), {}, np.inf
     while True:
         scored = _scored(training, terms, weights, effects).withColumn("error", error)
-        mean_loss, *slope = scored.agg(F.avg(loss), *[F.sum(t * F.col("error")) for t in terms]).first()
+        pulls = [F.sum(term * F.col("error")) for term in terms]
+        mean_loss, *slope = scored.agg(F.avg(loss), *pulls).first()
         if not last_loss - mean_loss > _SETTLED * variance:
             return _scored(rows, terms, weights, effects)
         last_loss = mean_loss
@@ -53,7 +54,8 @@ def with_margins(
         for name in categories:
             scored = _scored(training, terms, weights, effects)
             own = F.zeroifnull(f"{name}_effect") if name in effects else F.lit(0.0)
-            effects[name] = _category_effects(scored, name, error + curvature * own, curvature, logistic)
+            pull = error + curvature * own
+            effects[name] = _category_effects(scored, name, pull, curvature, logistic)
 
 
 def _gram(rows: DataFrame, terms: Sequence[Column]) -> np.ndarray:
@@ -77,14 +79,18 @@ def _category_effects(
 ) -> Measured:
     """Each value's effect, shrunk by how much the values differ beyond chance (empirical Bayes)."""
     sums = rows.groupBy(name).agg(
-        F.sum(pull).alias("pull"), F.sum(curvature).alias("size"), F.sum(pull * pull).alias("squares")
+        F.sum(pull).alias("pull"),
+        F.sum(curvature).alias("size"),
+        F.sum(pull * pull).alias("squares"),
     )
     pull, size = F.col("pull"), F.col("size")
     stored, strategy, seen = measure(
         sums, between=F.sum(F.try_divide(pull * pull, size)), size=F.sum(size), all=F.sum("squares")
     )
     between, free = seen["between"] or 0.0, seen["size"] - seen["rows"]
-    noise = 1.0 if logistic else max(seen["all"] - between, 0.0) / free if free else between
+    # Without two rows of one value, all differences count as noise.
+    within = max(seen["all"] - between, 0.0) / free if free > 0 else between
+    noise = 1.0 if logistic else within
     excess = between - noise * seen["rows"]
     effect = pull / (size + noise * seen["size"] / excess) if excess > 0 else F.lit(0.0)
     return Measured(stored.select(name, effect.alias(f"{name}_effect")), strategy, seen)

@@ -50,7 +50,9 @@ def back_test(values: DataFrame, last_known_year: int, years_ahead: int) -> tupl
     return _DISCOUNTS[line], penalty
 
 
-def _horizons(values: DataFrame, origin: int, years_ahead: int, discounts: Sequence[float]) -> DataFrame:
+def _horizons(
+    values: DataFrame, origin: int, years_ahead: int, discounts: Sequence[float]
+) -> DataFrame:
     """One row per series and `step` after `origin`, with the sums of one line per discount."""
     time = F.col("year") - origin
     value = F.when(time <= 0, F.col("value"))

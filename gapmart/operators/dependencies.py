@@ -30,6 +30,10 @@ _KEY_SLACK = 0.02
 _SCREENED_ROWS = 1000
 _SCREENED_PER_VALUE = 200
 
+# By chance, a sample may have so many times the tolerated exceptions, and so many more.
+_SAMPLING_MARGIN = 1.25
+_SAMPLING_SLACK = 3
+
 
 @dataclass(frozen=True)
 class Dependency:
@@ -167,7 +171,8 @@ class _Search:
         for rule, determinant in enumerate(self._determinants):
             steps, changed = seen.get(rule, (0, [0] * len(self._columns)))
             for place, (name, variety) in enumerate(zip(self._columns, self._variety)):
-                allowed = 2.5 * self._tolerance * steps * variety + 6 if len(determinant) == 1 else 0
+                exceptions = _SAMPLING_MARGIN * self._tolerance * steps * variety + _SAMPLING_SLACK
+                allowed = 2 * exceptions if len(determinant) == 1 else 0
                 if variety and name not in determinant and changed[place] <= allowed:
                     candidates[rule].append(place)
         return candidates

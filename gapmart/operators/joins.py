@@ -164,8 +164,8 @@ def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """
     most_pieces = _shuffle_partitions(df) * _PIECES_PER_PARTITION
     piece = max(df.count() / most_pieces, _SMALLEST_PIECE_ROWS)
-    keys = df.select(_key_hash(df, on).alias("_hot_key"))
-    sampled = keys.sample(_SAMPLED_ROWS_PER_PIECE / piece, seed=0).groupBy("_hot_key")
+    sample = df.sample(_SAMPLED_ROWS_PER_PIECE / piece, seed=0)
+    sampled = sample.groupBy(_key_hash(df, on).alias("_hot_key"))
     pieces = sampled.agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))
     hot, seen = checkpoint_with(pieces.where(F.col("_salts") > 1), keys=F.count("*"))
     return hot if seen["keys"] else None

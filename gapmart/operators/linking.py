@@ -50,7 +50,7 @@ def component_roots(links: DataFrame) -> Measured:
     # Steps are staged: a checkpoint keeps its size estimate, whose digits double with every join.
     remaining, forests = measure(links, stage), []
     while not forests or remaining.totals["rows"]:
-        hung = remaining.table.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+        hung = remaining.table.groupBy("high").agg(F.min("low")).toDF("node", "parent")
         forests.append(_flatten(hung))
         moved = climb(climb(remaining.table, forests[-1], "high"), forests[-1], "low")
         remaining = measure(ordered_links(moved, "high", "low"), stage)

@@ -93,10 +93,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Spark's `corr` fails on a constant column in ANSI mode.
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = (
-        points.join(F.broadcast(scales), "id")
-        .groupBy("id")
-        .agg(F.count("*").alias("rows"), F.when(both_vary, finite(correlation)).alias("correlation"))
+    scaled = points.join(F.broadcast(scales), "id")
+    found = scaled.groupBy("id").agg(
+        F.count("*").alias("rows"), F.when(both_vary, finite(correlation)).alias("correlation")
     )
     names = F.lit(list(columns))
     pair = F.col("id").cast("int")

@@ -119,7 +119,8 @@ def enrolment_fact(
     """
     store = TableStore(spark, out_dir)
     own = tuple(filter(store.has, ("year", "field")))
-    others = {n: read_stored_dimension(spark, data_dir, n) for n in ("year", "field") if n not in own}
+    absent = {"year", "field"} - set(own)
+    others = {name: read_stored_dimension(spark, data_dir, name) for name in absent}
     totals = _checked_totals(read_table(spark, data_dir, "enrolments"), store, strict)
 
     def build(*stored: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _steps(years: DataFrame) -> list[list[int]]:
 def _fact_parts(store: TableStore) -> list[str]:
     if not store.has("loaded_years"):
         return []
-    return [name for (name,) in store.read("loaded_years").select("fact_table").distinct().collect()]
+    return sorted({row.fact_table for row in store.read("loaded_years").collect()})
 
 
 def _load_years(store: TableStore, rows: DataFrame, blocklist: DataFrame) -> None:
@@ -115,14 +115,16 @@ def _load_years(store: TableStore, rows: DataFrame, blocklist: DataFrame) -> Non
         return store.write(label, grown_dimension(known, combinations, label, "report_year"))
 
     keyed = clean_statements(rows, blocklist)
-    for label, dimension in zip(labels, in_parallel(store.spark, *[partial(grow, n) for n in labels])):
+    dimensions = in_parallel(store.spark, *[partial(grow, label) for label in labels])
+    for label, dimension in zip(labels, dimensions):
         keyed = balanced_lookup(keyed, dimension, [label], keys_from=rows).drop(label)
     keyed = sequential_ids(keyed, ["report_year", "line_no"], "position")
     companies = extend_dimension(stored("company", keyed), keyed, _MEMBER, "company_id", "position")
     keyed = balanced_lookup(keyed, store.write("company", companies.drop("is_new")), _MEMBER)
 
     parts = _fact_parts(store)
-    first_id, part = 1 + sum(store.receipt(p)["rows"] for p in parts), f"metric_fact_{len(parts) + 1}"
+    first_id = 1 + sum(store.receipt(earlier)["rows"] for earlier in parts)
+    part = f"metric_fact_{len(parts) + 1}"
     store.write(part, history.dated_fact(checkpoint(keyed), first_id), history.FACT_KEYS)
     loaded = combinations.select("report_year", F.lit(part).alias("fact_table")).distinct()
     store.write("loaded_years", loaded.union(store.read("loaded_years")) if parts else loaded)

@@ -6,7 +6,8 @@ WITH totals AS (
 ), years AS (
     SELECT * FROM ${stored_years}
     UNION ALL
-    SELECT year, (SELECT coalesce(max(year_id), 0) FROM year_lookup) + row_number() OVER (ORDER BY year)
+    SELECT year, (SELECT coalesce(max(year_id), 0) FROM year_lookup)
+        + row_number() OVER (ORDER BY year)
     FROM (SELECT year FROM totals EXCEPT SELECT year_value FROM year_lookup)
 ), fields AS (
     SELECT field, min(field_id) AS field_id FROM field_lookup GROUP BY field

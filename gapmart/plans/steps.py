@@ -44,8 +44,8 @@ def write_tables(store: TableStore, steps: Mapping[str, Step]) -> None:
         inputs = [drafts[t].result() if t in steps else store.version(t) for t in step.needs]
         table = step.build(*[version.rows for version in inputs])
         keys = foreign_keys(table.drop(*step.copied))
-        dimensions = {version.name: version.number for version in inputs}
-        return store.draft(name, table, keys, {d: n for d, n in dimensions.items() if f"{d}_id" in keys})
+        dimensions = {used.name: used.number for used in inputs if f"{used.name}_id" in keys}
+        return store.draft(name, table, keys, dimensions)
 
     def finish(name: str) -> Version:
         version = drafts[name].result()

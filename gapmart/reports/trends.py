@@ -1,11 +1,11 @@
-"""How women's shares move from year to year. Both reports take one statement per company and year."""
+"""How women's shares move from year to year, from one statement per company and year."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def company_trend(statements: DataFrame) -> DataFrame:
-    """Each statement's three shares, and their change in points since the company's previous one."""
+    """Each statement's three shares, and their change in points since the company's last one."""
     in_time = Window.partitionBy("company").orderBy("report_year")
     levels = ("workforce", "management", "board")
     changes = [F.col(f"{level}_pct") - F.lag(f"{level}_pct").over(in_time) for level in levels]

@@ -157,11 +157,11 @@ class TableStore:
         return self._folder(name, self._required(name))
 
     def export_location(self, name: str) -> str:
-        """The folder that always holds the latest CSV files of an exported table, and only those."""
+        """The folder that always holds an exported table's latest CSV files, and only those."""
         return f"{self.root}/{name}/csv"
 
     def receipt(self, name: str) -> dict:
-        """The `rows`, `unmapped` foreign keys, `dimensions` and `schema` of the table as written."""
+        """The table's `rows`, `unmapped` foreign keys, `dimensions` and `schema` as written."""
         return self._receipt_in(self.location(name))
 
     def pointing_to(self, dimension: str) -> set[str]:

@@ -38,7 +38,8 @@ def dated_fact(keyed: DataFrame, first_id: int = 1) -> DataFrame:
     has = {f"before_{metric}": F.isnotnull(metric).cast("bigint") for metric in METRICS}
     counted, _ = running_totals(keyed, ["position"], has)
     years = keyed.groupBy("report_year").agg(*[F.count(metric).alias(metric) for metric in METRICS])
-    years, _ = running_totals(checkpoint(years), ["report_year"], dict(zip(has, map(F.col, METRICS))))
+    figures = dict(zip(has, map(F.col, METRICS)))
+    years, _ = running_totals(checkpoint(years), ["report_year"], figures)
 
     # A figure follows the earlier years, and its own year's earlier metrics and earlier statements.
     start, offsets = sum(map(F.col, has), F.lit(first_id)), []
@@ -51,7 +52,8 @@ def dated_fact(keyed: DataFrame, first_id: int = 1) -> DataFrame:
         for place, (metric, earlier) in enumerate(zip(METRICS, has))
     ]
     ids = ["line_no", "report_year", *FACT_KEYS]
-    long = balanced_lookup(counted, starts, ["report_year"], keys_from=keyed).select(*ids, as_rows(cells))
+    placed = balanced_lookup(counted, starts, ["report_year"], keys_from=keyed)
+    long = placed.select(*ids, as_rows(cells))
     return long.dropna(subset="value").select("fact_id", *ids, "metric", "value")
 
 
@@ -75,7 +77,8 @@ def merge_versions(statements: DataFrame, stored: DataFrame | None = None) -> Da
     if stored is not None:
         spans = spans.unionByName(stored)
 
-    in_time, place = Window.partitionBy("company").orderBy("valid_from"), F.struct("sector", "region")
+    in_time = Window.partitionBy("company").orderBy("valid_from")
+    place = F.struct("sector", "region")
     moved = spans.withColumn("moved", ~place.eqNullSafe(F.lag(place).over(in_time)))
     versions = (
         moved.withColumn("run", F.count_if("moved").over(in_time))
@@ -90,5 +93,6 @@ def merge_versions(statements: DataFrame, stored: DataFrame | None = None) -> Da
     )
     versions, seen = checkpoint_with(versions.select(*VERSION_COLUMNS), highest=F.max("version_id"))
     added = versions.where(F.isnull("version_id")).drop("version_id")
-    added = sequential_ids(added, ["valid_from", "company"], "version_id", (seen["highest"] or 0) + 1)
+    first_id = (seen["highest"] or 0) + 1
+    added = sequential_ids(added, ["valid_from", "company"], "version_id", first_id)
     return versions.dropna(subset="version_id").unionByName(added)

@@ -153,7 +153,8 @@ class TotalledTable(UpsertedTable):
         if totals is None or totals.where(F.col("batch") == batch).isEmpty():
             signed = changes.withColumn("sign", F.lit(1))
             if store.has(self.name):
-                old = super().read().join(measured(changes.select(*self.key)), self.key, "left_semi")
+                changed = measured(changes.select(*self.key))
+                old = super().read().join(changed, self.key, "left_semi")
                 signed = signed.unionByName(old.withColumn("sign", F.lit(-1)))
             adjusted = self.adjust(None if totals is None else totals.drop("batch"), signed)
             totals = store.write(name, adjusted.withColumn("batch", F.lit(batch)))

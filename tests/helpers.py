@@ -27,7 +27,9 @@ AS_IF_LARGE = {
 }
 
 # Nothing but the library's own salting spreads a hot key under these.
-UNAIDED = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+UNAIDED = {
+    **AS_IF_LARGE, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"
+}
 
 
 @contextmanager

@@ -16,7 +16,9 @@ def filings(folder, columns: str, rows: list[tuple]) -> str:
 
 
 def test_a_return_to_an_earlier_sector_starts_a_new_version(spark, tmp_path):
-    moves = [("A", 2017, "X"), ("A", 2019, "X"), ("A", 2021, None), ("A", 2022, "X"), ("B", 2021, "X")]
+    moves = [
+        ("A", 2017, "X"), ("A", 2019, "X"), ("A", 2021, None), ("A", 2022, "X"), ("B", 2021, "X")
+    ]
     assert rows_of(history.company_versions(spark, filings(tmp_path, "sector", moves))) == [
         (1, "A", "X", None, 2017, 2020, 2019, 2),
         (2, "A", None, None, 2021, 2021, 2021, 1),

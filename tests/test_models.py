@@ -87,7 +87,8 @@ def test_a_very_unlikely_reporter_keeps_its_full_weight(spark, tmp_path):
         for listed, figure, every in [("yes", "100", 2), ("no", "80", 200)]
         for number in range(20_000)
     ]
-    (row,) = estimates.pay_selection_bias(spark, write_inputs(tmp_path, disclosures=statements)).collect()
+    data_dir = write_inputs(tmp_path, disclosures=statements)
+    (row,) = estimates.pay_selection_bias(spark, data_dir).collect()
     assert row.adjusted_mean == pytest.approx(90, abs=0.7)
 
 
@@ -197,7 +198,8 @@ def test_effects_along_a_chain_of_two_thousand_institutions(spark, tmp_path):
         for place, course in chain + core
         for sex, students in [("F", rng.randint(1, 50)), ("M", rng.randint(1, 50))]
     ]
-    fit = estimates.institution_course_effects(spark, write_inputs(tmp_path, enrolments=rows)).toPandas()
+    data_dir = write_inputs(tmp_path, enrolments=rows)
+    fit = estimates.institution_course_effects(spark, data_dir).toPandas()
     on_chain = fit.institution.astype(int) >= 6
     assert (fit.fitted_share - fit.women_share)[on_chain].abs().max() <= 0.001
     assert np.abs(best_shares(fit[~on_chain]) - fit.fitted_share[~on_chain]).max() <= 0.001

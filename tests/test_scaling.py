@@ -92,7 +92,9 @@ def test_pinned_rows_are_spread_once_and_never_shuffled_again(spark, hot_rows):
         assert join(names).count() == 30_000 and unevenness(join(names)) < 3
 
 
-def test_a_loaded_fact_is_read_without_a_join_and_exported_without_copies(spark, odd_data, tmp_path):
+def test_a_loaded_fact_is_read_without_a_join_and_exported_without_copies(
+    spark, odd_data, tmp_path
+):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(disclosure_star.disclosure_star_load(spark, odd_data, tmp_path))
     assert "FileScan parquet" in plan and not re.search("Exchange|Join", plan)

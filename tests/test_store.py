@@ -45,7 +45,9 @@ def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
     for rows in (2, 3):
         store.write("numbers", spark.range(rows))
     store.retire_own("numbers")
-    assert sorted(folder.name for folder in (tmp_path / "numbers").iterdir()) == ["v000001", "v000003"]
+    assert sorted(folder.name for folder in (tmp_path / "numbers").iterdir()) == [
+        "v000001", "v000003"
+    ]
 
 
 def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path):

@@ -113,7 +113,9 @@ def test_a_few_revisions_do_not_rewrite_the_whole_table(spark, tmp_path):
 
 def add_statements(arrivals: Arrivals, file: str, **statement) -> None:
     row = {"line_no": 10**18 + len(file), "company": "Solo", "sector": "Solo", **statement}
-    pq.write_table(arrow_table("disclosures", [row]), arrivals.data_dir / "disclosures.parquet" / file)
+    pq.write_table(
+        arrow_table("disclosures", [row]), arrivals.data_dir / "disclosures.parquet" / file
+    )
 
 
 def test_a_small_file_is_ingested_without_reading_the_history(spark, tmp_path):
@@ -123,11 +125,13 @@ def test_a_small_file_is_ingested_without_reading_the_history(spark, tmp_path):
     for file in (arrivals.data_dir / "disclosures.parquet").iterdir():
         file.write_text("corrupted for the test, so that reading it again would fail")
     add_statements(arrivals, "new.parquet", men="1", women="2")
-    assert jobs.stream_metric_ingest(spark, arrivals.data_dir, tmp_path / "out").count() == before + 2
+    after = jobs.stream_metric_ingest(spark, arrivals.data_dir, tmp_path / "out").count()
+    assert after == before + 2
 
 
 def test_a_refiling_emits_one_company_and_leaves_no_rounding_error(spark, tmp_path):
-    arrivals, store = Arrivals(tmp_path / "data", "disclosures"), TableStore(spark, tmp_path / "out")
+    arrivals = Arrivals(tmp_path / "data", "disclosures")
+    store = TableStore(spark, tmp_path / "out")
     arrivals.deliver(0, 1, 2, 3)
     add_statements(arrivals, "a.parquet", company="Other", women="0.25")
     add_statements(arrivals, "ab.parquet", women="1e300")
@@ -141,7 +145,8 @@ def test_a_refiling_emits_one_company_and_leaves_no_rounding_error(spark, tmp_pa
 
 
 def test_a_revision_is_held_in_one_state_and_a_run_leaves_one_version(spark, tmp_path):
-    arrivals, store = Arrivals(tmp_path / "data", "indicator_revisions"), TableStore(spark, tmp_path)
+    arrivals = Arrivals(tmp_path / "data", "indicator_revisions")
+    store = TableStore(spark, tmp_path)
     arrivals.deliver(0, 1, 2)
     jobs.stream_observation_upsert(spark, arrivals.data_dir, store.root, files_per_batch=1)
     states = (tmp_path / "_progress" / "current_observations" / "state").glob("[0-9]*")

@@ -14,7 +14,9 @@ def extracts(folder, years: list[int], companies: dict[str, str]) -> str:
         folder,
         enrolments=[{**total, "academic_year": str(year)} for year in years],
         indicators=[{"series_key": "A,EMP,Y,P,XA", "y2015": "7 "}],
-        disclosures=[{"company": name, "sector": own, "men": "1"} for name, own in companies.items()],
+        disclosures=[
+            {"company": name, "sector": own, "men": "1"} for name, own in companies.items()
+        ],
     )
 
 

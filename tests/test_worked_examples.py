@@ -32,14 +32,16 @@ def test_correlations_survive_extreme_magnitudes(spark, tmp_path, exponent):
 
 def test_an_import_stores_a_missing_year_cell_as_null(spark, tmp_path):
     lines = table("line_text", ("key\t2019\t2020",), ("A,B\t\t4",), file_name="series.tsv")
-    deliveries.import_deliveries(spark, write_inputs(tmp_path, indicator_lines=lines), tmp_path / "out")
+    data_dir = write_inputs(tmp_path, indicator_lines=lines)
+    deliveries.import_deliveries(spark, data_dir, tmp_path / "out")
     stored = TableStore(spark, tmp_path / "out").read("indicators")
     assert rows_of(stored, "y2019", "y2020") == [(None, "4")]
 
 
 def test_the_star_credits_a_figure_to_every_namesake(spark, tmp_path):
     statements = table("company sector women men", ("A", "X", "1", "2"), ("A", "Y", "10", "20"))
-    check = disclosure_star.star_headcount_check(spark, write_inputs(tmp_path, disclosures=statements))
+    data_dir = write_inputs(tmp_path, disclosures=statements)
+    check = disclosure_star.star_headcount_check(spark, data_dir)
     assert rows_of(check) == [("X", 1, 2, 1, 11, 22), ("Y", 10, 20, 1, 11, 22)]
 
 
@@ -61,8 +63,11 @@ def test_totals_are_reconciled_with_the_institutions(spark, tmp_path):
 
 def test_shares_by_degree_level_are_set_against_first_degrees(spark, tmp_path):
     rows = [("first", "F", 3), ("first", "M", 1), ("doctoral", "F", 1), ("doctoral", "M", 3)]
-    enrolments = table("degree_level sex students", *rows, institution=TOTAL, academic_year="2020", field="Law")
-    assert rows_of(reports.degree_level_share(spark, write_inputs(tmp_path, enrolments=enrolments))) == [
+    enrolments = table(
+        "degree_level sex students", *rows, institution=TOTAL, academic_year="2020", field="Law"
+    )
+    data_dir = write_inputs(tmp_path, enrolments=enrolments)
+    assert rows_of(reports.degree_level_share(spark, data_dir)) == [
         ("Law", 2020, "doctoral", 1, 3, 0.25, -0.5),
         ("Law", 2020, "first", 3, 1, 0.75, 0.0),
     ]
@@ -85,7 +90,8 @@ def test_a_value_on_the_fence_is_no_outlier(spark, tmp_path):
 def test_the_cube_tells_a_null_region_from_a_subtotal(spark, tmp_path):
     rows = [("North", "1", "40"), (None, "2", "20")]
     statements = table("region women board_pct", *rows, company="A", sector="X")
-    assert rows_of(reports.workforce_cube(spark, write_inputs(tmp_path, disclosures=statements))) == [
+    data_dir = write_inputs(tmp_path, disclosures=statements)
+    assert rows_of(reports.workforce_cube(spark, data_dir)) == [
         ("all", None, None, 2, 1, 3, None, 30, None),
         ("region", None, "North", 1, 1, 1, None, 40, None),
         ("region", None, None, 1, 1, 2, None, 20, None),
