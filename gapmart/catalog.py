@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,14 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every function of the job modules that starts with the parameters `spark, data_dir`."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every function of the modules that starts with the parameters `spark, data_dir`."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
 from gapmart.catalog import Job, all_jobs
@@ -26,9 +26,10 @@ _SHARED_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if it stopped on a missing input or in strict mode."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, shown = options.pop("job"), options.pop("show")
     save_to, save_as = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     try:
-        result = all_jobs()[name](spark, **options)
+        result = jobs[name](spark, **options)
     except GapmartError as error:
         print(f"{name} stopped: {error}", file=sys.stderr)
         return 1
@@ -47,10 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gapmart", description="Load, check and report gender gaps.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
