@@ -48,7 +48,10 @@ def self_labelled(page: list[Block]) -> Example | None:
         return 1 if block.path & marks("p h1 h2 h3") and block.link_share < 0.5 else UNLABELLED
 
     labels = [label(block) for block in page]
-    return (page, labels) if 1 in labels else None
+    # Teasers and comments are often marked as articles too, but have no headline and little text.
+    inside = [block for block, own in zip(page, labels) if own == 1]
+    is_bulk = 2 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in page)
+    return (page, labels) if is_bulk or any(block.path & marks("h1") for block in inside) else None
 
 
 def redesigned(texts: Sequence[str], count: int) -> list[Example]:
@@ -68,7 +71,8 @@ class _Designer:
 
     def __init__(self, texts: Sequence[str], seed: int):
         self._texts, self._random = texts, random.Random(seed)
-        self._tag_rate, self._hint_rate = self._random.choice(
+        self._pick = self._random.choice
+        self._tag_rate, self._hint_rate = self._pick(
             [(1, 0.9), (0.6, 0.7), (0, 1), (0, 0.7), (1, 0), (0, 0), (0, 0)]
         )
 
@@ -76,44 +80,47 @@ class _Designer:
         middle = self._some(0.12, "menu", "advert") + self._article()
         middle += self._some(0.2, "form", "sidebar", "advert") + self._some(0.5, "comments")
         if self._chance(0.4):
-            middle = self._element("main" if self._chance(self._tag_rate) else "div", middle, "content")
+            tag = "main" if self._chance(self._tag_rate) else "div"
+            middle = self._element(tag, middle, "content")
         middle = self._some(0.25, "sidebar") + middle + self._some(0.4, "sidebar")
         if self._chance(0.4):
-            middle = self._element("div", middle)
+            # A wrapper is sometimes named after the sidebar that it makes room for.
+            middle = self._element("div", middle, "sidebar" * self._chance(0.1))
         elif self._chance(0.1):
             middle = f"<table><tr><td>{self._furniture('menu')}<td>{middle}</table>"
-        top = self._some(0.25, "notice") + self._some(0.7, "header", "menu") + self._some(0.4, "advert")
-        body = top + middle + self._some(0.9, "footer") + self._some(0.15, "notice", "form")
-        return self._element(self._random.choice(["body"] * 20 + ["div"] * 9 + ["form"]), body)
+        top = self._some(0.25, "notice") + self._some(0.7, "header", "menu")
+        bottom = self._some(0.9, "footer") + self._some(0.15, "notice", "form")
+        body = top + self._some(0.4, "advert") + middle + bottom
+        return self._element(self._pick(["body"] * 20 + ["div"] * 9 + ["form"]), body)
 
     def _article(self) -> str:
         title = self._element("h1", _ARTICLE_TAG + self._phrase(12)) if self._chance(0.85) else ""
-        if self._chance(0.2 * self._tag_rate):
-            title = self._element("header", title, "header")
-        parts = [self._passage() for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 14]))]
-        for _ in range(self._random.choice([0, 0, 0, 1, 2])):
-            kind = self._random.choice([kind for kind in HINTS if kind not in ("content", "header")])
+        if self._chance(0.2):
+            title = self._region("header", title)
+        parts = [self._passage() for _ in range(self._pick([1, 1, 2, 3, 5, 8, 14]))]
+        for _ in range(self._pick([0, 0, 0, 1, 2])):
+            kind = self._pick([kind for kind in HINTS if kind not in ("content", "header")])
             parts.insert(self._random.randint(1, len(parts)), self._furniture(kind))
         body = "".join(parts)
         if self._chance(0.3):
-            body = self._element(self._random.choice(["div", "section"]), body, "content")
+            body = self._element(self._pick(["div", "section"]), body, "content")
         return self._region("content", title + body)
 
     def _passage(self) -> str:
-        kind = self._random.choice(["p"] * 14 + ["div", "heading", "heading", "list", "quote", "table"])
+        kind = self._pick(["p"] * 14 + ["div", "heading", "heading", "list", "quote", "table"])
         text = _ARTICLE_TAG + self._paragraph()
         if self._chance(0.15):
             text += f" {self._link(4)} {self._paragraph()}"
         items = [_ARTICLE_TAG + self._phrase(14) for _ in range(self._random.randint(2, 5))]
         if kind == "heading":
-            headed = self._element(self._random.choice(["h2", "h3"]), items[0]) + f"<p>{text}</p>"
+            headed = self._element(self._pick(["h2", "h3"]), items[0]) + f"<p>{text}</p>"
             return self._element("section", headed) if self._chance(0.3) else headed
         if kind == "list":
-            return self._element(self._random.choice(["ul", "ol"]), "<li>" + "<li>".join(items))
+            return self._element(self._pick(["ul", "ol"]), "<li>" + "<li>".join(items))
         if kind == "table":
             return self._element("table", "".join(f"<tr><td>{item}<td>{item}" for item in items))
         if kind == "quote":
-            return self._random.choice(
+            return self._pick(
                 ["<blockquote>{}</blockquote>", "<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]
             ).format(text)
         if self._chance(0.08):
@@ -121,20 +128,23 @@ class _Designer:
         return self._element(kind, text)
 
     def _furniture(self, kind: str) -> str:
-        pick = self._random.choice
+        pick = self._pick
         links = [self._link(pick([1, 3, 9])) for _ in range(self._random.randint(2, 6))]
         menu = pick(["<ul><li>" + "<li>".join(links) + "</ul>"] * 2 + [" | ".join(links)])
         label = pick(_WORDING[kind]) if kind in _WORDING and self._chance(0.4) else self._phrase(4)
         heading = pick([f"<h2>{label}</h2>", f"<h3>{label}</h3>", ""])
         words = self._phrase(25)
-        blurb = pick([words, f"<p>{words}</p>", f"{label} {words} {links[0]}", f"<p>{words} {links[0]}"])
+        linked = f"{words} {links[0]}"
+        blurb = pick([words, f"<p>{words}</p>", f"{label} {linked}", f"<p>{linked}</p>"])
         if kind == "menu":
             body = menu
         elif kind == "header":
-            body = self._element(pick(["div", "p", "h1"]), pick([label, links[0]])) + pick(["", menu])
+            body = self._element(pick(["div", "p", "h1"]), pick([label, links[0]]))
+            body += pick(["", menu])
         elif kind == "sidebar":
             teaser = self._region("content", f"<h3>{links[0]}</h3>{blurb}")
-            body = heading + pick([menu, menu, teaser * 2, f"<p>{self._paragraph()}</p>{menu}", blurb])
+            about = f"<p>{self._paragraph()}</p>"
+            body = heading + pick([menu, menu, teaser * 2, about + menu, about, blurb])
         elif kind == "comments":
             body = heading + "".join(self._comment() for _ in range(self._random.randint(1, 6)))
         elif kind == "footer":
@@ -144,7 +154,7 @@ class _Designer:
         return self._region(kind, body)
 
     def _comment(self) -> str:
-        author = self._element("div", self._random.choice([self._link(2), self._phrase(3)]))
+        author = self._element("div", self._pick([self._link(2), self._phrase(3)]))
         said = self._element("p", self._paragraph())
         if self._chance(0.3):
             said = self._element("div", said, "content")
@@ -160,18 +170,18 @@ class _Designer:
         return self._element(tag, body, kind * (tag in ("div", "section") or self._chance(0.3)))
 
     def _element(self, tag: str, body: str, hint: str = "") -> str:
-        name = self._random.choice(HINTS[hint].split()) if hint and self._chance(self._hint_rate) else ""
+        name = self._pick(HINTS[hint].split()) if hint and self._chance(self._hint_rate) else ""
         return f'<{tag} class="{name}">{body}</{tag}>'
 
     def _some(self, rate: float, *kinds: str) -> str:
         return "".join(self._furniture(kind) for kind in kinds if self._chance(rate))
 
     def _paragraph(self) -> str:
-        return html.escape(self._random.choice(self._texts))
+        return html.escape(self._pick(self._texts))
 
     def _phrase(self, most_words: int) -> str:
         count = self._random.randint(1, most_words)
-        return html.escape(" ".join(self._random.choice(self._texts).split(" ", count)[:count]))
+        return html.escape(" ".join(self._pick(self._texts).split(" ", count)[:count]))
 
     def _link(self, most_words: int) -> str:
         return f"<a>{self._phrase(most_words)}</a>"
