@@ -1,9 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the
-stage before it kept. Each passes on the columns it is given, whatever their names, and gives no rows
-for no rows. A null text counts as empty and stays null. Rows that share a `doc_id` are one document
-to the filters, and stay or go together.
+stage before it kept. Each passes on the columns it is given, whatever their names, and gives no
+rows for no rows. A null text counts as empty and stays null. Rows that share a `doc_id` are one
+document to the filters, and stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, handing over through Parquet on shared storage."""
+    """Apply the stages to the folder's documents, handing over through shared Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (step for _, step in STAGES)
     with scratch_space(spark) as keep:

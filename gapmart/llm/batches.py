@@ -13,7 +13,8 @@ PIECE_BYTES = 2 << 20
 _FOLD = bytes(SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
 
 # The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):

@@ -122,11 +122,15 @@ def _accumulate(
     """
     carried = {name: f"carried_{name}" for name in values}
     blocks = turns.groupBy(*_BLOCK).agg(*[total(v).alias(name) for name, v in values.items()])
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_conversation = Window.partitionBy("conv_id").orderBy("block")
+    earlier = in_conversation.rowsBetween(Window.unboundedPreceding, -1)
     carries = blocks.select(*_BLOCK, *[total(n).over(earlier).alias(c) for n, c in carried.items()])
     joined = lookup(turns, measured(carries.dropna(subset=list(carried.values()))), _BLOCK)
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("turn", *_LANES)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {n: combine(total(v).over(so_far), F.zeroifnull(carried[n])) for n, v in values.items()}
+    totals = {
+        name: combine(total(value).over(so_far), F.zeroifnull(carried[name]))
+        for name, value in values.items()
+    }
     return checkpoint(joined.withColumns(totals).drop(*carried.values()))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.batches import SPACE, pieces
 from gapmart.llm.expressions import let
+from gapmart.operators.reshape import record
 
 # An automaton takes some 60 bytes of memory for each byte of benchmark text.
 MAX_AUTOMATON_TEXT_BYTES = 4 << 20
@@ -59,12 +60,14 @@ def find_benchmark_passages(
     Other columns are ignored.
     """
     texts = F.explode(F.array(*item_columns)).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), texts)
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / max_automaton_text_bytes)
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
 
-    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
+    text_key = F.xxhash64("text").alias("text_key")
+    keyed = docs.select(F.col("doc_id").cast("bigint"), text_key, "text")
     scans = [
         _scan(keyed, _Matcher(items.where(part_of == part).collect(), window))
         for part in range(parts)
@@ -150,14 +153,13 @@ def _merged(scans: list[DataFrame]) -> DataFrame:
     )
 
     def edges(word: str, place: str) -> Column:
-        pairs = F.transform("spans", lambda s: F.struct(s[word].alias("word"), s[place].alias("at")))
-        return F.sort_array(pairs)
+        return F.sort_array(F.transform("spans", lambda s: record(word=s[word], at=s[place])))
 
     def united(both: Column) -> Column:
         # With starts and ends sorted apart, the union has a gap where a start follows the last end.
         starts, ends = both[0], both[1]
         opening = F.filter(starts, lambda s, i: (i == 0) | (s.word > F.get(ends, i - 1).word))
-        closing = F.filter(ends, lambda e, i: F.nvl(F.get(starts, i + 1).word > e.word, F.lit(True)))
+        closing = F.filter(ends, lambda e, i: F.nvl(F.get(starts, i + 1).word, e.word + 1) > e.word)
         return F.zip_with(opening, closing, _span)
 
     spans = let(F.array(edges("first_word", "start"), edges("end_word", "end")), united)
@@ -165,8 +167,7 @@ def _merged(scans: list[DataFrame]) -> DataFrame:
 
 
 def _span(opening: Column, closing: Column) -> Column:
-    values = (opening.word, closing.word, opening.at, closing.at)
-    return F.struct(*[value.alias(name) for name, value in zip(_SPAN_FIELDS, values)])
+    return record(first_word=opening.word, end_word=closing.word, start=opening.at, end=closing.at)
 
 
 def _normalised(text: bytes) -> str:

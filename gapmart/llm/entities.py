@@ -26,7 +26,7 @@ GIVEN_NAMES = {
 }
 
 # Forms of address in English, German, French, Spanish and Italian.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Sig Signora".split()
+_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Signor Signora".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
@@ -47,7 +47,8 @@ _NUMBERS = {
 KINDS = ("email", *_NUMBERS, "name")
 DIGIT_KINDS = ("account", "card", "national_id", "phone")
 
-_IDENTIFIER = rf"{_EMAIL}|(?=[\d+(A-Z])(?<![\dA-Za-z])(?:{'|'.join(_NUMBERS.values())})(?![\dA-Za-z])"
+_ANY_NUMBER = "|".join(_NUMBERS.values())
+_IDENTIFIER = rf"{_EMAIL}|(?=[\d+(A-Z])(?<![\dA-Za-z])(?:{_ANY_NUMBER})(?![\dA-Za-z])"
 
 _NAME_WORD = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?!\p{L})"
 _ANY_GIVEN_NAME = "|".join(name.title() for names in GIVEN_NAMES.values() for name in names)

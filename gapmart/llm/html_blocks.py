@@ -11,8 +11,8 @@ from gapmart.llm.batches import hashed_words
 
 # Elements of the HTML standard that run inside a line, have no content, or hold no readable text.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s "
+    "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREADABLE = "script|style|title|textarea|noscript|template|svg|iframe|select"

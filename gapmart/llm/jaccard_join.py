@@ -131,7 +131,8 @@ class _PrefixIndex:
 
         copies = signed.where(linkable).groupBy("set_key", "group_key")
         sets = keep(copies.agg(F.min("doc_id").alias("member"), F.count("*").alias("copies")))
-        groups = sets.groupBy("group_key").agg(F.min("member").alias("group"), F.count("*").alias("n"))
+        leader = F.min("member").alias("group")
+        groups = sets.groupBy("group_key").agg(leader, F.count("*").alias("n"))
         grouped = balanced_lookup(sets, groups.where(F.col("n") > 1), ["group_key"])
         group = F.coalesce("group", "member").alias("group")
         self.members = keep(grouped.select("set_key", "member", "copies", group))
@@ -196,8 +197,8 @@ class _PrefixIndex:
         shingles as their bitmaps do in bits.
         """
         ours, theirs = F.col("ours"), F.col("theirs")
-        differing = _differing_bits(ours.bitmap, theirs.bitmap)
-        may_link = (100 + self._percent) * differing <= (100 - self._percent) * (ours.size + theirs.size)
+        differing, total = _differing_bits(ours.bitmap, theirs.bitmap), ours.size + theirs.size
+        may_link = (100 + self._percent) * differing <= (100 - self._percent) * total
         if not pairs.isEmpty():
             compared = _side_by_side(pairs, self._keep(_with_roles(self._bitmaps, pairs)))
             pairs = self._keep(compared.where(may_link).select("high", "low"))
@@ -227,14 +228,15 @@ class _PrefixIndex:
 
     def _postings(self, leaders: DataFrame) -> DataFrame:
         tokens = leaders.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
-        reach = F.expr(f"(size - place) * {100 + self._percent} DIV {self._percent} - size")
-        postings = tokens.select("token", F.col("doc_id").alias("group"), "size", reach.alias("reach"))
+        percent = self._percent
+        reach = F.expr(f"(size - place) * {100 + percent} DIV {percent} - size AS reach")
+        postings = tokens.select("token", F.col("doc_id").alias("group"), "size", reach)
         # Most tokens occur once, or too late in every prefix for the smaller set of a pair. A token
         # of level 0 is in no block twice, so its window is small.
         is_rare, holders = F.shiftright("token", _HASH_BITS) == 0, Window.partitionBy("token")
         is_early = F.bool_or(F.col("reach") >= F.col("size")).over(holders)
-        rare = postings.where(is_rare).withColumn("useful", (F.count("*").over(holders) > 1) & is_early)
-        shared = rare.where("useful").drop("useful")
+        is_useful = (F.count("*").over(holders) > 1) & is_early
+        shared = postings.where(is_rare).withColumn("keep", is_useful).where("keep").drop("keep")
         return shared.union(postings.where(~is_rare))
 
     def _signatures(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Score documents with a context-mixing language model that is learnt from the corpus.
 
-The model reads a text as its words, split at ASCII white space with A-Z in lower case, each followed
-by a space, and then a line feed that marks the end. Spark counts every byte window of every
-training text. The bit predictors are sums over those counts; the mixer learns online in shards of
-them, whose weights are then pooled. `context_mixing` has the arithmetic.
+The model reads a text as its words, split at ASCII white space with A-Z in lower case, each
+followed by a space, and then a line feed that marks the end. Spark counts every byte window of
+every training text. The bit predictors are sums over those counts; the mixer learns online in
+shards of them, whose weights are then pooled. `context_mixing` has the arithmetic.
 
 A unigram model over the same tokens is scored alongside, as a yardstick.
 """
@@ -46,6 +46,7 @@ from gapmart.llm.context_mixing import (
     starting_weights,
 )
 from gapmart.llm.unigrams import LOOKUP_SCHEMA, CommonWords, Unigrams, add_base_scores, count_words
+from gapmart.operators.reshape import pivot_sums
 from gapmart.operators.staging import scratch_space, stage
 
 _SHARD_WINDOWS = 250_000
@@ -103,12 +104,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         mixer, words = Mixer(counts.value, weights, bits), CommonWords(*common.value)
         for rows, texts in pieces(batches):
             n_bytes, n_bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            for run in _sections(texts):
-                np.add.at(n_bytes, run.owners, run.lengths)
-                np.add.at(n_bits, run.owners, code_lengths(mixer, run.windows, run.starts, run.lengths))
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_bits": n_bits, **words.look_up(texts)}
-            )
+            for windows, starts, lengths, owners in _sections(texts):
+                np.add.at(n_bytes, owners, lengths)
+                np.add.at(n_bits, owners, code_lengths(mixer, windows, starts, lengths))
+            costs = {"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_bits": n_bits}
+            yield pa.record_batch(costs | words.look_up(texts))
 
     schema = f"doc_id long, n_bytes long, n_bits double, {LOOKUP_SCHEMA}"
     scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
@@ -171,12 +171,13 @@ def _bit_counts(windows: DataFrame, buckets: int) -> np.ndarray:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves, places = half_bytes_and_buckets(batch["key"].to_numpy().view(np.uint64), buckets)
+            keys = batch["key"].to_numpy().view(np.uint64)
+            halves, places = half_bytes_and_buckets(keys, buckets)
             columns = np.broadcast_arrays(places, halves, batch["count"].to_numpy())
             yield pa.record_batch([c.ravel() for c in columns], ["bucket", "half", "count"])
 
     scale = F.least(F.lit(1.0), MAX_BUCKET_TOTAL / F.sum("count"))
-    sums = [F.sum(F.when(F.col("half") == h, F.col("count")).otherwise(0)) for h in range(HALF_BYTES)]
+    sums = pivot_sums("half", "count", {half: f"half{half}" for half in range(HALF_BYTES)})
     cells = windows.mapInArrow(spread, "bucket long, half long, count long")
     cells = cells.groupBy("bucket", "half").agg(F.sum("count").alias("count"))
     found = cells.groupBy("bucket").agg(*[F.ceil(n * scale).cast("int") for n in sums]).toArrow()

@@ -20,9 +20,9 @@ def train_classifier(
 ) -> Forest:
     """Fit the trees on at most `max_training_rows` labelled documents, chosen by a hash of the id.
 
-    `labels` has `doc_id` and `quality`. Only 0 and 1 are labels; of two for one id the lower counts.
-    Labels without a document are ignored, and an id with several rows is one example. Without any
-    example, the classifier scores everything 0.5.
+    `labels` has `doc_id` and `quality`. Only 0 and 1 are labels; of two for one id the lower
+    counts. Labels without a document are ignored, and an id with several rows is one example.
+    Without any example, the classifier scores everything 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")

@@ -71,10 +71,11 @@ class SecretLedger:
 
     def update(self, versions: DataFrame) -> int:
         """Scan the unseen pairs among the rules and the blobs of `text`; return how many."""
-        done = self._entries().groupBy("blob_id").agg(F.flatten(F.collect_set("rules")).alias("done"))
+        entries = self._entries().groupBy("blob_id")
+        done = entries.agg(F.flatten(F.collect_set("rules")).alias("done"))
         blobs = versions.select(_blob_id().alias("blob_id"), text_or_empty().alias("text"))
-        due = F.coalesce(F.array_except(self._versions, "done"), self._versions)
-        unseen = balanced_lookup(blobs, done, ["blob_id"]).select("blob_id", "text", due.alias("rules"))
+        due = F.coalesce(F.array_except(self._versions, "done"), self._versions).alias("rules")
+        unseen = balanced_lookup(blobs, done, ["blob_id"]).select("blob_id", "text", due)
         unseen = unseen.where(F.size("rules") > 0).dropDuplicates(["blob_id"])
 
         found = [
@@ -128,6 +129,7 @@ def _find(text: Column, rule: Rule) -> Column:
         ends = running_sums(F.zip_with(gaps, whole, lambda gap, it: F.length(gap) + F.length(it)))
         secrets = matches(text, rule.pattern, rule.group) if rule.group else whole
         found = F.zip_with(secrets, ends, finding)
-        return F.when(F.size(whole) > 0, F.filter(found, lambda f: f.end - f.start >= rule.min_length))
+        long_enough = F.filter(found, lambda own: own.end - own.start >= rule.min_length)
+        return F.when(F.size(whole) > 0, long_enough)
 
     return let(matches(text, rule.pattern), located)

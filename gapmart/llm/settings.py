@@ -38,5 +38,5 @@ def surrogate_secret(spark: SparkSession) -> str:
     """The key of the surrogates. The fallback is public, and so fit only for trial runs."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        _log.warning("%s is not set: anyone can test guesses against the surrogates", SECRET_SETTING)
+        _log.warning("%s is not set: surrogates can be reversed by guessing", SECRET_SETTING)
     return secret or "trial run"

@@ -60,11 +60,15 @@ _ALPHABETS = (
 )
 
 # Slavic, Nordic, Romance and Greek endings that show the gender of a name, and are kept.
-_NAME_ENDING = "(?<=...)(?:[oe]va?|sk[ia]|son|dóttir|[ao]|[ое]ва?|ина?|ск(?:ий|ая)|[ая]|[οηα]ς|ου|[ηα])$"
+_NAME_ENDING = (
+    "(?<=...)(?:[oe]va?|sk[ia]|son|dóttir|[ao]|[ое]ва?|ина?|ск(?:ий|ая)|[ая]|[οηα]ς|ου|[ηα])$"
+)
 _TOP_LEVEL_DOMAIN = r"\.[^.]+$"
 
 
-def replace_personal_data(docs: DataFrame, secret: str, kinds_column: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str, kinds_column: str | None = None
+) -> DataFrame:
     """The documents, with e-mail and IP addresses, names and identifying numbers replaced.
 
     Only `text` changes, and only inside mentions; a null text stays null. Every row is returned,
@@ -82,7 +86,8 @@ def replace_personal_data(docs: DataFrame, secret: str, kinds_column: str | None
         chosen = balanced_lookup(mentions, surrogates, ["kind", "entity"])
         change = F.struct("place", "kind", _spelt_like(F.col("mention")).alias("replacement"))
         changes = chosen.select(*keys, change.alias("change")).groupBy(*keys)
-        joined = attach(docs, keys, changes.agg(F.sort_array(F.collect_set("change")).alias("changes")))
+        in_order = F.sort_array(F.collect_set("change")).alias("changes")
+        joined = attach(docs, keys, changes.agg(in_order))
 
     text, changes = F.col("row.text"), F.col("changes")
     gaps = F.split(text, mention_pattern(text))
@@ -113,7 +118,8 @@ def assign_surrogates(
     unsettled, attempt = waiting.count(), 0
     while unsettled:
         drawn = keep(waiting.withColumn("surrogate", _draw(secret, attempt)))
-        free = drawn.where(~F.col("surrogate").isin(*exchanges)).join(taken, taken.columns, "left_anti")
+        free = drawn.join(taken, taken.columns, "left_anti")
+        free = free.where(~F.col("surrogate").isin(*exchanges))
         winners = free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
         winners, seen = observe(winners, rows=F.count("*"))
         settled.append(keep(winners))
@@ -127,7 +133,8 @@ def _given_name_exchanges(secret: str) -> dict[str, str]:
     """Put the names of each gender and script in a keyed circle, and give each the next."""
     exchanges = {}
     for names in GIVEN_NAMES.values():
-        circle = sorted(names, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
+        draws = {name: hmac.digest(secret.encode(), name.encode(), "sha256") for name in names}
+        circle = sorted(names, key=draws.get)
         exchanges.update(zip(circle, circle[1:] + circle[:1]))
     return exchanges
 
@@ -153,7 +160,8 @@ def _draw(secret: str, attempt: int) -> Column:
         )
 
     def finished(redrawn: Column) -> Column:
-        return F.when(kind == "card", _with_check_digit(redrawn)).otherwise(F.concat(redrawn, ending))
+        plain = F.concat(redrawn, ending)
+        return F.when(kind == "card", _with_check_digit(redrawn)).otherwise(plain)
 
     return let(_hmac(secret, F.concat_ws(":", kind, F.lit(str(attempt)), stem)), from_seed)
 
@@ -174,8 +182,8 @@ def _pick(seed: Column, place: Column, choices: int) -> Column:
 def _like(character: Column, seed: Column, place: Column) -> Column:
     """A drawn character of the same script and sound class; punctuation stays."""
     options = [
-        F.when(character.rlike(members), F.substring(F.lit(own), _pick(seed, place, len(own)) + 1, 1))
-        for members, own in _ALPHABETS
+        F.when(character.rlike(kin), F.substring(F.lit(own), _pick(seed, place, len(own)) + 1, 1))
+        for kin, own in _ALPHABETS
     ]
     return F.coalesce(*options, character)
 
@@ -185,7 +193,8 @@ def _with_check_digit(digits: Column) -> Column:
     body = F.left(digits, F.length(digits) - 1)
 
     def worth(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit)
+        doubled = F.translate(digit, string.digits, "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit)
 
     worths = F.transform(F.split(F.reverse(body), ""), worth)
     total = F.aggregate(worths, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
@@ -203,7 +212,8 @@ def _spelt_like(mention: Column) -> Column:
         return F.when(old.rlike(r"\d"), F.substring(surrogate, digits_so_far, 1)).otherwise(old)
 
     def same_case(new: Column, place: Column) -> Column:
-        return F.when(F.substring(mention, place + 1, 1).rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+        was_capital = F.substring(mention, place + 1, 1).rlike(r"\p{Lu}")
+        return F.when(was_capital, F.upper(new)).otherwise(new)
 
     overflow = F.substr(surrogate, F.length("entity") + 1)
     number = F.concat(country, _each_character(layout, next_digit), overflow)
