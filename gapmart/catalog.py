@@ -44,12 +44,13 @@ def all_jobs() -> dict[str, Job]:
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
-    """Every function of the modules that starts with the parameters `spark, data_dir`."""
+    """Every public function of the modules that starts with the parameters `spark, data_dir`."""
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and not name.startswith("_")
         and member.__module__ == module.__name__
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }

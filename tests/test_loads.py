@@ -114,9 +114,9 @@ def test_the_metric_fact_takes_its_year_key_from_the_stored_dimension(spark, odd
     fact = disclosure_star.metric_fact(spark, odd_data, tmp_path)
     assert rows_of(fact.select("year_id").distinct()) == [(8,)]
 
-    store.write("year", years.where("false"))
+    TableStore(spark, tmp_path / "other").write("year", years.where("false"))
     with pytest.raises(MissingInputError):
-        disclosure_star.metric_fact(spark, odd_data, tmp_path)
+        disclosure_star.metric_fact(spark, odd_data, tmp_path / "other")
 
 
 def test_loading_statements_keeps_the_years_of_the_enrolments(spark, odd_data, tmp_path):
