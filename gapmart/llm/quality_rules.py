@@ -1,9 +1,9 @@
 """Quality rules: a few counts, and a likelihood ratio between trusted and raw text.
 
-Tokens are runs of letters and digits, or of other visible characters. Single tokens and adjacent
-pairs are hashed into a fixed number of buckets, over which the trusted documents and the raw corpus
-each give a multinomial (Xie et al., "Data selection for language models via importance
-resampling", 2023). A document's score is its mean log ratio per n-gram. All of it runs in the JVM.
+Tokens are words, and runs of ASCII punctuation and line breaks. Single tokens and adjacent pairs
+are hashed into a fixed number of buckets, over which the trusted documents and the raw corpus each
+give a multinomial (Xie et al., "Data selection for language models via importance resampling",
+2023). A document's score is its mean log ratio per n-gram. All of it runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+_MARKS = r"[\p{Punct}\t-\r]+"
 _SYMBOL = "[#*$%&|<>]"
-_REPEAT_WINDOW = 5
+_RUN_WORDS = 5
 
 # Added to a bucket's trusted count and to its raw count at the trusted sample's size.
 _SMOOTHING = 10
@@ -28,23 +28,23 @@ _SMOOTHING = 10
 _RATIO_UNITS = 1_000_000
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each `bucket`'s `log_ratio` of trusted to raw frequency, counted over all of both `text`s.
+def fit_log_ratios(docs: DataFrame, is_trusted: Column, is_raw: Column | None = None) -> DataFrame:
+    """Each `bucket`'s `log_ratio` of trusted to raw frequency, from one pass over every `text`.
 
-    The result has at most `BUCKETS` rows. If either side has no tokens, every ratio is 0.
+    By default every row is raw, the trusted ones too; a null flag is false. The result has at most
+    `BUCKETS` rows. If either side has no tokens, every ratio is 0.
     """
-
-    def counts(docs: DataFrame, name: str) -> DataFrame:
-        grams = docs.select(F.explode(_hashed_ngrams(text_or_empty())).alias("gram"))
-        return grams.groupBy(_bucket()).agg(F.count("*").alias(name))
-
-    both = counts(trusted, "trusted").join(counts(raw, "raw"), "bucket", "full").fillna(0)
+    sides = {"trusted": is_trusted, "raw": F.lit(True) if is_raw is None else is_raw}
+    flagged = docs.select("text", *[flag.alias(side) for side, flag in sides.items()])
+    grams = _ngram_rows(flagged).dropna(subset="bucket")
+    both = grams.groupBy("bucket").agg(*[F.count_if(side).alias(side) for side in sides])
     both, total = checkpoint_with(both, trusted=F.sum("trusted"), raw=F.sum("raw"))
     ratio = F.lit(1.0)
     if total["trusted"] and total["raw"]:
         expected = F.col("raw") * (total["trusted"] / total["raw"])
         ratio = (F.col("trusted") + _SMOOTHING) / (expected + _SMOOTHING)
-    return both.select("bucket", F.round(F.ln(ratio) * _RATIO_UNITS).cast("long").alias("log_ratio"))
+    log_ratio = F.round(F.ln(ratio) * _RATIO_UNITS).cast("long")
+    return both.select("bucket", log_ratio.alias("log_ratio"))
 
 
 def apply_rules(docs: DataFrame, log_ratios: DataFrame, min_score: float = -0.2) -> DataFrame:
@@ -60,14 +60,12 @@ def apply_rules(docs: DataFrame, log_ratios: DataFrame, min_score: float = -0.2)
     often as it comes, and other columns are ignored.
     """
     text = text_or_empty()
-    # The counts come before the n-grams are exploded, and so are worked out once per document.
     counted = docs.select("doc_id", "text", F.xxhash64(text).alias("text_key"))
     counted = counted.select("*", F.inline(F.array(_measures(text))))
-    document = ["doc_id", "text_key", *MEASURES]
-    grams = counted.select(*document, F.posexplode_outer(_hashed_ngrams(text)).alias("at", "gram"))
-    weighed = grams.withColumn("bucket", _bucket()).join(F.broadcast(log_ratios), "bucket", "left")
-    scored = weighed.groupBy(*document).agg(
-        F.zeroifnull(F.try_divide(F.sum("log_ratio"), F.count("gram")) / _RATIO_UNITS).alias("score"),
+    weighed = _ngram_rows(counted).join(F.broadcast(log_ratios), "bucket", "left")
+    mean = F.try_divide(F.sum("log_ratio"), F.count("bucket"))
+    scored = weighed.groupBy("doc_id", "text_key", *MEASURES).agg(
+        F.zeroifnull(mean / _RATIO_UNITS).alias("score"),
         F.count_if(F.zeroifnull("at") == 0).alias("copies"),
     )
 
@@ -80,8 +78,12 @@ def apply_rules(docs: DataFrame, log_ratios: DataFrame, min_score: float = -0.2)
     )
 
 
-def _bucket() -> Column:
-    return F.col("gram").bitwiseAND(BUCKETS - 1).alias("bucket")
+def _ngram_rows(docs: DataFrame) -> DataFrame:
+    """In place of `text`, each n-gram's `bucket` and where it is `at`; a null row for none."""
+    # Exploding a finished column, unlike an array function's result, stays in generated code.
+    hashed = docs.withColumn("text", _hashed_ngrams(text_or_empty()))
+    rows = hashed.select("*", F.posexplode_outer("text").alias("at", "bucket")).drop("text")
+    return rows.withColumn("bucket", F.col("bucket").bitwiseAND(BUCKETS - 1))
 
 
 def _hashed_ngrams(text: Column) -> Column:
@@ -91,7 +93,8 @@ def _hashed_ngrams(text: Column) -> Column:
         paired = F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, 32).bitwiseXOR(b))
         return F.concat(singles, paired)
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.xxhash64(token)), with_pairs)
+    tokens = F.array_remove(F.split(F.regexp_replace(text, _MARKS, " $0 "), " "), "")
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
 
 
 def _measures(text: Column) -> Column:
@@ -103,7 +106,7 @@ def _measures(text: Column) -> Column:
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(_SYMBOL)),
             let(lines, _repeats),
-            F.when(F.size(words) > _REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+            F.when(F.size(words) > _RUN_WORDS, _repeated_words(words)).otherwise(0),
         )
         return F.struct(*[value.cast("long").alias(name) for name, value in zip(MEASURES, values)])
 
@@ -124,13 +127,13 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(in_order, has_twin).at)
 
     def words_covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(new, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(starts, lambda at, i: at - F.get(starts, i - 1))
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(_RUN_WORDS)))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
         covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
         return F.when(_repeats(windows) > 0, covered).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    return let(F.transform(firsts, lambda at: F.xxhash64(F.slice(words, at, _REPEAT_WINDOW))), count)
+    firsts = F.sequence(F.lit(1), F.size(words) - _RUN_WORDS + 1)
+    return let(F.transform(firsts, lambda at: F.xxhash64(F.slice(words, at, _RUN_WORDS))), count)

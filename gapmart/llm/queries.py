@@ -19,6 +19,45 @@ from gapmart.llm.surrogates import replace_personal_data
 from gapmart.operators.joins import measured
 from gapmart.operators.staging import fresh_folder
 
+# What `near_duplicate_groups` returns, in DuckDB SQL that compares all pairs sharing a shingle.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own,
+        lead(word, 4) OVER own
+    ) AS shingle
+    FROM placed
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 5, 0)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
+), shared AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes AS a ON one = a.doc_id JOIN sizes AS b ON other = b.doc_id
+    WHERE 100 * shared.n >= 75 * (a.n + b.n - shared.n)
+), reached AS (
+    SELECT doc_id, doc_id AS member FROM documents
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, coalesce(max(n), 0) AS n_shingles, min(member) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a context-mixing model learnt from nine tenths of them."""
@@ -74,10 +113,10 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or drop every document by rules, trusting those that are labelled good."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = docs.join(measured(good), "doc_id", "left_semi")
-    return apply_rules(docs, fit_log_ratios(trusted, docs))
+    marked = docs.join(measured(good.distinct().withColumn("good", F.lit(True))), "doc_id", "left")
+    return apply_rules(docs, fit_log_ratios(marked, F.col("good")))
 
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
