@@ -211,14 +211,13 @@ def _spelt_like(mention: Column) -> Column:
         digits_so_far = F.regexp_count(F.left(layout, place + 1), F.lit(r"\d"))
         return F.when(old.rlike(r"\d"), F.substring(surrogate, digits_so_far, 1)).otherwise(old)
 
-    def same_case(new: Column, place: Column) -> Column:
-        was_capital = F.substring(mention, place + 1, 1).rlike(r"\p{Lu}")
-        return F.when(was_capital, F.upper(new)).otherwise(new)
+    def same_case(new: Column, old: Column) -> Column:
+        return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     overflow = F.substr(surrogate, F.length("entity") + 1)
     number = F.concat(country, _each_character(layout, next_digit), overflow)
-    is_number = F.col("kind").isin(*DIGIT_KINDS)
-    return F.when(is_number, number).otherwise(_each_character(surrogate, same_case))
+    cased = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), same_case), "")
+    return F.when(F.col("kind").isin(*DIGIT_KINDS), number).otherwise(cased)
 
 
 def _each_character(text: Column, change: Callable[[Column, Column], Column]) -> Column:

@@ -24,15 +24,20 @@ OTHERS = [
     queries.quality_scores,
     queries.benchmark_overlap,
     queries.near_duplicate_groups,
-    corpus_pipeline.run,
 ]
 
 
-@pytest.mark.parametrize("query", JVM_ONLY + OTHERS)
+@pytest.mark.parametrize("query", [*JVM_ONLY, *OTHERS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(spark, tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", JVM_ONLY + OTHERS)
+def test_a_row_of_nothing_but_nulls_gives_a_row(spark, tmp_path, query):
+    data_dir = write_tables(spark, tmp_path, **dict.fromkeys(SCHEMAS, [(None,)]))
+    assert len(query(spark, data_dir).collect()) == 1
+
+
 @pytest.mark.parametrize("query", JVM_ONLY)
 def test_no_python_runs_on_the_executors(spark, sample_data, query):
     plan = final_plan(query(spark, str(sample_data / "sf0.001")))

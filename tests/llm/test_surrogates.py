@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, read_rows
 
 TEXTS = {
     "email": "Write to Jo.Doe7@Example.org, or jo.doe7@example.org, or 山田@example.jp.",
+    "long": "Long." * 40_000 + "x@example.org",
     "phone": "+1 (202) 555-0143, again 202.555.0143, and +44 20 7946 0958",
     "card": "4000 0000 0000 0002 or 4000000000000002",
     "numbers": "000-12-3456 from 192.0.2.1 pays DE00 1234 5678 9012 3456 78.",
@@ -41,7 +42,7 @@ def replaced(spark) -> dict[str, str]:
     return dict(zip(TEXTS, replace(spark, list(TEXTS.values()))))
 
 
-@pytest.mark.parametrize("kind", ["email", "phone", "card"])
+@pytest.mark.parametrize("kind", ["email", "long", "phone", "card"])
 def test_a_surrogate_has_the_format_script_and_case_of_its_mention(replaced, kind):
     assert shape(replaced[kind]) == shape(TEXTS[kind])
     assert not re.search("(?i)doe7|example|山田|555.0143|7946|0000", replaced[kind])
