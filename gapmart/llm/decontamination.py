@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.batches import SPACE, pieces
 from gapmart.llm.expressions import let
+from gapmart.llm.rows import map_texts
 from gapmart.operators.reshape import record
 
 # An automaton takes some 60 bytes of memory for each byte of benchmark text.
@@ -140,7 +141,7 @@ def _scan(docs: DataFrame, matcher: _Matcher) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(scan, _SCAN_SCHEMA)
+    return map_texts(docs, scan, _SCAN_SCHEMA)
 
 
 def _merged(scans: list[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from gapmart.llm.batches import bounds_of, pieces
 from gapmart.llm.html_blocks import block_vectors, leaf_blocks
 from gapmart.llm.lstm import Network, fit_network, log_odds
 from gapmart.llm.page_examples import redesigned, self_labelled
-from gapmart.llm.rows import bounded_sample
+from gapmart.llm.rows import bounded_sample, map_texts
 
 MAX_TRAINING_PAGES = 400
 MAX_TRAINING_PAGE_BYTES = 200_000
@@ -74,4 +74,4 @@ def extract_main_text(pages: DataFrame, labeller: Network) -> DataFrame:
 
     source = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html")
     schema = "page_id long, url string, text string, n_blocks long, n_kept_blocks long"
-    return source.mapInArrow(extract, schema)
+    return map_texts(source, extract, schema)

@@ -45,6 +45,7 @@ from gapmart.llm.context_mixing import (
     refined_bits,
     starting_weights,
 )
+from gapmart.llm.rows import map_texts
 from gapmart.llm.unigrams import LOOKUP_SCHEMA, CommonWords, Unigrams, add_base_scores, count_words
 from gapmart.operators.reshape import pivot_sums
 from gapmart.operators.staging import scratch_space, stage
@@ -111,7 +112,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(costs | words.look_up(texts))
 
     schema = f"doc_id long, n_bytes long, n_bits double, {LOOKUP_SCHEMA}"
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
+    scored = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), score, schema)
     scored = stage(scored.withColumn("row_id", F.monotonically_increasing_id()))
     return add_base_scores(scored, "row_id", model.unigrams).select(
         "doc_id",
@@ -162,7 +163,7 @@ def _count_windows(texts: DataFrame) -> DataFrame:
             for run in _sections(piece)
         )
 
-    counted = texts.mapInArrow(count, "key long, count long")
+    counted = map_texts(texts, count, "key long, count long")
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.batches import list_array, pieces
 from gapmart.llm.boosting import Forest, fit_forest
-from gapmart.llm.rows import bounded_sample
+from gapmart.llm.rows import bounded_sample, map_texts
 from gapmart.llm.text_statistics import text_statistics
 
 MAX_TRAINING_ROWS = 40_000
@@ -36,7 +36,7 @@ def train_classifier(
             lists = list_array(numbers.ravel(), np.arange(len(texts) + 1) * numbers.shape[1])
             yield rows.select(["doc_id", "label"]).append_column("numbers", lists)
 
-    described = examples.mapInArrow(describe, "doc_id long, label int, numbers array<float>")
+    described = map_texts(examples, describe, "doc_id long, label int, numbers array<float>")
     once = described.groupBy("doc_id", "label").agg(F.max("numbers").alias("numbers"))
     sample = once.toArrow().sort_by("doc_id")
     return fit_forest(np.array(list(sample["numbers"].to_numpy())), sample["label"].to_numpy())
@@ -54,7 +54,7 @@ def classify(docs: DataFrame, forest: Forest, threshold: float = 0.7) -> DataFra
             scores = forest.probabilities(text_statistics(texts))
             yield pa.record_batch({"doc_id": rows["doc_id"], "score": scores})
 
-    scored = _texts(docs).mapInArrow(score, "doc_id long, score double")
+    scored = map_texts(_texts(docs), score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -1,12 +1,25 @@
-"""Choosing rows, and bringing per-row decisions back to the rows that they are about."""
+"""Choosing rows, handing them to Python, and bringing decisions back to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapmart.llm.batches import PIECE_BYTES
 from gapmart.operators.joins import Measured, balanced_lookup
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(df: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` over texts. Unless the session sets a batch size, it is set to two pieces.
+
+    At Spark's default, the copies of a batch in the JVM and in Python take hundreds of megabytes.
+    """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, PIECE_BYTES * 15 // 8)
+    return df.mapInArrow(work, schema)
+
 
 def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     """At most `max_rows` rows to fit a model on, chosen and ordered by a hash of `key`.

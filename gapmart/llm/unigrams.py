@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.llm.batches import bounds_of, hashed_words, list_array, pieces, tally
-from gapmart.operators.joins import Measured, balanced_lookup
+from gapmart.llm.rows import by_shuffle, map_texts
+from gapmart.operators.joins import balanced_lookup
 from gapmart.operators.staging import stage
 
 MAX_COMMON_WORDS = 1 << 20
@@ -61,7 +62,7 @@ def count_words(texts: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> U
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tally(hashed_words(piece).hashes for _, piece in pieces(batches))
 
-    counted = texts.mapInArrow(count, "key long, count long")
+    counted = map_texts(texts, count, "key long, count long")
     words = stage(counted.groupBy("key").agg(F.sum("count").alias("count")))
 
     magnitude = F.length(F.bin("count"))
@@ -86,7 +87,7 @@ def add_base_scores(looked_up: DataFrame, row_id: str, model: Unigrams) -> DataF
     """
     others = looked_up.select(row_id, F.explode("other_words").alias("key"))
     # A word that is rare in training may be hot in the texts that are scored.
-    hits = balanced_lookup(others, Measured(model.rare, "merge", {}), ["key"], "inner")
+    hits = balanced_lookup(others, by_shuffle(model.rare), ["key"], "inner")
     gain = F.sum(F.log10(F.col("count") / _SMOOTHING + 1).cast("decimal(18, 14)")).cast("double")
     rare = hits.groupBy(row_id).agg(F.count("*").alias("n_rare"), gain.alias("rare_gain"))
 
