@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmart.llm.batches import Words, bounds_of, hashed_shingles, hashed_words, list_array, pieces
-from gapmart.llm.rows import by_shuffle
+from gapmart.llm.rows import by_shuffle, map_texts
 from gapmart.operators.joins import balanced_lookup, measure, measured
 from gapmart.operators.linking import climb, component_roots, ordered_links
 from gapmart.operators.staging import scratch_space, stage
@@ -74,7 +74,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, width: int = 5
             merged = component_roots(ordered_links(bridges, "high", "low"))
             cells = climb(cells, merged, "component")
 
-        found = balanced_lookup(index.rows, cells.select("set_key", "component"), ["set_key"])
+        grouped = cells.where((F.col("copies") > 1) | (F.col("component") != F.col("member")))
+        found = balanced_lookup(index.rows, grouped.select("set_key", "component"), ["set_key"])
         component = F.coalesce("component", "doc_id").alias("component_id")
         return stage(found.select("doc_id", "n_shingles", component))
 
@@ -109,7 +110,7 @@ class _PrefixIndex:
     """The working tables of one join. A member or a group goes by its lowest document id.
 
     `rows`: each input row's `doc_id`, `n_shingles` and `set_key`.
-    `members`: each distinct set, with its `copies` and its `group`.
+    `members`: each distinct set, with its `copies`, its `group` and whether it is `alone` there.
     `postings`: each `token` of a `group`'s prefix that another group may have too, with the
     group's `size` and its `reach`, the largest partner that it can match if no earlier token does.
     """
@@ -135,11 +136,12 @@ class _PrefixIndex:
         groups = sets.groupBy("group_key").agg(leader, F.count("*").alias("n"))
         grouped = balanced_lookup(sets, groups.where(F.col("n") > 1), ["group_key"])
         group = F.coalesce("group", "member").alias("group")
-        self.members = keep(grouped.select("set_key", "member", "copies", group))
+        alone = F.isnull("group").alias("alone")
+        self.members = keep(grouped.select("set_key", "member", "copies", alone, group))
 
-        leaders = self.members.where(F.col("member") == F.col("group"))
-        leaders = measured(leaders.select(F.col("group").alias("doc_id")))
-        self.postings = keep(self._postings(signed.join(leaders, "doc_id", "left_semi")))
+        followers = signed.where(linkable).select("doc_id").subtract(self.members.select("group"))
+        leaders = signed.where(linkable).join(measured(followers), "doc_id", "left_anti")
+        self.postings = keep(self._postings(leaders))
 
     def cells(self, component: str) -> DataFrame:
         """Each `member` with its `group`, and one of the two as its `component`."""
@@ -164,8 +166,10 @@ class _PrefixIndex:
         A posting is held against the bounds of a whole component before it meets that component's
         postings, so the groups of one component never meet each other.
         """
-        parts = cells.select("group", "component").distinct()
-        placed = self._keep(balanced_lookup(self.postings, parts, ["group"], "inner"))
+        linked = cells.where(~F.col("alone") | (F.col("component") != F.col("group")))
+        parts = linked.select("group", "component").distinct()
+        placed = balanced_lookup(self.postings, parts, ["group"])
+        placed = self._keep(placed.withColumn("component", F.coalesce("component", "group")))
         # The smaller set of a pair must reach at least its own size.
         smaller = placed.where(F.col("reach") >= F.col("size"))
         smaller = smaller.select("token", *_as_other("component", "group", "size", "reach"))
@@ -184,7 +188,7 @@ class _PrefixIndex:
 
     def pairs_within_groups(self, cells: DataFrame) -> DataFrame:
         """All members of one group that lie in different components."""
-        parts = cells.select("group", "component").distinct()
+        parts = cells.where(~F.col("alone")).select("group", "component").distinct()
         met = balanced_lookup(parts, parts.toDF("group", "other_component"), ["group"], "inner")
         apart = met.where(F.col("component") < F.col("other_component"))
         return self._expanded(apart.withColumn("other_group", F.col("group")), cells)
@@ -219,12 +223,11 @@ class _PrefixIndex:
     def _expanded(self, met: DataFrame, cells: DataFrame) -> DataFrame:
         ours, theirs = ["group", "component"], ["other_group", "other_component"]
         met = self._keep(met.select(*ours, *theirs).distinct())
-        if met.isEmpty():
-            return ordered_links(met, "group", "other_group")
-        members = measure(cells.select(*ours, "member"))
-        met = balanced_lookup(met, members, ours, "inner")
-        met = balanced_lookup(met, members.renamed(*theirs, "other_member"), theirs, "inner")
-        return ordered_links(met, "member", "other_member")
+        members = measure(cells.where(~F.col("alone")).select(*ours, "member"))
+        for cell in (ours, theirs):
+            met = balanced_lookup(met, members.renamed(*cell, "member"), cell)
+            met = met.withColumn(cell[0], F.coalesce("member", cell[0])).drop("member")
+        return ordered_links(met, "group", "other_group")
 
     def _postings(self, leaders: DataFrame) -> DataFrame:
         tokens = leaders.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
@@ -260,7 +263,7 @@ class _PrefixIndex:
                 )
 
         keys = "doc_id long, size long, set_key binary, group_key binary"
-        return self._texts.mapInArrow(sign, f"{keys}, prefix array<long>, bitmap array<long>")
+        return map_texts(self._texts, sign, f"{keys}, prefix array<long>, bitmap array<long>")
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         levels, width = self._levels, self._width
@@ -270,7 +273,7 @@ class _PrefixIndex:
                 tokens = _as_lists(_token_sets(texts, width, levels.value))
                 yield rows.drop_columns("text").append_column("summary", tokens)
 
-        return wanted.mapInArrow(shingle, "doc_id long, roles int, summary array<long>")
+        return map_texts(wanted, shingle, "doc_id long, roles int, summary array<long>")
 
 
 def _levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -298,7 +301,7 @@ def _levels(texts: DataFrame, width: int) -> np.ndarray:
             yield repeats(block)
 
     level = F.least(F.floor(F.log2(F.sum("repeats"))) + 1, F.lit(_TOP_LEVEL)).cast("tinyint")
-    slots = texts.select("text").mapInArrow(find_repeats, "slot int, repeats long")
+    slots = map_texts(texts.select("text"), find_repeats, "slot int, repeats long")
     found = slots.groupBy("slot").agg(level.alias("level")).toArrow()
     levels = np.zeros(_LEVEL_SLOTS, np.int8)
     levels[found["slot"].to_numpy()] = found["level"].to_numpy()
