@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.expressions import WORD, text_or_empty
 from gapmart.llm.rows import attach
-from gapmart.operators.joins import lookup
+from gapmart.operators.joins import balanced_lookup, lookup
 from gapmart.operators.numbering import sequential_ids
 from gapmart.operators.staging import checkpoint, checkpoint_with
 
 # A source misses its target by at most half a lot.
-_LOTS = 1 << 14
+_LOT_BITS = 14
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -80,20 +80,17 @@ def plan_mix(
         weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))), budget_share, max_epochs
     )
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    targets = targets.withColumns({"epochs": epochs, "seed": F.lit(seed)})
-
-    source = Window.partitionBy("source")
-    fraction = F.col("target") - F.col("epochs") * F.col("source_size")
-    fits = F.sum("size").over(source.orderBy("lot")) <= fraction
-    gap = fraction - F.zeroifnull(F.sum(F.when(F.col("fits"), F.col("size"))).over(source))
-    lots = lookup(lots, targets, ["source"]).withColumn("fits", fits).withColumn("gap", gap)
+    gap = F.col("target") - epochs * F.col("source_size")
+    plan = targets.withColumns(
+        {"epochs": epochs, "seed": F.lit(seed), "first_left_out": F.lit(0), "gap": gap}
+    )
+    for outer_bits, inner_bits in [(_LOT_BITS, _LOT_BITS // 2), (_LOT_BITS // 2, 0)]:
+        plan = checkpoint(_take_what_fits(plan, lots, outer_bits, inner_bits))
 
     miss = F.abs(F.col("size") - F.col("gap"))
-    helps = ~F.col("fits") & (miss < F.col("gap"))
-    return lots.groupBy(*targets.columns).agg(
-        F.min(F.when(F.col("fits"), _LOTS).otherwise(F.col("lot"))).alias("first_left_out"),
-        F.min(F.when(helps, F.struct(miss, "lot"))).lot.alias("closing_lot"),
-    )
+    helps = (F.col("lot") >= F.col("first_left_out")) & (miss < F.col("gap"))
+    closing = F.min(F.when(helps, F.struct(miss, "lot"))).lot.alias("closing_lot")
+    return balanced_lookup(lots, plan, ["source"]).groupBy(*plan.drop("gap").columns).agg(closing)
 
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
@@ -114,8 +111,27 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.where(F.col("copies") > 0).select("row.*", epoch)
 
 
+def _take_what_fits(
+    plan: DataFrame, lots: DataFrame, outer_bits: int, inner_bits: int
+) -> DataFrame:
+    """Move `first_left_out` past all that fits the `gap`, in steps of 2 ** `inner_bits` lots.
+
+    Only the next 2 ** `outer_bits` lots are looked at, which keeps each source's window short.
+    """
+    first, size, gap = F.col("first_left_out"), F.col("size"), F.col("gap")
+    ahead = balanced_lookup(lots, plan, ["source"]).withColumn("lot", F.col("lot") - first)
+    ahead = ahead.where(F.shiftright("lot", outer_bits) == 0)
+    start = (first + F.shiftleft(F.shiftright("lot", inner_bits), inner_bits)).alias("start")
+    steps = ahead.groupBy("source", "gap", start).agg(F.sum(size).alias("size"))
+    left = gap - (F.sum(size).over(Window.partitionBy("source").orderBy("start")) - size)
+    stop = steps.withColumn("left", left).where((F.col("left") >= 0) & (F.col("left") < size))
+    moved = lookup(plan, stop.select("source", "start", "left"), ["source"])
+    changes = {"first_left_out": F.coalesce("start", first), "gap": F.coalesce("left", gap)}
+    return moved.withColumns(changes).drop("start", "left")
+
+
 def _lot(seed: Column, doc_id: str = "doc_id") -> Column:
-    return F.pmod(F.xxhash64(seed, doc_id), F.lit(_LOTS))
+    return F.pmod(F.xxhash64(seed, doc_id), F.lit(1 << _LOT_BITS))
 
 
 def _copies(has_words: Column) -> Column:
