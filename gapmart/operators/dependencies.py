@@ -39,15 +39,21 @@ _SAMPLING_SLACK = 3
 class Dependency:
     """The `determinant` columns, with `values` usable values, fix `dependent` but for `exceptions`.
 
-    `evidence` is the number of exceptions to expect if the columns were unrelated.
+    `repeats` counts the different rows that repeat a value, and `evidence` is the number of
+    exceptions to expect among them if the columns were unrelated.
     """
 
     determinant: tuple[str, ...]
     dependent: str
     values: int
     exceptions: int
+    repeats: int = 0
     evidence: float = math.inf
 
+    def saves_cells(self) -> bool:
+        """Whether a lookup would remove more repeated cells than its keys add."""
+        return self.repeats > self.values * len(self.determinant)
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -204,6 +210,6 @@ class _Search:
         for rule, place, repeats, breaks, exceptions in sorted(counted.collect()):
             determinant, evidence = self._determinants[rule], repeats * self._variety[place]
             if breaks <= (self._tolerance * evidence if len(determinant) == 1 else 0):
-                dependent = self._columns[place]
-                found.append(Dependency(determinant, dependent, values[rule], exceptions, evidence))
+                counts = (values[rule], exceptions, repeats, evidence)
+                found.append(Dependency(determinant, self._columns[place], *counts))
         return found

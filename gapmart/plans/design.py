@@ -14,8 +14,9 @@ from gapmart.sources.tables import read_table
 
 ROW_KEY = "line_no"
 
-# The columns that say what a row is about. Only they may form the natural key: a measure or a
-# filing time tells rows apart too, but only by coincidence.
+# The columns that say what a row is about. A measure or a filing time can tell rows apart and fix
+# other columns too, but mostly because it is nearly unique. So only these form the natural key, and
+# a dependency on others, though reported, splits a table only if that makes it smaller.
 DESCRIPTIVE_COLUMNS = {
     "disclosures": ("company", "sector", "region", "registry_code", "listed"),
     "enrolments": (
@@ -81,8 +82,14 @@ def _design(
     name: str, extract: DataFrame, store: TableStore, tolerance: float, min_evidence: float
 ) -> list[Finding]:
     found = dependencies.discover(extract, tolerance, min_evidence)
-    proven = [rule for rule in found.dependencies if rule.evidence >= min_evidence]
-    lookups = normal_forms.choose_lookups(proven)
+    descriptive = DESCRIPTIVE_COLUMNS[name]
+    worthwhile = [
+        rule
+        for rule in found.dependencies
+        if rule.evidence >= min_evidence
+        and (rule.saves_cells() or set(rule.determinant) <= set(descriptive))
+    ]
+    lookups = normal_forms.choose_lookups(worthwhile)
     parts = normal_forms.split(extract, ROW_KEY, lookups)
     writes = [partial(store.write, f"{name}_{part}", table) for part, table in parts.items()]
     written = dict(zip(parts, in_parallel(store.spark, *writes)))
@@ -91,7 +98,7 @@ def _design(
     kept = found.hashes.select(*written["rows"].columns)
     natural_key, lost = in_parallel(
         store.spark,
-        partial(_natural_key, kept, DESCRIPTIVE_COLUMNS[name], found.rows),
+        partial(_natural_key, kept, descriptive, found.rows),
         partial(normal_forms.differing_rows, extract, rejoined),
     )
 

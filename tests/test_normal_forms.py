@@ -87,6 +87,8 @@ def test_the_sample_enrolments_split_into_courses_and_institutions(spark, sample
     design = normal_form_design(spark, str(sample_data / "sf0.001"))
     rules = rows_of(design.where("kind = 'dependency'"), "subject", "columns")
     assert {("course_code", "field"), ("institution_code", "institution")} <= set(rules)
+    (kept,) = design.where("subject = 'enrolments_rows'").collect()
+    assert {"course_code", "sex", "students", "filed_at"} <= set(kept.columns.split(", "))
     assert rows_of(design.where("kind = 'join_back'"), "exceptions") == [(0,), (0,)]
 
 
