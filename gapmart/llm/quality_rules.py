@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.llm.expressions import WORD, let, matches, text_or_empty
+from gapmart.operators.reshape import as_rows, record
 from gapmart.operators.staging import checkpoint_with
 
 BUCKETS = 1 << 16
@@ -59,14 +60,12 @@ def apply_rules(docs: DataFrame, log_ratios: DataFrame, min_score: float = -0.2)
     A null text is empty: its counts and score are 0, and it fails. A repeated row is returned as
     often as it comes, and other columns are ignored.
     """
-    text = text_or_empty()
-    counted = docs.select("doc_id", "text", F.xxhash64(text).alias("text_key"))
-    counted = counted.select("*", F.inline(F.array(_measures(text))))
+    counted = _with_measures(docs.select("doc_id", text_or_empty().alias("text")))
     weighed = _ngram_rows(counted).join(F.broadcast(log_ratios), "bucket", "left")
     mean = F.try_divide(F.sum("log_ratio"), F.count("bucket"))
     scored = weighed.groupBy("doc_id", "text_key", *MEASURES).agg(
         F.zeroifnull(mean / _RATIO_UNITS).alias("score"),
-        F.count_if(F.zeroifnull("at") == 0).alias("copies"),
+        F.count_if(F.zeroifnull("at") + F.col("extra") == 0).alias("copies"),
     )
 
     words = F.col("n_words")
@@ -79,46 +78,65 @@ def apply_rules(docs: DataFrame, log_ratios: DataFrame, min_score: float = -0.2)
 
 
 def _ngram_rows(docs: DataFrame) -> DataFrame:
-    """In place of `text`, each n-gram's `bucket` and where it is `at`; a null row for none."""
-    # Exploding a finished column, unlike an array function's result, stays in generated code.
-    hashed = docs.withColumn("text", _hashed_ngrams(text_or_empty()))
-    rows = hashed.select("*", F.posexplode_outer("text").alias("at", "bucket")).drop("text")
-    return rows.withColumn("bucket", F.col("bucket").bitwiseAND(BUCKETS - 1))
+    """In place of `text`, each n-gram's `bucket`, the token it starts `at`, and its `extra` ones.
 
+    The last token starts no pair and an empty text has no token; their buckets are null.
+    """
+    split = F.array_remove(F.split(F.regexp_replace(text_or_empty(), _MARKS, " $0 "), " "), "")
+    tokens, first, second = map(F.col, ("tokens", "first", "second"))
+    pairs = F.arrays_zip(tokens.alias("first"), F.slice(tokens, 2, F.size(tokens)).alias("second"))
+    single = F.when(first.isNotNull(), F.xxhash64(first))
+    double = F.when(second.isNotNull(), F.xxhash64(first, second))
+    carried = docs.drop("text").columns
+    return (
+        docs.withColumn("tokens", split)
+        .select(*carried, F.posexplode_outer(pairs).alias("at", "pair"))
+        .select(*carried, "at", "pair.*")
+        .select(*carried, "at", F.posexplode(F.array(single, double)).alias("extra", "bucket"))
+        .withColumn("bucket", F.col("bucket").bitwiseAND(BUCKETS - 1))
+    )
 
-def _hashed_ngrams(text: Column) -> Column:
-    def with_pairs(singles: Column) -> Column:
-        pairs = F.greatest(F.size(singles) - 1, F.lit(0))
-        firsts, seconds = F.slice(singles, 1, pairs), F.slice(singles, 2, pairs)
-        paired = F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, 32).bitwiseXOR(b))
-        return F.concat(singles, paired)
 
-    tokens = F.array_remove(F.split(F.regexp_replace(text, _MARKS, " $0 "), " "), "")
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
+def _with_measures(docs: DataFrame) -> DataFrame:
+    """Add `text_key` and the `MEASURES`. Steps outside array functions run as generated code."""
+    text, words, hashes, runs = map(F.col, ("text", "words", "hashes", "runs"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    values = (
+        F.size(words),
+        F.length(F.array_join(words, "")),
+        F.regexp_count(text, F.lit(_SYMBOL)),
+        let(lines, _repeats),
+        F.when(_repeats(runs) > 0, _repeated_words(runs)).otherwise(0),
+    )
+    measures = record(**{name: value.cast("long") for name, value in zip(MEASURES, values)})
+    # Runs of five words are built up from those of one, two and four.
+    return (
+        docs.withColumn("words", matches(text, WORD))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("runs", _joined(hashes, hashes, 1))
+        .withColumn("runs", _joined(runs, runs, 2))
+        .withColumn("runs", _joined(runs, hashes, 4))
+        .select(*docs.columns, F.xxhash64(text).alias("text_key"), as_rows([measures]))
+    )
 
 
-def _measures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _joined(heads: Column, tails: Column, head_length: int) -> Column:
+    """From the hashes of runs, those of each run of `heads` with the run of `tails` after it."""
+    count = F.greatest(F.size(tails) - head_length, F.lit(0))
+    heads, tails = F.slice(heads, 1, count), F.slice(tails, head_length + 1, count)
 
-    def from_words(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.regexp_count(text, F.lit(_SYMBOL)),
-            let(lines, _repeats),
-            F.when(F.size(words) > _RUN_WORDS, _repeated_words(words)).otherwise(0),
-        )
-        return F.struct(*[value.cast("long").alias(name) for name, value in zip(MEASURES, values)])
+    def rotated(tail: Column) -> Column:
+        return F.shiftleft(tail, head_length).bitwiseOR(F.shiftrightunsigned(tail, -head_length))
 
-    return let(matches(text, WORD), from_words)
+    return F.zip_with(heads, tails, lambda head, tail: head.bitwiseXOR(rotated(tail)))
 
 
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs again. Windows are compared by 64-bit hash."""
+def _repeated_words(runs: Column) -> Column:
+    """How many words lie in a run that occurs again, given the 64-bit hash of every run."""
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -130,10 +148,5 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(starts, lambda at, i: at - F.get(starts, i - 1))
         return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(_RUN_WORDS)))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
-        return F.when(_repeats(windows) > 0, covered).otherwise(0)
-
-    firsts = F.sequence(F.lit(1), F.size(words) - _RUN_WORDS + 1)
-    return let(F.transform(firsts, lambda at: F.xxhash64(F.slice(words, at, _RUN_WORDS))), count)
+    placed = F.transform(runs, lambda key, at: record(key=key, at=at))
+    return let(let(F.sort_array(placed), repeated_starts), words_covered)
