@@ -49,6 +49,7 @@ _PRIOR_PRECISION = 4.0
 _STEP_BYTES = 128
 _LEARNING_RATE = 0.0015
 _TEXTS_ABREAST = 32
+_EIGHT_FLOATS = np.dtype("V32")
 
 
 class Mixer(NamedTuple):
@@ -127,12 +128,12 @@ def code_lengths(
     A text starts from the corpus's weights and adapts a factor for each order as it is read, so
     its cost depends on no other text. What the counts say about a window is worked out once.
     """
-    codes, distinct = pd.factorize(windows)
+    codes, distinct = pd.factorize(windows, size_hint=len(windows) // 8 + 1)
     # A last row of zeros pads short texts: it teaches nothing and costs exactly eight bits.
-    inputs = np.zeros((len(ORDERS), len(distinct) + 1, 8), np.float32)
+    inputs = np.zeros((len(distinct) + 1, len(ORDERS) * 8), np.float32)
     for part in _slices(len(distinct)):
         odds, gates = _predictions(mixer.counts, distinct[part])
-        inputs[:, part] = _weighted(odds, gates, mixer.weights).swapaxes(1, 2)
+        inputs[part] = _weighted(odds, gates, mixer.weights).reshape(len(ORDERS) * 8, -1).T
 
     totals = np.zeros(len(starts))
     longest_first = np.argsort(-lengths)
@@ -153,7 +154,9 @@ def _read_abreast(
         places = np.arange(offset, offset + _STEP_BYTES)
         rows = codes.take(starts[:live, None] + places, mode="clip")
         rows[places >= lengths[:live, None]] = -1
-        step = inputs.take(rows, axis=1).reshape(len(ORDERS), live, -1).swapaxes(0, 1)
+        # A window's inputs are fetched together, then regrouped by order, eight bits at a time.
+        by_window = inputs.take(rows, axis=0).view(_EIGHT_FLOATS)
+        step = np.ascontiguousarray(by_window.swapaxes(1, 2)).view(np.float32)
         cells = _cells((factors[:live] * _CELLS_PER_UNIT @ step)[:, 0])
         totals[:live] += bits.take(cells).sum(axis=1)
         slope = step @ _CELL_ERROR.take(cells)[..., None]
