@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.operators.joins import Measured, balanced_lookup, measure
+from gapmart.operators.staging import stage
 
 # The fit has settled when a sweep lowers the mean loss by less than this share of the variance.
 _SETTLED = 0.001
@@ -84,9 +85,9 @@ def _category_effects(
         F.sum(pull * pull).alias("squares"),
     )
     pull, size = F.col("pull"), F.col("size")
-    stored, strategy, seen = measure(
-        sums, between=F.sum(F.try_divide(pull * pull, size)), size=F.sum(size), all=F.sum("squares")
-    )
+    totals = {"between": F.try_divide(pull * pull, size), "size": size, "all": F.col("squares")}
+    # Staged, because a checkpoint keeps its size estimate, whose digits multiply with every sweep.
+    stored, strategy, seen = measure(sums, stage, **{n: F.sum(v) for n, v in totals.items()})
     between, free = seen["between"] or 0.0, seen["size"] - seen["rows"]
     # Without two rows of one value, all differences count as noise.
     within = max(seen["all"] - between, 0.0) / free if free > 0 else between
