@@ -17,6 +17,9 @@ from gapmart.operators.staging import stage
 # The fit has settled when a sweep lowers the mean loss by less than this share of the variance.
 _SETTLED = 0.001
 
+# On a small table the loss can go on creeping down, so the fit also ends after so many sweeps.
+_MAX_SWEEPS = 8
+
 # The ridge penalty weighs as much as this many rows, so it fades as the data grows.
 _PRIOR_ROWS = 10.0
 
@@ -44,12 +47,12 @@ def with_margins(
     size, variance = training.agg(F.count("*"), F.var_pop(label)).first()
     penalty = _PRIOR_ROWS * gram.diagonal() / size * (np.arange(len(terms)) > 0)
     weights, effects, last_loss = np.zeros(len(terms)), {}, np.inf
-    while True:
+    for _ in range(_MAX_SWEEPS):
         scored = _scored(training, terms, weights, effects).withColumn("error", error)
         pulls = [F.sum(term * F.col("error")) for term in terms]
         mean_loss, *slope = scored.agg(F.avg(loss), *pulls).first()
         if not last_loss - mean_loss > _SETTLED * variance:
-            return _scored(rows, terms, weights, effects)
+            break
         last_loss = mean_loss
         weights += np.linalg.lstsq(gram + np.diag(penalty), slope - penalty * weights)[0]
         for name in categories:
@@ -57,6 +60,7 @@ def with_margins(
             own = F.zeroifnull(f"{name}_effect") if name in effects else F.lit(0.0)
             pull = error + curvature * own
             effects[name] = _category_effects(scored, name, pull, curvature, logistic)
+    return _scored(rows, terms, weights, effects)
 
 
 def _gram(rows: DataFrame, terms: Sequence[Column]) -> np.ndarray:
