@@ -17,8 +17,9 @@ from gapmart.operators.staging import stage
 # The fit has settled when a sweep lowers the mean loss by less than this share of the variance.
 _SETTLED = 0.001
 
-# On a small table the loss can go on creeping down, so the fit also ends after so many sweeps.
-_MAX_SWEEPS = 8
+# So it has when the gain is under this share of the mean loss's standard error: on few rows the
+# loss goes on creeping down, but by fitting noise.
+_NOTICEABLE = 0.2
 
 # The ridge penalty weighs as much as this many rows, so it fades as the data grows.
 _PRIOR_ROWS = 10.0
@@ -47,11 +48,11 @@ def with_margins(
     size, variance = training.agg(F.count("*"), F.var_pop(label)).first()
     penalty = _PRIOR_ROWS * gram.diagonal() / size * (np.arange(len(terms)) > 0)
     weights, effects, last_loss = np.zeros(len(terms)), {}, np.inf
-    for _ in range(_MAX_SWEEPS):
+    while True:
         scored = _scored(training, terms, weights, effects).withColumn("error", error)
         pulls = [F.sum(term * F.col("error")) for term in terms]
-        mean_loss, *slope = scored.agg(F.avg(loss), *pulls).first()
-        if not last_loss - mean_loss > _SETTLED * variance:
+        mean_loss, spread, *slope = scored.agg(F.avg(loss), F.stddev_pop(loss), *pulls).first()
+        if not last_loss - mean_loss > max(_SETTLED * variance, _NOTICEABLE * spread / size**0.5):
             break
         last_loss = mean_loss
         weights += np.linalg.lstsq(gram + np.diag(penalty), slope - penalty * weights)[0]
