@@ -63,6 +63,13 @@ class Dialect:
         wrapped = F.regexp_extract_all(F.concat(line, F.lit(self.separators[0])), F.lit(cell))
         return F.when(line.contains('"'), wrapped).otherwise(plain)
 
+    def most_cells(self, line: Column) -> Column:
+        """A bound on the line's number of cells that takes no parsing: it ignores quotes."""
+        bare = line
+        for mark in self.separators:
+            bare = F.replace(bare, F.lit(mark))
+        return F.octet_length(line) - F.octet_length(bare) + 1
+
     def unwrap(self, cell: Column) -> Column:
         """The cell without wrapping quotes, and with the doubled quotes in them made single."""
         if not self.quoted:
@@ -94,12 +101,16 @@ def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
 def file_records(lines: DataFrame, layouts: Measured, dialect: Dialect) -> DataFrame:
     """One row per record, with its `line_text`, its `cells` and its file's row of `layouts`.
 
-    `layouts` derives from `file_headers`.
+    `layouts` derives from `file_headers`. The `status` is `ok` or `over_long`; a filter on it
+    splits only the lines that have enough separators to be too long.
     """
     records = _decoded(lines.where(_has_content(lines))).select("line_id", "file_name", "line_text")
     joined = balanced_lookup(records, layouts, ["file_name"], "inner", keys_from=lines)
     after_header = joined.where(F.col("line_id") > F.col("header_id"))
-    return after_header.withColumn("cells", dialect.split(F.col("line_text")))
+    text, width = F.col("line_text"), F.col("width")
+    too_long = (dialect.most_cells(text) > width) & (F.array_size("cells") > width)
+    status = F.when(too_long, OVER_LONG).otherwise(OK)
+    return after_header.withColumn("cells", dialect.split(text)).withColumn("status", status)
 
 
 def file_shapes(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -154,7 +165,7 @@ def scan_columns(
         .withColumn("loadable", _all_filled(F.slice("places", 1, len(roles))))
         .drop("header")
     )
-    status = F.when(~F.col("loadable"), MISSING_COLUMN).otherwise(_length_status())
+    status = F.when(~F.col("loadable"), MISSING_COLUMN).otherwise(F.col("status"))
     records = file_records(lines, measure(layouts), dialect).withColumn("status", status)
     return _bind_cells(records, list(wanted), dialect)
 
@@ -174,7 +185,7 @@ def scan_series(lines: DataFrame, dialect: Dialect = TABS) -> DataFrame:
 
     places = [F.nullif(F.array_position("header", year), F.lit(0)) for year in years]
     layouts = layouts.with_column("places", F.array(F.lit(0), *places).cast("array<int>"))
-    records = file_records(lines, layouts, dialect).withColumn("status", _length_status())
+    records = file_records(lines, layouts, dialect)
     series = _bind_cells(records, ["series_key", *[f"y{year}" for year in years]], dialect, "")
     return normalize_nulls(series, ["series_key"], [""])
 
@@ -206,7 +217,7 @@ def scan_tolerant(
     repeats = F.transform("header", lambda name, place: F.array_position("header", name) <= place)
     records = file_records(lines, layouts.with_column("repeats", repeats), dialect)
     cells = (
-        records.where(_length_status() == OK)
+        records.where(F.col("status") == OK)
         .select("line_id", "cells", "repeats", F.posexplode("header").alias("place", "column_name"))
         .select(
             "line_id",
@@ -269,10 +280,6 @@ def _decoded(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", content).drop("line_bytes")
 
 
-def _length_status() -> Column:
-    return F.when(F.array_size("cells") > F.col("width"), OVER_LONG).otherwise(OK)
-
-
 def _place_of(candidates: Sequence[str]) -> Column:
     """Where the header has the first candidate it knows, counted from 0; null if it knows none."""
     places = [F.nullif(F.array_position("header", name), F.lit(0)) for name in candidates]

@@ -44,6 +44,19 @@ def test_absent_files_and_wide_encodings_are_refused(spark, tmp_path):
         read_lines(spark, str(tmp_path), "utf-16")
 
 
+def test_only_separators_outside_quotes_make_a_record_over_long(spark):
+    texts = ["a;b", "è;ü", '"x;y";z', '"x;y";z;', "x;y;", "x"]
+    lines = [(place, "file", text) for place, text in enumerate(texts)]
+    lines = frame(spark, "line_id long, file_name string, line_text string", lines)
+    assert rows_of(delimited.scan_columns(lines, {"a": ["a"]}), "line_id", "status", "a") == [
+        (1, "ok", "è"),
+        (2, "ok", "x;y"),
+        (3, "over_long", None),
+        (4, "over_long", None),
+        (5, "ok", "x"),
+    ]
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_cells_read_back_as_a_csv_writer_wrote_them(spark, quoting):
     rng = random.Random(quoting)
