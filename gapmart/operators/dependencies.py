@@ -6,9 +6,10 @@ extract hardly any dependency holds exactly, so one on a single column counts if
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,19 +90,18 @@ def discover(
 
     distinct = stage(hashes.groupBy(*columns).agg(F.count("*").alias("_copies")))
     search = _Search(distinct, columns, tolerance)
-    found = [
-        rule
-        for rule in search.verified(search.unrefuted())
-        if rule.evidence >= min_evidence or len(rule.determinant) == 1 and not rule.exceptions
-    ]
-    simple = {(*rule.determinant, rule.dependent) for rule in found}
+    candidates = search.unrefuted()
+    singles = search.verified([own for own in candidates if len(own.determinant) == 1])
+    singles = [rule for rule in singles if rule.evidence >= min_evidence or not rule.exceptions]
+    simple = {(*rule.determinant, rule.dependent) for rule in singles}
     minimal = [
-        rule
-        for rule in found
-        if len(rule.determinant) == 1
-        or all((part, rule.dependent) not in simple for part in rule.determinant)
+        own
+        for own in candidates
+        if len(own.determinant) == 2
+        and all((part, own.dependent) not in simple for part in own.determinant)
     ]
-    return Findings(rows, keys, minimal, hashes)
+    pairs = [rule for rule in search.verified(minimal) if rule.evidence >= min_evidence]
+    return Findings(rows, keys, singles + pairs, hashes)
 
 
 def natural_key(df: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -125,7 +125,8 @@ def _hashed(name: str) -> Column:
 
 
 def _unique_columns(hashes: DataFrame, rows: int) -> list[str]:
-    estimates = hashes.agg(*map(F.approx_count_distinct, hashes.columns)).first()
+    sketches = [F.hll_sketch_agg(name) for name in hashes.columns]
+    estimates = hashes.agg(*map(F.hll_sketch_estimate, sketches)).first()
     return [
         name
         for name, estimate in zip(hashes.columns, estimates)
@@ -134,36 +135,37 @@ def _unique_columns(hashes: DataFrame, rows: int) -> list[str]:
     ]
 
 
+class _Candidate(NamedTuple):
+    determinant: tuple[str, ...]
+    dependent: str
+
+
 class _Search:
-    """Candidates go by the places of their determinant and their dependent."""
+    """Screens and verifies candidates on the table's distinct rows of hashes."""
 
     def __init__(self, distinct: DataFrame, columns: list[str], tolerance: float):
         self._columns, self._tolerance, self._rows = columns, tolerance, distinct.count()
-        self._determinants = [*combinations(columns, 1), *combinations(columns, 2)]
-        keys = [
-            f"if(({' & '.join(quoted)} & 1) = 1, xxhash64({', '.join(quoted)}), NULL)"
-            for quoted in ([f"`{name}`" for name in names] for names in self._determinants)
-        ]
-        keyed = F.posexplode(F.expr(f"array({', '.join(keys)})")).alias("_rule", "_key")
-        self._keyed = distinct.select("*", F.xxhash64(*columns).alias("_row")).select("*", keyed)
-        self._keyed = self._keyed.dropna(subset="_key")
+        cells, row = F.array(*columns).alias("_cells"), F.xxhash64(*columns).alias("_row")
+        self._packed = distinct.select(cells, row, "_copies")
 
         tops = [F.call_function("approx_top_k", F.col(name), F.lit(1)) for name in columns]
         commonest = [top[0]["count"] if top else 0 for top in distinct.agg(*tops).first()]
         self._variety = [1 - rows / self._rows for rows in commonest]
 
-    def unrefuted(self) -> dict[int, list[int]]:
+    def unrefuted(self) -> list[_Candidate]:
         """The candidates that a sample gives no ground to drop. An exact one is never dropped.
 
         Sampling rows shows the repeats of common values, and sampling values those of rare ones.
         An exception makes a dependent change twice at most among the rows of one value.
         """
         one_in = math.ceil(self._rows / _SCREENED_ROWS)
-        sample = self._keyed.where((F.col("_row") % one_in == 0) | (F.col("_key") % one_in == 0))
+        determinants = [*combinations(self._columns, 1), *combinations(self._columns, 2)]
+        keyed = self._keyed(determinants)
+        sample = keyed.where((F.col("_row") % one_in == 0) | (F.col("_key") % one_in == 0))
         alike = Window.partitionBy("_rule", "_key").orderBy("_row")
         sample = sample.withColumn("_rank", F.row_number().over(alike))
-        cells = F.array(*self._columns)
-        changes = [F.count_if(F.col(n) != F.col("_before")[i]) for i, n in enumerate(self._columns)]
+        cells, before = F.col("_cells"), F.col("_before")
+        changes = [F.count_if(cells[place] != before[place]) for place in range(len(self._columns))]
         counted = (
             sample.where(F.col("_rank") <= _SCREENED_PER_VALUE)
             .withColumn("_before", F.lag(cells).over(alike))
@@ -173,29 +175,33 @@ class _Search:
         )
         seen = {rule: (steps, changed) for rule, steps, changed in counted.collect()}
 
-        candidates = defaultdict(list)
-        for rule, determinant in enumerate(self._determinants):
+        candidates = []
+        for rule, determinant in enumerate(determinants):
             steps, changed = seen.get(rule, (0, [0] * len(self._columns)))
             for place, (name, variety) in enumerate(zip(self._columns, self._variety)):
                 exceptions = _SAMPLING_MARGIN * self._tolerance * steps * variety + _SAMPLING_SLACK
                 allowed = 2 * exceptions if len(determinant) == 1 else 0
                 if variety and name not in determinant and changed[place] <= allowed:
-                    candidates[rule].append(place)
+                    candidates.append(_Candidate(determinant, name))
         return candidates
 
-    def verified(self, candidates: Mapping[int, list[int]]) -> list[Dependency]:
+    def verified(self, candidates: Sequence[_Candidate]) -> list[Dependency]:
         """Count the candidates' exceptions in all rows whose determinant value repeats."""
         if not candidates:
             return []
-        value, keyed = ["_rule", "_key"], self._keyed.where(F.col("_rule").isin(*candidates))
+        wanted = defaultdict(list)
+        for determinant, dependent in candidates:
+            wanted[determinant].append(self._columns.index(dependent))
+        determinants = list(wanted)
+        value, keyed = ["_rule", "_key"], self._keyed(determinants)
         sizes = stage(keyed.groupBy(*value).count())
         repeated = balanced_lookup(keyed, sizes.where(F.col("count") > 1), value, "left_semi")
         values = dict(sizes.groupBy("_rule").count().collect())
 
-        places = ", ".join(f"{rule}, array({str(own)[1:-1]})" for rule, own in candidates.items())
+        places = ", ".join(f"array({str(own)[1:-1]})" for own in wanted.values())
         counted = (
-            repeated.withColumn("_place", F.explode(F.expr(f"map({places})[_rule]")))
-            .groupBy(*value, "_place", F.array(*self._columns)[F.col("_place")])
+            repeated.withColumn("_place", F.explode(F.expr(f"array({places})[_rule]")))
+            .groupBy(*value, "_place", F.col("_cells")[F.col("_place")])
             .agg(F.count("*").alias("rows"), F.sum("_copies").alias("copies"))
             .groupBy(*value, "_place")
             .agg(
@@ -208,8 +214,20 @@ class _Search:
         )
         found = []
         for rule, place, repeats, breaks, exceptions in sorted(counted.collect()):
-            determinant, evidence = self._determinants[rule], repeats * self._variety[place]
+            determinant, evidence = determinants[rule], repeats * self._variety[place]
             if breaks <= (self._tolerance * evidence if len(determinant) == 1 else 0):
                 counts = (values[rule], exceptions, repeats, evidence)
                 found.append(Dependency(determinant, self._columns[place], *counts))
         return found
+
+    def _keyed(self, determinants: Sequence[tuple[str, ...]]) -> DataFrame:
+        """Each row once per usable determinant, whose place is `_rule` and whose value is `_key`.
+
+        Determinants are data, not expressions, so the generated code is short for any number.
+        """
+        place = self._columns.index
+        ends = ", ".join(f"array({place(names[0])}, {place(names[-1])})" for names in determinants)
+        rules = F.posexplode(F.expr(f"array({ends})")).alias("_rule", "_ends")
+        first, last = (F.col("_cells")[F.col("_ends")[end]] for end in (0, 1))
+        usable = self._packed.select("*", rules).where(first.bitwiseAND(last).bitwiseAND(1) == 1)
+        return usable.withColumn("_key", F.xxhash64(first, last)).drop("_ends")
