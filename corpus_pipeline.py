@@ -2,8 +2,8 @@
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the
 stage before it kept. Each passes on the columns it is given, whatever their names, and gives no
-rows for no rows. A null text counts as empty and stays null. Rows that share a `doc_id` are one
-document to the filters, and stay or go together.
+rows for no rows. A null text counts as empty and stays null. The classifier judges each row by
+itself; to the other filters, rows that share a `doc_id` are one document, and stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapmart.llm.decontamination import find_benchmark_passages, is_contaminated
 from gapmart.llm.jaccard_join import near_duplicate_components
 from gapmart.llm.mixing import document_sizes, plan_mix, repeat_documents, repeating_weights
-from gapmart.llm.quality_classifier import classify, train_classifier
+from gapmart.llm.quality_classifier import accepted_documents, train_classifier
 from gapmart.llm.rows import without
 from gapmart.llm.settings import SOURCE_WEIGHTS, is_held_out_label, read_table, surrogate_secret
 from gapmart.llm.surrogates import replace_personal_data
@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out_label())
     classifier = train_classifier(read_table(spark, sf_dir, "documents"), labels)
-    return without(docs, classify(docs, classifier).where(F.col("predicted") == 0))
+    return accepted_documents(docs, classifier)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

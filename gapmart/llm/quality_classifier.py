@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gapmart.llm.batches import list_array, pieces
 from gapmart.llm.boosting import Forest, fit_forest
-from gapmart.llm.rows import bounded_sample, map_texts
+from gapmart.llm.rows import bounded_sample, map_texts, use_small_batches
 from gapmart.llm.text_statistics import text_statistics
 
 MAX_TRAINING_ROWS = 40_000
+THRESHOLD = 0.7
 
 
 def train_classifier(
@@ -42,7 +43,7 @@ def train_classifier(
     return fit_forest(np.array(list(sample["numbers"].to_numpy())), sample["label"].to_numpy())
 
 
-def classify(docs: DataFrame, forest: Forest, threshold: float = 0.7) -> DataFrame:
+def classify(docs: DataFrame, forest: Forest, threshold: float = THRESHOLD) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`, 1 from `threshold` upwards.
 
     Whole texts are read, in one pass without a shuffle. A null text scores as an empty one, a
@@ -58,5 +59,21 @@ def classify(docs: DataFrame, forest: Forest, threshold: float = 0.7) -> DataFra
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def accepted_documents(docs: DataFrame, forest: Forest, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows that `classify` predicts to be good, with all their columns.
+
+    Each row is judged by its own text where it lies, so nothing is joined, broadcast or shuffled,
+    however many rows go.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        cut = pieces([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([forest.probabilities(text_statistics(t)) for _, t in cut]))
+
+    use_small_batches(docs.sparkSession)
+    return docs.where(score("text") >= threshold)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmart.llm.batches import PIECE_BYTES
@@ -12,13 +12,18 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(df: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` over texts. Unless the session sets a batch size, it is set to two pieces.
+    """`mapInArrow` over texts, in small batches."""
+    use_small_batches(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python about two pieces of text at a time, unless the session sets a batch size.
 
     At Spark's default, the copies of a batch in the JVM and in Python take hundreds of megabytes.
     """
-    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_SETTING, PIECE_BYTES * 15 // 8)
-    return df.mapInArrow(work, schema)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PIECE_BYTES * 15 // 8)
 
 
 def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ import corpus_pipeline
 from gapmart.llm import queries
 from gapmart.llm.settings import read_table
 from gapmart.operators.staging import stage
-from tests.helpers import final_plan, frame, rows_of
+from tests.helpers import AS_IF_LARGE, final_plan, frame, rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, read_rows, with_clashes, write_tables
 
 JVM_ONLY = [
@@ -44,6 +44,16 @@ def test_no_python_runs_on_the_executors(spark, sample_data, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_quality_filter_keeps_what_is_predicted_good_and_moves_no_text(spark, sample):
+    with settings(spark, AS_IF_LARGE):
+        docs = read_table(spark, sample, "documents")
+        kept = corpus_pipeline.drop_low_quality(spark, docs, sample)
+        plan = final_plan(kept)
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join", plan)
+    good = queries.quality_scores(spark, sample).where("predicted = 1")
+    assert rows_of(kept, "doc_id") == rows_of(good, "doc_id")
+
+
 def test_each_planted_case_is_caught_and_clean_documents_stay(spark, sample, tmp_path):
     # The planted documents are made up for the test from sample ones.
     labels = read_rows(sample, "labels", "doc_id", "quality")
