@@ -4,7 +4,7 @@ A window is a byte with the bytes before it, as one number with the newest byte
 bits are predicted one after another (Mahoney, "Adaptive weighing of context models for lossless
 data compression", 2005):
 
-1. Each context order looks up, in a hashed table, how often either bit has followed.
+1. Each context order looks up, under the context's own key, how often either bit has followed.
 2. The orders' log odds are summed with weights that a gate selects.
 3. A probability map refines the sum.
 
@@ -12,12 +12,13 @@ Log odds are always those of the bit that did occur. Every step treats the two b
 probabilities of all 256 bytes still add up to 1.
 """
 
+import copy
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from gapmart.llm.batches import scramble
+from gapmart.llm.batches import bounds_of, scramble
 
 # How many preceding bytes each predictor sees.
 ORDERS = (1, 2, 3, 5)
@@ -30,6 +31,10 @@ MAX_BUCKET_TOTAL = 65_000
 _PATHS = (np.arange(HALF_BYTES) + HALF_BYTES) >> np.arange(4, -1, -1)[:, None]
 _LOG_COUNT = np.log(np.arange(1 << 16) + 0.25).astype(np.float32)
 
+# What `ContextCounts` stores for each context, and for each bucket.
+BYTES_PER_KEY = 12
+BYTES_PER_BUCKET = 64
+
 # A gate is the bit's place and, in four steps each, how much the two longest contexts have seen.
 _EVIDENCE = np.digitize(np.arange(1 << 16), [1, 4, 32]).astype(np.uint8)
 GATES = 8 * 4 * 4
@@ -52,16 +57,63 @@ _TEXTS_ABREAST = 32
 _EIGHT_FLOATS = np.dtype("V32")
 
 
+class ContextCounts:
+    """Buckets by context. Whole keys are compared, so a context never reads another's counts."""
+
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, cells: np.ndarray):
+        """Key i has the next `sizes[i]` of `cells`, each a count * `HALF_BYTES` + its half byte."""
+        # Most contexts have seen one half byte only. Of those, equal buckets are stored once.
+        contents = np.where(sizes == 1, cells[bounds_of(sizes)[:-1]], -1 - np.arange(len(keys)))
+        buckets, distinct = pd.factorize(contents)
+        self._keys = pd.Index(keys)
+        # A last bucket stays empty, for the keys that are not found.
+        self._buckets = np.append(buckets, len(distinct)).astype(np.int32)
+        self._counts = counts = np.zeros((len(distinct) + 1, 2 * HALF_BYTES), np.uint16)
+        counts[np.repeat(buckets, sizes), HALF_BYTES + cells % HALF_BYTES] = cells // HALF_BYTES
+        for node in range(HALF_BYTES - 1, 0, -1):
+            counts[:, node] = counts[:, 2 * node] + counts[:, 2 * node + 1]
+        self._rest: ContextCounts | None = None
+
+    def backed_by(self, rest: "ContextCounts") -> "ContextCounts":
+        """A view that looks in `rest` for the contexts that are not here."""
+        both = copy.copy(self)
+        both._rest = rest
+        return both
+
+    def lacking(self, windows: np.ndarray) -> np.ndarray:
+        """The keys of the windows' contexts that are not here, each once."""
+        windows, lacked = pd.unique(windows), []
+        for part in _slices(len(windows)):
+            keys = half_bytes_and_contexts(windows[part])[1].ravel()
+            lacked.append(keys[self._keys.get_indexer(keys) < 0])
+        return pd.unique(np.concatenate(lacked))
+
+    def paths(self, windows: np.ndarray) -> np.ndarray:
+        """The counts from a bucket's total down to a half byte, by order, half, node and window."""
+        halves, keys = half_bytes_and_contexts(windows)
+        nodes = _PATHS.take(halves, axis=1).transpose(1, 0, 2)
+        found = self._keys.get_indexer(keys.ravel()).reshape(keys.shape)
+        paths = self._read(found[:, :, None], nodes)
+        if self._rest is not None:
+            order, half, window = np.nonzero(found < 0)
+            found = self._rest._keys.get_indexer(keys[order, half, window])
+            paths[order, half, :, window] = self._rest._read(found[:, None], nodes[half, :, window])
+        return paths
+
+    def _read(self, found: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return self._counts.take(self._buckets.take(found) * np.intp(2 * HALF_BYTES) + nodes)
+
+
 class Mixer(NamedTuple):
     """A trained model: bucket `counts`, `weights` by gate and order, and each cell's `bits`."""
 
-    counts: np.ndarray
+    counts: ContextCounts
     weights: np.ndarray
     bits: np.ndarray
 
 
-def half_bytes_and_buckets(windows: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two halves of each window's byte, and by order and half the bucket that counts it."""
+def half_bytes_and_contexts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of each window's byte, and by order and half its context's unique key."""
     byte = windows >> np.uint64(8 * CONTEXT_BYTES)
     halves = np.stack([byte >> np.uint64(4), byte & np.uint64(15)])
     before = windows << np.uint64(64 - 8 * CONTEXT_BYTES)
@@ -69,13 +121,7 @@ def half_bytes_and_buckets(windows: np.ndarray, buckets: int) -> tuple[np.ndarra
     known_half = np.stack([np.zeros_like(byte), halves[0] + np.uint64(1)])
     contexts = before >> (np.uint64(64) - np.uint64(8) * orders)
     keys = contexts << np.uint64(8) | known_half << np.uint64(3) | orders
-    return halves.view(np.int64), (scramble(keys) & np.uint64(buckets - 1)).view(np.int64)
-
-
-def fill_inner_nodes(counts: np.ndarray) -> None:
-    """Complete buckets of which only the half bytes are counted."""
-    for node in range(HALF_BYTES - 1, 0, -1):
-        counts[:, node] = counts[:, 2 * node] + counts[:, 2 * node + 1]
+    return halves.view(np.int64), scramble(keys).view(np.int64)
 
 
 def starting_weights() -> np.ndarray:
@@ -83,7 +129,7 @@ def starting_weights() -> np.ndarray:
 
 
 def learn_weights(
-    counts: np.ndarray, weights: np.ndarray, windows: np.ndarray, times: np.ndarray
+    counts: ContextCounts, weights: np.ndarray, windows: np.ndarray, times: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass of online Newton steps; returns each gate's weights and their precision matrix."""
     orders = range(len(ORDERS))
@@ -102,7 +148,7 @@ def learn_weights(
 
 
 def cell_visits(
-    counts: np.ndarray, weights: np.ndarray, windows: np.ndarray, times: np.ndarray
+    counts: ContextCounts, weights: np.ndarray, windows: np.ndarray, times: np.ndarray
 ) -> np.ndarray:
     """How many training bits the mixer put in each cell of the probability map."""
     visits = np.zeros(CELLS)
@@ -165,16 +211,14 @@ def _read_abreast(
 
 
 def _predictions(
-    counts: np.ndarray, windows: np.ndarray, leave_out: int = 0
+    counts: ContextCounts, windows: np.ndarray, leave_out: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Log odds by order, bit and window, and gates by bit and window.
 
     Training leaves each occurrence out of its own counts; otherwise a context seen once would
     seem never to be wrong.
     """
-    halves, buckets = half_bytes_and_buckets(windows, len(counts))
-    nodes = _PATHS.take(halves, axis=1).transpose(1, 0, 2)
-    path = counts.take(buckets[:, :, None] * counts.shape[1] + nodes) - np.uint16(leave_out)
+    path = counts.paths(windows) - np.uint16(leave_out)
     seen = path[:, :, :-1].reshape(len(ORDERS), 8, -1)
     alike = path[:, :, 1:].reshape(len(ORDERS), 8, -1)
     evidence = _EVIDENCE.take(seen[-1]) * 4 + _EVIDENCE.take(seen[-2])

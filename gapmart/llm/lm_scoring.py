@@ -3,20 +3,23 @@
 The model reads a text as its words, split at ASCII white space with A-Z in lower case, each
 followed by a space, and then a line feed that marks the end. Spark counts every byte window of
 every training text. The bit predictors are sums over those counts; the mixer learns online in
-shards of them, whose weights are then pooled. `context_mixing` has the arithmetic.
+shards of them, whose weights are then pooled. `context_mixing` has the arithmetic, and `contexts`
+brings the predictors' counts to the tasks.
 
 A unigram model over the same tokens is scored alongside, as a yardstick.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.llm.batches import (
@@ -24,6 +27,7 @@ from gapmart.llm.batches import (
     bounds_of,
     eight_bytes_at,
     fold,
+    list_array,
     pieces,
     runs_within,
     scramble,
@@ -33,21 +37,18 @@ from gapmart.llm.context_mixing import (
     CELLS,
     CONTEXT_BYTES,
     GATES,
-    HALF_BYTES,
-    MAX_BUCKET_TOTAL,
     ORDERS,
+    ContextCounts,
     Mixer,
     cell_visits,
     code_lengths,
-    fill_inner_nodes,
-    half_bytes_and_buckets,
     learn_weights,
     refined_bits,
     starting_weights,
 )
+from gapmart.llm.contexts import apply_with_counts, count_contexts, fetch_rare, share_contexts
 from gapmart.llm.rows import map_texts
 from gapmart.llm.unigrams import LOOKUP_SCHEMA, CommonWords, Unigrams, add_base_scores, count_words
-from gapmart.operators.reshape import pivot_sums
 from gapmart.operators.staging import scratch_space, stage
 
 _SHARD_WINDOWS = 250_000
@@ -62,34 +63,39 @@ _SPACES = re.compile(b"  +")
 
 
 class LanguageModel(NamedTuple):
-    """The parts of a `Mixer`, its table of counts broadcast, and the yardstick."""
+    """The parts of a `Mixer`, the yardstick, and any `rare` contexts that `counts` cannot hold."""
 
     counts: Broadcast
     weights: np.ndarray
     bits: np.ndarray
     unigrams: Unigrams
+    rare: DataFrame | None
 
 
-def train_language_model(docs: DataFrame, table_bits: int = 19) -> LanguageModel:
+def train_language_model(docs: DataFrame, table_bits: int | None = None) -> LanguageModel:
     """Learn from every `text`; null is empty and repeats count.
 
-    Contexts share 2 ** `table_bits` buckets of 64 bytes, which bounds what is collected and
-    broadcast. A model of no text at all gives every byte eight bits.
+    Every context keeps its own counts. The commonest are broadcast, within the bound of
+    `spark.gapmart.broadcastBytes` and, if given, 2 ** `table_bits` contexts. The others are joined,
+    so neither bound changes a score. A model of no text at all gives every byte eight bits.
     """
     texts = docs.select("text")
     with scratch_space(docs.sparkSession) as keep:
         windows = keep(_count_windows(texts))
-        counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(windows, 1 << table_bits))
+        max_common = None if table_bits is None else 1 << table_bits
+        counts, rare = share_contexts(keep(count_contexts(windows)), max_common)
 
         # Windows with one context stay together, so that a shard sees all that can follow it.
         context = F.xxhash64(F.shiftleft("key", 64 - 8 * CONTEXT_BYTES))
         shard = F.pmod(context, F.lit(windows.count() // _SHARD_WINDOWS + 1))
-        shards = windows.withColumn("shard", shard).groupBy("shard")
+        shards = windows.withColumn("group", shard)
+        fetched = None if rare is None else keep(fetch_rare(_wanted_by(shards, counts), rare))
+        each_shard = partial(apply_with_counts, shards, counts, fetched)
         weights = starting_weights()
         for _ in range(_MIXER_PASSES):
-            weights = _pooled_weights(shards, counts, weights)
-        visits = _sum_over(shards, CELLS, lambda *seen: cell_visits(counts.value, weights, *seen))
-    return LanguageModel(counts, weights, refined_bits(visits), count_words(texts))
+            weights = _pooled_weights(each_shard, weights)
+        visits = _sum_over(each_shard, CELLS, lambda own, *seen: cell_visits(own, weights, *seen))
+    return LanguageModel(counts, weights, refined_bits(visits), count_words(texts), rare)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,8 +107,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     counts, weights, bits, common = model.counts, model.weights, model.bits, model.unigrams.common
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, words = Mixer(counts.value, weights, bits), CommonWords(*common.value)
+    def score(own: ContextCounts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, words = Mixer(own, weights, bits), CommonWords(*common.value)
         for rows, texts in pieces(batches):
             n_bytes, n_bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for windows, starts, lengths, owners in _sections(texts):
@@ -111,9 +117,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             costs = {"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_bits": n_bits}
             yield pa.record_batch(costs | words.look_up(texts))
 
+    def score_group(own: ContextCounts, group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(score(own, group.to_batches()))
+
     schema = f"doc_id long, n_bytes long, n_bits double, {LOOKUP_SCHEMA}"
-    scored = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), score, schema)
-    scored = stage(scored.withColumn("row_id", F.monotonically_increasing_id()))
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    with scratch_space(docs.sparkSession) as keep:
+        if model.rare is None:
+            scored = map_texts(docs, lambda batches: score(counts.value, batches), schema)
+        else:
+            groups = keep(_in_groups(docs, counts))
+            wanted = groups.select("group", F.explode("wanted").alias("context"))
+            fetched = keep(fetch_rare(wanted, model.rare))
+            scored = apply_with_counts(groups.drop("wanted"), counts, fetched, score_group, schema)
+        scored = stage(scored.withColumn("row_id", F.monotonically_increasing_id()))
     return add_base_scores(scored, "row_id", model.unigrams).select(
         "doc_id",
         "n_tokens",
@@ -167,54 +184,64 @@ def _count_windows(texts: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _bit_counts(windows: DataFrame, buckets: int) -> np.ndarray:
-    """The predictors' table. A bucket that would overflow is scaled down, keeping its ratios."""
+def _wanted_by(shards: DataFrame, counts: Broadcast) -> DataFrame:
+    """Each `context` that a `group` of windows needs and `counts` lacks."""
+
+    def ask(shard: pa.Table) -> pa.Table:
+        keys = counts.value.lacking(shard["key"].to_numpy().view(np.uint64))
+        return pa.table({"group": pa.repeat(shard["group"][0], len(keys)), "context": keys})
+
+    return shards.groupBy("group").applyInArrow(ask, "group long, context long")
+
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            halves, places = half_bytes_and_buckets(keys, buckets)
-            columns = np.broadcast_arrays(places, halves, batch["count"].to_numpy())
-            yield pa.record_batch([c.ravel() for c in columns], ["bucket", "half", "count"])
+def _in_groups(docs: DataFrame, counts: Broadcast) -> DataFrame:
+    """Make each piece of documents a `group`, whose first row lists what `counts` lacks for it."""
 
-    scale = F.least(F.lit(1.0), MAX_BUCKET_TOTAL / F.sum("count"))
-    sums = pivot_sums("half", "count", {half: f"half{half}" for half in range(HALF_BYTES)})
-    cells = windows.mapInArrow(spread, "bucket long, half long, count long")
-    cells = cells.groupBy("bucket", "half").agg(F.sum("count").alias("count"))
-    found = cells.groupBy("bucket").agg(*[F.ceil(n * scale).cast("int") for n in sums]).toArrow()
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for group, (rows, texts) in enumerate(pieces(batches), first):
+            lacked = [counts.value.lacking(run.windows) for run in _sections(texts)]
+            keys = pd.unique(np.concatenate(lacked))
+            yield pa.record_batch(
+                {
+                    "group": np.full(len(texts), group, np.int64),
+                    "doc_id": rows["doc_id"],
+                    "text": rows["text"],
+                    "wanted": list_array(keys, np.append(0, np.full(len(texts), len(keys)))),
+                }
+            )
 
-    counts, used = np.zeros((buckets, 2 * HALF_BYTES), np.uint16), found["bucket"].to_numpy()
-    for half, column in enumerate(found.columns[1:]):
-        counts[used, HALF_BYTES + half] = column.to_numpy()
-    fill_inner_nodes(counts)
-    return counts
+    return map_texts(docs, ask, "group long, doc_id long, text string, wanted array<long>")
 
 
-def _pooled_weights(shards: GroupedData, counts: Broadcast, start: np.ndarray) -> np.ndarray:
+def _pooled_weights(each_shard: Callable[..., DataFrame], start: np.ndarray) -> np.ndarray:
     """Let each shard learn from `start`, and average their changes by how sure each shard is."""
 
-    def learn(windows: np.ndarray, times: np.ndarray) -> np.ndarray:
-        weights, precision = learn_weights(counts.value, start, windows, times)
+    def learn(counts: ContextCounts, windows: np.ndarray, times: np.ndarray) -> np.ndarray:
+        weights, precision = learn_weights(counts, start, windows, times)
         return np.concatenate([precision, precision @ (weights - start)[..., None]], axis=2)
 
     shape = (GATES, len(ORDERS), len(ORDERS) + 1)
-    sums = _sum_over(shards, math.prod(shape), learn).reshape(shape)
+    sums = _sum_over(each_shard, math.prod(shape), learn).reshape(shape)
     return start + np.linalg.solve(sums[..., :-1] + np.eye(len(ORDERS)), sums[..., -1:])[..., 0]
 
 
 def _sum_over(
-    shards: GroupedData, size: int, work: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    each_shard: Callable[..., DataFrame],
+    size: int,
+    work: Callable[[ContextCounts, np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """Add up the `size` numbers that `work` makes of each shard's windows and their counts."""
 
-    def run(shard: pa.Table) -> pa.Table:
+    def run(counts: ContextCounts, shard: pa.Table) -> pa.Table:
         windows = shard["key"].to_numpy().view(np.uint64)
         order = np.lexsort([windows, scramble(windows << np.uint64(64 - 8 * CONTEXT_BYTES))])
-        values = work(windows[order], shard["count"].to_numpy()[order].astype(np.float64))
+        times = shard["count"].to_numpy().astype(np.float64)
+        values = work(counts, windows[order], times[order])
         return pa.table({"place": np.arange(size), "value": values.ravel()})
 
     totals = np.zeros(size)
-    parts = shards.applyInArrow(run, "place long, value double")
+    parts = each_shard(run, "place long, value double")
     for place, total in parts.groupBy("place").sum("value").collect():
         totals[place] = total
     return totals

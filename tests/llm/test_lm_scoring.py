@@ -12,7 +12,7 @@ from gapmart.llm import context_mixing, queries
 from gapmart.llm.context_mixing import CONTEXT_BYTES, Mixer, code_lengths
 from gapmart.llm.lm_scoring import score_documents, train_language_model
 from gapmart.llm.unigrams import count_words
-from tests.helpers import rows_of
+from tests.helpers import AS_IF_LARGE, rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, read_rows, words_of
 
 BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -95,6 +95,27 @@ def test_odd_rows_and_words_too_many_to_broadcast(spark, model, rows):
     assert all(-math.inf < score < 0 for _, _, score in found)
 
 
+def test_unseen_contexts_read_no_counts_of_other_contexts(mixer):
+    # No UTF-8 text holds these bytes, so no context of any order was seen in training.
+    unseen = np.random.default_rng(0).integers(0xF8, 0x100, (500, 8), np.uint8)
+    unseen[:, CONTEXT_BYTES + 1 :] = 0
+    bits = code_lengths(mixer, unseen.view("<u8").ravel(), np.arange(500), np.ones(500, int))
+    assert bits == pytest.approx(8)
+
+
+@pytest.mark.parametrize("table_bits, options", [(10, {}), (4, AS_IF_LARGE)])
+def test_contexts_too_many_to_broadcast_give_the_same_scores(spark, rows, table_bits, options):
+    training = documents(spark, rows[:40])
+    odd = [*enumerate(ODD_TEXTS, -100), *rows[30:60], rows[59], (None, "the")]
+    docs = documents(spark, odd)
+    whole = rows_of(score_documents(docs, train_language_model(training)), "doc_id", "score")
+    with settings(spark, options):
+        model = train_language_model(training, table_bits)
+        joined = rows_of(score_documents(docs, model), "doc_id", "score")
+    assert joined == [(doc_id, pytest.approx(score, rel=1e-6)) for doc_id, score in whole]
+    assert len(joined) == len(odd) and model.rare.count() > 1 << table_bits
+
+
 def test_a_model_of_nothing_gives_every_byte_eight_bits(spark):
     model = train_language_model(documents(spark, []), table_bits=4)
     scores = score_documents(documents(spark, [(1, "a b")]), model)
