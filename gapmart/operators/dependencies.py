@@ -27,14 +27,10 @@ MIN_EVIDENCE = 8.0
 # A natural key may tell this share fewer rows apart than all descriptive columns together.
 _KEY_SLACK = 0.02
 
-# The search for counter-examples looks at about so many rows per determinant, and per value.
+# The search for counter-examples looks at about so many rows per pair of columns, and per value.
 _SCREENED_ROWS = 1000
 _SCREENED_PER_VALUE = 200
 
-# By chance, a sample may have so many times the tolerated exceptions, and so many more.
-_SAMPLING_MARGIN = 1.25
-_SAMPLING_SLACK = 3
-
 
 @dataclass(frozen=True)
 class Dependency:
@@ -90,15 +86,13 @@ def discover(
 
     distinct = stage(hashes.groupBy(*columns).agg(F.count("*").alias("_copies")))
     search = _Search(distinct, columns, tolerance)
-    candidates = search.unrefuted()
-    singles = search.verified([own for own in candidates if len(own.determinant) == 1])
+    singles = search.verified(search.possible_singles())
     singles = [rule for rule in singles if rule.evidence >= min_evidence or not rule.exceptions]
     simple = {(*rule.determinant, rule.dependent) for rule in singles}
     minimal = [
         own
-        for own in candidates
-        if len(own.determinant) == 2
-        and all((part, own.dependent) not in simple for part in own.determinant)
+        for own in search.unrefuted_pairs()
+        if all((part, own.dependent) not in simple for part in own.determinant)
     ]
     pairs = [rule for rule in search.verified(minimal) if rule.evidence >= min_evidence]
     return Findings(rows, keys, singles + pairs, hashes)
@@ -152,14 +146,43 @@ class _Search:
         commonest = [top[0]["count"] if top else 0 for top in distinct.agg(*tops).first()]
         self._variety = [1 - rows / self._rows for rows in commonest]
 
-    def unrefuted(self) -> list[_Candidate]:
-        """The candidates that a sample gives no ground to drop. An exact one is never dropped.
+    def possible_singles(self) -> list[_Candidate]:
+        """The candidates on one column, but for those proven to have too many exceptions.
 
-        Sampling rows shows the repeats of common values, and sampling values those of rare ones.
-        An exception makes a dependent change twice at most among the rows of one value.
+        All rows are counted, with each dependent reduced to one bit of its hash. Rows that differ
+        in the bit differ in value, so a determinant value has at least as many exceptions as it
+        has rows with the rarer bit.
+        """
+        determinants = list(combinations(self._columns, 1))
+        places, rows = range(len(self._columns)), F.col("rows")
+        # The lowest bit only tells whether a cell is usable.
+        ones = [F.sum(F.getbit(F.col("_cells")[place], F.lit(1))) for place in places]
+        rarer = [F.least(F.col("ones")[place], rows - F.col("ones")[place]) for place in places]
+        counted = (
+            self._keyed(determinants)
+            .groupBy("_rule", "_key")
+            .agg(F.count("*").alias("rows"), F.array(*ones).alias("ones"))
+            .where(rows > 1)
+            .groupBy("_rule")
+            .agg(F.sum(rows - 1), F.array(*map(F.sum, rarer)))
+        )
+        return [
+            _Candidate(determinants[rule], name)
+            for rule, repeats, least_breaks in sorted(counted.collect())
+            for name, variety, breaks in zip(self._columns, self._variety, least_breaks)
+            if variety
+            and name not in determinants[rule]
+            and breaks <= self._tolerance * (repeats * variety)
+        ]
+
+    def unrefuted_pairs(self) -> list[_Candidate]:
+        """The candidates on two columns to which a sample holds no counter-example.
+
+        These must be exact, so none that holds is dropped. Sampling rows shows the repeats of
+        common values, and sampling values those of rare ones.
         """
         one_in = math.ceil(self._rows / _SCREENED_ROWS)
-        determinants = [*combinations(self._columns, 1), *combinations(self._columns, 2)]
+        determinants = list(combinations(self._columns, 2))
         keyed = self._keyed(determinants)
         sample = keyed.where((F.col("_row") % one_in == 0) | (F.col("_key") % one_in == 0))
         alike = Window.partitionBy("_rule", "_key").orderBy("_row")
@@ -171,19 +194,15 @@ class _Search:
             .withColumn("_before", F.lag(cells).over(alike))
             .dropna(subset="_before")
             .groupBy("_rule")
-            .agg(F.count("*"), F.array(*changes))
+            .agg(F.array(*changes))
         )
-        seen = {rule: (steps, changed) for rule, steps, changed in counted.collect()}
-
-        candidates = []
-        for rule, determinant in enumerate(determinants):
-            steps, changed = seen.get(rule, (0, [0] * len(self._columns)))
-            for place, (name, variety) in enumerate(zip(self._columns, self._variety)):
-                exceptions = _SAMPLING_MARGIN * self._tolerance * steps * variety + _SAMPLING_SLACK
-                allowed = 2 * exceptions if len(determinant) == 1 else 0
-                if variety and name not in determinant and changed[place] <= allowed:
-                    candidates.append(_Candidate(determinant, name))
-        return candidates
+        seen, unbroken = dict(counted.collect()), [0] * len(self._columns)
+        return [
+            _Candidate(determinant, name)
+            for rule, determinant in enumerate(determinants)
+            for name, variety, broken in zip(self._columns, self._variety, seen.get(rule, unbroken))
+            if variety and name not in determinant and not broken
+        ]
 
     def verified(self, candidates: Sequence[_Candidate]) -> list[Dependency]:
         """Count the candidates' exceptions in all rows whose determinant value repeats."""

@@ -59,6 +59,22 @@ def test_lopsided_rare_and_composite_dependencies_are_found_and_split(spark):
     assert normal_forms.differing_rows(table, normal_forms.join_back(parts, "id", lookups)) == 0
 
 
+@pytest.mark.parametrize("mistakes, expected", [(39, [390]), (41, [])])
+def test_every_row_of_a_clean_hot_value_counts_towards_the_tolerance(spark, mistakes, expected):
+    # The typos are made up for the test. These rows tolerate 399 exceptions.
+    rows = [("hot", "usual", seat) for seat in range(8000)] + [
+        (f"C{course}", f"typo {course} {seat}" if seat < mistakes else f"F{course}", seat)
+        for course in range(10)
+        for seat in range(200)
+    ]
+    found = dependencies.discover(frame(spark, "course string, field string, seat int", rows))
+    assert [
+        rule.exceptions
+        for rule in found.dependencies
+        if (rule.determinant, rule.dependent) == (("course",), "field")
+    ] == expected
+
+
 def test_the_natural_key_drops_what_other_columns_imply(courses):
     assert dependencies.natural_key(courses, DESCRIPTIVE) == ["course", "term"]
 
