@@ -21,7 +21,7 @@ VERSIONS = "path string, revision int, text string"
 
 def plain_scan(text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,16 @@ def test_findings_equal_a_plain_scan(spark, sample, tmp_path):
     assert rows_of(queries.secret_findings(spark, data_dir)) == expected
 
 
+def test_an_assignment_is_found_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{DIGEST}"', "password=elevenchars", "secret:twelve_chars"]
+    data_dir = write_tables(spark, tmp_path, documents=list(enumerate(texts)))
+    assert rows_of(queries.secret_findings(spark, data_dir), "doc_id", "n_assign", "spans") == [
+        (0, 1, "assign:2:27,hex:11:27"),
+        (1, 0, ""),
+        (2, 1, "assign:0:19"),
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     history = [("a", 1, DIGEST), ("a", 2, "clean"), ("copy", 1, DIGEST)]
     later = frame(spark, VERSIONS, [*history, ("a", 3, DIGEST), ("b", 1, DIGEST * 2)])
