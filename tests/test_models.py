@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gapmart.errors import NotConvergedError
 from gapmart.models import effects, forecast, pay
+from gapmart.operators.joins import BROADCAST_SETTING
 from gapmart.plans import estimates
 from gapmart.plans.inputs import read_statements
 from gapmart.sources.tables import read_table
-from tests.helpers import AS_IF_LARGE, frame, rows_of, settings, write_inputs
+from tests.helpers import AS_IF_LARGE, final_plan, frame, rows_of, settings, write_inputs
 
 
 @pytest.fixture
@@ -181,6 +182,30 @@ def test_effects_on_odd_rows_without_broadcasts(spark, odd_data):
         assert_effects_are_best(estimates.institution_course_effects(spark, odd_data).toPandas())
 
 
+def test_effects_that_would_fit_one_broadcast_are_not_broadcast_in_every_step(
+    spark, tmp_path, monkeypatch
+):
+    rng, plans = random.Random(0), []
+    rows = [
+        {"institution": f"U{place}", "course_code": f"C{course}", "sex": sex, "students": students}
+        for place in range(60)
+        for course in rng.sample(range(60), 8)
+        for sex, students in [("F", rng.randint(1, 50)), ("M", rng.randint(1, 50))]
+    ]
+    checkpoint_with = effects.checkpoint_with
+
+    def watched(df, **aggregates):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint_with(df, **aggregates)
+
+    monkeypatch.setattr(effects, "checkpoint_with", watched)
+    with settings(spark, {BROADCAST_SETTING: "100000"}):
+        fit = estimates.institution_course_effects(spark, write_inputs(tmp_path, enrolments=rows))
+        plans.append(final_plan(fit))
+    assert len(plans) > 5 and not any("BroadcastExchange" in plan for plan in plans)
+    assert_effects_are_best(fit.toPandas())
+
+
 def test_effects_cross_weak_links_or_say_that_they_did_not(spark, tmp_path):
     enrolments = read_table(spark, weakly_linked_enrolments(tmp_path), "enrolments")
     assert_effects_are_best(effects.institution_course_effects(enrolments).toPandas())
