@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapmart.operators.grouping import by_group
 from gapmart.operators.joins import new_members
 from gapmart.operators.numbering import sequential_ids
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """Each distinct combination, with its lowest `position` and its number of `copies`."""
-    return df.groupBy(*columns).agg(F.min(position).alias(position), F.count("*").alias("copies"))
+    totals = F.min(position).alias(position), F.count("*").alias("copies")
+    needed = df.select(*columns, position)
+    return by_group(needed, columns, lambda rows: rows.groupBy(*columns).agg(*totals))
 
 
 def latest_rows(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -136,6 +136,17 @@ def pinned(
         rows.unpersist()
 
 
+def split_hot_keys(
+    df: DataFrame, on: Sequence[str], partitions: int, rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Of a frame's `rows`, those that `on` spreads evenly, and those of hot keys if any are."""
+    hot = _hot_keys(df, on, partitions, rows)
+    if hot is None:
+        return df, None
+    keys, is_hot = F.broadcast(hot), _key_hash(df, on) == F.col("_hot_key")
+    return df.join(keys, is_hot, "left_anti"), df.join(keys, is_hot, "left_semi")
+
+
 def lookup_star(df: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the key of each dimension; `dimensions` maps a natural column to its table."""
     for column, dimension in dimensions.items():
@@ -178,13 +189,15 @@ def _key_hash(df: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).cast(df.schema[name].dataType) for name in on])
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame | None:
+def _hot_keys(
+    df: DataFrame, on: Sequence[str], partitions: int | None = None, rows: int | None = None
+) -> DataFrame | None:
     """The keys that fill more than one piece, and how many; None if no key does.
 
     The result has at most `_PIECES_PER_PARTITION` rows for each shuffle partition.
     """
     most_pieces = (partitions or _shuffle_partitions(df)) * _PIECES_PER_PARTITION
-    piece = max(df.count() / most_pieces, _SMALLEST_PIECE_ROWS)
+    piece = max((rows or df.count()) / most_pieces, _SMALLEST_PIECE_ROWS)
     sample = df.sample(_SAMPLED_ROWS_PER_PIECE / piece, seed=0)
     sampled = sample.groupBy(_key_hash(df, on).alias("_hot_key"))
     pieces = sampled.agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_PIECE).alias("_salts"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gapmart.operators.joins import lookup
 from gapmart.operators.staging import checkpoint, checkpoint_with
+from gapmart.session import tasks_for
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row below.
 _ROW_BITS = 33
@@ -24,13 +25,18 @@ _BLOCK_BITS = 10
 MAX_BROADCAST_BLOCKS = 50_000
 
 
-def sequential_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def sequential_ids(
+    df: DataFrame, order_by: Sequence[str], name: str, start: int = 1, rows: int | None = None
+) -> DataFrame:
     """Add a first column that counts from `start`, ascending by `order_by` with null last.
 
     Text sorts by code point. The order must have no ties for the numbers to be repeatable.
+    Given roughly how many `rows` there are, the sort takes as many tasks as they need, instead of
+    at most the session's shuffle partitions.
     """
     order = [F.asc_nulls_last(column) for column in order_by]
-    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = [] if rows is None else [tasks_for(df.sparkSession, rows)]
+    in_order = df.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     row_in_part = F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1)
 

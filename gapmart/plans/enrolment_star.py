@@ -142,7 +142,7 @@ def distinct_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     enrolments = read_table(spark, data_dir, "enrolments")
     content = enrolments.drop("line_no", "filed_at").columns
     firsts = distinct_rows(enrolments, content, "line_no").select("line_no", *content, "copies")
-    return sequential_ids(firsts, ["line_no"], "position")
+    return sequential_ids(firsts, ["line_no"], "position", rows=enrolments.count())
 
 
 def _checked_totals(enrolments: DataFrame, store: TableStore, strict: bool) -> DataFrame:

@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 from gapmart.catalog import all_jobs
 from gapmart.errors import MissingInputError
+from gapmart.operators.dimensions import distinct_rows
 from gapmart.operators.joins import BROADCAST_SETTING, balanced_lookup, lookup, measured, pinned
 from gapmart.operators.linking import climb, component_roots
 from gapmart.operators.numbering import running_totals, sequential_ids
 from gapmart.operators.staging import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
-from gapmart.plans import disclosure_star, reports
+from gapmart.plans import disclosure_star, enrolment_star, reports
 from gapmart.plans.inputs import read_statements, read_stored_years
+from gapmart.session import TASK_ROWS_SETTING
 from gapmart.sources import delimited
 from gapmart.sources.store import TableStore
 from gapmart.stars import disclosures
-from tests.helpers import AS_IF_LARGE, UNAIDED, final_plan, frame, rows_of, settings, unevenness
+from tests.helpers import (
+    AS_IF_LARGE,
+    UNAIDED,
+    assert_matches_specification,
+    final_plan,
+    frame,
+    rows_of,
+    settings,
+    unevenness,
+    write_inputs,
+)
 
 # Makes a few kilobytes count as a skewed partition.
 AS_IF_SKEWED = {
@@ -109,6 +121,19 @@ def test_numbering_spreads_a_hot_sort_key(spark, hot_rows):
     assert sizes.agg(F.max("count")).first()[0] < 3000
 
 
+@pytest.mark.parametrize("empty_rows", [0, 1000])
+def test_distinct_rows_are_found_and_numbered_in_tasks_of_bounded_size(spark, tmp_path, empty_rows):
+    rows = [{"course_code": f"C{number % 3000}"} for number in range(3500)] + [{}] * empty_rows
+    data_dir = write_inputs(tmp_path, enrolments=rows)
+    enrolments = spark.read.parquet(f"{data_dir}/enrolments.parquet")
+    with settings(spark, {TASK_ROWS_SETTING: "150"}):
+        numbered = enrolment_star.distinct_enrolments(spark, data_dir)
+        for result in (distinct_rows(enrolments, ["course_code"], "line_no"), numbered):
+            sizes = result.groupBy(F.spark_partition_id()).count()
+            assert sizes.agg(F.max("count")).first()[0] < 250
+    assert_matches_specification(numbered, "distinct_enrolments", data_dir)
+
+
 def test_the_long_fact_is_made_after_the_last_shuffle(spark, odd_data):
     statements = read_statements(spark, odd_data)
     with settings(spark, AS_IF_LARGE):
