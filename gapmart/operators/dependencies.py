@@ -1,21 +1,24 @@
 """Discover the keys and dependencies of a table.
 
-The table is read once, into a table of 64-bit hashes on which all further work is done. In a raw
+The search runs on one staged table: the distinct rows, with a 64-bit hash for each cell. In a raw
 extract hardly any dependency holds exactly, so one on a single column counts if few rows break it.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
 
 from gapmart.functions.text import MASKED_NULLS
-from gapmart.operators.joins import balanced_lookup
+from gapmart.operators.grouping import Aggregate, by_group, has_large_groups
+from gapmart.operators.joins import balanced_lookup, measure
 from gapmart.operators.staging import stage
 
 # A dependency may have this share of the exceptions that unrelated columns would have.
@@ -31,6 +34,14 @@ _KEY_SLACK = 0.02
 _SCREENED_ROWS = 1000
 _SCREENED_PER_VALUE = 200
 
+_BITS_PER_WORD = 64
+
+# A determinant's number and the hash of its value.
+_VALUE = ["_rule", "_key"]
+
+# The columns of each determinant, by its number.
+_Rules = Mapping[int, tuple[str, ...]]
+
 
 @dataclass(frozen=True)
 class Dependency:
@@ -77,15 +88,14 @@ def discover(
     which must be exact and hold for neither column alone. Rows that differ only in their keys are
     no evidence for anything.
     """
-    hashes = stage(df.select(*[_hashed(name) for name in df.columns]))
+    hashes = df.select(*[_hashed(field.name, field.dataType) for field in df.schema])
     rows = hashes.count()
-    keys = _unique_columns(hashes, rows) if rows else []
+    keys = _unique_columns(df, hashes, rows) if rows else []
     columns = [name for name in df.columns if name not in keys]
     if not rows or len(columns) < 2:
         return Findings(rows, keys, [], hashes)
 
-    distinct = stage(hashes.groupBy(*columns).agg(F.count("*").alias("_copies")))
-    search = _Search(distinct, columns, tolerance)
+    search = _Search(stage(_distinct(hashes.select(*columns))), columns, tolerance)
     singles = search.verified(search.possible_singles())
     singles = [rule for rule in singles if rule.evidence >= min_evidence or not rule.exceptions]
     simple = {(*rule.determinant, rule.dependent) for rule in singles}
@@ -112,23 +122,66 @@ def natural_key(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return key
 
 
-def _hashed(name: str) -> Column:
+def count_values(df: DataFrame, columns: Sequence[str]) -> int:
+    """How many combinations of these columns of hashes there are."""
+    return _row_counts(df.select(F.xxhash64(*columns).alias("_row"))).count()
+
+
+def _hashed(name: str, kind: DataType) -> Column:
     """A cell's hash, whose lowest bit tells whether the cell is usable."""
-    usable = F.coalesce(is_usable(F.col(name)), F.lit(False)).cast("bigint")
-    return F.shiftleft(F.xxhash64(name), 1).bitwiseOR(usable).alias(name)
+    never_masked = isinstance(kind, IntegralType | DateType | TimestampType | TimestampNTZType)
+    usable = F.isnotnull(name) if never_masked else F.coalesce(is_usable(F.col(name)), F.lit(False))
+    return F.shiftleft(F.xxhash64(name), 1).bitwiseOR(usable.cast("bigint")).alias(name)
+
+
+def _row_counts(df: DataFrame) -> DataFrame:
+    return by_group(df, df.columns, _with_copies)
+
+
+def _with_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+
+
+def _distinct(hashes: DataFrame) -> DataFrame:
+    """The distinct rows with their `_copies`. If few rows repeat, only those are shuffled whole."""
+    row = F.xxhash64(*hashes.columns)
+    counts = _row_counts(hashes.select(row.alias("_row")))
+    copied, strategy, _ = measure(counts.where(F.col("_copies") > 1).select("_row"))
+    if strategy != "broadcast":
+        return _row_counts(hashes)
+    lone, repeated = (
+        hashes.join(F.broadcast(copied), row == F.col("_row"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return lone.withColumn("_copies", F.lit(1)).union(_with_copies(repeated))
 
 
-def _unique_columns(hashes: DataFrame, rows: int) -> list[str]:
+def _unique_columns(df: DataFrame, hashes: DataFrame, rows: int) -> list[str]:
+    def usable_values(name: str) -> int:
+        if isinstance(df.schema[name].dataType, IntegralType):
+            return _count_integers(df, name)
+        return count_values(hashes.where(F.col(name) % 2 != 0), [name])
+
     sketches = [F.hll_sketch_agg(name) for name in hashes.columns]
     estimates = hashes.agg(*map(F.hll_sketch_estimate, sketches)).first()
     return [
         name
         for name, estimate in zip(hashes.columns, estimates)
-        if 2 * estimate > rows
-        and hashes.select(name).where(F.col(name) % 2 != 0).distinct().count() == rows
+        if 2 * estimate > rows and usable_values(name) == rows
     ]
 
 
+def _count_integers(df: DataFrame, name: str) -> int:
+    """How many different integers a column holds. Neighbours are shuffled as bits of one word."""
+    value = F.col(name).cast("bigint")
+    offset = value.bitwiseAND(_BITS_PER_WORD - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
+    bits = df.where(value.isNotNull()).select((value - offset).alias("word"), bit.alias("bit"))
+    present = F.bit_count(F.bit_or("bit")).alias("present")
+    words = by_group(bits, ["word"], lambda rows: rows.groupBy("word").agg(present))
+    return words.agg(F.sum("present")).first()[0] or 0
+
+
 class _Candidate(NamedTuple):
     determinant: tuple[str, ...]
     dependent: str
@@ -143,7 +196,10 @@ class _Search:
         self._packed = distinct.select(cells, row, "_copies")
 
         tops = [F.call_function("approx_top_k", F.col(name), F.lit(1)) for name in columns]
-        commonest = [top[0]["count"] if top else 0 for top in distinct.agg(*tops).first()]
+        estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name)) for name in columns]
+        tops, estimates = distinct.agg(F.array(*tops), F.array(*estimates)).first()
+        self._estimated_values = dict(zip(columns, estimates))
+        commonest = [top[0]["count"] if top else 0 for top in tops]
         self._variety = [1 - rows / self._rows for rows in commonest]
 
     def possible_singles(self) -> list[_Candidate]:
@@ -155,13 +211,21 @@ class _Search:
         """
         determinants = list(combinations(self._columns, 1))
         places, rows = range(len(self._columns)), F.col("rows")
-        # The lowest bit only tells whether a cell is usable.
-        ones = [F.sum(F.getbit(F.col("_cells")[place], F.lit(1))) for place in places]
+        words, ones = {}, []
+        for place in places:
+            word, offset = f"_bits{place // _BITS_PER_WORD}", place % _BITS_PER_WORD
+            # The lowest bit only tells whether a cell is usable.
+            bit = F.getbit(F.col("_cells")[place], F.lit(1)).cast("bigint")
+            words[word] = F.shiftleft(bit, offset).bitwiseOR(words.get(word, 0))
+            ones.append(F.sum(F.getbit(word, F.lit(offset))))
         rarer = [F.least(F.col("ones")[place], rows - F.col("ones")[place]) for place in places]
+
+        def count_bits(keyed: DataFrame) -> DataFrame:
+            counts = F.count("*").alias("rows"), F.array(*ones).alias("ones")
+            return keyed.groupBy(*_VALUE).agg(*counts)
+
         counted = (
-            self._keyed(determinants)
-            .groupBy("_rule", "_key")
-            .agg(F.count("*").alias("rows"), F.array(*ones).alias("ones"))
+            self._per_value(dict(enumerate(determinants)), words, count_bits)
             .where(rows > 1)
             .groupBy("_rule")
             .agg(F.sum(rows - 1), F.array(*map(F.sum, rarer)))
@@ -183,7 +247,7 @@ class _Search:
         """
         one_in = math.ceil(self._rows / _SCREENED_ROWS)
         determinants = list(combinations(self._columns, 2))
-        keyed = self._keyed(determinants)
+        keyed = self._keyed(dict(enumerate(determinants)))
         sample = keyed.where((F.col("_row") % one_in == 0) | (F.col("_key") % one_in == 0))
         alike = Window.partitionBy("_rule", "_key").orderBy("_row")
         sample = sample.withColumn("_rank", F.row_number().over(alike))
@@ -205,48 +269,99 @@ class _Search:
         ]
 
     def verified(self, candidates: Sequence[_Candidate]) -> list[Dependency]:
-        """Count the candidates' exceptions in all rows whose determinant value repeats."""
+        """Count the candidates' exceptions in all rows."""
         if not candidates:
             return []
         wanted = defaultdict(list)
         for determinant, dependent in candidates:
             wanted[determinant].append(self._columns.index(dependent))
-        determinants = list(wanted)
-        value, keyed = ["_rule", "_key"], self._keyed(determinants)
-        sizes = stage(keyed.groupBy(*value).count())
-        repeated = balanced_lookup(keyed, sizes.where(F.col("count") > 1), value, "left_semi")
-        values = dict(sizes.groupBy("_rule").count().collect())
+        rules, places = dict(enumerate(wanted)), dict(enumerate(wanted.values()))
+
+        def count_breaks(keyed: DataFrame) -> DataFrame:
+            listed = ", ".join(f"array({str(own)[1:-1]})" for own in places.values())
+            return (
+                keyed.withColumn("_place", F.explode(F.expr(f"array({listed})[_rule]")))
+                .groupBy(*_VALUE, "_place", F.col("_cells")[F.col("_place")])
+                .agg(F.count("*").alias("rows"), F.sum("_copies").alias("copies"))
+                .groupBy(*_VALUE, "_place")
+                .agg(
+                    (F.sum("rows") - 1).alias("repeats"),
+                    (F.sum("rows") - F.max("rows")).alias("breaks"),
+                    (F.sum("copies") - F.max("copies")).alias("exceptions"),
+                )
+            )
 
-        places = ", ".join(f"array({str(own)[1:-1]})" for own in wanted.values())
+        # Most pairs that the sample leaves standing hardly repeat, and so have many dependents.
+        rare = {rule: own for rule, own in rules.items() if len(own) > 1 and self._is_fine(own)}
+        others = {rule: own for rule, own in rules.items() if rule not in rare}
+        parts, lone_values = [], {}
+        if rare:
+            repeated, lone_values = self._repeated(rare)
+            parts.append(count_breaks(repeated))
+        if others:
+            cells = self._only({rule: places[rule] for rule in others})
+            carried = {"_cells": cells, "_copies": F.col("_copies")}
+            parts.append(self._per_value(others, carried, count_breaks))
         counted = (
-            repeated.withColumn("_place", F.explode(F.expr(f"array({places})[_rule]")))
-            .groupBy(*value, "_place", F.col("_cells")[F.col("_place")])
-            .agg(F.count("*").alias("rows"), F.sum("_copies").alias("copies"))
-            .groupBy(*value, "_place")
-            .agg(
-                (F.sum("rows") - 1).alias("repeats"),
-                (F.sum("rows") - F.max("rows")).alias("breaks"),
-                (F.sum("copies") - F.max("copies")).alias("exceptions"),
-            )
+            reduce(DataFrame.union, parts)
             .groupBy("_rule", "_place")
-            .sum("repeats", "breaks", "exceptions")
+            .agg(F.count("*"), *map(F.sum, ("repeats", "breaks", "exceptions")))
         )
         found = []
-        for rule, place, repeats, breaks, exceptions in sorted(counted.collect()):
-            determinant, evidence = determinants[rule], repeats * self._variety[place]
+        for rule, place, values, repeats, breaks, exceptions in sorted(counted.collect()):
+            determinant, evidence = rules[rule], repeats * self._variety[place]
             if breaks <= (self._tolerance * evidence if len(determinant) == 1 else 0):
-                counts = (values[rule], exceptions, repeats, evidence)
+                counts = (values + lone_values.get(rule, 0), exceptions, repeats, evidence)
                 found.append(Dependency(determinant, self._columns[place], *counts))
         return found
 
-    def _keyed(self, determinants: Sequence[tuple[str, ...]]) -> DataFrame:
-        """Each row once per usable determinant, whose place is `_rule` and whose value is `_key`.
+    def _is_fine(self, determinant: Sequence[str]) -> bool:
+        """Whether few rows may share each value. This decides how to count, never what."""
+        most_values = math.prod(self._estimated_values[name] for name in determinant)
+        return not has_large_groups(self._rows, most_values)
+
+    def _per_value(
+        self, rules: _Rules, carried: Mapping[str, Column], aggregate: Aggregate
+    ) -> DataFrame:
+        """Aggregate the `carried` columns by determinant value.
+
+        The rows of a coarse determinant shrink where they lie; those of a fine one move once.
+        """
+        columns = [*_VALUE, *[value.alias(name) for name, value in carried.items()]]
+        fine = {rule: own for rule, own in rules.items() if self._is_fine(own)}
+        coarse = {rule: own for rule, own in rules.items() if rule not in fine}
+        parts = []
+        if fine:
+            parts.append(by_group(self._keyed(fine).select(*columns), _VALUE, aggregate))
+        if coarse:
+            parts.append(aggregate(self._keyed(coarse).select(*columns)))
+        return reduce(DataFrame.union, parts)
+
+    def _repeated(self, rules: _Rules) -> tuple[DataFrame, dict[int, int]]:
+        """The keyed rows whose value repeats, and for each rule how many of its values do not."""
+        repeated_key = F.when(F.col("_copies") > 1, F.col("_key")).alias("_key")
+        sizes = self._per_value(rules, {}, _with_copies)
+        values = stage(sizes.groupBy("_rule", repeated_key).count())
+        lone_values = dict(values.where(F.isnull("_key")).select("_rule", "count").collect())
+        repeated = values.dropna(subset="_key").select(*_VALUE)
+        return balanced_lookup(self._keyed(rules), repeated, _VALUE, "left_semi"), lone_values
+
+    def _only(self, places: Mapping[int, Sequence[int]]) -> Column:
+        """`_cells`, with zeros, which compress to little, at all but the `places` of its rule."""
+        cells = []
+        for place in range(len(self._columns)):
+            is_needed = F.col("_rule").isin([rule for rule, own in places.items() if place in own])
+            cells.append(F.when(is_needed, F.col("_cells")[place]).otherwise(0))
+        return F.array(*cells)
+
+    def _keyed(self, rules: _Rules) -> DataFrame:
+        """Each row once per usable determinant, whose number is `_rule` and whose value is `_key`.
 
         Determinants are data, not expressions, so the generated code is short for any number.
         """
         place = self._columns.index
-        ends = ", ".join(f"array({place(names[0])}, {place(names[-1])})" for names in determinants)
-        rules = F.posexplode(F.expr(f"array({ends})")).alias("_rule", "_ends")
-        first, last = (F.col("_cells")[F.col("_ends")[end]] for end in (0, 1))
-        usable = self._packed.select("*", rules).where(first.bitwiseAND(last).bitwiseAND(1) == 1)
-        return usable.withColumn("_key", F.xxhash64(first, last)).drop("_ends")
+        ends = ", ".join(f"({rule}, {place(on[0])}, {place(on[-1])})" for rule, on in rules.items())
+        each = F.inline(F.expr(f"array({ends})")).alias("_rule", "_first", "_last")
+        first, last = (F.col("_cells")[F.col(end)] for end in ("_first", "_last"))
+        usable = self._packed.select("*", each).where(first.bitwiseAND(last).bitwiseAND(1) == 1)
+        return usable.withColumn("_key", F.xxhash64(first, last)).drop("_first", "_last")

@@ -66,6 +66,16 @@ def measure(
     return Measured(stored, _strategy(table, seen.get["bytes"] or 0), seen.get)
 
 
+def measure_stored(table: DataFrame) -> Measured:
+    """`measure` for a table that is stored already, of which it makes no further copy."""
+
+    def scan(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("overwrite").save()
+        return table
+
+    return measure(table, scan)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Prepare a derived table as the lookup side of one or more joins without hot keys.
 

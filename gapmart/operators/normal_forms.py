@@ -5,14 +5,16 @@ the list to clean up.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.operators.dependencies import Dependency, is_usable
 from gapmart.operators.dimensions import latest_rows
-from gapmart.operators.joins import balanced_lookup
-from gapmart.operators.staging import checkpoint
+from gapmart.operators.grouping import by_group
+from gapmart.operators.joins import balanced_lookup, measure_stored
+from gapmart.operators.staging import stage
 
 # The columns to move out of a table, by their determinant.
 Lookups = Mapping[tuple[str, ...], Sequence[str]]
@@ -44,11 +46,13 @@ def split(df: DataFrame, key: str, lookups: Lookups) -> dict[str, DataFrame]:
     """
     tables = {"rows": df.drop(*[name for moved in lookups.values() for name in moved])}
     for determinant, moved in lookups.items():
-        counts = df.groupBy(*determinant, *moved).count()
+        usable = df.select(*determinant, *moved)
         for name in determinant:
-            counts = counts.where(is_usable(F.col(name)))
-        usual = checkpoint(latest_rows(counts, determinant, ["count", *moved]).drop("count"))
-        compared = balanced_lookup(df, _packed(usual, determinant, "_usual"), determinant)
+            usable = usable.where(is_usable(F.col(name)))
+        usual = stage(by_group(usable, determinant, partial(_commonest, determinant, moved)))
+        rows = df.select(*dict.fromkeys([key, *determinant, *moved]))
+        packed = measure_stored(_packed(usual, determinant, "_usual"))
+        compared = balanced_lookup(rows, packed, determinant)
         expected = F.struct(*[F.col("_usual")[name].alias(name) for name in moved])
         tables[_lookup_name(determinant)] = usual
         tables[f"{_lookup_name(determinant)}_exceptions"] = compared.where(
@@ -59,27 +63,60 @@ def split(df: DataFrame, key: str, lookups: Lookups) -> dict[str, DataFrame]:
 
 def join_back(tables: Mapping[str, DataFrame], key: str, lookups: Lookups) -> DataFrame:
     """Undo `split`."""
-    df = tables["rows"]
-    for determinant, moved in lookups.items():
-        usual = _packed(tables[_lookup_name(determinant)], determinant, "_usual")
-        exceptions = _packed(tables[f"{_lookup_name(determinant)}_exceptions"], [key], "_own")
-        joined = balanced_lookup(df, usual, determinant).join(exceptions, key, "left")
-        values = F.coalesce("_own", "_usual")
-        df = joined.select(*df.columns, *[values[name].alias(name) for name in moved])
+    rows = df = tables["rows"]
+    # The exceptions come first, while the rows are narrow, and share one shuffle if they need any.
+    for number, determinant in enumerate(lookups):
+        exceptions = tables[f"{_lookup_name(determinant)}_exceptions"]
+        own, strategy, _ = measure_stored(_packed(exceptions, [key], f"_own{number}"))
+        df = df.join(own.hint(strategy), key, "left").select(*df.columns, f"_own{number}")
+    for number, (determinant, moved) in enumerate(lookups.items()):
+        usual = measure_stored(_packed(tables[_lookup_name(determinant)], determinant, "_usual"))
+        keys_from = rows if set(determinant) <= set(rows.columns) else None
+        joined = balanced_lookup(df, usual, determinant, keys_from=keys_from)
+        values = F.coalesce(f"_own{number}", "_usual")
+        kept = df.drop(f"_own{number}").columns
+        df = joined.select(*kept, *[values[name].alias(name) for name in moved])
     return df
 
 
+def lost_rows(df: DataFrame, tables: Mapping[str, DataFrame], key: str, lookups: Lookups) -> int:
+    """The `differing_rows` of a table and its split `tables`, joined back.
+
+    The columns that no join looks at travel through the joins as one hash.
+    """
+    joined_on = {key}.union(*lookups)
+    carried = [name for name in tables["rows"].columns if name not in joined_on]
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_carried", _row_hash(carried)).drop(*carried) if carried else table
+
+    rejoined = join_back({**tables, "rows": narrowed(tables["rows"])}, key, lookups)
+    return differing_rows(narrowed(df), rejoined)
+
+
 def differing_rows(one: DataFrame, other: DataFrame) -> int:
     """How many rows, repeats counted, are in only one of two tables with the same columns.
 
-    Rows are compared by a 64-bit hash, so that only the hashes are shuffled.
+    Rows are compared by a 64-bit hash. Only the hashes are shuffled, and only if their sums differ.
     """
-    row = F.xxhash64(*one.columns, *map(F.isnull, one.columns)).alias("row")
+    row = _row_hash(one.columns).alias("row")
     both = one.select(row, F.lit(1).alias("side")).union(other.select(row, F.lit(-1)))
+    surplus = F.sum("side"), F.sum(F.col("row").cast("decimal(20)") * F.col("side"))
+    if not any(both.agg(*surplus).first()):
+        return 0
     balances = both.groupBy("row").agg(F.sum("side").alias("balance"))
     return balances.agg(F.sum(F.abs("balance"))).first()[0] or 0
 
 
+def _commonest(determinant: Sequence[str], moved: Sequence[str], rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(*determinant, *moved).count()
+    return latest_rows(counts, determinant, ["count", *moved]).drop("count")
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _packed(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return table.select(*key, F.struct(*table.drop(*key).columns).alias(name))
 

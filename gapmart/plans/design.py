@@ -94,12 +94,11 @@ def _design(
     writes = [partial(store.write, f"{name}_{part}", table) for part, table in parts.items()]
     written = dict(zip(parts, in_parallel(store.spark, *writes)))
 
-    rejoined = normal_forms.join_back(written, ROW_KEY, lookups)
     kept = found.hashes.select(*written["rows"].columns)
     natural_key, lost = in_parallel(
         store.spark,
         partial(_natural_key, kept, descriptive, found.rows),
-        partial(normal_forms.differing_rows, extract, rejoined),
+        partial(normal_forms.lost_rows, extract, written, ROW_KEY, lookups),
     )
 
     design = [Finding("key", key, None, found.rows, 0) for key in found.keys] + [natural_key]
@@ -114,5 +113,5 @@ def _design(
 
 def _natural_key(table: DataFrame, descriptive: Sequence[str], rows: int) -> Finding:
     key = dependencies.natural_key(table, [name for name in descriptive if name in table.columns])
-    values = table.select(*key).distinct().count()
+    values = dependencies.count_values(table, key)
     return Finding("natural_key", ", ".join(key), None, values, rows - values)

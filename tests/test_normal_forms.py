@@ -1,12 +1,14 @@
 """Discovering keys and dependencies, and splitting a table without loss."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from gapmart.operators import dependencies, normal_forms
 from gapmart.plans.design import normal_form_design
-from tests.helpers import frame, rows_of
+from gapmart.session import TASK_ROWS_SETTING
+from tests.helpers import AS_IF_LARGE, frame, rows_of, settings
 
 DESCRIPTIVE = ["course", "field", "faculty", "term"]
 
@@ -75,6 +77,60 @@ def test_every_row_of_a_clean_hot_value_counts_towards_the_tolerance(spark, mist
     ] == expected
 
 
+def test_the_search_neither_stores_nor_joins_a_row_for_every_determinant(spark, monkeypatch):
+    staged, joined = [], []
+    stage, balanced_lookup = dependencies.stage, dependencies.balanced_lookup
+
+    def counted_stage(df):
+        staged.append(df.count())
+        return stage(df)
+
+    def counted_lookup(df, *arguments):
+        joined.append(df.count())
+        return balanced_lookup(df, *arguments)
+
+    monkeypatch.setattr(dependencies, "stage", counted_stage)
+    monkeypatch.setattr(dependencies, "balanced_lookup", counted_lookup)
+    rows = [(place, place % 50, place % 5, place // 50) for place in range(2000)]
+    found = dependencies.discover(frame(spark, "id int, course int, field int, term int", rows))
+    assert [(*rule.determinant, rule.dependent) for rule in found.dependencies] == [
+        ("course", "field")
+    ]
+    assert staged == [2000] and not joined
+
+
+@pytest.mark.parametrize("sizes", [{}, {**AS_IF_LARGE, TASK_ROWS_SETTING: "500"}])
+def test_fine_and_hot_determinants_are_counted_exactly(spark, sizes):
+    rng, rows = random.Random(2), []
+    for place in range(3000):
+        filing, seat = -1 if place % 3 == 0 else place // 3, rng.randrange(40)
+        year = 99 if place % 500 == 1 else filing % 7
+        rows.append((37 * place - 2000, filing, year, seat, (filing + seat) % 11, place % 97))
+    table = frame(spark, "id int, filing int, year int, seat int, room int, size int", rows)
+    with settings(spark, sizes):
+        found = dependencies.discover(table)
+        lookups = {("filing",): ["year"]}
+        parts = normal_forms.split(table, "id", lookups)
+        assert parts["by_filing_exceptions"].count() == 6
+        assert normal_forms.lost_rows(table, parts, "id", lookups) == 0
+    assert found.keys == ["id"]
+    rules = {(rule.determinant, rule.dependent): rule for rule in found.dependencies}
+    assert {(("filing",), "year"), (("filing", "seat"), "room")} <= set(rules)
+    for (determinant, dependent), rule in rules.items():
+        groups = defaultdict(Counter)
+        for cells in (dict(zip(table.columns, row)) for row in rows):
+            groups[tuple(map(cells.get, determinant))][cells[dependent]] += 1
+        exceptions = sum(group.total() - max(group.values()) for group in groups.values())
+        assert (rule.values, rule.exceptions) == (len(groups), exceptions)
+
+
+def test_a_change_in_a_column_that_no_join_reads_counts_as_a_loss(courses):
+    lookups = {("course",): ["field"]}
+    tables = normal_forms.split(courses, "id", lookups)
+    tables["rows"] = tables["rows"].replace(7, 8, "term")
+    assert normal_forms.lost_rows(courses, tables, "id", lookups) == 2 * 48
+
+
 def test_the_natural_key_drops_what_other_columns_imply(courses):
     assert dependencies.natural_key(courses, DESCRIPTIVE) == ["course", "term"]
 
