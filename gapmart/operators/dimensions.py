Shuffle whole rows only once in distinct_enrolments

Symptom: distinct_enrolments wrote 351 MB of shuffle and read 523 MB for 0.04 GB of input (3 million rows).
Evidence: Whole rows were shuffled to group them (172 MB) and again to sort them (179 MB), and sampling the sort's bounds read the first shuffle a second time.
Fix: Only hashes and line numbers meet to find likely copies, which are marked during the one sort and then compared in full; the sorted rows are numbered in place. Tables with many copies, null line numbers or a hash collision are still grouped and then sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 665 s, shuffle 3.62 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3260 -> 3036 s, shuffle 22.21 -> 9.80 GB, spill 9.25 -> 6.36 GB, read 4.12 -> 9.35 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1007 -> 1074 MB; with hot keys, at 1 GB of input CPU 707 -> 672 s, shuffle 3.58 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from gapmart.operators.grouping import by_group
 from gapmart.operators.joins import new_members
 from gapmart.operators.numbering import sequential_ids
+from gapmart.operators.repeats import distinct_in_order
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
-    """Each distinct combination, with its lowest `position` and its number of `copies`."""
+def distinct_rows(
+    df: DataFrame, columns: Sequence[str], position: str, in_order: bool = False
+) -> DataFrame:
+    """Each distinct combination, with its lowest `position` and its number of `copies`.
+
+    With `in_order`, the result is checkpointed in the order of `position`. Where few rows repeat,
+    that shuffles far less than sorting it afterwards.
+    """
     totals = F.min(position).alias(position), F.count("*").alias("copies")
     needed = df.select(*columns, position)
-    return by_group(needed, columns, lambda rows: rows.groupBy(*columns).agg(*totals))
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(*totals)
+
+    if in_order:
+        return distinct_in_order(needed, columns, position, aggregate)
+    return by_group(needed, columns, aggregate)
 
 
 def latest_rows(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

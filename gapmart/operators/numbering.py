@@ -25,26 +25,43 @@ _BLOCK_BITS = 10
 MAX_BROADCAST_BLOCKS = 50_000
 
 
-def sequential_ids(
-    df: DataFrame, order_by: Sequence[str], name: str, start: int = 1, rows: int | None = None
-) -> DataFrame:
-    """Add a first column that counts from `start`, ascending by `order_by` with null last.
+def sorted_ranges(df: DataFrame, order_by: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Sort within and across partitions, ascending by `order_by` with null last.
 
-    Text sorts by code point. The order must have no ties for the numbers to be repeatable.
     Given roughly how many `rows` there are, the sort takes as many tasks as they need, instead of
     at most the session's shuffle partitions.
     """
     order = [F.asc_nulls_last(column) for column in order_by]
     tasks = [] if rows is None else [tasks_for(df.sparkSession, rows)]
-    in_order = df.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+    return df.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+
+
+def sequential_ids(
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    start: int = 1,
+    rows: int | None = None,
+    in_order: bool = False,
+) -> DataFrame:
+    """Add a first column that counts from `start`, ascending by `order_by` with null last.
+
+    Text sorts by code point. The order must have no ties for the numbers to be repeatable.
+    `rows` sizes the sort, as in `sorted_ranges`. `in_order` says that the frame is read from a
+    checkpoint that has this order already; it is then neither shuffled nor stored again.
+    """
+    slot = F.monotonically_increasing_id()
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     row_in_part = F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1)
 
-    # Range bounds come from a sample. The checkpoint makes the count and the result agree on them.
-    slotted, seen = checkpoint_with(
-        in_order.withColumn("_slot", F.monotonically_increasing_id()), last_part=F.max(part)
-    )
-    last_part = seen["last_part"] or 0
+    if in_order:
+        slotted, last_part = df.withColumn("_slot", slot), df.rdd.getNumPartitions() - 1
+    else:
+        # Range bounds come from a sample. The checkpoint makes count and result agree on them.
+        slotted, seen = checkpoint_with(
+            sorted_ranges(df, order_by, rows).withColumn("_slot", slot), last_part=F.max(part)
+        )
+        last_part = seen["last_part"] or 0
     part_sizes = dict(slotted.groupBy(part).count().collect()) if last_part else {}
     firsts = accumulate((part_sizes.get(index, 0) for index in range(last_part)), initial=start)
     number = F.get(F.lit(list(firsts)), part) + row_in_part

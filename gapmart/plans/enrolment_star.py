@@ -141,8 +141,9 @@ def distinct_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated enrolment rows, whenever filed, and keep the order of first appearance."""
     enrolments = read_table(spark, data_dir, "enrolments")
     content = enrolments.drop("line_no", "filed_at").columns
-    firsts = distinct_rows(enrolments, content, "line_no").select("line_no", *content, "copies")
-    return sequential_ids(firsts, ["line_no"], "position", rows=enrolments.count())
+    distinct = distinct_rows(enrolments, content, "line_no", in_order=True)
+    firsts = distinct.select("line_no", *content, "copies")
+    return sequential_ids(firsts, ["line_no"], "position", in_order=True)
 
 
 def _checked_totals(enrolments: DataFrame, store: TableStore, strict: bool) -> DataFrame:

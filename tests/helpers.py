@@ -1,8 +1,11 @@
 """Building small input tables, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +86,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """The SQL type of each column that a shuffle moved, and how many rows it wrote and read."""
+
+    columns: dict[str, str]
+    written: int
+    read: int
+
+
+def shuffles_of(spark: SparkSession, job: Callable[[], DataFrame]) -> list[Shuffle]:
+    """Run the job, and list the shuffles behind its result and behind its checkpoints."""
+    kind = type(spark.range(0))
+    with patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as spy:
+        result = job()
+    result.collect()
+    frames = [*(call.args[0] for call in spy.call_args_list), result]
+    return [found for df in frames for found in _shuffles(df._jdf.queryExecution().executedPlan())]
+
+
 def unevenness(df: DataFrame) -> float:
     """The rows of the frame's fullest task, as a multiple of an average shuffle partition's."""
     sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
@@ -107,6 +128,20 @@ def assert_matches_specification(result: DataFrame, job: str, data_dir: str | Pa
         assert got == wanted or all(map(_same_cell, got, wanted)), f"{got} != {wanted}"
 
 
+def _shuffles(node) -> Iterator[Shuffle]:
+    name = node.nodeName()
+    if name == "Exchange":
+        columns = {cell.name(): cell.dataType().simpleString() for cell in node.schema().fields()}
+        counters = map(node.metrics().apply, ["shuffleRecordsWritten", "recordsRead"])
+        yield Shuffle(columns, *[counter.value() for counter in counters])
+    elif name == "AdaptiveSparkPlan":
+        yield from _shuffles(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles(node.plan())
+    for place in range(node.children().size()):
+        yield from _shuffles(node.children().apply(place))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     in_order = table.sort_by([(field.name, "ascending") for field in doubles_last])
