Make name variants after the shuffle in company_name_match

Symptom: company_name_match wrote and read 261 MB of shuffle for 0.02 GB of input.
Evidence: 218 MB of it were 8.0 million one-letter deletions, one row for every character of every name on both sides.
Fix: Equal names are settled first. The others are shuffled by their halves, one of which a single edit leaves intact, and their deletions are made and compared inside the task. A half too common for one task is halved again, and only after that spread by deletion, so names are still never paired.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 539 -> 592 s, shuffle 3.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 487 -> 110 MB; at 6 GB of input CPU 2047 -> 1938 s, shuffle 19.01 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 588 -> 592 s, shuffle 3.18 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 487 -> 110 MB.

@@ -1,42 +1,116 @@
-"""Find the stored text that equals a given one, or is one edit away from it."""
+"""Find the stored text that equals a given one, or is one edit away from it.
 
-from pyspark.sql import DataFrame
+Two texts are within one edit exactly if one equals the other with at most one character dropped,
+or if they are equal once both drop the character at the same place. So both sides list these
+variants, and equal variants meet; similar texts are never paired with each other.
+
+A text of n characters has n variants, which are therefore made after the shuffle. One edit leaves
+the first or the second half of a stored text as it is, so it is enough to shuffle the texts by
+their halves, and to list the variants of what remains.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A variant as long as its SHA-256 digest is shuffled as that digest.
+from gapmart.operators.joins import split_hot_keys
+from gapmart.operators.staging import checkpoint
+from gapmart.session import tasks_for
+
+# A variant as long as its SHA-256 digest is compared as that digest.
 _DIGEST_LENGTH = 64
 
+# A piece is a text cut into `head`, `rest` and `tail`. Pieces with the same ends meet in one task.
+_ENDS = ("head", "tail")
+
+# Pieces whose ends are too common for one task, such as a legal form, are halved again. After so
+# many halvings, their variants are shuffled instead.
+_HALVINGS = 2
+
 
 def closest_within_one_edit(texts: DataFrame, stored: DataFrame, text: str, key: str) -> DataFrame:
     """For each distinct `text` that has a match, the best stored `key` and its `distance`.
 
-    The best match has the least distance (0 or 1), then the lowest key. No match is missed:
-    two texts are within one edit exactly if one equals the other with at most one character
-    dropped, or if they are equal once both drop the character at the same place. So both sides
-    list these variants and meet in an equi-join. Stored texts that share a variant and place
-    are reduced to their lowest key first, so similar texts are never paired with each other.
-    A text of n characters costs n rows, each of which takes n steps to make.
+    The best match has the least distance (0 or 1), then the lowest key. No match is missed.
+    A text of n characters costs about n rows, each of which takes n steps to make.
+    """
+    both = texts.select(text, F.lit(True).alias("wanted")).unionByName(
+        stored.select(text, key, F.lit(0).alias("distance")), allowMissingColumns=True
+    )
+    best = F.min(key).alias(key), F.min("distance").alias("distance")
+    distinct = checkpoint(
+        both.dropna(subset=text).groupBy(text).agg(*best, F.max("wanted").alias("wanted"))
+    )
+    equal = distinct.where("wanted AND distance = 0").drop("wanted")
+    # From here on, a text with a key is on offer, and one without is looking for a match.
+    pieces = distinct.where(F.col("wanted") | F.isnotnull(key)).select(
+        *[F.lit("").alias(end) for end in _ENDS], F.col(text).alias("rest"), key
+    )
+    near = _near_matches(pieces, key).select(
+        F.concat("head", "rest", "tail").alias(text), key, F.lit(1).alias("distance")
+    )
+    return equal.union(near).groupBy(text).agg(*best)
+
+
+def _near_matches(pieces: DataFrame, key: str, halvings: int = _HALVINGS) -> DataFrame:
+    """The pieces that look for a match, with keys one edit away; the lowest is among them."""
+    halved = _halved(pieces, key)
+    rows, variants = halved.agg(F.count("*"), F.sum(F.length("rest") + 1)).first()
+    tasks = tasks_for(halved.sparkSession, variants or 0)
+    usual, hot = split_hot_keys(halved, _ENDS, tasks, rows)
+    gathered = _with_both_sides(usual.repartition(tasks, *_ENDS), key)
+    found = _matched(_variants(gathered, "rest", "place"), key)
+    if hot is None:
+        return found
+    if halvings > 1:
+        return found.union(_near_matches(hot, key, halvings - 1))
+    spread = _variants(hot, "rest", "place").repartition(tasks, "variant", *_ENDS)
+    return found.union(_matched(spread, key))
+
+
+def _halved(pieces: DataFrame, key: str) -> DataFrame:
+    """Each piece with half of its `rest` moved to its `head`, and with half moved to its `tail`.
+
+    The stored text decides how long a half is. It may be a character shorter or longer than the
+    one that looks for it, which therefore tries two lengths.
     """
-    wanted = _variants(texts.select(text).distinct(), text, "place")
-    offered = (
-        _variants(stored.groupBy(text).agg(F.min(key).alias(key)), text, "stored_place")
-        .repartition("variant")
-        .groupBy("variant", "stored_place")
-        .agg(F.min(key).alias(key))
-    )
-    place, stored_place = F.col("place"), F.col("stored_place")
-    is_equal = (place == 0) & (stored_place == 0)
+    head, rest, tail, half, front = map(F.col, ["head", "rest", "tail", "half", "front"])
+    shorter, own, longer = (((F.length(rest) + more) / 2).cast("int") for more in (-1, 0, 1))
+    halves = F.when(F.isnull(key), F.array(shorter, longer)).otherwise(F.array(own))
+    kept = F.length(rest) - half
     return (
-        wanted.join(offered.hint("merge"), "variant")
-        .where((place == stored_place) | (place == 0) | (stored_place == 0))
-        .groupBy(text)
-        .agg(
-            F.coalesce(F.min(F.when(is_equal, F.col(key))), F.min(key)).alias(key),
-            F.min(F.when(is_equal, 0).otherwise(1)).alias("distance"),
+        pieces.withColumn("half", F.explode(halves))
+        .withColumn("front", F.explode(F.lit([True, False])))
+        .select(
+            F.when(front, F.concat(head, F.left(rest, half))).otherwise(head).alias("head"),
+            F.when(front, F.right(rest, kept)).otherwise(F.left(rest, kept)).alias("rest"),
+            F.when(front, tail).otherwise(F.concat(F.right(rest, half), tail)).alias("tail"),
+            key,
         )
     )
 
 
+def _with_both_sides(pieces: DataFrame, key: str) -> DataFrame:
+    """The pieces whose ends belong to a stored text as well as to one that looks for a match."""
+    same_ends, is_stored = Window.partitionBy(*_ENDS), F.isnotnull(key)
+    mixed = F.min(is_stored).over(same_ends) != F.max(is_stored).over(same_ends)
+    return pieces.withColumn("mixed", mixed).where("mixed").drop("mixed")
+
+
+def _matched(variants: DataFrame, key: str) -> DataFrame:
+    """The variants without a key that meet a stored one, each with the lowest key that it meets."""
+    same_variant = Window.partitionBy("variant", *_ENDS).orderBy("place")
+    any_place = same_variant.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_place = same_variant.rangeBetween(Window.currentRow, Window.currentRow)
+    is_whole = F.col("place") == 0
+    match = F.least(
+        F.min(key).over(same_place),
+        F.min(F.when(is_whole, F.col(key))).over(any_place),
+        F.when(is_whole, F.min(key).over(any_place)),
+    )
+    found = variants.withColumn("match", match).where(F.isnull(key) & F.isnotnull("match"))
+    return found.withColumn(key, F.col("match"))
+
+
 def _variants(df: DataFrame, text: str, place: str) -> DataFrame:
     """The text without the character at each `place`, and whole at place 0."""
     whole, dropped = F.col(text), F.col(place)

@@ -7,7 +7,9 @@ import pytest
 
 from gapmart.operators.linking import link_groups
 from gapmart.operators.matching import closest_within_one_edit
-from tests.helpers import frame, rows_of
+from gapmart.quality.companies import company_name_match
+from gapmart.session import TASK_ROWS_SETTING
+from tests.helpers import frame, rows_of, settings, shuffles_of
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -51,6 +53,56 @@ def test_long_texts_are_compared_to_their_last_character(spark, length):
     assert {variant: distances.get(variant) for variant in wanted} == wanted
 
 
+def closest(spark, texts: list[str], stored: list[str]):
+    return closest_within_one_edit(
+        frame(spark, "text string", [(text,) for text in texts]),
+        frame(spark, "key long, text string", list(enumerate(stored))),
+        "text",
+        "key",
+    )
+
+
+@pytest.mark.parametrize("ending", ["", "SOCIETACOOPERATIVASOCIALE"])
+def test_a_text_is_shuffled_a_few_times_and_not_once_per_character(spark, ending):
+    rng = random.Random(4)
+    names = ["".join(rng.choices("ABCDEFGH", k=48 - len(ending))) + ending for _ in range(1000)]
+    shuffles = shuffles_of(spark, lambda: closest(spark, names[:500], names[500:]))
+    assert len(names) < sum(shuffle.written for shuffle in shuffles) < 12 * len(names)
+
+
+@pytest.mark.parametrize("pattern", ["{}", "BANCAPOPOLARE{}", "{}COOPERATIVA", "BANCA{}HOLDING"])
+def test_no_match_is_missed_among_texts_that_share_their_ends(spark, pattern):
+    cores = ["".join(letters) for size in range(7) for letters in product("ABÈ", repeat=size)]
+    words = [pattern.format(core) for core in cores]
+    stored = [*random.Random(5).choices(words, k=40), words[0]]
+    best = {
+        word: min((edit_distance(word, text), key) for key, text in enumerate(stored))
+        for word in words
+    }
+    with settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        found = rows_of(closest(spark, words, stored), "text", "distance", "key")
+    assert found == sorted((word, *match) for word, match in best.items() if match[0] <= 1)
+
+
+def test_null_empty_and_repeated_names_and_ids(spark):
+    names = ["acme", "acme", "Acne", "bolt", "colts", "dyne", "dynes", "--", "", None, "BOLT"]
+    stored = [(1, "ACME"), (1, "ACME"), (None, "BOLT"), (2, "COLT"), (None, "DYNE")]
+    found = company_name_match(
+        frame(spark, "company string", [(name,) for name in names]),
+        frame(spark, "company_id long, company string", [*stored, (3, None), (4, "?")]),
+    )
+    assert rows_of(found) == [
+        ("", None, None, None),
+        ("--", None, None, None),
+        *[("Acne", 1, "ACME", 1)] * 2,
+        *[("acme", 1, "ACME", 0)] * 2,
+        ("bolt", 2, "COLT", 0),
+        ("colts", 2, "COLT", 1),
+        ("dyne", None, None, None),
+        ("dynes", None, None, None),
+    ]
+
+
 def brute_force_groups(rows: list[tuple]) -> list[tuple]:
     groups: list[tuple[set, set]] = []
     for row_id, *keys in rows:
