Parse cells before the first shuffle of labour_gap_ranking

Symptom: labour_gap_ranking wrote 74 MB of shuffle and read 83 MB for 0.01 GB of input (300,000 series).
Evidence: The largest shuffle, 38 MB, finds each series' last row and carried every cell as text with its flags and padding, though only the number is used.
Fix: current_series can parse the cells before that shuffle, and the ranking has it do so.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 488 -> 420 s, shuffle 0.65 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 579 -> 151 MB; at 6 GB of input CPU 1564 -> 1315 s, shuffle 3.82 -> 1.58 GB, spill 4.54 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 1258 -> 336 MB; with hot keys, at 1 GB of input CPU 484 -> 433 s, shuffle 0.65 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 612 -> 151 MB.

@@ -16,6 +16,7 @@ from gapmart.operators.numbering import value_ranks
 from gapmart.operators.staging import checkpoint
 from gapmart.stars.indicators import (
     KEY_CODES,
+    CellParser,
     cells_by_year,
     current_series,
     split_keys,
@@ -73,9 +74,7 @@ def labour_gap_benchmark(indicators: DataFrame, benchmark_geo: str = ALL_AREAS)
 def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
     """Rank the areas by nearness to parity, per subject and year. Ties share a rank."""
     series = checkpoint(
-        _area_series(indicators)
-        .where(~F.col("geo").isin(*AGGREGATE_AREAS))
-        .withColumn("cells", F.transform_values("cells", lambda _, cell: published_value(cell)))
+        _area_series(indicators, published_value).where(~F.col("geo").isin(*AGGREGATE_AREAS))
     )
     contest = ["subject", "year"]
     ranks = value_ranks(_gap_sizes(series), contest, "size").select(
@@ -152,9 +151,9 @@ def _fully_coded(df: DataFrame) -> DataFrame:
     return split_keys(df).where(F.col("code_count") == len(KEY_CODES))
 
 
-def _area_series(indicators: DataFrame) -> DataFrame:
+def _area_series(indicators: DataFrame, parse: CellParser | None = None) -> DataFrame:
     """The current series that have all five codes; the four before `geo` are their `subject`."""
-    return current_series(_fully_coded(indicators)).withColumns(
+    return current_series(_fully_coded(indicators), parse).withColumns(
         {
             "subject": F.substring_index("series_key", ",", len(KEY_CODES) - 1),
             "geo": F.substring_index("series_key", ",", -1),

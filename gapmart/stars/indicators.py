@@ -1,6 +1,8 @@
 """Labour series: measure and method dimensions, the observation fact, and later revisions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapmart.functions.flags import accepted_value, published_value, status_flags
@@ -20,6 +22,8 @@ AXIS_MARKER = "\\TIME_PERIOD"
 # Of two revisions of a cell, the one that is greater in these columns holds.
 REVISION_ORDER = ("published_at", "revision_id")
 
+CellParser = Callable[[Column], Column]
+
 
 def split_keys(indicators: DataFrame) -> DataFrame:
     """Add the five codes of `series_key` as written, and its `code_count`."""
@@ -109,9 +113,14 @@ def cells_by_year(indicators: DataFrame) -> DataFrame:
     return indicators.select("line_no", "series_key", cells.alias("cells"))
 
 
-def current_series(indicators: DataFrame) -> DataFrame:
-    """The `cells` by year of the last delivered row of each series that has a key."""
+def current_series(indicators: DataFrame, parse: CellParser | None = None) -> DataFrame:
+    """The `cells` by year of the last delivered row of each series that has a key.
+
+    `parse` converts the cells before the shuffle, in which numbers take less room than texts.
+    """
     keyed = cells_by_year(indicators.dropna(subset="series_key"))
+    if parse:
+        keyed = keyed.withColumn("cells", F.transform_values("cells", lambda _, cell: parse(cell)))
     return latest_rows(keyed, ["series_key"], ["line_no"]).drop("line_no")
 
 
