Look up last year's rank in labour_gap_ranking instead of reshuffling

Symptom: labour_gap_ranking still wrote 61 MB of shuffle and read 71 MB for 0.01 GB of input.
Evidence: Every series was shuffled a second time (22 MB) and its 4.3 million values sorted, only for a window to reach the rank of the year before.
Fix: A series already holds its earlier value, so that rank is looked up in the same broadcast as the current one. Nothing more is broadcast than before, and ranks over the broadcast limit keep the join and the window.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 488 -> 420 s, shuffle 0.65 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 579 -> 151 MB; at 6 GB of input CPU 1564 -> 1315 s, shuffle 3.82 -> 1.58 GB, spill 4.54 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 1258 -> 336 MB; with hot keys, at 1 GB of input CPU 484 -> 433 s, shuffle 0.65 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 612 -> 151 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapmart.functions.flags import accepted_value, published_value
 from gapmart.operators.cleaning import with_known
 from gapmart.operators.columns import period_columns
-from gapmart.operators.joins import balanced_lookup, measure, measured
+from gapmart.operators.joins import Measured, balanced_lookup, measure, measured
 from gapmart.operators.numbering import value_ranks
 from gapmart.operators.staging import checkpoint
 from gapmart.stars.indicators import (
@@ -78,20 +78,11 @@ def labour_gap_ranking(indicators: DataFrame) -> DataFrame:
     )
     contest = ["subject", "year"]
     ranks = value_ranks(_gap_sizes(series), contest, "size").select(
-        *contest,
-        "size",
-        F.col("rows_in_group").alias("areas"),
-        (F.col("rows_below") + 1).alias("gap_rank"),
+        *contest, "size", "rows_in_group", (F.col("rows_below") + 1).alias("rank")
     )
-    year_before = Window.partitionBy("series_key").orderBy("year").rangeBetween(-1, -1)
-    ranks = measure(ranks)
-    if ranks.strategy == "broadcast":
-        # Shuffling the series while they are one row each spares the window a far larger shuffle.
-        series = series.repartition("series_key")
-    return (
-        balanced_lookup(_gap_sizes(series), ranks, [*contest, "size"], "inner")
-        .select("series_key", "year", "geo", "value", "areas", "gap_rank")
-        .withColumn("rank_change", F.col("gap_rank") - F.max("gap_rank").over(year_before))
+    change = (F.col("gap_rank") - F.col("rank_before")).alias("rank_change")
+    return _ranked_values(series, measure(ranks)).select(
+        "series_key", "year", "geo", "value", "areas", "gap_rank", change
     )
 
 
@@ -164,3 +155,20 @@ def _area_series(indicators: DataFrame, parse: CellParser | None = None) -> Data
 def _gap_sizes(numeric_series: DataFrame) -> DataFrame:
     values = year_cells(numeric_series).withColumnRenamed("cell", "value").dropna(subset="value")
     return values.withColumn("size", F.abs("value"))
+
+
+def _ranked_values(numeric_series: DataFrame, ranks: Measured) -> DataFrame:
+    """Every value with its `areas` and `gap_rank`, and the `rank_before` of the year before."""
+    sizes = _gap_sizes(numeric_series.withColumn("by_year", F.col("cells")))
+    now, before = ["subject", "year", "size"], ["subject", "year_before", "size_before"]
+    ranked = balanced_lookup(sizes, ranks.renamed(*now, "areas", "gap_rank"), now, "inner")
+    if ranks.strategy != "broadcast":
+        year_before = Window.partitionBy("series_key").orderBy("year").rangeBetween(-1, -1)
+        return ranked.withColumn("rank_before", F.max("gap_rank").over(year_before))
+
+    # Every task has the ranks, so looking up the earlier value spares a shuffle and a sort.
+    ranked = ranked.withColumn("year_before", F.col("year") - 1)
+    ranked = ranked.withColumn("size_before", F.abs(F.try_element_at("by_year", "year_before")))
+    both = balanced_lookup(ranked, ranks.renamed(*before, "areas_before", "rank_before"), before)
+    # The two lookups share one broadcast only if both rename and use all of its columns.
+    return both.withColumn("rank_before", F.when(F.col("areas_before") > 0, F.col("rank_before")))

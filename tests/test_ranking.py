@@ -3,7 +3,7 @@
 import pytest
 
 from gapmart.plans.reports import labour_gap_ranking
-from tests.helpers import AS_IF_LARGE, rows_of, settings, shuffles_of, write_inputs
+from tests.helpers import AS_IF_LARGE, final_plan, rows_of, settings, shuffles_of, write_inputs
 
 
 def series(geo: str, *cells: str | None, **others) -> dict:
@@ -50,3 +50,14 @@ def test_cells_are_shuffled_as_numbers(spark, data_dir):
     shuffles = shuffles_of(spark, lambda: labour_gap_ranking(spark, data_dir))
     types = " ".join(kind for shuffle in shuffles for kind in shuffle.columns.values())
     assert "map<int,double>" in types and "map<int,string>" not in types
+
+
+def test_series_are_shuffled_once(spark, data_dir):
+    shuffles = shuffles_of(spark, lambda: labour_gap_ranking(spark, data_dir))
+    assert sum("series_key" in shuffle.columns for shuffle in shuffles) == 1
+
+
+def test_both_years_are_looked_up_in_one_broadcast(spark, data_dir):
+    plan = final_plan(labour_gap_ranking(spark, data_dir))
+    assert plan.count("BroadcastHashJoin") == 2 and "ReusedExchange" in plan
+    assert "Sort" not in plan
