Find the unknown names of company_name_match in one shuffle

Symptom: company_name_match still wrote and read 78 MB of shuffle for 0.02 GB of input.
Evidence: Both lists of names were shuffled to make them distinct, and again (13 MB, 614,619 rows) for a null-safe join that cannot reuse that partitioning.
Fix: new_members can give the distinct missing members from one aggregate over both tables, and the name match uses that. The notes record the figures and limits of the recent shuffle changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 539 -> 592 s, shuffle 3.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 487 -> 110 MB; at 6 GB of input CPU 2047 -> 1938 s, shuffle 19.01 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 588 -> 592 s, shuffle 3.18 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 487 -> 110 MB.

@@ -173,9 +173,23 @@ def attach_first_key(df: DataFrame, dimension: DataFrame, key: str) -> DataFrame
 
 
 def new_members(
-    members: DataFrame, stored: DataFrame, columns: Sequence[str], strategy: str | None = None
+    members: DataFrame,
+    stored: DataFrame,
+    columns: Sequence[str],
+    strategy: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """The rows of `members` whose `columns` no stored row has, null matching null."""
+    """The rows of `members` whose `columns` no stored row has, null matching null.
+
+    With `distinct`, only those columns, and each combination once. That takes one aggregate over
+    both tables, where making each distinct and then joining them would shuffle each twice.
+    """
+    if distinct:
+        known = stored.select(*columns, F.lit(True).alias("_known"))
+        both = members.select(*columns).unionByName(known, allowMissingColumns=True)
+        marked = both.groupBy(*columns).agg(F.max("_known").alias("_known"))
+        return marked.where(F.isnull("_known")).drop("_known")
+
     # Spark may move an anti-join ahead of the aggregate that made the members, and would then
     # shuffle all rows of a hot key. An outer join stays where it is.
     known = stored.select(*columns).distinct().withColumn("_known", F.lit(True))

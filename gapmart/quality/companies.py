@@ -34,8 +34,9 @@ def company_name_match(disclosures: DataFrame, stored: DataFrame) -> DataFrame:
     Names are compared by their letters and digits, ignoring case, and may differ by one edit.
     """
     plain = plain_form(F.col("company")).alias("plain")
-    names = disclosures.select("company").dropna().distinct()
-    unknown = checkpoint(new_members(names, stored, ["company"]).select("company", plain))
+    names = disclosures.select("company").dropna()
+    missed = new_members(names, stored, ["company"], distinct=True)
+    unknown = checkpoint(missed.select("company", plain))
     stored_forms = stored.select("company_id", plain)
     best = closest_within_one_edit(unknown, stored_forms, "plain", "company_id")
     stored_names = stored.select("company_id", F.col("company").alias("matched_name"))

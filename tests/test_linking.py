@@ -9,7 +9,7 @@ from gapmart.operators.linking import link_groups
 from gapmart.operators.matching import closest_within_one_edit
 from gapmart.quality.companies import company_name_match
 from gapmart.session import TASK_ROWS_SETTING
-from tests.helpers import frame, rows_of, settings, shuffles_of
+from tests.helpers import AS_IF_LARGE, frame, rows_of, settings, shuffles_of
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -84,6 +84,15 @@ def test_no_match_is_missed_among_texts_that_share_their_ends(spark, pattern):
     assert found == sorted((word, *match) for word, match in best.items() if match[0] <= 1)
 
 
+def test_the_exact_lookup_shuffles_each_name_once(spark):
+    names = frame(spark, "company string", [(f"N{number}",) for number in range(100)])
+    stored = frame(spark, "company_id long, company string", [(n, f"N{n}") for n in range(60)])
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffles_of(spark, lambda: company_name_match(names, stored))
+    exact = [shuffle for shuffle in shuffles if not {"plain", "company_id"} & set(shuffle.columns)]
+    assert sum(shuffle.written for shuffle in exact if "company" in str(shuffle.columns)) == 160
+
+
 def test_null_empty_and_repeated_names_and_ids(spark):
     names = ["acme", "acme", "Acne", "bolt", "colts", "dyne", "dynes", "--", "", None, "BOLT"]
     stored = [(1, "ACME"), (1, "ACME"), (None, "BOLT"), (2, "COLT"), (None, "DYNE")]
